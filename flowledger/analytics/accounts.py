@@ -53,7 +53,9 @@ def monthly_positions(deposit_legs: DataFrame) -> DataFrame:
     return stretches.groupBy("account_number", "month_start").agg(
         day_sum.alias("position_day_sum"),
         (day_sum.cast("double") / F.dayofmonth(month_end)).alias("average_position"),
-        F.min(F.least("position", F.when(F.col("after_empty_days") & (F.col("day") > F.col("month_start")), zero()))).alias("lowest_position"),
+        F.min(
+            F.least("position", F.when(F.col("after_empty_days") & (F.col("day") > F.col("month_start")), zero()))
+        ).alias("lowest_position"),
         F.max_by("position", "day").alias("closing_position"),
     )
 
@@ -107,7 +109,10 @@ def recurring_series(deposit_legs: DataFrame, least_days: int = 4) -> DataFrame:
         .agg(F.min(size).alias("least_amount"), F.max(size).alias("greatest_amount"))
         .withColumn("gap", F.datediff("day", F.lag("day").over(Window.partitionBy(*series).orderBy("day"))))
     )
-    kept = (F.when(4 * F.count_if(F.col("gap").between(*gaps)) >= 3 * F.count("gap"), name) for name, gaps in CADENCES.items())
+    kept = (
+        F.when(4 * F.count_if(F.col("gap").between(*gaps)) >= 3 * F.count("gap"), name)
+        for name, gaps in CADENCES.items()
+    )
     return (
         days.groupBy(*series)
         .agg(

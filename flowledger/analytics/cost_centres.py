@@ -30,7 +30,9 @@ def unbroken_periods(account_versions: DataFrame) -> DataFrame:
 def daily_flows(deposit_legs: DataFrame, account_versions: DataFrame) -> DataFrame:
     """Classic legs per day and cost centre in force at their time. Every leg counts exactly once."""
     legs = without_nulls(deposit_legs.where(F.col("core") == CLASSIC), "transaction_datetime").select(
-        last_characters("account_number", ACCOUNT_KEY_LENGTH).alias("account"), "transaction_datetime", "transaction_amount"
+        last_characters("account_number", ACCOUNT_KEY_LENGTH).alias("account"),
+        "transaction_datetime",
+        "transaction_amount",
     )
     versions = account_versions.where(
         (F.col("acc_type") == DEPOSIT_MASTER) & (F.col("product_code") == MASTER_PRODUCTS[DEPOSIT_MASTER])

@@ -41,7 +41,9 @@ def status_transitions(customer_flags: DataFrame, monthly_flows: DataFrame) -> D
         union_all(
             [
                 customers.select("ocv_id", F.col("summary_date").alias("month_end"), status.alias("new_status")),
-                customers.select("ocv_id", next_month_end("summary_date").alias("month_end"), status.alias("old_status")),
+                customers.select(
+                    "ocv_id", next_month_end("summary_date").alias("month_end"), status.alias("old_status")
+                ),
                 monthly_flows.select("ocv_id", F.last_day("month_start").alias("month_end"), "inflow", "outflow"),
             ]
         )
@@ -50,7 +52,9 @@ def status_transitions(customer_flags: DataFrame, monthly_flows: DataFrame) -> D
     )
     reported = flags.agg(F.collect_set("summary_date")).scalar()
     return (
-        months.where(F.array_contains(reported, F.col("month_end")) & F.array_contains(reported, previous_month_end("month_end")))
+        months.where(
+            F.array_contains(reported, F.col("month_end")) & F.array_contains(reported, previous_month_end("month_end"))
+        )
         .dropna(how="all", subset=["old_status", "new_status"])
         .fillna({"old_status": "absent", "new_status": "absent", "inflow": 0.0, "outflow": 0.0})
         .groupBy("month_end", "old_status", "new_status")
@@ -61,7 +65,9 @@ def status_transitions(customer_flags: DataFrame, monthly_flows: DataFrame) -> D
 def flagged_month_ends(deposit_accounts: DataFrame, account_owners: DataFrame, customer_flags: DataFrame) -> DataFrame:
     """For each owned account, the month ends at which its owner flag is Y: a few values, as `flagged_at`."""
     flags = flag_totals(customer_flags.where(F.col("summary_date") == F.last_day("summary_date")))
-    owned = lookup(ownership_links(account_owners), deposit_accounts.select(*ACCOUNT_PRODUCT).distinct(), ACCOUNT_PRODUCT, "semi")
+    owned = lookup(
+        ownership_links(account_owners), deposit_accounts.select(*ACCOUNT_PRODUCT).distinct(), ACCOUNT_PRODUCT, "semi"
+    )
     return (
         lookup(owned, flags, ["ocv_id"])
         .groupBy(*ACCOUNT_PRODUCT, "summary_date")
@@ -73,11 +79,15 @@ def flagged_month_ends(deposit_accounts: DataFrame, account_owners: DataFrame, c
 
 def flows_by_posting_flag(transactions: DataFrame, flagged_month_ends: DataFrame) -> DataFrame:
     """Daily flows by the owner flag of the month end before each posting, which later runs cannot change."""
-    dated = without_nulls(transactions, "transaction_datetime").withColumn("transaction_date", utc_date("transaction_datetime"))
+    dated = without_nulls(transactions, "transaction_datetime").withColumn(
+        "transaction_date", utc_date("transaction_datetime")
+    )
     flagged = F.array_contains("flagged_at", previous_month_end("transaction_date"))
     return (
         lookup(dated, flagged_month_ends, {name: f"src_{name}" for name in ACCOUNT_PRODUCT})
-        .groupBy("transaction_date", "src_portfolio", F.when(flagged, "Y").when(~flagged, "N").alias("all_retail_mfi_flag"))
+        .groupBy(
+            "transaction_date", "src_portfolio", F.when(flagged, "Y").when(~flagged, "N").alias("all_retail_mfi_flag")
+        )
         .agg(F.count("*").alias("transaction_count"), inflow(), outflow())
     )
 
@@ -161,4 +171,6 @@ def _sharing_an_owner(routes: DataFrame, owners: DataFrame) -> DataFrame:
     smaller = F.when(one_has_fewer, F.col(one)).otherwise(F.col(other))
     larger = F.when(one_has_fewer, F.col(other)).otherwise(F.col(one))
     candidates = lookup(counted, owners, {"account_number": smaller}, "inner")
-    return lookup(candidates, owners, {"account_number": larger, "ocv_id": "ocv_id"}, "semi").select(one, other).distinct()
+    return (
+        lookup(candidates, owners, {"account_number": larger, "ocv_id": "ocv_id"}, "semi").select(one, other).distinct()
+    )

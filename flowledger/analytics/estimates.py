@@ -31,13 +31,20 @@ def daily_account_sketches(deposit_legs: DataFrame) -> DataFrame:
         without_nulls(deposit_legs, "account_number", "transaction_datetime")
         .groupBy("core", "sub_product_code", utc_date("transaction_datetime").alias("transaction_date"))
         # Hashed first, because the sketch would ignore an empty account number.
-        .agg(F.count("*").alias("leg_count"), F.hll_sketch_agg(F.xxhash64("account_number"), SKETCH_BITS).alias("accounts"))
+        .agg(
+            F.count("*").alias("leg_count"),
+            F.hll_sketch_agg(F.xxhash64("account_number"), SKETCH_BITS).alias("accounts"),
+        )
     )
 
 
 def active_accounts(daily_sketches: DataFrame, days: int) -> DataFrame:
     """Legs and estimated distinct accounts in the `days` days up to each day, from the sketches alone."""
-    period = Window.partitionBy("core", "sub_product_code").orderBy(F.unix_date("transaction_date")).rangeBetween(1 - days, 0)
+    period = (
+        Window.partitionBy("core", "sub_product_code")
+        .orderBy(F.unix_date("transaction_date"))
+        .rangeBetween(1 - days, 0)
+    )
     return daily_sketches.withColumns(
         {
             "leg_count": F.sum("leg_count").over(period),
@@ -48,10 +55,16 @@ def active_accounts(daily_sketches: DataFrame, days: int) -> DataFrame:
 
 def amount_quantiles(deposit_legs: DataFrame) -> DataFrame:
     """Estimated quantiles of the absolute amounts per month, type and direction."""
-    estimates = F.percentile_approx(F.abs("transaction_amount").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = F.percentile_approx(
+        F.abs("transaction_amount").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY
+    )
     return (
         without_nulls(deposit_legs, "transaction_datetime", "transaction_amount")
-        .groupBy(utc_month("transaction_datetime").alias("month_start"), "transaction_type", direction().alias("flow_direction"))
+        .groupBy(
+            utc_month("transaction_datetime").alias("month_start"),
+            "transaction_type",
+            direction().alias("flow_direction"),
+        )
         .agg(F.count("*").alias("leg_count"), *(estimates[place].alias(name) for place, name in enumerate(QUANTILES)))
     )
 
@@ -85,7 +98,9 @@ def audit_sample(deposit_legs: DataFrame, per_stratum: int, seed: str) -> DataFr
     legs = (
         without_nulls(deposit_legs.select(*leg), *leg)
         .distinct()
-        .withColumns({"month_start": utc_month("transaction_datetime"), "size_band": F.coalesce(*bands, F.lit("large"))})
+        .withColumns(
+            {"month_start": utc_month("transaction_datetime"), "size_band": F.coalesce(*bands, F.lit("large"))}
+        )
     )
     lots = legs.withColumn("lot", fingerprint([F.lit(seed), F.col("transaction_id")]))
     drawn = top(lots, stratum, ["lot", "transaction_datetime", "transaction_amount"], per_stratum).drop("lot")

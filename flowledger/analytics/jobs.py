@@ -11,7 +11,7 @@ from flowledger.session import output_folder
 from flowledger.sources.ledgers import Ledgers
 from flowledger.staging.accounts import legal_owners
 from flowledger.staging.legs import closed_days
-from flowledger.staging.pairing import paired_legs
+from flowledger.staging.pairing import legs_with_partner, pair
 from flowledger.staging.transactions import Staging
 from flowledger.storage.table import StoredTable
 
@@ -39,6 +39,11 @@ def portfolio_running_position(spark: SparkSession, source_dir: str, run: Run =
     return portfolios.running_position(Staging(Ledgers(spark, source_dir)).transactions(run))
 
 
+def portfolio_funding_concentration(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Measure month by month how much of each portfolio's inflow hangs on a few accounts."""
+    return portfolios.funding_concentration(Staging(Ledgers(spark, source_dir)).transactions(run))
+
+
 def cost_centre_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Condense account versions into the unbroken periods spent in each cost centre, keeping real gaps."""
     return cost_centres.unbroken_periods(Ledgers(spark, source_dir)["account_versions"])
@@ -78,30 +83,38 @@ def customer_monthly_flows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def main_bank_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the customers who gained, kept or lost main-bank status each month, with the money they moved."""
-    return customers.status_transitions(Ledgers(spark, source_dir)["customer_flags"], customer_monthly_flows(spark, source_dir))
+    return customers.status_transitions(
+        Ledgers(spark, source_dir)["customer_flags"], customer_monthly_flows(spark, source_dir)
+    )
 
 
 def flows_by_posting_month_flag(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Split daily flows by the main-bank flag that held before each posting, rather than before the run."""
     ledgers = Ledgers(spark, source_dir)
-    flagged = customers.flagged_month_ends(ledgers["deposit_accounts"], ledgers["account_owners"], ledgers["customer_flags"])
+    flagged = customers.flagged_month_ends(
+        ledgers["deposit_accounts"], ledgers["account_owners"], ledgers["customer_flags"]
+    )
     return customers.flows_by_posting_flag(Staging(ledgers).transactions(run), flagged)
 
 
 def own_account_switching(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Separate money that customers move between their own products from payments to others."""
     ledgers = Ledgers(spark, source_dir)
-    paired = paired_legs(closed_days(Staging(ledgers).labelled_legs, run))
+    paired = pair(legs_with_partner(closed_days(Staging(ledgers).labelled_legs, run)))
     return customers.own_account_switches(paired, legal_owners(ledgers["account_owners"]))
 
 
 def term_deposit_payout_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tell whether money paid out of a term deposit reappears in one of its owners' deposit accounts."""
     ledgers = Ledgers(spark, source_dir)
-    return customers.payout_retention(ledgers["td_postings"], ledgers["deposit_legs"], legal_owners(ledgers["account_owners"]))
+    return customers.payout_retention(
+        ledgers["td_postings"], ledgers["deposit_legs"], legal_owners(ledgers["account_owners"])
+    )
 
 
-def approx_active_accounts(spark: SparkSession, source_dir: str, output_dir: str | None = None, days: int = 30) -> DataFrame:
+def approx_active_accounts(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, days: int = 30
+) -> DataFrame:
     """Store a small summary per product and day, and estimate active accounts in trailing periods from them."""
     sketches = StoredTable(spark, f"{output_folder(spark, output_dir)}/account_sketches", day_column=None)
     sketches.replace(estimates.daily_account_sketches(Ledgers(spark, source_dir)["deposit_legs"]))
@@ -118,6 +131,8 @@ def approx_frequent_counterparties(spark: SparkSession, source_dir: str, share:
     return estimates.frequent_counterparties(Ledgers(spark, source_dir)["deposit_legs"], share)
 
 
-def stratified_audit_sample(spark: SparkSession, source_dir: str, per_stratum: int = 50, seed: str = "audit") -> DataFrame:
+def stratified_audit_sample(
+    spark: SparkSession, source_dir: str, per_stratum: int = 50, seed: str = "audit"
+) -> DataFrame:
     """Draw a repeatable sample of legs per core, month and size band, with weights for estimating totals."""
     return estimates.audit_sample(Ledgers(spark, source_dir)["deposit_legs"], per_stratum, seed)

@@ -23,7 +23,11 @@ def flow_matrix(deposit_transactions: DataFrame) -> DataFrame:
             utc_month("transaction_datetime").alias("month_start"),
             *(_or_not_available(name).alias(name) for name in ("src_portfolio", "dst_portfolio")),
         )
-        .agg(F.count("*").alias("transaction_count"), F.count_distinct("src_account_number").alias("account_count"), outflow())
+        .agg(
+            F.count("*").alias("transaction_count"),
+            F.count_distinct("src_account_number").alias("account_count"),
+            outflow(),
+        )
     )
     whole_outflow = F.sum("outflow").over(Window.partitionBy("month_start", "src_portfolio"))
     return cells.withColumn("outflow_share", F.col("outflow").cast("double") / whole_outflow.cast("double"))
@@ -76,7 +80,10 @@ def running_position(transactions: DataFrame) -> DataFrame:
     """Each portfolio's net flow, trailing week and cumulative flow on every day, quiet days included."""
     daily = materialise(
         without_nulls(transactions, "transaction_datetime", "transaction_amount")
-        .groupBy(_or_not_available("src_portfolio").alias("portfolio"), utc_date("transaction_datetime").alias("transaction_date"))
+        .groupBy(
+            _or_not_available("src_portfolio").alias("portfolio"),
+            utc_date("transaction_datetime").alias("transaction_date"),
+        )
         .agg(total().alias("net_flow"))
     )
     calendar = daily.agg(F.sequence(F.min("transaction_date"), F.max("transaction_date"))).scalar()
@@ -91,5 +98,31 @@ def running_position(transactions: DataFrame) -> DataFrame:
     )
 
 
+def funding_concentration(transactions: DataFrame) -> DataFrame:
+    """Per month and portfolio: how much of the inflow hangs on few accounts.
+
+    `effective_accounts` is the number of equal accounts that would be as concentrated: the inverse of
+    the Herfindahl index.
+    """
+    credits = without_nulls(transactions, "transaction_datetime", "src_account_number").where(
+        F.col("transaction_amount") > 0
+    )
+    own, whole = F.col("inflow").cast("double"), F.sum("inflow").cast("double")
+    return (
+        credits.withColumns(
+            {"month_start": utc_month("transaction_datetime"), "portfolio": _or_not_available("src_portfolio")}
+        )
+        .groupBy("month_start", "portfolio", "src_account_number")
+        .agg(inflow())
+        .groupBy("month_start", "portfolio")
+        .agg(
+            F.count("*").alias("account_count"),
+            F.sum("inflow").alias("inflow"),
+            (F.max(own) / whole).alias("largest_share"),
+            (whole * whole / F.sum(own * own)).alias("effective_accounts"),
+        )
+    )
+
+
 def _or_not_available(label: str) -> Column:
     return F.coalesce(label, F.lit(NOT_AVAILABLE))

@@ -48,7 +48,8 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT month_start, src_portfolio,
-       (row_number() OVER (PARTITION BY month_start, src_portfolio ORDER BY net_outflow DESC, institution))::INT AS place,
+       (row_number() OVER (PARTITION BY month_start, src_portfolio ORDER BY net_outflow DESC, institution))::INT
+           AS place,
        institution, inflow, outflow, net_outflow
 FROM totals
 WHERE institution <> '' AND institution NOT LIKE 'HARROWMERE BANK%'
@@ -71,12 +72,14 @@ HAVING count(*) > 0
 
 PORTFOLIO_RUNNING_POSITION_SQL = f"""
 WITH daily AS MATERIALIZED (
-    SELECT coalesce(src_portfolio, 'N/A') AS portfolio, transaction_datetime::DATE AS day, sum(transaction_amount) AS amount
+    SELECT coalesce(src_portfolio, 'N/A') AS portfolio, transaction_datetime::DATE AS day,
+           sum(transaction_amount) AS amount
     FROM ({ALL_TRANSACTIONS_SQL})
     WHERE transaction_datetime IS NOT NULL AND transaction_amount IS NOT NULL
     GROUP BY ALL
 ), calendar AS (
-    SELECT portfolio, unnest((SELECT generate_series(min(day), max(day), INTERVAL 1 DAY) FROM daily))::DATE AS transaction_date
+    SELECT portfolio,
+           unnest((SELECT generate_series(min(day), max(day), INTERVAL 1 DAY) FROM daily))::DATE AS transaction_date
     FROM (SELECT DISTINCT portfolio FROM daily)
 )
 SELECT portfolio, transaction_date, sum(if(day = transaction_date, amount, 0)) AS net_flow,
@@ -86,6 +89,20 @@ FROM calendar JOIN daily USING (portfolio)
 GROUP BY ALL
 """
 
+PORTFOLIO_FUNDING_CONCENTRATION_SQL = f"""
+WITH accounts AS (
+    SELECT date_trunc('month', transaction_datetime)::DATE AS month_start, coalesce(src_portfolio, 'N/A') AS portfolio,
+           src_account_number, sum(transaction_amount) AS received
+    FROM ({ALL_TRANSACTIONS_SQL})
+    WHERE transaction_datetime IS NOT NULL AND src_account_number IS NOT NULL AND transaction_amount > 0
+    GROUP BY ALL
+)
+SELECT month_start, portfolio, count(*) AS account_count, sum(received) AS inflow, max(share) AS largest_share,
+       1 / sum(share * share) AS effective_accounts
+FROM (SELECT *, received / sum(received) OVER (PARTITION BY month_start, portfolio) AS share FROM accounts)
+GROUP BY ALL
+"""
+
 COST_CENTRE_PERIODS_SQL = """
 WITH versions AS (
     SELECT *, row_number() OVER account AS line,
@@ -119,13 +136,15 @@ SELECT cost_centre, transaction_date, count(*) AS leg_count, {INFLOW}, {OUTFLOW}
 ACCOUNT_MONTHLY_POSITION_SQL = f"""
 WITH {USABLE_LEGS}, calendar AS (
     SELECT account_number,
-           unnest(generate_series(min(month_start), (SELECT last_day(max(month_start)) FROM legs), INTERVAL 1 DAY))::DATE
-               AS transaction_date
+           unnest(
+               generate_series(min(month_start), (SELECT last_day(max(month_start)) FROM legs), INTERVAL 1 DAY)
+           )::DATE AS transaction_date
     FROM legs
     GROUP BY account_number
 ), positions AS (
     SELECT account_number, transaction_date,
-           coalesce(sum(sum(transaction_amount)) OVER (PARTITION BY account_number ORDER BY transaction_date), 0) AS funds
+           coalesce(sum(sum(transaction_amount)) OVER (PARTITION BY account_number ORDER BY transaction_date), 0)
+               AS funds
     FROM calendar LEFT JOIN legs USING (account_number, transaction_date)
     GROUP BY account_number, transaction_date
 )
@@ -197,7 +216,8 @@ HAVING count(*) >= 4
 CUSTOMER_MONTHLY_FLOWS_SQL = f"""
 WITH {USABLE_LEGS}, {OWNERS}
 SELECT ocv_id, month_start, count(DISTINCT account_number) AS account_count, count(*) AS leg_count,
-       sum(greatest(transaction_amount, 0) / sharers) AS inflow, sum(greatest(-transaction_amount, 0) / sharers) AS outflow
+       sum(greatest(transaction_amount, 0) / sharers) AS inflow,
+       sum(greatest(-transaction_amount, 0) / sharers) AS outflow
 FROM legs JOIN (SELECT *, count(*) OVER (PARTITION BY account_number) AS sharers FROM owners) USING (account_number)
 GROUP BY ALL
 """
@@ -223,7 +243,8 @@ WITH owned AS (
     FROM deposit_accounts JOIN account_owners USING (account_number, product_code, sub_product_code)
     WHERE legal_owner_indicator = 'Y'
 ), matches AS (
-    SELECT line, transaction_datetime::DATE AS transaction_date, src_portfolio, transaction_amount, owned.marketing_code,
+    SELECT line, transaction_datetime::DATE AS transaction_date, src_portfolio, transaction_amount,
+           owned.marketing_code,
            CASE WHEN sum(all_retail_mfi_flag) > 0 THEN 'Y' WHEN count(owned.account_number) > 0 THEN 'N' END AS flag
     FROM (SELECT *, row_number() OVER () AS line FROM ({ALL_TRANSACTIONS_SQL}) WHERE transaction_datetime IS NOT NULL)
     LEFT JOIN owned ON account_number = src_account_number AND product_code = src_product_code
@@ -282,5 +303,7 @@ WITH legs AS (
 SELECT *, greatest(count(*) OVER stratum / 50, 1) AS weight
 FROM legs
 WINDOW stratum AS (PARTITION BY core, month_start, size_band)
-QUALIFY row_number() OVER (stratum ORDER BY sha256('audit|' || transaction_id), transaction_datetime, transaction_amount) <= 50
+QUALIFY row_number() OVER (
+    stratum ORDER BY sha256('audit|' || transaction_id), transaction_datetime, transaction_amount
+) <= 50
 """

@@ -8,7 +8,9 @@ from flowledger.staging.sql import RUN_DAY, owner_flags_for, transactions_for
 
 _NAMES = ("fi", "portfolio", "product_group")
 _CODES = ("product_code", "sub_product_code", "marketing_code", "interest_rate", "term")
-_TYPES = "direct_debit bpay salary transfer payment bsb_acc_num card fee payid interest payto deposit_withdrawal".split()
+_TYPES = (
+    "direct_debit bpay salary transfer payment bsb_acc_num card fee payid interest payto deposit_withdrawal".split()
+)
 
 
 def _sides(names: Sequence[str]) -> list[str]:
@@ -21,7 +23,10 @@ _WIDE_TESTS = {
     "unidentified": "transaction_type IS NULL",
 }
 _KIND_AND_MEASURES = ["transaction_type", "all_retail_mfi_flag", "transaction_amount", "transaction_count"]
-_WIDE_MEASURES = ["total_amount", *(f"{name}_transaction_{part}" for name in _WIDE_TESTS for part in ("count", "amount"))]
+_WIDE_MEASURES = [
+    "total_amount",
+    *(f"{name}_transaction_{part}" for name in _WIDE_TESTS for part in ("count", "amount")),
+]
 
 # The columns of each layout after its two hashes.
 SNAPSHOT_COLUMNS = ["transaction_date", "flow_direction", *_sides(_NAMES), *_KIND_AND_MEASURES]

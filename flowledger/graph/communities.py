@@ -70,7 +70,9 @@ def describe_communities(members: DataFrame, routes: DataFrame) -> DataFrame:
     )
     return (
         lookup(members.withColumnRenamed("node", "account_number"), communities, ["community"], "inner")
-        .withColumn("kept_share", F.try_divide(F.col("kept_amount").cast("double"), F.col("paid_amount").cast("double")))
+        .withColumn(
+            "kept_share", F.try_divide(F.col("kept_amount").cast("double"), F.col("paid_amount").cast("double"))
+        )
         .drop("community")
     )
 
@@ -97,7 +99,11 @@ def _sweep(ties: DataFrame, nodes: DataFrame, whole_weight: int, to_heavier: boo
     """Move each node to its best community. Moves go one way only, or two nodes would just trade places."""
     neighbours = nodes.select("node", F.col("community").alias("option"))
     pulls = lookup(ties.where(F.col("node") != F.col("neighbour")), neighbours, {"node": "neighbour"}, "inner")
-    options = union_all([pulls, neighbours.withColumn("weight", F.lit(0))]).groupBy("node", "option").agg(F.sum("weight").alias("pull"))
+    options = (
+        union_all([pulls, neighbours.withColumn("weight", F.lit(0))])
+        .groupBy("node", "option")
+        .agg(F.sum("weight").alias("pull"))
+    )
     masses = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("mass"))
 
     stays = F.col("option") == F.col("community")

@@ -1,11 +1,11 @@
-"""Connected components, and the households that they make of joint owners."""
+"""Connected components of a graph of any diameter."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.operators.joins import lookup, union_all
+from flowledger.operators.joins import lookup
 from flowledger.session import stage, stage_counting
 
 
@@ -23,7 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        nodes, unsettled = stage_counting(_neighbourhoods(edges), (F.col("least") < F.col("node")) & (F.col("degree") > 1))
+        nodes, unsettled = stage_counting(
+            _neighbourhoods(edges), (F.col("least") < F.col("node")) & (F.col("degree") > 1)
+        )
         if not unsettled:
             return nodes.select("node", F.col("least").alias("component"))
         edges = stage(_small_star(_large_star(edges, nodes)))
@@ -45,25 +47,3 @@ def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return lookup(edges, least, ["high"], "inner").select(moved.alias("high"), F.col("least").alias("low")).distinct()
-
-
-def household_links(owners: DataFrame) -> DataFrame:
-    """Pairs of account and legal owner, with the `group_id` of all owners linked by chains of joint accounts.
-
-    Owners are linked to the first owner of their account only, not to one another.
-    """
-    owners = stage(owners)
-    first_owners = owners.groupBy("account_number").agg(F.min("ocv_id").alias("first_owner"))
-    components = connected_components(lookup(owners, first_owners, ["account_number"], "inner").select("ocv_id", "first_owner"))
-    return lookup(owners, components, {"node": "ocv_id"}).select(*owners.columns, F.coalesce("component", "ocv_id").alias("group_id"))
-
-
-def households(links: DataFrame) -> DataFrame:
-    """Each customer of `household_links` with the number of customers and accounts in their group."""
-    members = links.select("ocv_id", "group_id").distinct()
-    sizes = (
-        union_all([members, links.select("account_number", "group_id").distinct()])
-        .groupBy("group_id")
-        .agg(F.count("ocv_id").alias("customer_count"), F.count("account_number").alias("account_count"))
-    )
-    return lookup(members, sizes, ["group_id"], "inner")

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from flowledger.graph.communities import describe_communities, find_communities, payment_ties
-from flowledger.graph.components import household_links, households
+from flowledger.graph.households import household_flows, household_links, household_members
 from flowledger.graph.payments import inside_bank, payments, routes
 from flowledger.graph.rank import flow_rank
 from flowledger.graph.tracing import trace_payments
@@ -18,13 +18,21 @@ from flowledger.staging.accounts import legal_owners
 
 def ownership_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group customers who are linked by chains of joint accounts into households."""
-    return households(household_links(legal_owners(Ledgers(spark, source_dir)["account_owners"])))
+    return household_members(household_links(legal_owners(Ledgers(spark, source_dir)["account_owners"])))
+
+
+def household_monthly_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total each household's real inflow and outflow per month, apart from money that only moves inside it."""
+    ledgers = Ledgers(spark, source_dir)
+    return household_flows(ledgers["deposit_legs"], household_links(legal_owners(ledgers["account_owners"])))
 
 
 def account_flow_rank(spark: SparkSession, source_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Score accounts by how much of the money circulating inside the bank tends to reach them."""
     ledgers = Ledgers(spark, source_dir)
-    return flow_rank(inside_bank(routes(payments(ledgers["deposit_legs"])), ledgers["deposit_accounts"]), iterations, damping)
+    return flow_rank(
+        inside_bank(routes(payments(ledgers["deposit_legs"])), ledgers["deposit_accounts"]), iterations, damping
+    )
 
 
 def large_payment_tracing(

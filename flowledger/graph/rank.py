@@ -21,11 +21,15 @@ def flow_rank(routes: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     routes = stage(routes.select("payer", "payee", F.col("amount").cast("double")))
     accounts = stage(
-        union_all([routes.selectExpr("payer AS account_number", "amount"), routes.selectExpr("payee AS account_number")])
+        union_all(
+            [routes.selectExpr("payer AS account_number", "amount"), routes.selectExpr("payee AS account_number")]
+        )
         .groupBy("account_number")
         .agg(F.sum("amount").alias("paid"))
     )
-    start = accounts.agg(F.lit(None).cast("string").alias("account_number"), F.try_divide(F.lit(1.0), F.count("*")).alias("part"))
+    start = accounts.agg(
+        F.lit(None).cast("string").alias("account_number"), F.try_divide(F.lit(1.0), F.count("*")).alias("part")
+    )
     links = stage(_links(routes, accounts, start, damping))
 
     parts = start
@@ -38,7 +42,9 @@ def flow_rank(routes: DataFrame, iterations: int, damping: float) -> DataFrame:
         if iteration % ITERATIONS_PER_QUERY == 0 or iteration == iterations:
             parts = stage(parts)
     base = parts.where(F.isnull("account_number")).select("part").scalar()
-    return lookup(accounts, parts, ["account_number"]).select("account_number", (F.coalesce("part", F.lit(0.0)) + base).alias("score"))
+    return lookup(accounts, parts, ["account_number"]).select(
+        "account_number", (F.coalesce("part", F.lit(0.0)) + base).alias("score")
+    )
 
 
 def _links(routes: DataFrame, accounts: DataFrame, start: DataFrame, damping: float) -> DataFrame:

@@ -7,7 +7,8 @@ from flowledger.staging.sql import LEGS_SQL
 
 PAYMENTS = f"""
 payments AS MATERIALIZED (
-    SELECT account_number AS payer, counterparty AS payee, transaction_datetime AS paid_at, -transaction_amount AS amount
+    SELECT account_number AS payer, counterparty AS payee, transaction_datetime AS paid_at,
+           -transaction_amount AS amount
     FROM ({LEGS_SQL})
     WHERE transaction_amount < 0 AND account_number <> counterparty
       AND account_number IN (SELECT account_number FROM deposit_accounts)
@@ -34,6 +35,18 @@ SELECT * FROM members JOIN (
 ) USING (group_id)
 """
 
+HOUSEHOLD_MONTHLY_FLOWS_SQL = f"""
+WITH {_HOUSEHOLDS}, homes AS (SELECT DISTINCT account_number, group_id FROM members JOIN owners USING (ocv_id))
+SELECT own.group_id, month_start, count(*) AS leg_count,
+       sum(if(sibling.group_id IS NULL, greatest(transaction_amount, 0), 0)) AS inflow,
+       sum(if(sibling.group_id IS NULL, greatest(-transaction_amount, 0), 0)) AS outflow,
+       sum(if(sibling.group_id IS NULL, 0, greatest(-transaction_amount, 0))) AS moved_inside
+FROM ({LEGS_SQL}) JOIN homes own USING (account_number)
+LEFT JOIN homes sibling ON sibling.account_number = counterparty AND sibling.group_id = own.group_id
+WHERE month_start IS NOT NULL
+GROUP BY ALL
+"""
+
 
 def _rank_iteration(number: int) -> str:
     before = f"scores_{number - 1}"
@@ -44,7 +57,9 @@ def _rank_iteration(number: int) -> str:
             + (SELECT coalesce(sum(score), 0) FROM {before} ANTI JOIN shares ON payer = account_number) / n
         ) AS score
         FROM {before} LEFT JOIN (
-            SELECT payee, sum(score * share) AS received FROM shares JOIN {before} ON payer = account_number GROUP BY payee
+            SELECT payee, sum(score * share) AS received
+            FROM shares JOIN {before} ON payer = account_number
+            GROUP BY payee
         ) ON payee = account_number
     )"""
 

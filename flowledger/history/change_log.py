@@ -45,7 +45,9 @@ def snapshot_changes(live: DataFrame | None, snapshot: DataFrame) -> DataFrame:
         return snapshot.withColumn(DELETED, F.lit(0))
     identity = ["transaction_date", *KEY]
     flow = F.struct(*snapshot.columns)
-    both = live.select(*identity, flow.alias("old")).join(snapshot.select(*identity, flow.alias("new")), identity, "full")
+    both = live.select(*identity, flow.alias("old")).join(
+        snapshot.select(*identity, flow.alias("new")), identity, "full"
+    )
     vanished = F.isnull("new")
     return (
         both.where(vanished | F.isnull("old") | (F.col("new.hash_diff") != F.col("old.hash_diff")))

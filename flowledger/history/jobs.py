@@ -99,7 +99,9 @@ def flow_log_initial_since_delete(spark: SparkSession, source_dir: str) -> DataF
     )
 
 
-def flow_log_as_of_totals(spark: SparkSession, source_dir: str, moments: Sequence[datetime] = MONTH_STARTS) -> DataFrame:
+def flow_log_as_of_totals(
+    spark: SparkSession, source_dir: str, moments: Sequence[datetime] = MONTH_STARTS
+) -> DataFrame:
     """Reproduce the portfolio totals that the current report showed at several past moments."""
     return evolution.totals_as_of(Ledgers(spark, source_dir)["flow_log"], moments)
 
@@ -129,7 +131,9 @@ def flow_log_compaction(
 ) -> DataFrame:
     """Move the versions that no report at or after the horizon can show to an archive; return the rest."""
     folder = output_folder(spark, output_dir)
-    compacted, archive = StoredTable(spark, f"{folder}/flow_log_compacted"), StoredTable(spark, f"{folder}/flow_log_archive")
+    compacted, archive = StoredTable(spark, f"{folder}/flow_log_compacted"), StoredTable(
+        spark, f"{folder}/flow_log_archive"
+    )
     maintenance.compact(Ledgers(spark, source_dir)["flow_log"], horizon, compacted, archive)
     return compacted.read()
 

@@ -11,7 +11,7 @@ from flowledger.flows.dimensions import HASHES
 from flowledger.functions.time import instant
 from flowledger.operators.joins import lookup, without_nulls
 from flowledger.runs import Run
-from flowledger.session import materialise
+from flowledger.session import concurrently
 from flowledger.storage.table import StoredTable, days_of
 from flowledger.storage.findings import report_findings
 
@@ -38,15 +38,22 @@ def merge_flows(table: StoredTable, flows: DataFrame, run: Run, strict: bool = F
 
     Flows that differ only in padding or case can share both hashes. They are all kept, and reported
     in the table's `shared_hashes` folder. If `strict`, the merge fails when they hit a stored row.
+    `flows` is read several times, so it should be materialised.
     """
     if table.holds(run.sequence):
         return
-    incoming = materialise(flows).withColumns(dict.fromkeys(STAMPS, instant(run.time)))
-    shared = repeated_keys(incoming, HASHES)
-    report_findings(shared, f"{table.path}/shared_hashes", f"hash pairs are shared by several flows of {run.day}")
-    if table.exists:
-        stored = table.read(days_of(incoming))
-        if strict and not lookup(stored, shared, HASHES, "semi").isEmpty():
-            raise AmbiguousMergeError(f"several flows of {run.day} match one row of {table.path}")
-        incoming = merge_rows(stored, incoming, HASHES)
-    table.replace_days(incoming, sequence=run.sequence)
+    shared = repeated_keys(flows, HASHES)
+
+    def merge() -> None:
+        rows = flows.withColumns(dict.fromkeys(STAMPS, instant(run.time)))
+        if table.exists:
+            stored = table.read(days_of(flows))
+            if strict and not lookup(stored, shared, HASHES, "semi").isEmpty():
+                raise AmbiguousMergeError(f"several flows of {run.day} match one row of {table.path}")
+            rows = merge_rows(stored, rows, HASHES)
+        table.replace_days(rows, sequence=run.sequence)
+
+    def report() -> None:
+        report_findings(shared, f"{table.path}/shared_hashes", f"hash pairs are shared by several flows of {run.day}")
+
+    concurrently(table.spark, merge, report)

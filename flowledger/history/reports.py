@@ -45,7 +45,9 @@ def log_initial(log: DataFrame) -> DataFrame:
 
 def first_since_delete(log: DataFrame) -> DataFrame:
     """The version with which each live flow began its present life, and its `times_deleted`."""
-    deletes = log.where(~is_live()).groupBy(*KEY).agg(F.max(version(log)).alias("last_delete"), F.count("*").alias("deletes"))
+    deletes = (
+        log.where(~is_live()).groupBy(*KEY).agg(F.max(version(log)).alias("last_delete"), F.count("*").alias("deletes"))
+    )
     present_life = lookup(log.where(is_live()), deletes, KEY, nulls_match=True).where(
         F.isnull("last_delete") | (version(log) > F.col("last_delete"))
     )

@@ -92,7 +92,9 @@ def warehouse_after(days: Sequence[str], replayed: bool = True, tables: Sequence
             "long": _merge_run("long", long_flows_of, number, day),
             "wide": _merge_run("wide", wide_flows_of, number, day),
         }
-        steps += [f"enriched_{number} AS MATERIALIZED ({enriched_for(day, replayed)})", *(builds[name] for name in tables)]
+        steps += [
+            f"enriched_{number} AS MATERIALIZED ({enriched_for(day, replayed)})", *(builds[name] for name in tables)
+        ]
     return f"WITH {', '.join(steps)}"
 
 

@@ -18,8 +18,9 @@ LEAST_ACTIVE_DAYS = 28
 TRAINING_PERIOD = timedelta(weeks=16)
 LEVEL_PERIOD = timedelta(weeks=6)
 
-# A calendar effect seen on n days is trusted by n / (n + SHRINKAGE).
-SHRINKAGE = 3
+# An effect is half trusted at two standard errors. The variance of a median of n values is about
+# 2.5 / n times their squared mean deviation, and two squared times 2.5 gives this factor.
+DOUBT = 10
 
 
 def daily_series(deposit_legs: DataFrame, origin: date, days: int) -> DataFrame:
@@ -59,10 +60,7 @@ def forecast(series: DataFrame, origin: date) -> DataFrame:
     )
     fitted = series.withColumn("fit", F.median(known).over(Window.partitionBy(*SERIES)))
     for season in seasons:
-        alike = Window.partitionBy(*SERIES, season)
-        seen = F.count(known).over(alike)
-        effect = F.median(known - F.col("fit")).over(alike) * seen / (seen + SHRINKAGE)
-        fitted = fitted.withColumn("fit", F.col("fit") + F.coalesce(effect, F.lit(0.0)))
+        fitted = _with_effect(fitted, known - F.col("fit"), season)
     last_week = F.when((day >= origin - timedelta(weeks=1)) & (day < origin), F.col("actual_amount"))
     return fitted.select(
         *SERIES,
@@ -80,3 +78,17 @@ def forecast_errors(forecasts: DataFrame) -> dict[str, float | None]:
         for name in ("forecast", "baseline")
     )
     return forecasts.agg(*errors).first().asDict()
+
+
+def _with_effect(fitted: DataFrame, residual: Column, season: Column) -> DataFrame:
+    """Add to `fit` the median residual of each season, as far as that stands out from the series' noise."""
+    alike = Window.partitionBy(*SERIES, season)
+    effect, repeats = F.col("effect"), F.col("repeats")
+    noise = F.avg(F.when(repeats > 0, F.abs(residual - effect))).over(Window.partitionBy(*SERIES))
+    evidence = effect * effect * repeats
+    trusted = effect * F.try_divide(evidence, evidence + DOUBT * F.pow(noise, 2))
+    return (
+        fitted.withColumns({"effect": F.median(residual).over(alike), "repeats": F.count(residual).over(alike) - 1})
+        .withColumn("fit", F.col("fit") + F.coalesce(trusted, F.lit(0.0)))
+        .drop("effect", "repeats")
+    )

@@ -43,7 +43,11 @@ def main_bank_loss_model(
     ledgers = Ledgers(spark, source_dir)
     examples = materialise(
         main_bank_loss.examples(
-            ledgers["customer_flags"], legal_owners(ledgers["account_owners"]), ledgers["deposit_legs"], month_end, training_months
+            ledgers["customer_flags"],
+            legal_owners(ledgers["account_owners"]),
+            ledgers["deposit_legs"],
+            month_end,
+            training_months,
         )
     )
     model = version.store(main_bank_loss.train(examples.where(F.col("month_end") < month_end)))
@@ -53,7 +57,11 @@ def main_bank_loss_model(
 
 
 def daily_flow_forecast(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, origin: date = date(2024, 6, 17), days: int = 14
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    origin: date = date(2024, 6, 17),
+    days: int = 14,
 ) -> DataFrame:
     """Forecast daily inflow and outflow per deposit product from `origin` on, and compare with what happened."""
     version = ModelVersion(spark, f"{output_folder(spark, output_dir)}/daily_flow_forecast")
@@ -63,7 +71,9 @@ def daily_flow_forecast(
     return forecasts
 
 
-def account_flow_segments(spark: SparkSession, source_dir: str, output_dir: str | None = None, segment_count: int = 6) -> DataFrame:
+def account_flow_segments(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, segment_count: int = 6
+) -> DataFrame:
     """Segment deposit accounts by the mix of their transactions, and store each segment's mean and size."""
     version = ModelVersion(spark, f"{output_folder(spark, output_dir)}/account_flow_segments")
     accounts = materialise(segments.transaction_mix(Ledgers(spark, source_dir)["deposit_legs"]))

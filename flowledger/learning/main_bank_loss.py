@@ -16,7 +16,9 @@ from flowledger.staging.accounts import flag_totals
 from flowledger.staging.legs import is_outside_debit
 
 
-def examples(customer_flags: DataFrame, owners: DataFrame, deposit_legs: DataFrame, month_end: date, months: int) -> DataFrame:
+def examples(
+    customer_flags: DataFrame, owners: DataFrame, deposit_legs: DataFrame, month_end: date, months: int
+) -> DataFrame:
     """The customers flagged at `month_end` or one of the `months` month ends before, with `features` and `lost`.
 
     The features of a month end use only what had been posted and loaded by the end of that day. `lost`
@@ -25,11 +27,17 @@ def examples(customer_flags: DataFrame, owners: DataFrame, deposit_legs: DataFra
     month_ends = [month_end]
     for _ in range(months):
         month_ends.append(month_ends[-1].replace(day=1) - timedelta(days=1))
-    status = flag_totals(customer_flags).select("ocv_id", "summary_date", F.coalesce(F.col("flag_total") > 0, F.lit(False)).alias("flagged"))
-    customers = status.where(F.col("flagged") & F.col("summary_date").isin(month_ends)).select("ocv_id", F.col("summary_date").alias("month_end"))
+    status = flag_totals(customer_flags).select(
+        "ocv_id", "summary_date", F.coalesce(F.col("flag_total") > 0, F.lit(False)).alias("flagged")
+    )
+    customers = status.where(F.col("flagged") & F.col("summary_date").isin(month_ends)).select(
+        "ocv_id", F.col("summary_date").alias("month_end")
+    )
     for name, other_month_end in (("was_flagged", previous_month_end), ("stays_flagged", next_month_end)):
         customers = lookup(
-            customers, status.withColumnRenamed("flagged", name), {"ocv_id": "ocv_id", "summary_date": other_month_end("month_end")}
+            customers,
+            status.withColumnRenamed("flagged", name),
+            {"ocv_id": "ocv_id", "summary_date": other_month_end("month_end")},
         )
 
     def level(name: str) -> Column:
@@ -38,7 +46,10 @@ def examples(customer_flags: DataFrame, owners: DataFrame, deposit_legs: DataFra
     features = [
         F.when(~F.col("was_flagged"), 1.0).otherwise(0.0),
         *(level(f"{name}_now") for name in _signals()),
-        *(F.when(F.col("legs_before") > 0, level(f"{name}_now") - level(f"{name}_before")).otherwise(0.0) for name in _signals()),
+        *(
+            F.when(F.col("legs_before") > 0, level(f"{name}_now") - level(f"{name}_before")).otherwise(0.0)
+            for name in _signals()
+        ),
     ]
     return lookup(customers, _activity(deposit_legs, owners, month_ends), ["ocv_id", "month_end"]).select(
         "ocv_id", "month_end", (~F.col("stays_flagged")).alias("lost"), F.array(*features).alias("features")
@@ -63,7 +74,9 @@ def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
 
 def ranking_quality(scored: DataFrame) -> dict[str, float | None]:
     """The number of each known outcome and, if both occur, the area under the ROC curve."""
-    outcomes = scored.agg(F.count_if(F.col("lost")).alias("lost"), F.count_if(~F.col("lost")).alias("kept")).first().asDict()
+    outcomes = (
+        scored.agg(F.count_if(F.col("lost")).alias("lost"), F.count_if(~F.col("lost")).alias("kept")).first().asDict()
+    )
     known = without_nulls(scored, "lost").select(F.col("lost").cast("double").alias("label"), "loss_probability")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="loss_probability")
     return {**outcomes, "area_under_roc": evaluator.evaluate(known) if all(outcomes.values()) else None}

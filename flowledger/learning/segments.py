@@ -23,7 +23,10 @@ def transaction_mix(deposit_legs: DataFrame) -> DataFrame:
     return (
         without_nulls(deposit_legs, "account_number")
         .groupBy("account_number")
-        .agg(F.count("*").alias("leg_count"), *((F.count_if(test) / F.count("*")).alias(name) for name, test in zip(SHARES, counted)))
+        .agg(
+            F.count("*").alias("leg_count"),
+            *((F.count_if(test) / F.count("*")).alias(name) for name, test in zip(SHARES, counted)),
+        )
         .where(F.col("leg_count") >= LEAST_LEGS)
     )
 
@@ -33,16 +36,21 @@ def assign_segments(accounts: DataFrame, segments: int, seed: int = 1) -> DataFr
     if accounts.isEmpty():
         return accounts.withColumn("segment", F.lit(0))
     points = accounts.withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=1e-3, predictionCol="segment").fit(points)
+    # The default block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, solver="row", maxIter=60, tol=1e-3, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 
 def segment_means(segmented: DataFrame) -> DataFrame:
     """The size and mean point of each segment."""
-    return segmented.groupBy("segment").agg(F.count("*").alias("account_count"), *(F.avg(name).alias(f"mean_{name}") for name in SHARES))
+    return segmented.groupBy("segment").agg(
+        F.count("*").alias("account_count"), *(F.avg(name).alias(f"mean_{name}") for name in SHARES)
+    )
 
 
 def with_distance(segmented: DataFrame, means: DataFrame) -> DataFrame:
     """Add each account's Euclidean `distance` from the mean point of its segment."""
     squares = (F.pow(F.col(name) - F.col(f"mean_{name}"), 2) for name in SHARES)
-    return lookup(segmented, means, ["segment"], "inner").select(*segmented.columns, F.sqrt(reduce(add, squares)).alias("distance"))
+    return lookup(segmented, means, ["segment"], "inner").select(
+        *segmented.columns, F.sqrt(reduce(add, squares)).alias("distance")
+    )

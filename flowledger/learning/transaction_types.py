@@ -71,14 +71,21 @@ def accuracy(predicted: DataFrame, typed: DataFrame) -> dict[str, float | None]:
     """Accuracy on the predicted legs of known type, beside that of guessing by payment-id pattern alone."""
     counts = typed.groupBy("id_pattern", F.col("known_type").alias("guess")).agg(F.count("*").alias("legs"))
     commonest_first = [F.desc("legs"), "guess"]
-    overall = counts.groupBy("guess").agg(F.sum("legs").alias("legs")).orderBy(*commonest_first).limit(1).select("guess")
+    overall = (
+        counts.groupBy("guess").agg(F.sum("legs").alias("legs")).orderBy(*commonest_first).limit(1).select("guess")
+    )
+    outcomes = without_nulls(predicted, "known_type").groupBy("id_pattern", "known_type", "predicted_type").count()
+
+    def share_right(answer: Column) -> Column:
+        return F.sum(F.when(answer == F.col("known_type"), F.col("count")).otherwise(0)) / F.sum("count")
+
     return (
-        lookup(without_nulls(predicted, "known_type"), top(counts, ["id_pattern"], commonest_first), ["id_pattern"])
+        lookup(outcomes, top(counts, ["id_pattern"], commonest_first), ["id_pattern"])
         .withColumn("guess", F.coalesce("guess", overall.scalar()))
         .agg(
-            F.count("*").alias("held_out_legs"),
-            F.avg((F.col("predicted_type") == F.col("known_type")).cast("int")).alias("accuracy"),
-            F.avg((F.col("guess") == F.col("known_type")).cast("int")).alias("baseline_accuracy"),
+            F.sum("count").alias("held_out_legs"),
+            share_right(F.col("predicted_type")).alias("accuracy"),
+            share_right(F.col("guess")).alias("baseline_accuracy"),
         )
         .first()
         .asDict()

@@ -78,11 +78,15 @@ def value_in_force(
     time = F.unix_micros(moment)
     block = block_number(time, block_width)
     timeline = _timeline(_clip(spans, facts.select(block), key, start, end, value, block_width), key, value)
-    matched = lookup(facts, timeline, {key: key, "_block": block}, where=(time >= F.col("_from")) & (time < F.col("_until")))
+    matched = lookup(
+        facts, timeline, {key: key, "_block": block}, where=(time >= F.col("_from")) & (time < F.col("_until"))
+    )
     return matched.drop("_from", "_until")
 
 
-def _clip(spans: DataFrame, blocks: DataFrame, key: str, start: str, end: str, value: str, width: timedelta) -> DataFrame:
+def _clip(
+    spans: DataFrame, blocks: DataFrame, key: str, start: str, end: str, value: str, width: timedelta
+) -> DataFrame:
     """Cut spans to the blocks in use, keeping only the best of those that cover the same stretch."""
     in_use = blocks.toDF("_block").distinct().agg(F.collect_list("_block")).scalar()
     block_start = F.col("_block") * micros(width)

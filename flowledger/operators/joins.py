@@ -31,22 +31,23 @@ def lookup(
     a further condition of the match.
 
     Spark splits a skewed partition only if both join inputs come straight from a shuffle. An input
-    that was just grouped by the join key needs no shuffle, which silently turns splitting off and
-    leaves all rows of a hot key to one task. A null-safe comparison hashes differently from any
-    grouping, so it always gets its own shuffles. Nothing is hinted: Spark broadcasts `table` only
-    after finding its size to be under the session's threshold.
+    that was just grouped or joined by the same key needs no shuffle, which silently turns splitting
+    off and leaves all rows of a hot key to one task. So the keys are compared null-safely, which hashes
+    unlike any grouping, and as private copies, which no later operator can build on. Nothing is
+    hinted: Spark broadcasts `table` only after finding its size to be under the session's threshold.
     """
-    pairs = keys.items() if isinstance(keys, Mapping) else ((name, name) for name in keys)
-    probes = {name: F.col(probe) if isinstance(probe, str) else probe for name, probe in pairs}
+    probes = dict(keys) if isinstance(keys, Mapping) else dict(zip(keys, keys))
+    left, right = ([f"_{side}_{name}" for name in probes] for side in ("probe", "key"))
+    facts = facts.withColumns(
+        {name: F.col(probe) if isinstance(probe, str) else probe for name, probe in zip(left, probes.values())}
+    )
+    table = table.withColumnsRenamed(dict(zip(probes, right)))
     if not nulls_match:
-        table = table.where(all_of(F.isnotnull(name) for name in probes))
+        table = without_nulls(table, *right)
         if how in ("inner", "semi"):
-            facts = facts.where(all_of(F.isnotnull(probe) for probe in probes.values()))
-    hidden = {name: f"_key_{name}" for name in probes}
-    matches = [F.equal_null(probe, hidden[name]) for name, probe in probes.items()]
-    if where is not None:
-        matches.append(where)
-    return facts.join(table.withColumnsRenamed(hidden), all_of(matches), how).drop(*hidden.values())
+            facts = without_nulls(facts, *left)
+    match = F.expr(" AND ".join(f"`{probe}` <=> `{key}`" for probe, key in zip(left, right)))
+    return facts.join(table, match if where is None else match & where, how).drop(*left, *right)
 
 
 def interval_lookup(facts: DataFrame, table: DataFrame, keys: Keys, moment: Column, start: str, end: str) -> DataFrame:
@@ -75,4 +76,4 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows in which all `columns` are filled. Unlike `dropna`, the test reaches the Parquet scan."""
-    return rows.where(all_of(F.isnotnull(name) for name in columns))
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

@@ -50,7 +50,9 @@ def _with_finalists(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     unlike a random number it is the same when a lost task is run again.
     """
     heat = Window.partitionBy(*keys, "_salt").orderBy(*order)
-    return rows.withColumn("_salt", F.spark_partition_id()).withColumn("_finalist", F.lead(F.lit(1)).over(heat).isNull())
+    return rows.withColumn("_salt", F.spark_partition_id()).withColumn(
+        "_finalist", F.lead(F.lit(1)).over(heat).isNull()
+    )
 
 
 def _among_finalists(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -58,7 +58,9 @@ def selected_model_run(
     warehouse.run_schedule({earlier_run: missing, run: selected})
     last_run = warehouse.journal.last_run
     return union_all(
-        control_totals(name, warehouse.table(name).read(), "transaction_date", instant(last_run(name)).alias("last_run"))
+        control_totals(
+            name, warehouse.table(name).read(), "transaction_date", instant(last_run(name)).alias("last_run")
+        )
         for name in TABLE_NAMES
     )
 

@@ -94,13 +94,15 @@ _STAGING = (
         lambda staging, run, *ledgers: union_all(ledgers),
     ),
     Step("flow_totals", ("all_transactions",), _flow_totals),
+    Step("long_flows", ("flow_totals",), lambda staging, run, totals: materialise(long_flows(totals))),
+    Step("wide_flows", ("flow_totals",), lambda staging, run, totals: materialise(wide_flows(totals))),
 )
 
 TABLES = (
     Table(SNAPSHOT, ("flow_totals",), lambda table, totals, run: table.replace(snapshot_flows(totals), run.sequence)),
     Table(CHANGE_LOG, (SNAPSHOT,), append_snapshot),
-    Table(LONG_HISTORY, ("flow_totals",), lambda table, totals, run: merge_flows(table, long_flows(totals), run)),
-    Table(WIDE_HISTORY, ("flow_totals",), lambda table, totals, run: merge_flows(table, wide_flows(totals), run)),
+    Table(LONG_HISTORY, ("long_flows",), merge_flows),
+    Table(WIDE_HISTORY, ("wide_flows",), merge_flows),
 )
 
 REPORTS = (

@@ -58,7 +58,10 @@ INCREMENTAL_RUNS_RESTART_SQL = warehouse_after(RUN_DAYS) + " UNION ALL ".join(
 
 def _by_day_after_selection(model: str, table: str) -> str:
     runs = 2 if table in ("snapshot", "wide") else 1
-    return _totals(model, f"transaction_date, {midnight(RUN_DAYS[runs])} AS last_run", f"FROM {table}_{runs}") + " GROUP BY ALL"
+    return (
+        _totals(model, f"transaction_date, {midnight(RUN_DAYS[runs])} AS last_run", f"FROM {table}_{runs}")
+        + " GROUP BY ALL"
+    )
 
 
 SELECTED_MODEL_RUN_SQL = warehouse_after(RUN_DAYS[1:]) + " UNION ALL ".join(

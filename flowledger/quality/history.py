@@ -35,7 +35,11 @@ def audit_log(log: DataFrame) -> DataFrame:
     """
     distinct = without_nulls(log, *KEY).groupBy(*log.columns).agg(F.count("*").alias("copies"))
     versions = with_previous(
-        distinct, KEY, F.struct(LOGGED_AT, F.substring("hash_diff", 1, 3)), version_order(log), [LOGGED_AT, DELETED, "hash_diff"]
+        distinct,
+        KEY,
+        F.struct(LOGGED_AT, F.substring("hash_diff", 1, 3)),
+        version_order(log),
+        [LOGGED_AT, DELETED, "hash_diff"],
     )
 
     def one_if(condition: Column) -> Column:
@@ -52,7 +56,9 @@ def audit_log(log: DataFrame) -> DataFrame:
         "unchanged_version": one_if(is_live() & is_live("previous") & ~same_run & same_values),
     }
     keyed = versions.withColumns(affected).unpivot([*KEY, LOGGED_AT], list(affected), "problem", "rows")
-    keyless = log.where(F.isnull("row_key")).select(*KEY, LOGGED_AT, F.lit("null_key").alias("problem"), F.lit(1).alias("rows"))
+    keyless = log.where(F.isnull("row_key")).select(
+        *KEY, LOGGED_AT, F.lit("null_key").alias("problem"), F.lit(1).alias("rows")
+    )
     return (
         keyed.where(F.col("rows") > 0)
         .unionByName(keyless)

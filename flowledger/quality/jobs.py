@@ -66,6 +66,11 @@ def unkeyed_leg_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     return payments.match_unkeyed_legs(Ledgers(spark, source_dir)["deposit_legs"])
 
 
+def pairing_loss_report(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Show the legs and money that pairing drops over missing or reused ids, and why."""
+    return payments.pairing_losses(closed_days(Staging(Ledgers(spark, source_dir)).labelled_legs, run))
+
+
 def label_fanout_report(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Find the accounts whose legs are multiplied by overlapping maps or rules."""
     staging = Staging(Ledgers(spark, source_dir))
@@ -97,7 +102,11 @@ def source_to_flow_reconciliation(spark: SparkSession, source_dir: str, run: Run
     """Trace counts and amounts from each ledger through staging and enrichment, to see rows lost or multiplied."""
     ledgers = Ledgers(spark, source_dir)
     staging = Staging(ledgers)
-    taken = [closed_days(staging.legs, run), shape_term_deposits(ledgers["td_postings"]), shape_cards(ledgers["card_postings"])]
+    taken = [
+        closed_days(staging.legs, run),
+        shape_term_deposits(ledgers["td_postings"]),
+        shape_cards(ledgers["card_postings"]),
+    ]
     staged = staging.transactions(run)
     return reconciliation.reconcile_stages(union_all(taken), staged, enrich_for_run(staged, staging, run))
 

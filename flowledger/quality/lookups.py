@@ -16,7 +16,9 @@ from flowledger.staging.legs import LABEL_INPUTS
 
 def label_fanout(legs: DataFrame, label: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The accounts whose shaped legs are multiplied by `label`, and the rows and money counted too often."""
-    alike = legs.groupBy(*LABEL_INPUTS).agg(F.count("*").alias("legs"), total(F.abs("transaction_amount")).alias("amount"))
+    alike = legs.groupBy(*LABEL_INPUTS).agg(
+        F.count("*").alias("legs"), total(F.abs("transaction_amount")).alias("amount")
+    )
     copied = label(alike).groupBy(*alike.columns).agg(F.count("*").alias("copies"))
     extra = F.col("copies") - 1
     return (
@@ -45,7 +47,9 @@ def lookup_coverage(transactions: DataFrame, bsb_directory: DataFrame) -> DataFr
         F.count_distinct(F.when(unlabelled, F.col("src_account_number"))).alias("no_portfolio_accounts"),
         F.count_if(~unlabelled & F.isnull("src_product_group")).alias("no_group_count"),
         *(
-            F.count_if(F.isnotnull(f"{side}_bsb_number") & F.isnull(f"{side}_listed")).alias(f"unknown_{side}_bsb_count")
+            F.count_if(F.isnotnull(f"{side}_bsb_number") & F.isnull(f"{side}_listed")).alias(
+                f"unknown_{side}_bsb_count"
+            )
             for side in ("src", "dst")
         ),
     )

@@ -7,12 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowledger.functions.money import total
-from flowledger.functions.time import block_number, within
+from flowledger.functions.money import inflow, outflow, total
+from flowledger.functions.time import block_number, utc_date, within
 from flowledger.operators.joins import lookup, without_nulls
 from flowledger.operators.versions import top
 from flowledger.session import materialise
 from flowledger.staging.legs import PAYMENT_ID_COLUMNS, counterparty, payment_id
+from flowledger.staging.pairing import LEG_IDENTITY, legs_with_partner, legs_without_partner
 
 
 def leg_exceptions(deposit_legs: DataFrame, deposit_accounts: DataFrame) -> DataFrame:
@@ -43,6 +44,26 @@ def leg_exceptions(deposit_legs: DataFrame, deposit_accounts: DataFrame) -> Data
     )
 
 
+def pairing_losses(labelled_legs: DataFrame) -> DataFrame:
+    """Per core, day and reason: the labelled legs that pairing gives neither a paired nor an unpaired row."""
+    partnered = legs_with_partner(labelled_legs)
+    paired_ids = partnered.select(*LEG_IDENTITY, F.lit(True).alias("id_is_paired")).distinct()
+    # `paired_identified` is null if nothing is paired, in which case nothing is lost.
+    reason = (
+        F.when(F.col("id_is_paired"), "id_of_paired_leg")
+        .when(F.isnull("transaction_id") & F.isnotnull("paired_identified"), "missing_id")
+        .when(~F.col("paired_identified"), "paired_leg_without_id")
+    )
+    return (
+        lookup(legs_without_partner(labelled_legs), paired_ids, LEG_IDENTITY)
+        .withColumn("paired_identified", partnered.agg(F.bool_and(F.isnotnull("transaction_id"))).scalar())
+        .withColumn("reason", reason)
+        .where(F.isnotnull("reason"))
+        .groupBy("transaction_src", utc_date("transaction_datetime").alias("transaction_date"), "reason")
+        .agg(F.count("*").alias("leg_count"), inflow(), outflow())
+    )
+
+
 def match_unkeyed_legs(deposit_legs: DataFrame, tolerance: timedelta = timedelta(hours=48)) -> DataFrame:
     """Pair debits and credits without payment id where accounts, amount and time leave no other choice.
 
@@ -54,14 +75,20 @@ def match_unkeyed_legs(deposit_legs: DataFrame, tolerance: timedelta = timedelta
     account = F.col("account_number")
     legs = (
         without_nulls(deposit_legs, "transaction_id", "transaction_datetime")
-        .where((F.concat_ws("", *PAYMENT_ID_COLUMNS) == "") & (account != counterparty()) & (F.col("transaction_amount") != 0))
+        .where(
+            (F.concat_ws("", *PAYMENT_ID_COLUMNS) == "")
+            & (account != counterparty())
+            & (F.col("transaction_amount") != 0)
+        )
         .select(
             F.when(is_debit, account).otherwise(counterparty()).alias("debit_account"),
             F.when(is_debit, counterparty()).otherwise(account).alias("credit_account"),
             F.abs("transaction_amount").alias("amount"),
             block_number(F.unix_micros("transaction_datetime"), tolerance).alias("block"),
             is_debit.alias("is_debit"),
-            F.struct(F.col("transaction_datetime").alias("time"), "core", F.col("transaction_id").alias("id")).alias("leg"),
+            F.struct(
+                F.col("transaction_datetime").alias("time"), "core", F.col("transaction_id").alias("id")
+            ).alias("leg"),
         )
         .distinct()
     )
@@ -72,11 +99,18 @@ def match_unkeyed_legs(deposit_legs: DataFrame, tolerance: timedelta = timedelta
     nearby = F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1))
     debits = decisive.where("is_debit").select(*transfer, nearby.alias("block"), F.col("leg").alias("debit"))
     credits = decisive.where(~F.col("is_debit")).select(*transfer, "block", F.col("leg").alias("credit"))
-    fitting = lookup(debits, credits, [*transfer, "block"], "inner", where=within("debit.time", "credit.time", tolerance))
+    fitting = lookup(
+        debits, credits, [*transfer, "block"], "inner", where=within("debit.time", "credit.time", tolerance)
+    )
     partners = F.greatest(*(F.count("*").over(Window.partitionBy(*transfer, side)) for side in ("debit", "credit")))
     described = (
         column
         for side in ("debit", "credit")
-        for column in (f"{side}.core AS {side}_core", f"{side}.id AS {side}_id", f"{side}_account", f"{side}.time AS {side}_time")
+        for column in (
+            f"{side}.core AS {side}_core",
+            f"{side}.id AS {side}_id",
+            f"{side}_account",
+            f"{side}.time AS {side}_time",
+        )
     )
     return fitting.withColumn("partners", partners).where(F.col("partners") == 1).selectExpr(*described, "amount")

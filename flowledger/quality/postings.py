@@ -42,9 +42,14 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _value_counts(table: DataFrame) -> DataFrame:
     """Rows per column and value, with a zero entry per column so that an empty table is reported too."""
     # As text, two instants can look alike when the session's clocks go back.
-    texts = [(F.unix_micros(name) if kind == "timestamp" else F.col(name)).cast("string").alias(name) for name, kind in table.dtypes]
+    texts = [
+        (F.unix_micros(name) if kind == "timestamp" else F.col(name)).cast("string").alias(name)
+        for name, kind in table.dtypes
+    ]
     cells = table.select(texts).unpivot([], table.columns, "column_name", "value")
-    zeros = table.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(table.columns)).alias("column_name"), F.lit(0).alias("rows"))
+    zeros = table.sparkSession.range(0, 1, 1, 1).select(
+        F.explode(F.lit(table.columns)).alias("column_name"), F.lit(0).alias("rows")
+    )
     return union_all([cells.groupBy("column_name", "value").agg(F.count("*").alias("rows")), zeros])
 
 
@@ -64,7 +69,9 @@ def screen_legs(deposit_legs: DataFrame) -> tuple[DataFrame, DataFrame]:
     order = ["loaded_at", *deposit_legs.drop("loaded_at").columns]
     sound = materialise(mark_latest(judged.where(F.isnull("reason")), ["core", "transaction_id"], order, "is_latest"))
     duplicates = sound.where(~F.col("is_latest")).drop("is_latest").withColumn("reason", F.lit("duplicate"))
-    return sound.where("is_latest").select(*deposit_legs.columns), judged.where(F.isnotnull("reason")).unionByName(duplicates)
+    return sound.where("is_latest").select(
+        *deposit_legs.columns
+    ), judged.where(F.isnotnull("reason")).unionByName(duplicates)
 
 
 def arrival_profile(deposit_legs: DataFrame) -> DataFrame:
@@ -80,7 +87,9 @@ def arrival_profile(deposit_legs: DataFrame) -> DataFrame:
     )
     whole_day = Window.partitionBy(*day)
     arrived = F.sum("leg_count").over(whole_day.orderBy("days_late"))
-    return arrivals.withColumns({"arrived_count": arrived, "arrived_share": arrived / F.sum("leg_count").over(whole_day)})
+    return arrivals.withColumns(
+        {"arrived_count": arrived, "arrived_share": arrived / F.sum("leg_count").over(whole_day)}
+    )
 
 
 def feed_gaps(card_postings: DataFrame, feeds: Sequence[int] = CARD_FEEDS) -> DataFrame:
@@ -99,5 +108,11 @@ def feed_gaps(card_postings: DataFrame, feeds: Sequence[int] = CARD_FEEDS) -> Da
         .withColumn("first_day", deliveries.agg(F.min("day")).scalar())
         .withColumn("gap_from", F.coalesce(after_previous, "first_day"))
         .where(F.col("gap_from") < F.col("day"))
-        .select("feed", "gap_from", F.date_sub("day", 1).alias("gap_to"), F.datediff("day", "gap_from").alias("missed_days"), "rows_after")
+        .select(
+            "feed",
+            "gap_from",
+            F.date_sub("day", 1).alias("gap_to"),
+            F.datediff("day", "gap_from").alias("missed_days"),
+            "rows_after",
+        )
     )

@@ -38,7 +38,9 @@ def reconcile_histories(snapshot: DataFrame, merged: DataFrame, logged: DataFram
 def _side_by_side(sets: Mapping[str, DataFrame], keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
     """A column `<set>_<measure>` for each set and measure, zero where a set has no rows of a key."""
     aggregates = [value.alias(name) for name, value in measures.items()]
-    stacked = union_all(rows.groupBy(*keys).agg(*aggregates).withColumn("set", F.lit(name)) for name, rows in sets.items())
+    stacked = union_all(
+        rows.groupBy(*keys).agg(*aggregates).withColumn("set", F.lit(name)) for name, rows in sets.items()
+    )
     return stacked.groupBy(*keys).agg(
         *(
             F.sum(F.when(F.col("set") == name, F.col(measure)).otherwise(0)).alias(f"{name}_{measure}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from flowledger.analytics.sql import INFLOW, OUTFLOW
 from flowledger.flows.sql import FLOW_SNAPSHOT_REBUILD_SQL, HASH_DIFF, LONG_COLUMNS, ROW_KEY, enriched_for
 from flowledger.history.sql import RUN_DAYS, VERSIONS, current_report, merged_report, warehouse_after
 from flowledger.staging.sql import (
@@ -12,6 +13,7 @@ from flowledger.staging.sql import (
     POSTED_CARDS_SQL,
     RUN_DAY,
     classic_legs_for,
+    pairing_for,
     plus_legs_for,
 )
 
@@ -72,7 +74,9 @@ missed AS (
     SELECT feed, day, day - (row_number() OVER (PARTITION BY feed ORDER BY day))::INT AS stretch
     FROM (SELECT unnest(range(1, 13))::INT AS feed, day FROM calendar) ANTI JOIN delivered USING (feed, day)
 ), gaps AS (
-    SELECT feed, min(day) AS gap_from, max(day) AS gap_to, count(*)::INT AS missed_days FROM missed GROUP BY feed, stretch
+    SELECT feed, min(day) AS gap_from, max(day) AS gap_to, count(*)::INT AS missed_days
+    FROM missed
+    GROUP BY feed, stretch
 )
 SELECT gaps.*, coalesce(postings, 0) AS rows_after
 FROM gaps LEFT JOIN delivered ON delivered.feed = gaps.feed AND delivered.day = gaps.gap_to + 1
@@ -90,7 +94,8 @@ SELECT puid AS transaction_puid,
             WHEN max(namesakes) > 1 THEN 'repeated_leg'
             WHEN count(DISTINCT account_number) < 2 THEN 'one_account'
             WHEN sum(transaction_amount) <> 0 THEN 'unbalanced' END AS problem,
-       count(*) AS leg_count, coalesce(sum(transaction_amount), 0) AS net_amount, min(transaction_datetime) AS first_time
+       count(*) AS leg_count, coalesce(sum(transaction_amount), 0) AS net_amount,
+       min(transaction_datetime) AS first_time
 FROM legs
 GROUP BY puid
 HAVING bool_or(internal) AND problem IS NOT NULL
@@ -109,12 +114,30 @@ SELECT d.core AS debit_core, d.transaction_id AS debit_id, d.account_number AS d
        d.transaction_datetime AS debit_time, c.core AS credit_core, c.transaction_id AS credit_id,
        c.account_number AS credit_account, c.transaction_datetime AS credit_time, c.transaction_amount AS amount
 FROM legs d JOIN legs c
-  ON d.counterparty = c.account_number AND c.counterparty = d.account_number AND -d.transaction_amount = c.transaction_amount
+  ON d.counterparty = c.account_number AND c.counterparty = d.account_number
+ AND -d.transaction_amount = c.transaction_amount
 WHERE d.transaction_amount < 0 AND d.account_number <> c.account_number
   AND abs(epoch_us(d.transaction_datetime) - epoch_us(c.transaction_datetime)) <= 48 * 3600000000
 QUALIFY count(*) OVER (PARTITION BY d.line) = 1 AND count(*) OVER (PARTITION BY c.line) = 1
 """
 
+PAIRING_LOSS_REPORT_SQL = f"""
+{pairing_for(RUN_DAY)}, alone AS (
+    SELECT *, CASE
+        WHEN transaction_src || ':' || transaction_id IN (SELECT transaction_src || ':' || transaction_id FROM paired)
+            THEN 'id_of_paired_leg'
+        WHEN transaction_id IS NULL AND EXISTS (FROM paired) THEN 'missing_id'
+        WHEN EXISTS (FROM paired WHERE paired.transaction_id IS NULL) THEN 'paired_leg_without_id'
+    END AS reason
+    FROM legs ANTI JOIN paired itself USING (transaction_puid, src_account_number)
+)
+SELECT transaction_src, transaction_datetime::DATE AS transaction_date, reason, count(*) AS leg_count,
+       {INFLOW}, {OUTFLOW}
+FROM alone
+WHERE reason IS NOT NULL
+GROUP BY ALL
+"""
+
 _COPY = "leg.core, leg.line, leg.account_number, leg.transaction_amount"
 
 LABEL_FANOUT_REPORT_SQL = f"""
@@ -137,8 +160,10 @@ SELECT transaction_src, src_product_code, src_sub_product_code, count(*) AS row_
        coalesce(sum(abs(transaction_amount)) FILTER (src_portfolio IS NULL), 0) AS no_portfolio_amount,
        count(DISTINCT src_account_number) FILTER (src_portfolio IS NULL) AS no_portfolio_accounts,
        count(src_portfolio) FILTER (src_product_group IS NULL) AS no_group_count,
-       count(src_bsb_number) FILTER (src_bsb_number NOT IN (SELECT bsb_number FROM bsb_directory)) AS unknown_src_bsb_count,
-       count(dst_bsb_number) FILTER (dst_bsb_number NOT IN (SELECT bsb_number FROM bsb_directory)) AS unknown_dst_bsb_count
+       count(src_bsb_number) FILTER (src_bsb_number NOT IN (SELECT bsb_number FROM bsb_directory))
+           AS unknown_src_bsb_count,
+       count(dst_bsb_number) FILTER (dst_bsb_number NOT IN (SELECT bsb_number FROM bsb_directory))
+           AS unknown_dst_bsb_count
 FROM ({ALL_TRANSACTIONS_SQL})
 GROUP BY transaction_src, src_product_code, src_sub_product_code
 """
@@ -198,7 +223,8 @@ WITH stages(stage, transaction_src, transaction_date, amount) AS (
     WHERE core IN ('classic', 'plus') AND transaction_date < DATE '{RUN_DAY}'
     UNION ALL SELECT 'source', 'Term Deposit', posted_at::DATE, signed_amount FROM ({CURRENT_TERM_POSTINGS_SQL})
     UNION ALL SELECT 'source', 'Consumer_Cards', rec_eff_from_ts::DATE, signed_amount FROM ({POSTED_CARDS_SQL})
-    UNION ALL SELECT 'staged', transaction_src, transaction_datetime::DATE, transaction_amount FROM ({ALL_TRANSACTIONS_SQL})
+    UNION ALL SELECT 'staged', transaction_src, transaction_datetime::DATE, transaction_amount
+    FROM ({ALL_TRANSACTIONS_SQL})
     UNION ALL SELECT 'enriched', transaction_src, transaction_date, transaction_amount FROM ({enriched_for(RUN_DAY)})
 )
 SELECT *, (source_count, source_amount) = (staged_count, staged_amount)

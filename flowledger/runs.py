@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
+REPLAY_PREFIX = "replay:"
+
 
 def as_utc(moment: date | datetime) -> datetime:
     """An aware UTC time. A date means its midnight, and a time without a zone is taken as UTC."""
@@ -27,6 +29,14 @@ class Run:
     def __post_init__(self) -> None:
         object.__setattr__(self, "time", as_utc(self.time))
 
+    def __str__(self) -> str:
+        return f"{REPLAY_PREFIX if self.replayed else ''}{self.time.isoformat()}"
+
+    @classmethod
+    def parse(cls, text: str) -> Run:
+        """Read an ISO date or time, which `replay:` precedes for a replayed run."""
+        return cls(datetime.fromisoformat(text.removeprefix(REPLAY_PREFIX)), text.startswith(REPLAY_PREFIX))
+
     @property
     def day(self) -> date:
         return self.time.date()

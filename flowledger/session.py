@@ -38,6 +38,8 @@ def tune(spark: SparkSession) -> SparkSession:
     defaults = {
         # Split a hot join key even where that costs the next operator a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Keep even a small table on several tasks, since writing it means one file for each of its days.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         # Inferring constraints takes exponential time for a hash over twenty renamed columns.
         "spark.sql.constraintPropagation.enabled": "false",
         # List day folders with one task per core instead of one task per folder.

@@ -14,6 +14,11 @@ from flowledger.functions.time import instant
 from flowledger.runs import Run
 from flowledger.session import concurrently, tune
 from flowledger.sources.schemas import SCHEMAS
+from flowledger.storage.folder import Folder
+
+# Bytes of Parquet: the usual piece that only one task can read, and the least that is worth a task.
+ROW_GROUP = 128 << 20
+SMALLEST_USEFUL_TASK = 512 << 10
 
 
 class SourceError(ValueError):
@@ -31,6 +36,12 @@ class Ledgers:
         """A table under its declared schema; no file is opened to infer one."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._address(name))
 
+    def spread(self, name: str) -> DataFrame:
+        """A table for heavy work on each row. One in too few files to occupy all cores is dealt out first."""
+        files, size = Folder(self.spark, self._address(name)).extent()
+        useful = min(self.spark.sparkContext.defaultParallelism, size // SMALLEST_USEFUL_TASK)
+        return self[name].repartition(useful) if useful > 2 * max(files, size // ROW_GROUP) else self[name]
+
     def check(self, names: Iterable[str]) -> None:
         """Raise one `SourceError` that lists every missing table, missing column and wrong type."""
         findings = concurrently(self.spark, *(partial(self._problems, name) for name in names))
@@ -63,6 +74,9 @@ class CatalogLedgers(Ledgers):
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.table(self._address(name)).select(*SCHEMAS[name].names)
 
+    def spread(self, name: str) -> DataFrame:
+        return self[name]
+
     def _address(self, name: str) -> str:
         return f"{self.location}.{name}"
 

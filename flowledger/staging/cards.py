@@ -28,7 +28,9 @@ def shape_cards(card_postings: DataFrame) -> DataFrame:
     therefore positive.
     """
     kind = F.col("mt_type")
-    taken = kind.isin(DEBIT, CREDIT) & (F.col("posting_flag") == POSTED) & (F.col("input_source") != EXCLUDED_INPUT_SOURCE)
+    taken = (
+        kind.isin(DEBIT, CREDIT) & (F.col("posting_flag") == POSTED) & (F.col("input_source") != EXCLUDED_INPUT_SOURCE)
+    )
     return card_postings.where(taken).select(
         F.col("rec_eff_from_ts").alias("transaction_datetime"),
         F.lit(SOURCE_NAME).alias("transaction_src"),

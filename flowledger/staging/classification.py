@@ -14,7 +14,15 @@ from flowledger.operators.joins import all_of, lookup
 from flowledger.operators.versions import earliest
 
 LABELS = ("v0", "portfolio", "product_group")
-CLASSIFICATION_COLUMNS = (*LABELS, "division_name", "funds_type", "bu", "cost_centre", "product_code", "sub_product_code")
+CLASSIFICATION_COLUMNS = (
+    *LABELS,
+    "division_name",
+    "funds_type",
+    "bu",
+    "cost_centre",
+    "product_code",
+    "sub_product_code",
+)
 
 # The sheet lists this ledger product under other codes than its postings carry.
 RECODED_LEDGER_PRODUCT = "V2PLUS"

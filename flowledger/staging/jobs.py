@@ -53,6 +53,11 @@ def deposit_transactions(spark: SparkSession, source_dir: str, run: Run = DEFAUL
     return Staging(Ledgers(spark, source_dir)).deposits(run)
 
 
+def deposit_transactions_null_safe(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Pair the legs of payments like `deposit_transactions`, but lose no leg over a missing id."""
+    return Staging(Ledgers(spark, source_dir)).deposits(run, keep_unidentified=True)
+
+
 def term_deposit_transactions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring current term-deposit postings to the common shape, and report those with an invalid date."""
     ledgers = Ledgers(spark, source_dir)

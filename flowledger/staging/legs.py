@@ -97,22 +97,24 @@ def label_legs(
     def by_core(plus: Column, classic: Column) -> Column:
         return F.when(is_plus, plus).otherwise(classic)
 
+    # Plus accounts are on file by number alone, so they take constants for the other two keys.
+    any_branch, any_product = F.lit(0), F.lit("")
     on_file = union_all(
         [
             cost_centres.where(F.col("acc_type") == DEPOSIT_MASTER).withColumn("core", F.lit(CLASSIC)),
-            marketing_codes.withColumn("core", F.lit(PLUS)),
+            marketing_codes.withColumns({"core": F.lit(PLUS), "bsb": any_branch, "sub_product_code": any_product}),
         ]
     )
-    in_force = (
-        (F.col("sub_product_code") == sub_product)
-        & utc_clock("transaction_datetime").between(*map(F.col, SPAN))
-        & (F.col("bsb") == digits_to_number(branch))
-    )
     with_account = lookup(
         legs,
         on_file,
-        {"core": "transaction_src", "account_number": by_core(account, last_characters(account, ACCOUNT_KEY_LENGTH))},
-        where=is_plus | in_force,
+        {
+            "account_number": by_core(account, last_characters(account, ACCOUNT_KEY_LENGTH)),
+            "core": "transaction_src",
+            "bsb": by_core(any_branch, digits_to_number(branch)),
+            "sub_product_code": by_core(any_product, sub_product),
+        },
+        where=is_plus | utc_clock("transaction_datetime").between(*map(F.col, SPAN)),
     )
     labelled = lookup(
         with_account,

@@ -15,22 +15,34 @@ PAYMENT = ("transaction_puid",)
 LEG_IDENTITY = ("transaction_id", "transaction_src")
 
 
-def two_leg_payments(legs: DataFrame) -> DataFrame:
-    """The payment ids under which exactly two labelled rows name a counterparty."""
-    counted = without_nulls(legs, *PAYMENT, "dst_account_number").groupBy(*PAYMENT).count()
-    return counted.where(F.col("count") == 2).drop("count")
+def pairable_payments(legs: DataFrame) -> DataFrame:
+    """The payment ids with exactly two labelled rows that name a counterparty, and more than one account."""
+    pairable = (F.count("dst_account_number") == 2) & (F.min("src_account_number") < F.max("src_account_number"))
+    return (
+        without_nulls(legs, *PAYMENT)
+        .groupBy(*PAYMENT)
+        .agg(pairable.alias("pairable"))
+        .where("pairable")
+        .drop("pairable")
+    )
 
 
-def paired_legs(legs: DataFrame) -> DataFrame:
-    """Each leg of a two-leg payment with each of its legs on another account; `dst_core` is that one's core.
+def legs_with_partner(legs: DataFrame) -> DataFrame:
+    """The legs that will be paired. Batches under one id, such as payrolls, end here, before legs meet."""
+    partnered = lookup(without_nulls(legs, "src_account_number"), pairable_payments(legs), PAYMENT, "semi")
+    return materialise(partnered.select(*HEADER, *OWN_SIDE, "transaction_amount"))
 
-    Batches under one id, such as payrolls, are ruled out by their count before legs meet each other.
-    """
-    members = materialise(
-        lookup(legs, two_leg_payments(legs), PAYMENT, "semi").select(*HEADER, *OWN_SIDE, "transaction_amount")
+
+def legs_without_partner(legs: DataFrame) -> DataFrame:
+    return lookup(legs, pairable_payments(legs), PAYMENT, "anti", where=F.isnotnull("src_account_number"))
+
+
+def pair(partnered: DataFrame) -> DataFrame:
+    """Each leg with each leg of its payment on another account, whose core is `dst_core`."""
+    partners = partnered.select(*PAYMENT, "transaction_src", *OWN_SIDE).toDF(*PAYMENT, "dst_core", *OTHER_SIDE)
+    return lookup(
+        partnered, partners, PAYMENT, "inner", where=F.col("src_account_number") != F.col("dst_account_number")
     )
-    partners = members.select(*PAYMENT, "transaction_src", *OWN_SIDE).toDF(*PAYMENT, "dst_core", *OTHER_SIDE)
-    return lookup(members, partners, PAYMENT, "inner", where=F.col("src_account_number") != F.col("dst_account_number"))
 
 
 def pair_transactions(legs: DataFrame, keep_unidentified: bool = False) -> DataFrame:
@@ -38,11 +50,11 @@ def pair_transactions(legs: DataFrame, keep_unidentified: bool = False) -> DataF
 
     A leg remains if its id is known not to be among the paired ones. By default a missing id makes
     that unknowable: such a leg is dropped, and if a paired leg lacks its id, all unpaired legs are.
-    With `keep_unidentified`, a missing id simply equals no other and nothing is lost.
+    With `keep_unidentified`, missing ids lose nothing: a leg without id remains unless it is paired.
     """
-    paired = paired_legs(legs)
+    partnered = legs_with_partner(legs)
     if keep_unidentified:
-        unpaired = lookup(legs, paired.select(*LEG_IDENTITY).distinct(), LEG_IDENTITY, "anti")
+        unpaired = lookup(legs_without_partner(legs), partnered.select(*LEG_IDENTITY).distinct(), LEG_IDENTITY, "anti")
     else:
-        unpaired = not_in(legs, paired, LEG_IDENTITY)
-    return as_transactions(paired).union(as_transactions(unpaired))
+        unpaired = not_in(legs, partnered, LEG_IDENTITY)
+    return as_transactions(pair(partnered)).union(as_transactions(unpaired))

@@ -22,7 +22,9 @@ def _unknown(columns: str) -> str:
 _PARTY = "account_number bsb_number portfolio product_group product_code sub_product_code marketing_code term".split()
 _OWN = ", ".join(f"src_{name}" for name in _PARTY)
 _OTHER = ", ".join(f"dst_{name}" for name in _PARTY)
-_HEADER = "transaction_datetime, transaction_id, transaction_puid, transaction_src, transaction_type, transaction_status"
+_HEADER = (
+    "transaction_datetime, transaction_id, transaction_puid, transaction_src, transaction_type, transaction_status"
+)
 _NO_OTHER_SIDE = _unknown(_OTHER.replace(",", ""))
 _NO_DEPOSIT_DETAILS = _unknown("transaction_id transaction_puid transaction_status src_marketing_code src_term")
 
@@ -88,7 +90,8 @@ def owner_flags_for(run_day: str) -> str:
            if(sum(flag.all_retail_mfi_flag) > 0, 'Y', 'N') AS all_retail_mfi_flag
     FROM deposit_accounts
     JOIN (FROM account_owners WHERE legal_owner_indicator = 'Y') USING (account_number, product_code, sub_product_code)
-    LEFT JOIN (FROM customer_flags WHERE summary_date = last_day(DATE '{run_day}' - INTERVAL 1 MONTH)) flag USING (ocv_id)
+    LEFT JOIN (FROM customer_flags WHERE summary_date = last_day(DATE '{run_day}' - INTERVAL 1 MONTH)) flag
+        USING (ocv_id)
     GROUP BY ALL
     """
 
@@ -213,6 +216,18 @@ PLUS_LEGS_LABELLED_SQL = plus_legs_for(RUN_DAY)
 DEPOSIT_TRANSACTIONS_SQL = deposits_for(RUN_DAY)
 ALL_TRANSACTIONS_SQL = transactions_for(RUN_DAY)
 
+DEPOSIT_TRANSACTIONS_NULL_SAFE_SQL = f"""
+{pairing_for(RUN_DAY)}
+SELECT {_HEADER}, {_OWN}, {_OTHER}, transaction_amount
+FROM (
+    FROM paired
+    UNION ALL BY NAME
+    FROM legs
+    ANTI JOIN paired itself USING (transaction_puid, src_account_number)
+    ANTI JOIN paired namesake USING (transaction_id, transaction_src)
+)
+"""
+
 
 def _on_record(day: str) -> str:
     return f"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flowledger.functions.time import instant
 from flowledger.operators.joins import union_all
 from flowledger.runs import Run
-from flowledger.session import materialise, stage
+from flowledger.session import concurrently, materialise, stage
 from flowledger.sources.ledgers import Ledgers
 from flowledger.staging.accounts import cost_centre_map, marketing_codes, owner_flags
 from flowledger.staging.cards import label_cards, shape_cards
@@ -65,13 +65,12 @@ class Staging:
     @_built_once
     def legs(self) -> DataFrame:
         """Shaped deposit legs without labels."""
-        legs = shape_legs(self.ledgers["deposit_legs"])
-        return legs.where(F.col("transaction_datetime") >= instant(self.since)) if self.since else legs
+        return self._shaped(self.ledgers["deposit_legs"])
 
     @_built_once
     def labelled_legs(self) -> DataFrame:
         """Stored once, because pairing reads them three times in every run."""
-        return materialise(self.label(self.legs))
+        return materialise(self.label(self._shaped(self.ledgers.spread("deposit_legs"))))
 
     @_built_once
     def term_deposits(self) -> DataFrame:
@@ -85,13 +84,19 @@ class Staging:
     def label(self, legs: DataFrame) -> DataFrame:
         return label_legs(legs, self.cost_centres, self.marketing_codes, self.classification)
 
-    def deposits(self, run: Run) -> DataFrame:
-        return pair_transactions(closed_days(self.labelled_legs, run))
+    def deposits(self, run: Run, keep_unidentified: bool = False) -> DataFrame:
+        return pair_transactions(closed_days(self.labelled_legs, run), keep_unidentified)
 
     def transactions(self, run: Run) -> DataFrame:
         """Deposit, term-deposit and card transactions together. The run cuts off deposit legs only."""
-        return union_all([self.deposits(run), self.term_deposits, self.cards])
+        return union_all(
+            concurrently(self.ledgers.spark, lambda: self.deposits(run), lambda: self.term_deposits, lambda: self.cards)
+        )
 
     def owner_flags(self, run: Run) -> DataFrame:
         tables = (self.ledgers[name] for name in ("deposit_accounts", "account_owners", "customer_flags"))
         return owner_flags(*tables, run.previous_month_end)
+
+    def _shaped(self, deposit_legs: DataFrame) -> DataFrame:
+        legs = shape_legs(deposit_legs)
+        return legs.where(F.col("transaction_datetime") >= instant(self.since)) if self.since else legs

@@ -27,6 +27,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def extent(self) -> tuple[int, int]:
+        """The number of files and of bytes in and below the folder."""
+        summary = self._files.getContentSummary(self._hadoop_path(self.path))
+        return summary.getFileCount(), summary.getLength()
+
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._at(name))
         try:

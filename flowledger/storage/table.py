@@ -129,7 +129,11 @@ class StoredTable:
 
     def _write_files(self, rows: DataFrame, write_id: str) -> None:
         # Rebalancing gives a small day one file and splits a large day over many tasks.
-        writer = rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column) if self.day_column else rows.write
+        writer = (
+            rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
+            if self.day_column
+            else rows.write
+        )
         writer.parquet(self._day_folder(write_id, _ALL_DAYS))
 
     def _days_in(self, write_id: str) -> set[str]:
@@ -150,7 +154,10 @@ class StoredTable:
         """Rows that were written with the columns `stored`, under the table's present columns."""
         values = {name: f"`{name}`" for name in stored}
         return rows.selectExpr(
-            *(f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in self._state["columns"].items())
+            *(
+                f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`"
+                for name, kind in self._state["columns"].items()
+            )
         )
 
 

@@ -36,10 +36,14 @@ class PortfolioFlows(Consumer):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         table = self.table("portfolio_flows")
-        entries = self.staging.label(batch).select(*self.flow, "transaction_amount", F.lit(1).alias("transaction_count"))
+        entries = self.staging.label(batch).select(
+            *self.flow, "transaction_amount", F.lit(1).alias("transaction_count")
+        )
         if table.exists:
             entries = entries.unionByName(table.read(days_of(batch)))
-        table.replace_days(entries.groupBy(*self.flow).agg(*(F.sum(name).alias(name) for name in MEASURES)), sequence=batch_id)
+        table.replace_days(
+            entries.groupBy(*self.flow).agg(*(F.sum(name).alias(name) for name in MEASURES)), sequence=batch_id
+        )
 
     def result(self) -> DataFrame:
         return self.table("portfolio_flows").read()
@@ -76,11 +80,18 @@ class FlowChangeLog(Consumer):
             .groupBy("puid")
             .agg(F.count("*").alias("legs"), F.min("leg").alias("first"), F.max("leg").alias("last"))
         )
-        known = lookup(payments.read(), arrived.select("puid"), ["puid"], "semi") if payments.exists else arrived.limit(0)
+        known = (
+            lookup(payments.read(), arrived.select("puid"), ["puid"], "semi") if payments.exists else arrived.limit(0)
+        )
         bookings = union_all([batch.select("leg", F.lit(1).alias("sign")), _rebookings(known, arrived)])
         changes = stage(self._totals(_as_flows(bookings)))
         # The log is committed first: a repeated batch must see the payments as they were before it.
-        log.append(self._versions(log, changes).withColumns({"_batch_id": F.lit(batch_id).cast("long"), LOGGED_AT: F.current_timestamp()}), batch_id)
+        log.append(
+            self._versions(log, changes).withColumns(
+                {"_batch_id": F.lit(batch_id).cast("long"), LOGGED_AT: F.current_timestamp()}
+            ),
+            batch_id,
+        )
         payments.append(arrived, batch_id)
 
     def result(self) -> DataFrame:
@@ -123,7 +134,10 @@ def _rebookings(known: DataFrame, arrived: DataFrame) -> DataFrame:
     bookings = (
         F.struct(F.col(own).alias("leg"), code.alias("dst_sub_product_code"), sign.alias("sign"))
         for own, other in (("first", "last"), ("last", "first"))
-        for code, sign in ((F.col(f"{other}.sub_product_code"), F.col("sign")), (F.lit(None).cast("string"), -F.col("sign")))
+        for code, sign in (
+            (F.col(f"{other}.sub_product_code"), F.col("sign")),
+            (F.lit(None).cast("string"), -F.col("sign")),
+        )
     )
     return pairs.select(F.inline(F.array(*bookings)))
 

@@ -71,7 +71,9 @@ class LegPairing(Consumer):
         legs = self.table("legs")
         waiting = batch.limit(0)
         if legs.exists:
-            reach = F.sequence(F.date_sub("transaction_date", self.tolerance.days), F.date_add("transaction_date", self.tolerance.days))
+            reach = F.sequence(
+                F.date_sub("transaction_date", self.tolerance.days), F.date_add("transaction_date", self.tolerance.days)
+            )
             waiting = legs.read(days_of(batch.select(F.explode(reach).alias("transaction_date"))))
         new = stage(lookup(batch.distinct(), waiting, batch.columns, "anti"))
         # Pairs are committed first: once the legs are stored, a repeated batch finds none of them new.
@@ -87,7 +89,10 @@ class LegPairing(Consumer):
         fields = ("account", "time", "amount")
         block = block_number(F.unix_micros("time"), self.tolerance)
         seekers = new.select(
-            "transaction_puid", F.explode(F.sequence(block - 1, block + 1)).alias("block"), is_debit.alias("is_debit"), F.struct(*fields).alias("own")
+            "transaction_puid",
+            F.explode(F.sequence(block - 1, block + 1)).alias("block"),
+            is_debit.alias("is_debit"),
+            F.struct(*fields).alias("own"),
         )
         partners = union_all([waiting, new.where(~is_debit)]).select(
             "transaction_puid", block.alias("block"), (~is_debit).alias("is_credit"), F.struct(*fields).alias("other")
@@ -100,6 +105,9 @@ class LegPairing(Consumer):
         }
         return (
             lookup(seekers, partners, keys, "inner", where=fits)
-            .select("transaction_puid", *(leg[field].alias(f"{side}_{field}") for side, leg in sides.items() for field in fields))
+            .select(
+                "transaction_puid",
+                *(leg[field].alias(f"{side}_{field}") for side, leg in sides.items() for field in fields),
+            )
             .withColumn("transaction_date", utc_date("debit_time"))
         )

@@ -17,20 +17,27 @@ def replay(consumer: Consumer, deliveries: int) -> DataFrame:
     that was interrupted goes on where it was.
     """
     folder = Folder(consumer.spark, consumer.folder)
+    source = consumer.ledgers[consumer.source]
     if not folder.has("outbox/_SUCCESS"):
-        history = _in_deliveries(consumer.ledgers[consumer.source], consumer.arrival_column, deliveries)
+        history = _in_deliveries(source, consumer.arrival_column, deliveries)
         history.write.partitionBy("delivery").parquet(f"{folder.path}/outbox")
-    waiting = folder.names("outbox")
+    inbox, waiting = f"{folder.path}/inbox", folder.names("outbox")
     for delivery in waiting:
         folder.move(f"outbox/{delivery}", f"inbox/{delivery}")
-        consumer.drain(f"{folder.path}/inbox")
+        consumer.drain(inbox)
     if not waiting:
-        consumer.drain(f"{folder.path}/inbox")
+        # An empty source still makes one batch, which creates the tables.
+        source.limit(0).write.mode("ignore").parquet(inbox)
+        consumer.drain(inbox)
     return consumer.result()
 
 
 def _in_deliveries(rows: DataFrame, arrival_column: str, deliveries: int) -> DataFrame:
     arrival = F.unix_micros(arrival_column)
-    cuts = rows.agg(F.percentile_approx(arrival, [(number + 1) / deliveries for number in range(deliveries)], 100)).first()[0]
+    cuts = (
+        rows.agg(
+            F.percentile_approx(arrival, [(number + 1) / deliveries for number in range(deliveries)], 100)
+        ).first()[0]
+    )
     number = sum(((arrival > cut).cast("int") for cut in cuts or ()), F.lit(0))
     return rows.withColumn("delivery", F.lpad(number.cast("string"), 6, "0"))

@@ -52,7 +52,10 @@ WITH {VERSIONS} SELECT * EXCLUDE (_deleted_flg, place, is_last) FROM versions WH
 STREAM_OUTFLOW_ALERTS_SQL = f"""
 WITH {USABLE_LEGS}
 SELECT account_number, period_start, count(*) AS leg_count, {INFLOW}, {OUTFLOW}
-FROM (SELECT *, time_bucket(INTERVAL 6 HOUR, transaction_datetime) - to_hours(unnest([0, 6, 12, 18])) AS period_start FROM legs)
+FROM (
+    SELECT *, time_bucket(INTERVAL 6 HOUR, transaction_datetime) - to_hours(unnest([0, 6, 12, 18])) AS period_start
+    FROM legs
+)
 GROUP BY ALL
 HAVING outflow - inflow >= 20000
 """

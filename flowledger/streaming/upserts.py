@@ -88,11 +88,15 @@ class OutflowAlerts(Consumer):
     def prepare(self, stream: DataFrame) -> DataFrame:
         periods = (
             without_nulls(stream, "account_number", "transaction_datetime", "transaction_amount")
-            .groupBy("account_number", F.window("transaction_datetime", "24 hours", "6 hours")["start"].alias("period_start"))
+            .groupBy(
+                "account_number", F.window("transaction_datetime", "24 hours", "6 hours")["start"].alias("period_start")
+            )
             .agg(F.count("*").alias("leg_count"), inflow(), outflow())
         )
         # Outflow only grows, so a period below the threshold has never had an alert to withdraw.
-        return periods.where(F.col("outflow") >= self.threshold).withColumn("transaction_date", utc_date("period_start"))
+        return periods.where(F.col("outflow") >= self.threshold).withColumn(
+            "transaction_date", utc_date("period_start")
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         alarming = minus("outflow", "inflow") >= self.threshold

@@ -35,7 +35,7 @@ def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     exact = [name for name in found.column_names if name not in inexact]
     found_rows, expected_rows = (Counter(_rows(table, exact)) for table in (found, expected))
     extra, missing = found_rows - expected_rows, expected_rows - found_rows
-    assert not extra and not missing, f"{len(extra)} extra: {list(extra)[:3]}; {len(missing)} missing: {list(missing)[:3]}"
+    assert not extra and not missing, f"extra rows: {list(extra)[:3]}; missing rows: {list(missing)[:3]}"
     if inexact:
         ordered = (sorted(zip(map(repr, _rows(table, exact)), _rows(table, inexact))) for table in (found, expected))
         for (key, numbers), (_, wanted) in zip(*ordered):
