@@ -23,6 +23,7 @@ CADENCES = {"weekly": (6, 8), "fortnightly": (13, 15), "monthly": (28, 31)}
 
 
 def usable_legs(deposit_legs: DataFrame) -> DataFrame:
+    """The legs with an account, a time and an amount, whatever their status."""
     return without_nulls(deposit_legs, "account_number", "transaction_datetime", "transaction_amount")
 
 
@@ -41,7 +42,7 @@ def monthly_positions(deposit_legs: DataFrame) -> DataFrame:
             {
                 "position": F.sum("change").over(by_day),
                 "until": F.date_sub(F.lead("day").over(by_day), 1),
-                "after_empty_days": (F.row_number().over(by_day) == 1) & (F.dayofmonth("day") > 1),
+                "is_first": F.row_number().over(by_day) == 1,
             }
         )
         .withColumn("until", F.coalesce("until", last_day))
@@ -50,12 +51,11 @@ def monthly_positions(deposit_legs: DataFrame) -> DataFrame:
     month_end = F.last_day("month_start")
     days = F.datediff(F.least("until", month_end), F.greatest("day", "month_start")) + 1
     day_sum = F.sum(times("position", days, digits=2))
+    began_at_zero = F.col("is_first") & (F.col("day") > F.col("month_start"))
     return stretches.groupBy("account_number", "month_start").agg(
         day_sum.alias("position_day_sum"),
         (day_sum.cast("double") / F.dayofmonth(month_end)).alias("average_position"),
-        F.min(
-            F.least("position", F.when(F.col("after_empty_days") & (F.col("day") > F.col("month_start")), zero()))
-        ).alias("lowest_position"),
+        F.min(F.least("position", F.when(began_at_zero, zero()))).alias("lowest_position"),
         F.max_by("position", "day").alias("closing_position"),
     )
 
@@ -83,7 +83,7 @@ def salary_outflows(deposit_legs: DataFrame, period: timedelta = timedelta(hours
     totals = running(
         materialise(union_all([debits, readings])),
         ["account_number"],
-        block_number(F.col("moment"), timedelta(days=1)),
+        block_number(F.col("moment"), timedelta(hours=1)),
         # Debits have no `at_end`, so they come before the readings of their moment.
         ["moment", "at_end"],
         F.sum,

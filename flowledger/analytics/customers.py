@@ -35,26 +35,19 @@ def monthly_flows(deposit_legs: DataFrame, owners: DataFrame) -> DataFrame:
 def status_transitions(customer_flags: DataFrame, monthly_flows: DataFrame) -> DataFrame:
     """Customers and their flows by main-bank status at each month end and at the one before."""
     flags = customer_flags.where(F.col("summary_date") == F.last_day("summary_date"))
-    status = yes_if_positive(F.col("flag_total"))
-    customers = flag_totals(flags)
-    months = (
-        union_all(
-            [
-                customers.select("ocv_id", F.col("summary_date").alias("month_end"), status.alias("new_status")),
-                customers.select(
-                    "ocv_id", next_month_end("summary_date").alias("month_end"), status.alias("old_status")
-                ),
-                monthly_flows.select("ocv_id", F.last_day("month_start").alias("month_end"), "inflow", "outflow"),
-            ]
-        )
-        .groupBy("ocv_id", "month_end")
-        .agg(*(F.max(name).alias(name) for name in ("old_status", "new_status", "inflow", "outflow")))
-    )
+    statuses = flag_totals(flags).select("ocv_id", "summary_date", yes_if_positive(F.col("flag_total")))
+    new = statuses.toDF("ocv_id", "month_end", "new_status")
+    old = statuses.toDF("ocv_id", "month_end", "old_status").withColumn("month_end", next_month_end("month_end"))
+    flows = monthly_flows.select("ocv_id", F.last_day("month_start").alias("month_end"), "inflow", "outflow")
+
     reported = flags.agg(F.collect_set("summary_date")).scalar()
+    month_end = F.col("month_end")
     return (
-        months.where(
-            F.array_contains(reported, F.col("month_end")) & F.array_contains(reported, previous_month_end("month_end"))
-        )
+        # Each of the three has at most one row per customer and month, so grouping lines them up.
+        union_all([new, old, flows])
+        .groupBy("ocv_id", month_end)
+        .agg(*(F.max(name).alias(name) for name in ("old_status", "new_status", "inflow", "outflow")))
+        .where(F.array_contains(reported, month_end) & F.array_contains(reported, previous_month_end(month_end)))
         .dropna(how="all", subset=["old_status", "new_status"])
         .fillna({"old_status": "absent", "new_status": "absent", "inflow": 0.0, "outflow": 0.0})
         .groupBy("month_end", "old_status", "new_status")
@@ -65,9 +58,8 @@ def status_transitions(customer_flags: DataFrame, monthly_flows: DataFrame) -> D
 def flagged_month_ends(deposit_accounts: DataFrame, account_owners: DataFrame, customer_flags: DataFrame) -> DataFrame:
     """For each owned account, the month ends at which its owner flag is Y: a few values, as `flagged_at`."""
     flags = flag_totals(customer_flags.where(F.col("summary_date") == F.last_day("summary_date")))
-    owned = lookup(
-        ownership_links(account_owners), deposit_accounts.select(*ACCOUNT_PRODUCT).distinct(), ACCOUNT_PRODUCT, "semi"
-    )
+    accounts = deposit_accounts.select(*ACCOUNT_PRODUCT).distinct()
+    owned = lookup(ownership_links(account_owners), accounts, ACCOUNT_PRODUCT, "semi")
     return (
         lookup(owned, flags, ["ocv_id"])
         .groupBy(*ACCOUNT_PRODUCT, "summary_date")
@@ -79,15 +71,13 @@ def flagged_month_ends(deposit_accounts: DataFrame, account_owners: DataFrame, c
 
 def flows_by_posting_flag(transactions: DataFrame, flagged_month_ends: DataFrame) -> DataFrame:
     """Daily flows by the owner flag of the month end before each posting, which later runs cannot change."""
-    dated = without_nulls(transactions, "transaction_datetime").withColumn(
-        "transaction_date", utc_date("transaction_datetime")
-    )
-    flagged = F.array_contains("flagged_at", previous_month_end("transaction_date"))
+    day = utc_date("transaction_datetime")
+    flagged = F.array_contains("flagged_at", previous_month_end(day))
+    account = {name: f"src_{name}" for name in ACCOUNT_PRODUCT}
     return (
-        lookup(dated, flagged_month_ends, {name: f"src_{name}" for name in ACCOUNT_PRODUCT})
-        .groupBy(
-            "transaction_date", "src_portfolio", F.when(flagged, "Y").when(~flagged, "N").alias("all_retail_mfi_flag")
-        )
+        lookup(without_nulls(transactions, "transaction_datetime"), flagged_month_ends, account)
+        .withColumn("all_retail_mfi_flag", F.when(flagged, "Y").when(~flagged, "N"))
+        .groupBy(day.alias("transaction_date"), "src_portfolio", "all_retail_mfi_flag")
         .agg(F.count("*").alias("transaction_count"), inflow(), outflow())
     )
 
@@ -171,6 +161,5 @@ def _sharing_an_owner(routes: DataFrame, owners: DataFrame) -> DataFrame:
     smaller = F.when(one_has_fewer, F.col(one)).otherwise(F.col(other))
     larger = F.when(one_has_fewer, F.col(other)).otherwise(F.col(one))
     candidates = lookup(counted, owners, {"account_number": smaller}, "inner")
-    return (
-        lookup(candidates, owners, {"account_number": larger, "ocv_id": "ocv_id"}, "semi").select(one, other).distinct()
-    )
+    shared = lookup(candidates, owners, {"account_number": larger, "ocv_id": "ocv_id"}, "semi")
+    return shared.select(one, other).distinct()

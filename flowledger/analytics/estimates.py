@@ -45,12 +45,12 @@ def active_accounts(daily_sketches: DataFrame, days: int) -> DataFrame:
         .orderBy(F.unix_date("transaction_date"))
         .rangeBetween(1 - days, 0)
     )
-    return daily_sketches.withColumns(
-        {
-            "leg_count": F.sum("leg_count").over(period),
-            "active_accounts": F.hll_sketch_estimate(F.hll_union_agg("accounts").over(period)),
-        }
-    ).drop("accounts")
+    periods = daily_sketches.withColumns(
+        {"leg_count": F.sum("leg_count").over(period), "accounts": F.hll_union_agg("accounts").over(period)}
+    )
+    # A sketch united with itself forgets the order in which it was filled, so the estimate is repeatable.
+    estimate = F.hll_sketch_estimate(F.hll_union("accounts", "accounts"))
+    return periods.withColumn("active_accounts", estimate).drop("accounts")
 
 
 def amount_quantiles(deposit_legs: DataFrame) -> DataFrame:

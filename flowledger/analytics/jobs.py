@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowledger.analytics import accounts, cost_centres, customers, estimates, portfolios
-from flowledger.flows.enrichment import enrich_for_run
+from flowledger.flows.enrichment import enriched_for_run
 from flowledger.runs import DEFAULT_RUN, Run
 from flowledger.session import output_folder
 from flowledger.sources.ledgers import Ledgers
@@ -25,8 +25,7 @@ def institution_net_outflow_ranking(
     spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN, places: int = 10
 ) -> DataFrame:
     """Rank the other institutions to which each portfolio loses most money, month by month."""
-    staging = Staging(Ledgers(spark, source_dir))
-    return portfolios.net_outflow_ranking(enrich_for_run(staging.transactions(run), staging, run), places)
+    return portfolios.net_outflow_ranking(enriched_for_run(Staging(Ledgers(spark, source_dir)), run), places)
 
 
 def portfolio_flow_subtotals(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

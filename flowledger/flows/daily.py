@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.flows.dimensions import LONG_DIMENSIONS, MEASURES, SNAPSHOT_DIMENSIONS, WIDE_DIMENSIONS
-from flowledger.flows.enrichment import enrich_for_run
+from flowledger.flows.enrichment import enriched_for_run
 from flowledger.flows.hashes import change_hash, row_key
 from flowledger.functions.money import zero
 from flowledger.runs import Run
@@ -39,7 +39,8 @@ def flow_totals(enriched: DataFrame) -> DataFrame:
 
 
 def flow_totals_of_run(staging: Staging, run: Run) -> DataFrame:
-    return flow_totals(enrich_for_run(staging.transactions(run), staging, run))
+    """The flow totals of everything that `run` sees in the ledgers."""
+    return flow_totals(enriched_for_run(staging, run))
 
 
 def snapshot_flows(totals: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from flowledger.functions.text import empty_to_null
 from flowledger.functions.time import utc_date
 from flowledger.operators.joins import all_of, lookup
 from flowledger.runs import Run
+from flowledger.session import concurrently, stage
 from flowledger.sources.schemas import FLOW_SIDES
 from flowledger.staging.accounts import ACCOUNT_PRODUCT
 from flowledger.staging.transactions import Staging
@@ -54,6 +55,9 @@ def enrich(transactions: DataFrame, owner_flags: DataFrame, institutions: DataFr
     )
 
 
-def enrich_for_run(transactions: DataFrame, staging: Staging, run: Run) -> DataFrame:
-    """`enrich` with the directory of the staged ledgers and the owner flags that hold for `run`."""
-    return enrich(transactions, staging.owner_flags(run), institutions(staging.ledgers["bsb_directory"]))
+def enriched_for_run(staging: Staging, run: Run) -> DataFrame:
+    """The enriched transactions of `run`. The owner flags are worked out while the legs are being paired."""
+    transactions, owner_flags = concurrently(
+        staging.ledgers.spark, lambda: staging.transactions(run), lambda: stage(staging.owner_flags(run))
+    )
+    return enrich(transactions, owner_flags, institutions(staging.ledgers["bsb_directory"]))

@@ -35,13 +35,14 @@ WIDE_COLUMNS = ["transaction_date", "flow_direction", *_sides(["fi"]), *_WIDE_ME
 
 
 def stripped(text: str) -> str:
+    """A text expression without leading and trailing Unicode white space."""
     return rf"regexp_replace({text}, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')"
 
 
 def _key_hash(names: Sequence[str], kind: Sequence[str]) -> str:
-    parts = [f"coalesce({stripped(column)}, '')" for column in (*_sides(names), *kind)]
+    parts = [f"coalesce({stripped(column)}, '')" for column in ("flow_direction", *_sides(names), *kind)]
     cased = [f"upper({part})" if any(f"_{name}," in part for name in names) else part for part in parts]
-    return f"sha256(strftime(transaction_date, '%Y-%m-%d|') || concat_ws('|', flow_direction, {', '.join(cased)}))"
+    return f"sha256(strftime(transaction_date, '%Y-%m-%d|') || concat_ws('|', {', '.join(cased)}))"
 
 
 def _value_hash(measures: Sequence[str]) -> str:
@@ -54,6 +55,7 @@ HASH_DIFF = _value_hash(["transaction_amount", "transaction_count"])
 
 
 def enriched_for(run_day: str, replayed: bool = False) -> str:
+    """The enriched transactions of a run, with their ledger and whether all lookups matched."""
     cleaned = ", ".join(f"nullif({name}, '') AS {name}" for name in _sides(_NAMES))
     return f"""
     WITH directory AS (
@@ -88,14 +90,17 @@ def _flows(enriched: str, columns: Sequence[str], row_key: str) -> str:
 
 
 def snapshot_of(enriched: str) -> str:
+    """Enriched transactions as snapshot flows."""
     return _flows(enriched, SNAPSHOT_COLUMNS, ROW_KEY)
 
 
 def long_flows_of(enriched: str) -> str:
+    """Enriched transactions as long flows."""
     return _flows(enriched, LONG_COLUMNS, _key_hash(["fi"], ["all_retail_mfi_flag", "transaction_type"]))
 
 
 def wide_flows_of(enriched: str) -> str:
+    """Enriched transactions as wide flows."""
     pairs = ", ".join(
         f"count(*) FILTER ({test}) AS {name}_transaction_count, "
         f"sum(if({test}, transaction_amount, 0)) AS {name}_transaction_amount"

@@ -18,18 +18,22 @@ def _column(value: Column | str) -> Column:
 
 
 def zero() -> Column:
+    """Zero as an amount."""
     return F.lit(0).cast(MONEY)
 
 
 def or_zero(amount: Column | str) -> Column:
+    """The amount, or zero if it is unknown."""
     return F.coalesce(amount, zero())
 
 
 def plus(left: Column | str, right: Column | str) -> Column:
+    """The sum of two amounts, with all nine decimal places."""
     return _column(left).cast(_SUMMAND) + _column(right).cast(_SUMMAND)
 
 
 def minus(left: Column | str, right: Column | str) -> Column:
+    """The difference of two amounts, with all nine decimal places."""
     return _column(left).cast(_SUMMAND) - _column(right).cast(_SUMMAND)
 
 

@@ -24,6 +24,7 @@ def strip(text: Column | str) -> Column:
 
 
 def empty_to_null(text: Column | str) -> Column:
+    """Null for text of length zero; white space stays."""
     return F.nullif(text, F.lit(""))
 
 

@@ -14,6 +14,7 @@ SECONDS_PER_DAY = 86_400
 
 
 def micros(duration: timedelta) -> int:
+    """A duration in whole microseconds."""
     return duration // timedelta(microseconds=1)
 
 
@@ -23,6 +24,7 @@ def instant(moment: date | datetime) -> Column:
 
 
 def utc_date(timestamp: Column | str) -> Column:
+    """The UTC day of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
@@ -32,6 +34,7 @@ def utc_month(timestamp: Column | str) -> Column:
 
 
 def utc_midnight(day: Column | str) -> Column:
+    """The instant at which a UTC day begins."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
 
 
@@ -59,10 +62,12 @@ def within(first: Column | str, second: Column | str, tolerance: timedelta) -> C
 
 
 def next_month_end(day: Column | str) -> Column:
+    """The last day of the month after that of `day`."""
     return F.last_day(F.add_months(day, 1))
 
 
 def previous_month_end(day: Column | str) -> Column:
+    """The last day of the month before that of `day`."""
     return F.date_sub(F.trunc(day, "month"), 1)
 
 

@@ -62,19 +62,20 @@ def describe_communities(members: DataFrame, routes: DataFrame) -> DataFrame:
     members = stage(members)
     payees = members.select("node", F.col("community").alias("payee_community"))
     paid = lookup(lookup(routes, members, {"node": "payer"}, "inner"), payees, {"node": "payee"})
-    communities = union_all([members, paid]).groupBy("community").agg(
-        F.min("node").alias("community_id"),
-        F.count("node").alias("account_count"),
-        total("amount").alias("paid_amount"),
-        total(F.when(F.col("payee_community") == F.col("community"), F.col("amount"))).alias("kept_amount"),
-    )
-    return (
-        lookup(members.withColumnRenamed("node", "account_number"), communities, ["community"], "inner")
-        .withColumn(
-            "kept_share", F.try_divide(F.col("kept_amount").cast("double"), F.col("paid_amount").cast("double"))
+    kept = F.when(F.col("payee_community") == F.col("community"), F.col("amount"))
+    communities = (
+        union_all([members, paid])
+        .groupBy("community")
+        .agg(
+            F.min("node").alias("community_id"),
+            F.count("node").alias("account_count"),
+            total("amount").alias("paid_amount"),
+            total(kept).alias("kept_amount"),
+            F.try_divide(total(kept).cast("double"), total("amount").cast("double")).alias("kept_share"),
         )
-        .drop("community")
     )
+    accounts = members.withColumnRenamed("node", "account_number")
+    return lookup(accounts, communities, ["community"], "inner").drop("community")
 
 
 def _graph(ties: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowledger.functions.time import instant
 from flowledger.history.change_log import DELETED, KEY, LOGGED_AT, is_live, version, version_order
-from flowledger.operators.joins import union_all
+from flowledger.operators.joins import lookup, union_all
 from flowledger.operators.versions import mark_latest
 from flowledger.runs import Run
 from flowledger.session import materialise
@@ -74,9 +74,13 @@ def compact(log: DataFrame, horizon: datetime, compacted: StoredTable, archive:
     """Store what is kept of `log` in `compacted`, which may be the table it was read from.
 
     Nothing is written before the split is checked, and the archive is committed first, so a stop
-    between the two commits loses no version. The archive takes each horizon only once.
+    between the two commits loses no version. Repeating a horizon archives only what is not there yet.
     """
     kept, dropped = split_at_horizon(log, horizon)
     check_partition(log, kept, dropped)
-    archive.append(dropped, Run(horizon).sequence)
+    sequence = Run(horizon).sequence
+    if archive.holds(sequence):
+        archive.append(lookup(dropped, archive.read(), log.columns, "anti", nulls_match=True))
+    else:
+        archive.append(dropped, sequence)
     compacted.replace(kept)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flowledger.flows.dimensions import HASHES
 from flowledger.functions.time import instant
-from flowledger.operators.joins import lookup, without_nulls
+from flowledger.operators.joins import lookup
+from flowledger.operators.versions import repeated_keys
 from flowledger.runs import Run
 from flowledger.session import concurrently
 from flowledger.storage.table import StoredTable, days_of
@@ -27,12 +27,6 @@ def merge_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> D
     return lookup(stored, incoming.select(*keys), keys, "anti").unionByName(incoming)
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that several rows share, with their `row_count`."""
-    counted = without_nulls(rows, *keys).groupBy(*keys).agg(F.count("*").alias("row_count"))
-    return counted.where(F.col("row_count") > 1)
-
-
 def merge_flows(table: StoredTable, flows: DataFrame, run: Run, strict: bool = False) -> None:
     """Merge the flows of `run` into `table` by row key and change hash, rewriting only their days.
 

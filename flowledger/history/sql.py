@@ -18,6 +18,7 @@ RUN_DAYS = ("2024-04-28", "2024-05-28", "2024-06-28")
 
 
 def midnight(day: str) -> str:
+    """The literal for the start of a UTC day."""
     return f"TIMESTAMPTZ '{day} 00:00:00+00'"
 
 
@@ -37,14 +38,17 @@ def _shown(columns: Sequence[str]) -> str:
 
 
 def merged_report(table: str, columns: Sequence[str], chosen: str) -> str:
+    """The versions of a merged table that satisfy `chosen`, as reports show them."""
     return f"SELECT {_shown(columns)} FROM ({numbered(table, columns)}) WHERE {chosen}"
 
 
 def current_report(log: str) -> str:
+    """The live flows of a log."""
     return f"SELECT {_shown(SNAPSHOT_COLUMNS)} FROM ({numbered(log)}) WHERE is_last AND _deleted_flg = 0"
 
 
 def initial_report(log: str) -> str:
+    """The never-deleted flows of a log, as first published."""
     return f"""
     SELECT {_shown(SNAPSHOT_COLUMNS)}
     FROM ({numbered(log)}) ANTI JOIN (FROM {log} WHERE _deleted_flg = 1) USING (row_key)
@@ -214,6 +218,7 @@ QUALIFY _insert_time > {midnight("2023-12-01")}
 
 
 def latest_states_of(feed: str) -> str:
+    """The winning row of each key of a change feed."""
     ranked = "last_updated_date loaded_at transaction_date account_number transaction_type transaction_status"
     order = ", ".join(f"{name} DESC NULLS LAST" for name in (*ranked.split(), "transaction_amount", "channel"))
     return f"SELECT DISTINCT ON (key_hash) * FROM {feed} ORDER BY {order}"

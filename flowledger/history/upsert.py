@@ -26,6 +26,7 @@ def state_order(feed: DataFrame) -> list[str]:
 
 
 def latest_states(feed: DataFrame) -> DataFrame:
+    """One whole row per key: its latest state. Null keys form one key."""
     return latest(feed, KEY, state_order(feed))
 
 

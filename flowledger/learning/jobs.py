@@ -20,7 +20,7 @@ def transaction_type_classifier(
 ) -> DataFrame:
     """Learn transaction types from earlier typed legs, and predict them for untyped and later legs."""
     version = ModelVersion(spark, f"{output_folder(spark, output_dir)}/transaction_type_classifier")
-    legs = materialise(transaction_types.describe_legs(Ledgers(spark, source_dir)["deposit_legs"]))
+    legs = materialise(transaction_types.describe_legs(Ledgers(spark, source_dir).spread("deposit_legs")))
     for_training = (F.col("transaction_datetime") < instant(train_before)) & F.isnotnull("known_type")
     typed = legs.where(for_training)
     if typed.isEmpty():

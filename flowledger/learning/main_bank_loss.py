@@ -27,39 +27,15 @@ def examples(
     month_ends = [month_end]
     for _ in range(months):
         month_ends.append(month_ends[-1].replace(day=1) - timedelta(days=1))
-    status = flag_totals(customer_flags).select(
-        "ocv_id", "summary_date", F.coalesce(F.col("flag_total") > 0, F.lit(False)).alias("flagged")
-    )
-    customers = status.where(F.col("flagged") & F.col("summary_date").isin(month_ends)).select(
-        "ocv_id", F.col("summary_date").alias("month_end")
-    )
-    for name, other_month_end in (("was_flagged", previous_month_end), ("stays_flagged", next_month_end)):
-        customers = lookup(
-            customers,
-            status.withColumnRenamed("flagged", name),
-            {"ocv_id": "ocv_id", "summary_date": other_month_end("month_end")},
-        )
-
-    def level(name: str) -> Column:
-        return F.log1p(F.coalesce(name, F.lit(0.0)))
-
-    features = [
-        F.when(~F.col("was_flagged"), 1.0).otherwise(0.0),
-        *(level(f"{name}_now") for name in _signals()),
-        *(
-            F.when(F.col("legs_before") > 0, level(f"{name}_now") - level(f"{name}_before")).otherwise(0.0)
-            for name in _signals()
-        ),
-    ]
-    return lookup(customers, _activity(deposit_legs, owners, month_ends), ["ocv_id", "month_end"]).select(
-        "ocv_id", "month_end", (~F.col("stays_flagged")).alias("lost"), F.array(*features).alias("features")
-    )
+    customers = _flagged_customers(customer_flags, month_ends)
+    described = lookup(customers, _activity(deposit_legs, owners, month_ends), ["ocv_id", "month_end"])
+    return described.select("ocv_id", "month_end", "lost", F.array(*_features()).alias("features"))
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel:
     """Ridge logistic regression. Two neutral examples, one of each outcome, keep it defined on thin history."""
     neutral = examples.sparkSession.range(0, 2, 1, 1).select(
-        (F.col("id") == 1).alias("lost"), F.array_repeat(F.lit(0.0), 1 + 2 * len(_signals())).alias("features")
+        (F.col("id") == 1).alias("lost"), F.array_repeat(F.lit(0.0), len(_features())).alias("features")
     )
     known = without_nulls(examples, "lost").select("lost", "features").union(neutral)
     return LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(
@@ -68,6 +44,7 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
 
 
 def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
+    """Each customer's `loss_probability`, beside what became of them if that is known."""
     scored = model.transform(examples.withColumn("features", array_to_vector(F.col("features"))))
     return scored.select("ocv_id", "lost", vector_to_array(F.col("probability"))[1].alias("loss_probability"))
 
@@ -82,6 +59,26 @@ def ranking_quality(scored: DataFrame) -> dict[str, float | None]:
     return {**outcomes, "area_under_roc": evaluator.evaluate(known) if all(outcomes.values()) else None}
 
 
+def _flagged_customers(customer_flags: DataFrame, month_ends: list[date]) -> DataFrame:
+    """Those flagged at each month end: whether they were not the month before (`is_new`) or after (`lost`)."""
+    unflagged = F.coalesce("flag_total", F.lit(0)) <= 0
+    status = flag_totals(customer_flags).withColumnRenamed("summary_date", "month_end")
+    customers = status.where(~unflagged & F.col("month_end").isin(month_ends)).select("ocv_id", "month_end")
+    for name, shifted in (("is_new", previous_month_end), ("lost", next_month_end)):
+        then = status.select("ocv_id", "month_end", unflagged.alias(name))
+        customers = lookup(customers, then, {"ocv_id": "ocv_id", "month_end": shifted("month_end")})
+    return customers
+
+
+def _features() -> list[Column]:
+    """Whether the status is new, each signal on a log scale, and its change if the month before was active."""
+    features = [F.when(F.col("is_new"), 1.0).otherwise(0.0)]
+    for name in _signals():
+        now, before = (F.log1p(F.coalesce(f"{name}_{period}", F.lit(0.0))) for period in ("now", "before"))
+        features += [now, F.when(F.col("legs_before") > 0, now - before).otherwise(0.0)]
+    return features
+
+
 def _signals() -> dict[str, Column]:
     """What one leg adds to each measure of a customer's month."""
     kind, amount = F.col("transaction_type"), F.col("transaction_amount")

@@ -13,6 +13,7 @@ Keys = Sequence[str] | Mapping[str, Column | str]
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of one or more conditions."""
     return reduce(and_, conditions)
 
 

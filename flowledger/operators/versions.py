@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flowledger.operators.joins import without_nulls
+
 
 def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
     """The first `count` rows of each key. Each task cuts its own rows to `count` before the shuffle."""
@@ -19,13 +21,21 @@ def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], cou
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key, whole."""
     return top(rows, keys, order)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key, whole."""
     return top(rows, keys, [F.desc(name) for name in order])
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys without nulls that several rows share, with their `row_count`."""
+    counted = without_nulls(rows, *keys).groupBy(*keys).agg(F.count("*").alias("row_count"))
+    return counted.where(F.col("row_count") > 1)
+
+
 def mark_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """All rows, with a Boolean column `name` that is true on exactly one latest row of each key."""
     is_last = F.lead(F.lit(1)).over(_among_finalists(keys, order)).isNull()

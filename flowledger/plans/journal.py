@@ -11,7 +11,11 @@ from flowledger.storage.folder import Folder
 
 
 class Journal:
-    """One small file per run and finished model."""
+    """One small file per run and finished model.
+
+    An entry follows the model's write, so a stop can fall between the two. The table's own commit then
+    still names the run, and resuming adds just the entry.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)

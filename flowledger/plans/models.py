@@ -9,13 +9,13 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 
 from flowledger.flows.daily import flow_totals, long_flows, snapshot_flows, wide_flows
-from flowledger.flows.enrichment import enrich_for_run
+from flowledger.flows.enrichment import enrich, institutions
 from flowledger.history import reports
 from flowledger.history.change_log import append_snapshot
 from flowledger.history.merge import merge_flows
 from flowledger.operators.joins import union_all
 from flowledger.runs import Run
-from flowledger.session import materialise
+from flowledger.session import materialise, stage
 from flowledger.staging.transactions import Staging
 from flowledger.storage.table import StoredTable
 
@@ -50,7 +50,7 @@ class Step:
 
 @dataclass(frozen=True)
 class View(Step):
-    """A model that is stored nowhere and can be read by its name."""
+    """A model that is not stored, but computed when it is read."""
 
     kind: ClassVar[str] = "view"
 
@@ -65,8 +65,8 @@ class Table:
     kind: ClassVar[str] = "table"
 
 
-def _flow_totals(staging: Staging, run: Run, transactions: DataFrame) -> DataFrame:
-    return materialise(flow_totals(enrich_for_run(transactions, staging, run)))
+def _flow_totals(staging: Staging, run: Run, transactions: DataFrame, owner_flags: DataFrame) -> DataFrame:
+    return materialise(flow_totals(enrich(transactions, owner_flags, institutions(staging.ledgers["bsb_directory"]))))
 
 
 def _report(name: str, table: str, report: Callable[[DataFrame], DataFrame]) -> View:
@@ -93,7 +93,8 @@ _STAGING = (
         ("deposit_transactions", "term_deposit_transactions", "card_transactions"),
         lambda staging, run, *ledgers: union_all(ledgers),
     ),
-    Step("flow_totals", ("all_transactions",), _flow_totals),
+    Step("owner_flags", (), lambda staging, run: stage(staging.owner_flags(run))),
+    Step("flow_totals", ("all_transactions", "owner_flags"), _flow_totals),
     Step("long_flows", ("flow_totals",), lambda staging, run, totals: materialise(long_flows(totals))),
     Step("wide_flows", ("flow_totals",), lambda staging, run, totals: materialise(wide_flows(totals))),
 )

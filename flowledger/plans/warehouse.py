@@ -56,7 +56,10 @@ class Warehouse:
         return [name for name in known if select is None or name in select]
 
     def run(self, *runs: Run, select: Collection[str] | None = None) -> dict[str, DataFrame]:
-        """Build the selected models, or all, for each run in turn; return them as the last run leaves them."""
+        """Build the selected models, or all, for each run in turn; return them as the last run leaves them.
+
+        They can then also be read by name in the session.
+        """
         return self.run_schedule(dict.fromkeys(runs, select))
 
     def run_schedule(self, schedule: Mapping[Run, Collection[str] | None]) -> dict[str, DataFrame]:
@@ -120,12 +123,12 @@ class Warehouse:
             table = self.table(model.name)
             if frames:
                 model.update(table, *frames, run)
-            result = table.read()
+            # A model that is catching up must see its input as this run left it, not as a later one did.
+            result = table.as_of(run.sequence).read()
         else:
             result = model.define(self.staging, run, *frames)
-            if publish:
-                result.createOrReplaceTempView(model.name)
         if publish:
+            result.createOrReplaceTempView(model.name)
             self.journal.record(run, model.name)
             log.info("finished %s for the run of %s", model.name, run.time)
         return result

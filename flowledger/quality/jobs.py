@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from flowledger.flows.daily import flow_totals_of_run, snapshot_flows
-from flowledger.flows.enrichment import enrich_for_run
+from flowledger.flows.enrichment import enrich, institutions
 from flowledger.functions.time import utc_date
 from flowledger.operators.joins import union_all
 from flowledger.plans.models import CHANGE_LOG, LONG_HISTORY, SNAPSHOT
@@ -28,7 +28,7 @@ POSTING_SOURCES = ("deposit_legs", "td_postings", "card_postings")
 def posting_sources_profile(spark: SparkSession, source_dir: str, tables: Sequence[str] = POSTING_SOURCES) -> DataFrame:
     """Profile every column of the posting sources, which declare no constraints."""
     ledgers = Ledgers(spark, source_dir)
-    return postings.profile_columns({name: ledgers[name] for name in tables})
+    return postings.profile_columns({name: ledgers.spread(name) for name in tables})
 
 
 def deposit_legs_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,7 +108,8 @@ def source_to_flow_reconciliation(spark: SparkSession, source_dir: str, run: Run
         shape_cards(ledgers["card_postings"]),
     ]
     staged = staging.transactions(run)
-    return reconciliation.reconcile_stages(union_all(taken), staged, enrich_for_run(staged, staging, run))
+    enriched = enrich(staged, staging.owner_flags(run), institutions(ledgers["bsb_directory"]))
+    return reconciliation.reconcile_stages(union_all(taken), staged, enriched)
 
 
 def flow_history_reconciliation(

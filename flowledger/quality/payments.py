@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowledger.functions.money import inflow, outflow, total
@@ -15,6 +15,9 @@ from flowledger.session import materialise
 from flowledger.staging.legs import PAYMENT_ID_COLUMNS, counterparty, payment_id
 from flowledger.staging.pairing import LEG_IDENTITY, legs_with_partner, legs_without_partner
 
+# What the two legs of a transfer agree on.
+TRANSFER = ("debit_account", "credit_account", "amount")
+
 
 def leg_exceptions(deposit_legs: DataFrame, deposit_accounts: DataFrame) -> DataFrame:
     """Payments to the bank's own accounts whose legs are missing, repeated or out of balance."""
@@ -71,46 +74,45 @@ def match_unkeyed_legs(deposit_legs: DataFrame, tolerance: timedelta = timedelta
     one of the block's ends first, so its two earliest and two latest legs are enough to tell none, one
     and several partners apart. A leg is thus compared with twelve others at most, however many are alike.
     """
-    is_debit = F.col("transaction_amount") < 0
-    account = F.col("account_number")
-    legs = (
+    legs = _unkeyed_legs(deposit_legs).withColumn("block", block_number(F.unix_micros("leg.time"), tolerance))
+    alike = [*TRANSFER, "block", "is_debit"]
+    decisive = materialise(top(legs, alike, [F.asc("leg")], 2).union(top(legs, alike, [F.desc("leg")], 2)).distinct())
+
+    nearby = F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1))
+    debits = decisive.where("is_debit").select(*TRANSFER, nearby.alias("block"), F.col("leg").alias("debit"))
+    credits = decisive.where(~F.col("is_debit")).select(*TRANSFER, "block", F.col("leg").alias("credit"))
+    return (
+        lookup(debits, credits, [*TRANSFER, "block"], "inner", where=within("debit.time", "credit.time", tolerance))
+        .withColumn("fitting_credits", F.count("*").over(Window.partitionBy(*TRANSFER, "debit")))
+        .withColumn("fitting_debits", F.count("*").over(Window.partitionBy(*TRANSFER, "credit")))
+        .where((F.col("fitting_credits") == 1) & (F.col("fitting_debits") == 1))
+        .select(*_side("debit"), *_side("credit"), "amount")
+    )
+
+
+def _unkeyed_legs(deposit_legs: DataFrame) -> DataFrame:
+    """The distinct legs without payment id, each under the transfer that it claims to be a side of."""
+    account, amount = F.col("account_number"), F.col("transaction_amount")
+    leg = F.struct(F.col("transaction_datetime").alias("time"), "core", F.col("transaction_id").alias("id"))
+    return (
         without_nulls(deposit_legs, "transaction_id", "transaction_datetime")
-        .where(
-            (F.concat_ws("", *PAYMENT_ID_COLUMNS) == "")
-            & (account != counterparty())
-            & (F.col("transaction_amount") != 0)
-        )
+        .where((F.concat_ws("", *PAYMENT_ID_COLUMNS) == "") & (account != counterparty()) & (amount != 0))
         .select(
-            F.when(is_debit, account).otherwise(counterparty()).alias("debit_account"),
-            F.when(is_debit, counterparty()).otherwise(account).alias("credit_account"),
-            F.abs("transaction_amount").alias("amount"),
-            block_number(F.unix_micros("transaction_datetime"), tolerance).alias("block"),
-            is_debit.alias("is_debit"),
-            F.struct(
-                F.col("transaction_datetime").alias("time"), "core", F.col("transaction_id").alias("id")
-            ).alias("leg"),
+            F.when(amount < 0, account).otherwise(counterparty()).alias("debit_account"),
+            F.when(amount < 0, counterparty()).otherwise(account).alias("credit_account"),
+            F.abs(amount).alias("amount"),
+            (amount < 0).alias("is_debit"),
+            leg.alias("leg"),
         )
         .distinct()
     )
-    transfer = ["debit_account", "credit_account", "amount"]
-    first_two, last_two = (top(legs, [*transfer, "block", "is_debit"], [order("leg")], 2) for order in (F.asc, F.desc))
-    decisive = materialise(first_two.union(last_two).distinct())
 
-    nearby = F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1))
-    debits = decisive.where("is_debit").select(*transfer, nearby.alias("block"), F.col("leg").alias("debit"))
-    credits = decisive.where(~F.col("is_debit")).select(*transfer, "block", F.col("leg").alias("credit"))
-    fitting = lookup(
-        debits, credits, [*transfer, "block"], "inner", where=within("debit.time", "credit.time", tolerance)
-    )
-    partners = F.greatest(*(F.count("*").over(Window.partitionBy(*transfer, side)) for side in ("debit", "credit")))
-    described = (
-        column
-        for side in ("debit", "credit")
-        for column in (
-            f"{side}.core AS {side}_core",
-            f"{side}.id AS {side}_id",
-            f"{side}_account",
-            f"{side}.time AS {side}_time",
-        )
-    )
-    return fitting.withColumn("partners", partners).where(F.col("partners") == 1).selectExpr(*described, "amount")
+
+def _side(name: str) -> list[Column]:
+    leg = F.col(name)
+    return [
+        leg["core"].alias(f"{name}_core"),
+        leg["id"].alias(f"{name}_id"),
+        F.col(f"{name}_account"),
+        leg["time"].alias(f"{name}_time"),
+    ]

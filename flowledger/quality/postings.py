@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowledger.functions.time import utc_date
-from flowledger.operators.joins import union_all, without_nulls
-from flowledger.operators.versions import mark_latest
-from flowledger.session import materialise
+from flowledger.operators.joins import lookup, union_all, without_nulls
+from flowledger.operators.versions import mark_latest, repeated_keys
+from flowledger.session import materialise, stage
 from flowledger.staging.legs import CORES
 
 CARD_FEEDS = tuple(range(1, 13))
@@ -66,12 +66,20 @@ def screen_legs(deposit_legs: DataFrame) -> tuple[DataFrame, DataFrame]:
     # A test that cannot be decided, because its column is null, finds a fault.
     first_fault = F.coalesce(*(F.when(F.coalesce(test, F.lit(True)), reason) for reason, test in faults.items()))
     judged = deposit_legs.withColumn("reason", first_fault)
-    order = ["loaded_at", *deposit_legs.drop("loaded_at").columns]
-    sound = materialise(mark_latest(judged.where(F.isnull("reason")), ["core", "transaction_id"], order, "is_latest"))
-    duplicates = sound.where(~F.col("is_latest")).drop("is_latest").withColumn("reason", F.lit("duplicate"))
-    return sound.where("is_latest").select(
-        *deposit_legs.columns
-    ), judged.where(F.isnotnull("reason")).unionByName(duplicates)
+    accepted, duplicates = _split_off_duplicates(judged.where(F.isnull("reason")).drop("reason"))
+    faulty = judged.where(F.isnotnull("reason"))
+    return accepted, faulty.unionByName(duplicates.withColumn("reason", F.lit("duplicate")))
+
+
+def _split_off_duplicates(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The latest row of each leg, and its other rows. Whole rows are ranked only for the few repeated ids."""
+    identity = ["core", "transaction_id"]
+    repeated = stage(repeated_keys(legs, identity))
+    order = ["loaded_at", *legs.drop("loaded_at", *identity).columns]
+    rivals = materialise(mark_latest(lookup(legs, repeated, identity, "semi"), identity, order, "is_latest"))
+    winners = rivals.where("is_latest").drop("is_latest")
+    losers = rivals.where(~F.col("is_latest")).drop("is_latest")
+    return lookup(legs, repeated, identity, "anti").unionByName(winners), losers
 
 
 def arrival_profile(deposit_legs: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flowledger.functions.time import instant
 from flowledger.runs import Run
 from flowledger.session import concurrently, tune
 from flowledger.sources.schemas import SCHEMAS
 from flowledger.storage.folder import Folder
+from flowledger.storage.table import StoredTable
 
 # Bytes of Parquet: the usual piece that only one task can read, and the least that is worth a task.
 ROW_GROUP = 128 << 20
@@ -26,7 +26,11 @@ class SourceError(ValueError):
 
 
 class Ledgers:
-    """The source tables in one folder, each stored as `<name>.parquet` (a file or a folder of files)."""
+    """The source tables in one folder.
+
+    Each is either `<name>.parquet`, a file or a folder of files, or the stored table `<name>` that one of
+    the loaders has written.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = tune(spark)
@@ -34,13 +38,19 @@ class Ledgers:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table under its declared schema; no file is opened to infer one."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._address(name))
+        table = self._table(name)
+        if table is not None:
+            return table.select(*SCHEMAS[name].names)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._files(name))
 
     def spread(self, name: str) -> DataFrame:
         """A table for heavy work on each row. One in too few files to occupy all cores is dealt out first."""
-        files, size = Folder(self.spark, self._address(name)).extent()
+        rows = self[name]
+        if self._table(name) is not None:
+            return rows
+        files, size = Folder(self.spark, self._files(name)).extent()
         useful = min(self.spark.sparkContext.defaultParallelism, size // SMALLEST_USEFUL_TASK)
-        return self[name].repartition(useful) if useful > 2 * max(files, size // ROW_GROUP) else self[name]
+        return rows.repartition(useful) if useful > 2 * max(files, size // ROW_GROUP) else rows
 
     def check(self, names: Iterable[str]) -> None:
         """Raise one `SourceError` that lists every missing table, missing column and wrong type."""
@@ -51,7 +61,8 @@ class Ledgers:
 
     def _problems(self, name: str) -> list[str]:
         try:
-            stored = {field.name: field.dataType.simpleString() for field in self._stored_schema(name)}
+            table = self._table(name)
+            stored = dict((self.spark.read.parquet(self._files(name)) if table is None else table).dtypes)
         except AnalysisException as error:
             return [f"{name} cannot be read ({error.getCondition()})"]
         declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
@@ -61,27 +72,20 @@ class Ledgers:
             if stored.get(column) != kind
         ]
 
-    def _address(self, name: str) -> str:
-        return f"{self.location}/{name}.parquet"
+    def _table(self, name: str) -> DataFrame | None:
+        """The source if it is a table that knows its own schema, rather than plain files."""
+        stored = StoredTable(self.spark, f"{self.location}/{name}")
+        return stored.read() if stored.exists else None
 
-    def _stored_schema(self, name: str) -> StructType:
-        return self.spark.read.parquet(self._address(name)).schema
+    def _files(self, name: str) -> str:
+        return f"{self.location}/{name}.parquet"
 
 
 class CatalogLedgers(Ledgers):
     """The source tables in one catalog namespace, such as `production.ledgers`."""
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.table(self._address(name)).select(*SCHEMAS[name].names)
-
-    def spread(self, name: str) -> DataFrame:
-        return self[name]
-
-    def _address(self, name: str) -> str:
-        return f"{self.location}.{name}"
-
-    def _stored_schema(self, name: str) -> StructType:
-        return self.spark.table(self._address(name)).schema
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.location}.{name}")
 
 
 def seen_by(rows: DataFrame, run: Run) -> DataFrame:

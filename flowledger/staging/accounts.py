@@ -64,6 +64,7 @@ def flag_totals(customer_flags: DataFrame) -> DataFrame:
 
 
 def yes_if_positive(flag_total: Column) -> Column:
+    """Y for flags that add up to more than zero; N otherwise, also if there are none."""
     return F.when(flag_total > 0, "Y").otherwise("N")
 
 

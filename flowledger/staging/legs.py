@@ -38,10 +38,12 @@ def payment_id() -> Column:
 
 
 def counterparty() -> Column:
+    """The account on the other side of a leg, for debits and credits alike."""
     return F.coalesce("transfer_destination_account_number", "payment_other_entity_account_number")
 
 
 def counterparty_bsb() -> Column:
+    """The BSB on the other side of a leg."""
     return F.coalesce("transfer_destination_account_bsb", "payment_other_entity_account_bsb")
 
 

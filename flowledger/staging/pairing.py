@@ -34,6 +34,7 @@ def legs_with_partner(legs: DataFrame) -> DataFrame:
 
 
 def legs_without_partner(legs: DataFrame) -> DataFrame:
+    """All legs that are not among `legs_with_partner`."""
     return lookup(legs, pairable_payments(legs), PAYMENT, "anti", where=F.isnotnull("src_account_number"))
 
 

@@ -85,6 +85,7 @@ ACCOUNT_MARKETING_CODES_SQL = "SELECT account_number, marketing_code FROM deposi
 
 
 def owner_flags_for(run_day: str) -> str:
+    """The owner flags that hold for a run."""
     return f"""
     SELECT account_number, product_code, sub_product_code, marketing_code,
            if(sum(flag.all_retail_mfi_flag) > 0, 'Y', 'N') AS all_retail_mfi_flag
@@ -112,6 +113,7 @@ leg.counterparty_bsb AS dst_bsb_number, leg.transaction_amount
 
 
 def classic_legs_for(run_day: str, replayed: bool = False, columns: str = _LABELLED_LEG) -> str:
+    """The labelled classic legs of a run; `leg.line` numbers the legs before they are multiplied."""
     return f"""
     SELECT {columns}
     FROM (
@@ -129,6 +131,7 @@ def classic_legs_for(run_day: str, replayed: bool = False, columns: str = _LABEL
 
 
 def plus_legs_for(run_day: str, replayed: bool = False, columns: str = _LABELLED_LEG) -> str:
+    """The labelled plus legs of a run; `leg.line` numbers the legs before they are multiplied."""
     return f"""
     SELECT {columns}
     FROM (SELECT *, row_number() OVER () AS line {_core_legs("plus", run_day, replayed)}) leg
@@ -154,6 +157,7 @@ def pairing_for(run_day: str, replayed: bool = False) -> str:
 
 
 def deposits_for(run_day: str, replayed: bool = False) -> str:
+    """The paired and unpaired deposit transactions of a run."""
     return f"""
     {pairing_for(run_day, replayed)}
     SELECT {_HEADER}, {_OWN}, {_OTHER}, transaction_amount
@@ -204,6 +208,7 @@ FROM (
 
 
 def transactions_for(run_day: str, replayed: bool = False) -> str:
+    """The transactions of all ledgers for a run."""
     ledgers = (deposits_for(run_day, replayed), TERM_DEPOSIT_TRANSACTIONS_SQL, CARD_TRANSACTIONS_SQL)
     return " UNION ALL ".join(f"SELECT * FROM ({ledger})" for ledger in ledgers)
 

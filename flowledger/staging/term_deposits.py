@@ -22,10 +22,12 @@ OPEN_END = date(9999, 12, 31)
 
 
 def current_postings(td_postings: DataFrame) -> DataFrame:
+    """The versions that are still on record."""
     return td_postings.where(F.col("rec_eff_to_ts") == instant(OPEN_END))
 
 
 def posting_date() -> Column:
+    """The day of a posting; null if the ledger holds an impossible one."""
     return date_from_digits(F.col("txn_post_date"))
 
 
@@ -35,6 +37,7 @@ def posting_account() -> Column:
 
 
 def posting_amount() -> Column:
+    """The signed amount of a posting. Any sign but a plus, even a missing one, makes it negative."""
     return signed("txn_amount", F.col("txn_amount_sign") == "+")
 
 

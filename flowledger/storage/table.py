@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from copy import copy
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,12 @@ def days_of(rows: DataFrame, column: str = "transaction_date") -> list[date | No
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+def days_around(days: Iterable[date], before: int, after: int) -> list[date]:
+    """Each of `days` with so many days before and after it, as far as the calendar goes."""
+    numbers = {day.toordinal() + offset for day in days for offset in range(-before, after + 1)}
+    return [date.fromordinal(number) for number in sorted(numbers) if 1 <= number <= date.max.toordinal()]
+
+
 class StoredTable:
     """The state of a table when it was opened, plus what was written through this object.
 
@@ -44,17 +51,17 @@ class StoredTable:
     The table takes on the columns of its latest write, by name: a new column is null in older rows,
     and a dropped one is gone from all of them, even if a column of that name returns later.
 
-    Without a `day_column` the table is not partitioned, and can only be replaced or appended to.
+    `day_column` matters only for a new table. Without one, it is not partitioned, and can only be
+    replaced or appended to.
     """
 
     def __init__(self, spark: SparkSession, path: str, day_column: str | None = "transaction_date") -> None:
         self.spark = spark
-        self.day_column = day_column
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        commits = self._folder.names("commits")
-        empty = {"version": 0, "sequence": None, "columns": {}, "writes": []}
-        self._state = self._folder.read_json(f"commits/{commits[-1]}") if commits else empty
+        unwritten = {"version": 0, "sequence": None, "day_column": day_column, "columns": {}, "writes": []}
+        self._state = next(self._commits(), unwritten)
+        self.day_column = self._state["day_column"]
 
     @property
     def exists(self) -> bool:
@@ -66,8 +73,20 @@ class StoredTable:
         return self._state["sequence"]
 
     def holds(self, sequence: int | None) -> bool:
+        """Whether this sequence or a later one has been written."""
         return sequence is not None and self.sequence is not None and sequence <= self.sequence
 
+    def as_of(self, sequence: int) -> StoredTable:
+        """The table as it was before any later sequence was written, for reading."""
+        if not self.holds(sequence + 1):
+            return self
+        past = copy(self)
+        for state in self._commits():
+            past._state = state
+            if not past.holds(sequence + 1):
+                return past
+        raise FileNotFoundError(f"{self.path} was first written after {sequence}")
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The whole table, or only some days without so much as listing the others."""
         if not self.exists:
@@ -101,6 +120,10 @@ class StoredTable:
         present = ((write_id, day) for write_id in write_ids for day in sorted(self._days_in(write_id)))
         return [self._day_folder(*folder) for folder in present if folder not in used]
 
+    def _commits(self) -> Iterator[dict]:
+        """The states of the table, latest first."""
+        return (self._folder.read_json(f"commits/{name}") for name in reversed(self._folder.names("commits")))
+
     def _commit(self, rows: DataFrame, sequence: int | None, survives: Callable[[str, set[str]], bool]) -> None:
         if self.holds(sequence):
             return
@@ -121,6 +144,7 @@ class StoredTable:
         state = {
             "version": version,
             "sequence": self.sequence if sequence is None else sequence,
+            "day_column": self.day_column,
             "columns": columns,
             "writes": [write for write in writes if write["days"]],
         }
@@ -128,13 +152,12 @@ class StoredTable:
         self._state = state
 
     def _write_files(self, rows: DataFrame, write_id: str) -> None:
-        # Rebalancing gives a small day one file and splits a large day over many tasks.
-        writer = (
-            rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
-            if self.day_column
-            else rows.write
-        )
-        writer.parquet(self._day_folder(write_id, _ALL_DAYS))
+        target = self._day_folder(write_id, _ALL_DAYS)
+        if self.day_column is None:
+            rows.write.parquet(target)
+        else:
+            # Rebalancing gives a small day one file and splits a large day over many tasks.
+            rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column).parquet(target)
 
     def _days_in(self, write_id: str) -> set[str]:
         if self.day_column is None:

@@ -8,7 +8,7 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flowledger.session import output_folder, stage
+from flowledger.session import output_folder
 from flowledger.sources.ledgers import Ledgers
 from flowledger.sources.schemas import SCHEMAS
 from flowledger.storage.table import StoredTable
@@ -29,6 +29,7 @@ class Consumer(ABC):
         self.ledgers = ledgers
         self.spark = ledgers.spark
         self.folder = f"{output_folder(self.spark, output_dir)}/{self.name}"
+        self._tables: dict[str, StoredTable] = {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs in the streaming plan. An aggregation passes on its changed rows."""
@@ -42,21 +43,18 @@ class Consumer(ABC):
     def result(self) -> DataFrame:
         """What the tables show now."""
 
-    def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}")
+    def table(self, name: str, day_column: str | None = "transaction_date") -> StoredTable:
+        """One of the consumer's tables. It stays open, since the consumer is its only writer."""
+        if name not in self._tables:
+            self._tables[name] = StoredTable(self.spark, f"{self.folder}/{name}", day_column)
+        return self._tables[name]
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Consume any stream of source rows, going on from the saved progress."""
-
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            # Staging evaluates the batch once, shows its size to the planner, and moves it to the main
-            # session, because the session of a stateful stream cannot split skewed joins.
-            self.apply(stage(batch, self.spark), batch_id)
-
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(on_batch)
+            .foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()

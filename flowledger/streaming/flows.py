@@ -36,14 +36,11 @@ class PortfolioFlows(Consumer):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         table = self.table("portfolio_flows")
-        entries = self.staging.label(batch).select(
-            *self.flow, "transaction_amount", F.lit(1).alias("transaction_count")
-        )
+        entries = self.staging.label(batch).withColumn("transaction_count", F.lit(1)).select(*self.flow, *MEASURES)
         if table.exists:
             entries = entries.unionByName(table.read(days_of(batch)))
-        table.replace_days(
-            entries.groupBy(*self.flow).agg(*(F.sum(name).alias(name) for name in MEASURES)), sequence=batch_id
-        )
+        totals = entries.groupBy(*self.flow).agg(*(F.sum(name).alias(name) for name in MEASURES))
+        table.replace_days(totals, sequence=batch_id)
 
     def result(self) -> DataFrame:
         return self.table("portfolio_flows").read()
@@ -74,24 +71,20 @@ class FlowChangeLog(Consumer):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         log = self.table("flow_log")
-        payments = StoredTable(self.spark, f"{self.folder}/payments", day_column=None)
+        payments = self.table("payments", day_column=None)
         arrived = stage(
             batch.where(F.col("puid") != "")
             .groupBy("puid")
             .agg(F.count("*").alias("legs"), F.min("leg").alias("first"), F.max("leg").alias("last"))
         )
-        known = (
-            lookup(payments.read(), arrived.select("puid"), ["puid"], "semi") if payments.exists else arrived.limit(0)
-        )
+        known = arrived.limit(0)
+        if payments.exists:
+            known = lookup(payments.read(), arrived.select("puid"), ["puid"], "semi")
         bookings = union_all([batch.select("leg", F.lit(1).alias("sign")), _rebookings(known, arrived)])
-        changes = stage(self._totals(_as_flows(bookings)))
+        versions = self._versions(log, stage(self._totals(_as_flows(bookings))))
+        stamps = {"_batch_id": F.lit(batch_id).cast("long"), LOGGED_AT: F.current_timestamp()}
         # The log is committed first: a repeated batch must see the payments as they were before it.
-        log.append(
-            self._versions(log, changes).withColumns(
-                {"_batch_id": F.lit(batch_id).cast("long"), LOGGED_AT: F.current_timestamp()}
-            ),
-            batch_id,
-        )
+        log.append(versions.withColumns(stamps), batch_id)
         payments.append(arrived, batch_id)
 
     def result(self) -> DataFrame:
@@ -123,23 +116,25 @@ def _exact_hash(columns: tuple[str, ...]) -> Column:
 
 def _rebookings(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """Undo the pairs that the touched payments formed before this batch, and book those they form now."""
-    views = union_all(
-        [known.withColumn("sign", F.explode(F.lit([-1, 1]))), arrived.withColumn("sign", F.lit(1))]
-    )
+    # Sign -1 gathers a payment's earlier legs alone, and sign 1 all of its legs.
+    states = known.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(arrived.withColumn("sign", F.lit(1)))
     pairs = (
-        views.groupBy("puid", "sign")
+        states.groupBy("puid", "sign")
         .agg(F.sum("legs").alias("legs"), F.min("first").alias("first"), F.max("last").alias("last"))
         .where((F.col("legs") == 2) & (F.col("first.account_number") != F.col("last.account_number")))
     )
-    bookings = (
-        F.struct(F.col(own).alias("leg"), code.alias("dst_sub_product_code"), sign.alias("sign"))
-        for own, other in (("first", "last"), ("last", "first"))
-        for code, sign in (
-            (F.col(f"{other}.sub_product_code"), F.col("sign")),
-            (F.lit(None).cast("string"), -F.col("sign")),
-        )
+
+    def booking(leg: Column, other_side: Column, sign: Column) -> Column:
+        return F.struct(leg.alias("leg"), other_side.alias("dst_sub_product_code"), sign.alias("sign"))
+
+    first, last, sign, unknown = F.col("first"), F.col("last"), F.col("sign"), F.lit(None).cast("string")
+    bookings = F.array(
+        booking(first, unknown, -sign),
+        booking(first, last["sub_product_code"], sign),
+        booking(last, unknown, -sign),
+        booking(last, first["sub_product_code"], sign),
     )
-    return pairs.select(F.inline(F.array(*bookings)))
+    return pairs.select(F.inline(bookings))
 
 
 def _as_flows(bookings: DataFrame) -> DataFrame:

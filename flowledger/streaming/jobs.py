@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowledger.sources.ledgers import Ledgers
+from flowledger.streaming.alerts import OutflowAlerts
 from flowledger.streaming.flows import FlowChangeLog, PortfolioFlows
 from flowledger.streaming.legs import LegIngest, LegPairing
 from flowledger.streaming.replay import replay
-from flowledger.streaming.upserts import CurrentFlows, OutflowAlerts, TransactionUpsert
+from flowledger.streaming.upserts import CurrentFlows, TransactionUpsert
 
 
 def stream_leg_ingest(

@@ -12,7 +12,7 @@ from flowledger.operators.joins import lookup, union_all, without_nulls
 from flowledger.operators.versions import earliest
 from flowledger.session import concurrently, stage
 from flowledger.staging.legs import payment_id
-from flowledger.storage.table import StoredTable, days_of
+from flowledger.storage.table import StoredTable, days_around, days_of
 from flowledger.streaming.consumer import Consumer
 
 
@@ -41,7 +41,7 @@ class LegIngest(Consumer):
         )
 
     def quarantine(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/quarantine", day_column=None)
+        return self.table("quarantine", day_column=None)
 
     def result(self) -> DataFrame:
         return self.table("legs").read().select(*self.identity, "transaction_date")
@@ -71,10 +71,7 @@ class LegPairing(Consumer):
         legs = self.table("legs")
         waiting = batch.limit(0)
         if legs.exists:
-            reach = F.sequence(
-                F.date_sub("transaction_date", self.tolerance.days), F.date_add("transaction_date", self.tolerance.days)
-            )
-            waiting = legs.read(days_of(batch.select(F.explode(reach).alias("transaction_date"))))
+            waiting = legs.read(days_around(days_of(batch), self.tolerance.days, self.tolerance.days))
         new = stage(lookup(batch.distinct(), waiting, batch.columns, "anti"))
         # Pairs are committed first: once the legs are stored, a repeated batch finds none of them new.
         self.table("pairs").append(self._pairs(new, waiting), batch_id)

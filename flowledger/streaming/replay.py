@@ -17,7 +17,7 @@ def replay(consumer: Consumer, deliveries: int) -> DataFrame:
     that was interrupted goes on where it was.
     """
     folder = Folder(consumer.spark, consumer.folder)
-    source = consumer.ledgers[consumer.source]
+    source = consumer.ledgers.spread(consumer.source)
     if not folder.has("outbox/_SUCCESS"):
         history = _in_deliveries(source, consumer.arrival_column, deliveries)
         history.write.partitionBy("delivery").parquet(f"{folder.path}/outbox")

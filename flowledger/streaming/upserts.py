@@ -7,12 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.functions.money import inflow, minus, outflow
-from flowledger.functions.time import utc_date
 from flowledger.history import change_log, upsert
-from flowledger.operators.joins import lookup, union_all, without_nulls
+from flowledger.operators.joins import lookup, union_all
 from flowledger.session import stage
-from flowledger.sources.ledgers import Ledgers
 from flowledger.storage.table import StoredTable, days_of
 from flowledger.streaming.consumer import Consumer
 
@@ -20,15 +17,21 @@ from flowledger.streaming.consumer import Consumer
 def apply_changes(table: StoredTable, changes: DataFrame, keys: Sequence[str], wanted: Column, batch_id: int) -> None:
     """Remove the stored row of each changed key, and store its new row if that is `wanted`.
 
-    Only days that gain or lose a row are rewritten. They are found by scanning the stored keys alone.
+    Only the days of the changed keys are rewritten. Where a key can move to another day, its old day is
+    found by scanning the stored keys alone.
     """
+    # Staging evaluates the changes once and moves them to the table's session, because the session of
+    # a stream with state cannot split skewed joins.
+    changes = stage(changes, table.spark)
     rows = changes.where(wanted)
     if not table.exists:
         table.replace(rows, batch_id)
         return
     changed = changes.select(*keys)
-    outdated = lookup(table.read(), changed, keys, "semi", nulls_match=True)
-    days = days_of(union_all([outdated, rows]))
+    if table.day_column in keys:
+        days = days_of(changes)
+    else:
+        days = days_of(union_all([rows, lookup(table.read(), changed, keys, "semi", nulls_match=True)]))
     others = lookup(table.read(days), changed, keys, "anti", nulls_match=True)
     table.replace_days(others.unionByName(rows), days, batch_id)
 
@@ -47,7 +50,7 @@ class TransactionUpsert(Consumer):
             rivals = lookup(table.read(), batch.select(*upsert.KEY).distinct(), upsert.KEY, "semi", nulls_match=True)
             stored = rivals.select(*upsert.KEY, state.alias("stored"))
             states = lookup(states, stored, upsert.KEY, "anti", where=F.col("stored") >= state, nulls_match=True)
-        apply_changes(table, stage(states), upsert.KEY, F.lit(True), batch_id)
+        apply_changes(table, states, upsert.KEY, F.lit(True), batch_id)
 
     def result(self) -> DataFrame:
         return self.table("transactions").read()
@@ -73,34 +76,3 @@ class CurrentFlows(Consumer):
 
     def result(self) -> DataFrame:
         return self.table("current_flows").read().drop(change_log.DELETED)
-
-
-class OutflowAlerts(Consumer):
-    """The 24-hour periods, starting every six hours, in which an account lost `threshold` or more."""
-
-    name = "outflow_alerts"
-    source = "deposit_legs"
-
-    def __init__(self, ledgers: Ledgers, output_dir: str | None = None, threshold: int = 20_000) -> None:
-        super().__init__(ledgers, output_dir)
-        self.threshold = threshold
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        periods = (
-            without_nulls(stream, "account_number", "transaction_datetime", "transaction_amount")
-            .groupBy(
-                "account_number", F.window("transaction_datetime", "24 hours", "6 hours")["start"].alias("period_start")
-            )
-            .agg(F.count("*").alias("leg_count"), inflow(), outflow())
-        )
-        # Outflow only grows, so a period below the threshold has never had an alert to withdraw.
-        return periods.where(F.col("outflow") >= self.threshold).withColumn(
-            "transaction_date", utc_date("period_start")
-        )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        alarming = minus("outflow", "inflow") >= self.threshold
-        apply_changes(self.table("alerts"), batch, ["account_number", "period_start"], alarming, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.table("alerts").read().drop("transaction_date")

@@ -7,9 +7,11 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from flowledger.analytics import jobs
-from flowledger.analytics.estimates import QUANTILES
+from flowledger.analytics.estimates import QUANTILES, active_accounts, daily_account_sketches
+from flowledger.sources.ledgers import Ledgers
 from flowledger.staging.sql import LEGS_SQL
 from tests.comparing import run_sql
+from tests.tables import rows_of
 
 
 @pytest.fixture(params=["large_dir", "odd_dir"])
@@ -41,6 +43,15 @@ def test_active_accounts(spark, source_dir):
         assert abs(found[key].active_accounts - accounts) <= 0.03 * accounts
 
 
+def test_repeats_and_row_order_do_not_change_active_accounts(spark, large_dir):
+    legs = Ledgers(spark, large_dir)["deposit_legs"]
+    once, twice = (
+        rows_of(active_accounts(daily_account_sketches(rows), 30).drop("leg_count"))
+        for rows in (legs, legs.union(legs).repartition(5, "transaction_id"))
+    )
+    assert once == twice
+
+
 def test_amount_quantiles(spark, source_dir):
     truth = exact(
         """

@@ -107,6 +107,17 @@ def test_feeds_are_aligned_by_position_even_against_their_names(spark, tmp_path,
     assert {path.parent.name for path in data_files(tmp_path / "table")} == {"load_date=2024-03-01"}
 
 
+def test_loaded_tables_serve_as_sources(spark, tmp_path, feed):
+    (tmp_path / "sheet.csv").write_text(f"{HEADER}\n{LINE}\n")
+    feed.write.parquet(str(tmp_path / "feed"))
+    load_product_sheet(spark, str(tmp_path / "sheet.csv"), str(tmp_path / "product_mapping"))
+    load_card_feeds(spark, {3: str(tmp_path / "feed")}, str(tmp_path / "card_postings"))
+    ledgers = Ledgers(spark, str(tmp_path))
+    ledgers.check(["product_mapping", "card_postings"])
+    assert rows_of(ledgers["product_mapping"], "deal_type") == [("0220",)]
+    assert rows_of(ledgers["card_postings"].drop("feed")) == rows_of(feed)
+
+
 def test_a_feed_of_another_shape_is_refused(feed):
     for other in (feed.drop("posting_flag"), feed.withColumn("logo", feed.logo.cast("string"))):
         with pytest.raises(SourceError, match="card feed 2"):

@@ -14,9 +14,10 @@ from pyspark.errors import StreamingQueryException
 from flowledger.sources.ledgers import Ledgers
 from flowledger.storage.table import StoredTable
 from flowledger.streaming import jobs, sql
+from flowledger.streaming.alerts import OutflowAlerts
 from flowledger.streaming.flows import FlowChangeLog, PortfolioFlows
 from flowledger.streaming.legs import LegIngest, LegPairing
-from flowledger.streaming.upserts import CurrentFlows, OutflowAlerts, TransactionUpsert
+from flowledger.streaming.upserts import CurrentFlows, TransactionUpsert
 from tests.comparing import assert_matches_sql
 from tests.tables import as_arrow, at, leg, rows_of, write_ledgers
 

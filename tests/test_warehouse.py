@@ -102,6 +102,15 @@ def test_a_failure_skips_what_depends_on_it_and_a_restart_catches_up(warehouse,
     assert [runs_in(warehouse(), name) for name in ("logged", "beside")] == [[FIRST, SECOND, THIRD]] * 2
 
 
+def test_a_model_that_catches_up_sees_its_input_as_each_run_left_it(warehouse, faults):
+    faults.add(("after logged", FIRST))
+    with pytest.raises(RunFailedError):
+        warehouse().run(FIRST, SECOND, THIRD)
+    assert [runs_in(warehouse(), name) for name in ("latest", "logged")] == [[THIRD], [FIRST]]
+    warehouse().run(FIRST, SECOND, THIRD)
+    assert runs_in(warehouse(), "logged") == [FIRST, SECOND, THIRD]
+
+
 def test_a_stop_between_write_and_record_writes_nothing_twice(warehouse, faults):
     faults.add(("after logged", FIRST))
     with pytest.raises(RunFailedError):
