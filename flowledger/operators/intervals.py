@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.functions.time import block_number, clock_micros, micros
-from flowledger.operators.joins import lookup
+from flowledger.functions.time import block_number, clock_micros
+from flowledger.operators.joins import lookup, union_all
 from flowledger.operators.sequences import running
 from flowledger.session import materialise
 
@@ -41,78 +41,77 @@ def overlapping_pairs(spans: DataFrame, keys: Sequence[str], start: str, end: st
     last one to start by its end, so the work is that of the result, not of all pairs. Rows must be
     distinct.
     """
-    details = [name for name in spans.columns if name not in keys]
-    spans = spans.where(F.col(start) <= F.col(end)).select(*keys, F.struct(*details).alias("span"))
-    edges = spans.withColumn("is_end", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
-        "moment", F.when(F.col("is_end"), F.col("span")[end]).otherwise(F.col("span")[start])
+    numbered = _number_edges(spans, keys, start, end, count_ends=False)
+    partners = numbered.where(F.col("at_end") > F.col("at_start")).select(
+        *keys, F.col("span").alias("first"), F.explode(F.sequence(F.col("at_start") + 1, "at_end")).alias("at_start")
     )
-    starts_so_far = {"started": (~F.col("is_end")).cast("long")}
-    numbered = materialise(
-        running(edges, keys, F.col("moment").cast("date"), ["moment", "is_end", "span"], F.sum, starts_so_far)
-        .groupBy(*keys, "span")
-        .agg(F.min("started").alias("number"), F.max("started").alias("last_partner"))
-    )
-    partners = numbered.where(F.col("last_partner") > F.col("number")).select(
-        *keys, F.col("span").alias("first"), F.explode(F.sequence(F.col("number") + 1, "last_partner")).alias("number")
-    )
-    seconds = numbered.select(*keys, "number", F.col("span").alias("second"))
-    return lookup(partners, seconds, [*keys, "number"], "inner", nulls_match=True).drop("number")
+    seconds = numbered.select(*keys, "at_start", F.col("span").alias("second"))
+    return lookup(partners, seconds, [*keys, "at_start"], "inner", nulls_match=True).drop("at_start")
 
 
 def value_in_force(
-    facts: DataFrame,
-    spans: DataFrame,
-    key: str,
-    moment: str,
-    start: str,
-    end: str,
-    value: str,
-    block_width: timedelta = timedelta(days=32),
+    facts: DataFrame, spans: DataFrame, key: str, moment: str, start: str, end: str, value: str
 ) -> DataFrame:
     """Give each fact the `value` of the one span of its key that is in force at the instant `moment`.
 
-    Of several spans the latest start wins, then the greatest value. Overlaps are resolved among the
-    spans, block of time by block of time, before any fact is touched: a fact then meets only the
-    changes of its own key in its own block, and matches at most one of them.
+    Of several spans the latest start wins, then the greatest value. The spans are first resolved into
+    the moments at which the winner changes. Facts are sorted in among those and take the last change
+    before them, so no fact is ever joined to a span.
     """
-    time = F.unix_micros(moment)
-    block = block_number(time, block_width)
-    timeline = _timeline(_clip(spans, facts.select(block), key, start, end, value, block_width), key, value)
-    matched = lookup(
-        facts, timeline, {key: key, "_block": block}, where=(time >= F.col("_from")) & (time < F.col("_until"))
+    changes = _changes(spans.select(key, start, end, value).distinct(), key, start, end, value)
+    events = union_all([changes, facts.withColumns({"_time": F.unix_micros(moment), "_is_fact": F.lit(True)})])
+    hour = block_number(F.col("_time"), timedelta(hours=1))
+    informed = running(events, [key], hour, ["_time", "_is_fact"], F.max, {"_change": F.col("_change")})
+    return informed.where("_is_fact").select(*facts.columns, f"_change.{value}")
+
+
+def _number_edges(spans: DataFrame, keys: Sequence[str], start: str, end: str, count_ends: bool) -> DataFrame:
+    """Each valid `span` with how many of its key's starts, or starts and ends, lie up to either of its edges."""
+    span = F.struct(*(name for name in spans.columns if name not in keys))
+    edges = (
+        spans.where(F.col(start) <= F.col(end))
+        .withColumn("is_end", F.explode(F.lit([False, True])))
+        .withColumns({"moment": F.when(F.col("is_end"), F.col(end)).otherwise(F.col(start)), "span": span})
+        .select(*keys, "moment", "is_end", "span")
     )
-    return matched.drop("_from", "_until")
-
-
-def _clip(
-    spans: DataFrame, blocks: DataFrame, key: str, start: str, end: str, value: str, width: timedelta
-) -> DataFrame:
-    """Cut spans to the blocks in use, keeping only the best of those that cover the same stretch."""
-    in_use = blocks.toDF("_block").distinct().agg(F.collect_list("_block")).scalar()
-    block_start = F.col("_block") * micros(width)
+    counted = {"count": (F.lit(count_ends) | ~F.col("is_end")).cast("long")}
     return materialise(
-        spans.withColumn("_blocks", in_use)
-        .withColumn("_block", F.explode("_blocks"))
-        .where(F.col(start) <= F.col(end))
-        .withColumns(
-            {
-                "_from": F.greatest(clock_micros(start), block_start),
-                "_until": F.least(clock_micros(end) + 1, block_start + micros(width)),
-            }
-        )
-        .where(F.col("_from") < F.col("_until"))
-        .groupBy(key, "_block", "_from", "_until")
-        .agg(F.max(F.struct(start, value)).alias("_best"))
+        running(edges, keys, F.col("moment").cast("date"), ["moment", "is_end", "span"], F.sum, counted)
+        .groupBy(*keys, "span")
+        .agg(F.min("count").alias("at_start"), F.max("count").alias("at_end"))
     )
 
 
-def _timeline(clips: DataFrame, key: str, value: str) -> DataFrame:
-    """Disjoint stretches between the ends of the clips, each with the value of the best clip over it."""
-    cuts = clips.select(key, "_block", F.explode(F.array("_from", "_until")).alias("_cut")).distinct()
-    stretches = cuts.withColumn("_next", F.lead("_cut").over(Window.partitionBy(key, "_block").orderBy("_cut")))
-    covered = (F.col("_cut") >= F.col("_from")) & (F.col("_cut") < F.col("_until"))
-    return (
-        lookup(stretches, clips, [key, "_block"], "inner", where=covered)
-        .groupBy(key, "_block", F.col("_cut").alias("_from"), F.col("_next").alias("_until"))
-        .agg(F.max("_best")[value].alias(value))
+def _changes(spans: DataFrame, key: str, start: str, end: str, value: str) -> DataFrame:
+    """For every edge of a span: its `_time`, and as `_change` its number and the value in force from then on.
+
+    A span covers a range of edge numbers. As in a segment tree, it is entered in the first and last
+    aligned group of 1, 2, 4, ... edges inside that range, and an edge takes the best entry of its
+    groups. That is n log n rows for n spans of a key, however they overlap.
+    """
+    numbered = _number_edges(spans, [key], start, end, count_ends=True)
+
+    def levels_up_to(size: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.log2(size)).cast("int")))
+
+    def group_of(edge: Column) -> Column:
+        return F.call_function("shiftright", edge, F.col("level"))
+
+    first_group, last_group = group_of(F.col("at_start") - 1) + 1, group_of(F.col("at_end")) - 1
+    entries = (
+        numbered.withColumn("level", levels_up_to(F.col("at_end") - F.col("at_start")))
+        .where(first_group <= last_group)
+        .withColumn("group", F.explode(F.array(first_group, last_group)))
+        .groupBy(key, "level", "group")
+        .agg(F.max(F.struct(f"span.{start}", f"span.{value}")).alias("best"))
+    )
+    edges = union_all(
+        numbered.select(key, F.col(number).alias("edge"), time.alias("_time"))
+        for number, time in [("at_start", clock_micros(f"span.{start}")), ("at_end", clock_micros(f"span.{end}") + 1)]
+    ).withColumn("level", levels_up_to(F.col("edge")))
+    return materialise(
+        lookup(edges, entries, {key: key, "level": "level", "group": group_of(F.col("edge"))})
+        .groupBy(key, "edge", "_time")
+        .agg(F.struct("edge", F.max("best")[value].alias(value)).alias("_change"))
+        .drop("edge")
     )

@@ -35,7 +35,7 @@ def read_product_sheet(spark: SparkSession, csv_path: str) -> DataFrame:
         sheet = spark.read.options(**CSV_DIALECT, **_STRICT).schema(schema).csv(csv_path)
         sheet.write.format("noop").mode("overwrite").save()
     except (Py4JJavaError, PySparkException) as error:
-        raise SourceError(f"{csv_path} is not a well-formed product sheet") from error
+        raise SourceError(f"{csv_path} is not a well-formed product sheet: {_explanation(error)}") from error
     return sheet
 
 
@@ -44,3 +44,10 @@ def load_product_sheet(spark: SparkSession, csv_path: str, table_path: str) -> D
     table = StoredTable(spark, table_path, day_column=None)
     table.replace(read_product_sheet(spark, csv_path))
     return table.read()
+
+
+def _explanation(error: Exception) -> str:
+    """What Spark says about the offending line or file, without the stack traces around it."""
+    lines = str(error).splitlines()
+    causes = [line.split(": ", 2)[-1] for line in lines if line.startswith("Caused by: ")]
+    return " / ".join(dict.fromkeys(causes)) or lines[0]

@@ -132,5 +132,5 @@ def test_value_in_force_is_that_of_the_latest_span_around_each_fact(spark, spans
     instants = spark.createDataFrame(
         [(*fact[:2], fact[2].replace(tzinfo=UTC)) for fact in facts], "number int, key string, moment timestamp"
     )
-    found = intervals.value_in_force(instants, frame, "key", "moment", "start", "end", "value", timedelta(days=4))
+    found = intervals.value_in_force(instants, frame, "key", "moment", "start", "end", "value")
     assert rows_of(found, "number", "value") == expected

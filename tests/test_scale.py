@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.operators import joins, sequences, versions
+from flowledger.functions.time import utc_clock
+from flowledger.operators import intervals, joins, sequences, versions
 from flowledger.quality.payments import match_unkeyed_legs
 from flowledger.staging import jobs
 from flowledger.storage.table import StoredTable
@@ -104,3 +105,16 @@ def test_a_crowd_of_alike_legs_is_matched_without_comparing_all_pairs(spark):
     assert rows_of(match_unkeyed_legs(crowd.union(later)), "debit_id", "credit_id") == [
         ("A/-5/2024-03-04", "B/5/2024-03-05")
     ]
+
+
+def test_a_nest_of_spans_on_one_key_is_resolved_without_comparing_all_pairs(spark):
+    minutes = spark.range(ROWS).withColumn("key", F.lit("hot"))
+    spans = minutes.where(F.col("id") < ROWS // 2).select(
+        "key",
+        utc_clock(F.timestamp_seconds(F.col("id") * 60)).alias("start"),
+        utc_clock(F.timestamp_seconds((ROWS - 1 - F.col("id")) * 60)).alias("end"),
+        F.col("id").alias("depth"),
+    )
+    facts = minutes.withColumn("moment", F.timestamp_seconds(F.col("id") * 60))
+    found = intervals.value_in_force(facts, spans, "key", "moment", "start", "end", "depth")
+    assert found.where(F.col("depth") == F.least("id", ROWS - 1 - F.col("id"))).count() == ROWS

@@ -92,6 +92,11 @@ def test_a_faulty_sheet_is_refused_before_anything_is_written(load_sheet, tmp_pa
     assert not (tmp_path / "table").exists()
 
 
+def test_the_refusal_names_the_offending_value(load_sheet):
+    with pytest.raises(SourceError, match="eleven"):
+        load_sheet(f"{HEADER}\n{LINE}\n{LINE.replace('111101', 'eleven')}\n")
+
+
 @pytest.fixture
 def feed(spark):
     posting = {"card_account": "C1", "rec_eff_from_ts": at("2024-03-01T23:00"), "mt_type": "D", "mt_amount": Decimal(5)}
