@@ -228,11 +228,12 @@ def upserted_transactions(absent_columns: Sequence[str | None] = (None, None, No
     """The table after the three runs, whose sources may each lack one column."""
     steps = ["stored_0 AS (SELECT *, NULL::TIMESTAMP AS inserted_datetime FROM transaction_updates WHERE false)"]
     for number, (day, absent) in enumerate(zip(RUN_DAYS, absent_columns), 1):
-        before, seen, winners = f"stored_{number - 1}", f"seen_{number}", f"winners_{number}"
+        before, seen, winners = f"kept_{number}", f"seen_{number}", f"winners_{number}"
         watermark = f"(SELECT max(last_updated_date) FROM {before})"
         touched = f"transaction_date IN (SELECT transaction_date FROM {seen} WHERE last_updated_date >= {watermark})"
         columns = f"* REPLACE (NULL::VARCHAR AS {absent})" if absent else "*"
         steps.append(f"""
+        {before} AS (SELECT {columns} FROM stored_{number - 1}),
         {seen} AS (SELECT {columns} FROM transaction_updates WHERE loaded_at < {midnight(day)}),
         rivals_{number} AS (
             FROM {seen} WHERE {watermark} IS NULL OR {touched}

@@ -65,9 +65,9 @@ def screen_legs(deposit_legs: DataFrame) -> tuple[DataFrame, DataFrame]:
     }
     # A test that cannot be decided, because its column is null, finds a fault.
     first_fault = F.coalesce(*(F.when(F.coalesce(test, F.lit(True)), reason) for reason, test in faults.items()))
-    judged = deposit_legs.withColumn("reason", first_fault)
-    accepted, duplicates = _split_off_duplicates(judged.where(F.isnull("reason")).drop("reason"))
-    faulty = judged.where(F.isnotnull("reason"))
+    screened = deposit_legs.withColumn("reason", first_fault)
+    accepted, duplicates = _split_off_duplicates(screened.where(F.isnull("reason")).drop("reason"))
+    faulty = screened.where(F.isnotnull("reason"))
     return accepted, faulty.unionByName(duplicates.withColumn("reason", F.lit("duplicate")))
 
 

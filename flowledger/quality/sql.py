@@ -36,7 +36,7 @@ def _profile(table: str) -> str:
 POSTING_SOURCES_PROFILE_SQL = " UNION ALL ".join(map(_profile, ("deposit_legs", "td_postings", "card_postings")))
 
 DEPOSIT_LEGS_QUARANTINE_SQL = """
-WITH judged AS (
+WITH screened AS (
     SELECT core, transaction_id, loaded_at,
            CASE WHEN core NOT IN ('classic', 'plus') THEN 'unknown_core'
                 WHEN coalesce(transaction_id, '') = '' THEN 'missing_id'
@@ -47,7 +47,7 @@ WITH judged AS (
     FROM deposit_legs
 )
 SELECT core, transaction_id, loaded_at, coalesce(fault, 'duplicate') AS reason
-FROM judged
+FROM screened
 QUALIFY fault IS NOT NULL OR row_number() OVER (PARTITION BY fault, core, transaction_id ORDER BY loaded_at DESC) > 1
 """
 

@@ -38,7 +38,7 @@ def tune(spark: SparkSession) -> SparkSession:
     defaults = {
         # Split a hot join key even where that costs the next operator a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Skew is judged by compressed size, and the rows of a hot key compress better than others.
+        # Skew is measured in compressed size, and the rows of a hot key compress better than others.
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
         # Keep even a small table on several tasks, since writing it means one file for each of its days.

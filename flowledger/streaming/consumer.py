@@ -54,7 +54,7 @@ class Consumer(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self.apply)
+            .foreachBatch(self._take)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -67,6 +67,13 @@ class Consumer(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(inbox)
 
-    def drain(self, inbox: str, files_per_batch: int | None = None) -> None:
+    def drain(self, inbox: str) -> None:
         """Consume the files that have arrived in `inbox` since the last time, and stop."""
-        self.start(self.read_inbox(inbox, files_per_batch), availableNow=True).awaitTermination()
+        self.start(self.read_inbox(inbox), availableNow=True).awaitTermination()
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
+        # Without its saved progress a stream counts from zero again, and the tables would ignore it.
+        for table in self._tables.values():
+            if table.holds(batch_id + 1):
+                raise RuntimeError(f"{table.path} is ahead of the progress saved in {self.folder}")

@@ -16,6 +16,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # Far from UTC and with a change of clocks inside the data, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "Australia/Sydney",
     }

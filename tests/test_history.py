@@ -167,3 +167,15 @@ def test_untouched_days_follow_the_columns_of_the_feed(spark, table):
     upsert_days(table, feed.drop("transaction_status"), RUNS[1])
     assert "transaction_status" not in table.read().columns
     assert rows_of(table.read(), "key_hash", "channel") == [("new", "app"), ("old", None)]
+
+
+def test_a_dropped_column_no_longer_breaks_ties(spark, table):
+    rivals = [("PENDING", Decimal(2)), ("POSTED", Decimal(1))]
+    states = [
+        state("a", 1, 1) | {"transaction_status": status, "transaction_amount": amount} for status, amount in rivals
+    ]
+    feed = as_frame(spark, "transaction_updates", states)
+    upsert_days(table, feed, RUNS[0])
+    assert rows_of(table.read(), "transaction_amount") == [(1,)]
+    upsert_days(table, feed.drop("transaction_status"), RUNS[1])
+    assert rows_of(table.read(), "transaction_amount") == [(2,)]

@@ -103,6 +103,13 @@ def test_a_late_credit_withdraws_the_alerts_of_its_periods(deliver):
     assert deliver(OutflowAlerts, [leg("A", "0.000000001", "2024-03-02T05:59")]).result().count() == 2
 
 
+def test_a_stream_that_has_lost_its_progress_fails_instead_of_dropping_batches(spark, odd_dir, tmp_path, deliver):
+    ledgers = Ledgers(spark, odd_dir)
+    TransactionUpsert(ledgers, str(tmp_path / "out")).apply(ledgers["transaction_updates"], batch_id=7)
+    with pytest.raises(StreamingQueryException, match="ahead of the progress"):
+        deliver(TransactionUpsert, [{"key_hash": "new"}])
+
+
 def test_replaying_nothing_gives_an_empty_table(spark, tmp_path):
     assert jobs.stream_transaction_upsert(spark, write_ledgers(tmp_path)).isEmpty()
 
