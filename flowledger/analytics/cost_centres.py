@@ -12,6 +12,7 @@ from flowledger.functions.text import last_characters
 from flowledger.functions.time import utc_date
 from flowledger.operators.intervals import merge_spans, value_in_force
 from flowledger.operators.joins import without_nulls
+from flowledger.session import materialise
 from flowledger.staging.accounts import ACCOUNT_KEY_LENGTH, DEPOSIT_MASTER, MASTER_PRODUCTS, VERSION_SPAN
 from flowledger.staging.legs import CLASSIC
 
@@ -29,16 +30,17 @@ def unbroken_periods(account_versions: DataFrame) -> DataFrame:
 
 def daily_flows(deposit_legs: DataFrame, account_versions: DataFrame) -> DataFrame:
     """Classic legs per day and cost centre in force at their time. Every leg counts exactly once."""
-    legs = without_nulls(deposit_legs.where(F.col("core") == CLASSIC), "transaction_datetime").select(
-        last_characters("account_number", ACCOUNT_KEY_LENGTH).alias("account"),
-        "transaction_datetime",
-        "transaction_amount",
+    account = last_characters("account_number", ACCOUNT_KEY_LENGTH)
+    moments = materialise(
+        without_nulls(deposit_legs.where(F.col("core") == CLASSIC), "transaction_datetime")
+        .groupBy(account.alias("account"), "transaction_datetime")
+        .agg(F.count("*").alias("leg_count"), inflow(), outflow())
     )
     versions = account_versions.where(
         (F.col("acc_type") == DEPOSIT_MASTER) & (F.col("product_code") == MASTER_PRODUCTS[DEPOSIT_MASTER])
     ).withColumn("account", F.col("account_key").cast("string"))
     return (
-        value_in_force(legs, versions, "account", "transaction_datetime", *VERSION_SPAN, "cost_centre")
+        value_in_force(moments, versions, "account", "transaction_datetime", *VERSION_SPAN, "cost_centre")
         .groupBy("cost_centre", utc_date("transaction_datetime").alias("transaction_date"))
-        .agg(F.count("*").alias("leg_count"), inflow(), outflow())
+        .agg(*(F.sum(name).alias(name) for name in ("leg_count", "inflow", "outflow")))
     )

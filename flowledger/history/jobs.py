@@ -117,10 +117,17 @@ def flow_log_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flow_log_rollback(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, restore_to: datetime = datetime(2023, 12, 15)
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    restore_to: datetime = datetime(2023, 12, 15),
+    table_name: str = "flow_log",
 ) -> DataFrame:
-    """Undo the runs after a moment by appending to a stored copy of the log; return the appended rows."""
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/flow_log")
+    """Undo the runs after a moment by appending to a stored change log; return the appended rows.
+
+    If no log of that name is stored yet, the one among the sources is copied there first.
+    """
+    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/{table_name}")
     if not table.exists:
         table.replace(Ledgers(spark, source_dir)["flow_log"])
     return maintenance.roll_back(table, restore_to)

@@ -58,7 +58,7 @@ def split_at_horizon(log: DataFrame, horizon: datetime) -> tuple[DataFrame, Data
     return log.where(recent).unionByName(old.where(shown).drop("is_last")), old.where(~shown).drop("is_last")
 
 
-def check_partition(whole: DataFrame, *parts: DataFrame) -> None:
+def check_parts_add_up(whole: DataFrame, *parts: DataFrame) -> None:
     """Raise unless the parts add up to the whole, by row count and by a checksum over all values."""
     row_hash = F.xxhash64(*whole.columns).cast("decimal(20,0)")
     entries = union_all(
@@ -77,7 +77,7 @@ def compact(log: DataFrame, horizon: datetime, compacted: StoredTable, archive:
     between the two commits loses no version. Repeating a horizon archives only what is not there yet.
     """
     kept, dropped = split_at_horizon(log, horizon)
-    check_partition(log, kept, dropped)
+    check_parts_add_up(log, kept, dropped)
     sequence = Run(horizon).sequence
     if archive.holds(sequence):
         archive.append(lookup(dropped, archive.read(), log.columns, "anti", nulls_match=True))

@@ -56,7 +56,8 @@ def value_in_force(
 
     Of several spans the latest start wins, then the greatest value. The spans are first resolved into
     the moments at which the winner changes. Facts are sorted in among those and take the last change
-    before them, so no fact is ever joined to a span.
+    before them, so no fact is ever joined to a span. Facts of one key and moment share a task, so they
+    should be aggregated first.
     """
     changes = _changes(spans.select(key, start, end, value).distinct(), key, start, end, value)
     events = union_all([changes, facts.withColumns({"_time": F.unix_micros(moment), "_is_fact": F.lit(True)})])

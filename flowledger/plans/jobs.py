@@ -56,13 +56,12 @@ def selected_model_run(
     selected = warehouse.selection(select)
     missing = [name for name in TABLE_NAMES if not warehouse.table(name).exists]
     warehouse.run_schedule({earlier_run: missing, run: selected})
-    last_run = warehouse.journal.last_run
-    return union_all(
-        control_totals(
-            name, warehouse.table(name).read(), "transaction_date", instant(last_run(name)).alias("last_run")
-        )
-        for name in TABLE_NAMES
-    )
+
+    def daily_totals(name: str) -> DataFrame:
+        last_run = F.lit(warehouse.journal.last_run(name)).cast("timestamp")
+        return control_totals(name, warehouse.table(name).read(), "transaction_date", last_run.alias("last_run"))
+
+    return union_all(map(daily_totals, TABLE_NAMES))
 
 
 def incremental_runs_restart(
@@ -86,15 +85,13 @@ def incremental_runs_restart(
             raise
         log.info("resuming after: %s", failure)
     start().run(stopped, last, select=TABLE_NAMES)
-    return union_all(
-        control_totals(
-            name,
-            rows,
-            (F.col(LOGGED_AT) if LOGGED_AT in rows.columns else instant(last.time)).alias("run_time"),
-            "transaction_date",
-        )
-        for name, rows in start().run(last, select=TABLE_NAMES).items()
-    )
+    tables = start().run(last, select=TABLE_NAMES)
+
+    def totals_by_run(name: str) -> DataFrame:
+        run_time = instant(last.time) if name == SNAPSHOT else F.col(LOGGED_AT)
+        return control_totals(name, tables[name], run_time.alias("run_time"), "transaction_date")
+
+    return union_all(map(totals_by_run, tables))
 
 
 def _stopping_after_log(stopped: Run) -> list[Model]:

@@ -34,13 +34,9 @@ def audit_log(log: DataFrame) -> DataFrame:
     makes it a tied version and, if it is a tombstone, an orphan.
     """
     distinct = without_nulls(log, *KEY).groupBy(*log.columns).agg(F.count("*").alias("copies"))
-    versions = with_previous(
-        distinct,
-        KEY,
-        F.struct(LOGGED_AT, F.substring("hash_diff", 1, 3)),
-        version_order(log),
-        [LOGGED_AT, DELETED, "hash_diff"],
-    )
+    # Versions are ordered by run and then by change hash, so these blocks follow their order.
+    block = F.struct(LOGGED_AT, F.substring("hash_diff", 1, 2))
+    versions = with_previous(distinct, KEY, block, version_order(log), [LOGGED_AT, DELETED, "hash_diff"])
 
     def one_if(condition: Column) -> Column:
         return F.when(condition, 1).otherwise(0)

@@ -121,9 +121,9 @@ def test_compaction_in_place_loses_no_row_and_can_be_repeated(spark, odd_dir, tm
 
 
 def test_parts_that_do_not_add_up_are_noticed(spark):
-    maintenance.check_partition(spark.range(4), spark.range(1), spark.range(1, 4))
+    maintenance.check_parts_add_up(spark.range(4), spark.range(1), spark.range(1, 4))
     with pytest.raises(maintenance.CompactionError):
-        maintenance.check_partition(spark.range(4), spark.range(1), spark.range(3))
+        maintenance.check_parts_add_up(spark.range(4), spark.range(1), spark.range(3))
 
 
 def state(key: str, day: int, updated: int | None) -> dict:
