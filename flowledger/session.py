@@ -68,8 +68,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """`chosen`, or else an unused path below the shared folder."""
-    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/flowledger-{uuid.uuid4().hex}"
+    """`chosen`, or else an unused path below `results` in the shared folder."""
+    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/results/{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path below `scratch/<application id>`, all of which may go once that application has ended."""
+    return f"{shared_folder(spark)}/scratch/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -85,16 +90,21 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     small result would not be broadcast, and in a loop it compounds without bound. The result belongs
     to the session `reader`, if one is given.
     """
-    path = output_folder(rows.sparkSession)
+    path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+def stage_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Stage `rows`, and take one aggregate of them in the same pass."""
+    observed = Observation()
+    staged = stage(rows.observe(observed, measure.alias("value")))
+    return staged, observed.get["value"]
+
+
 def stage_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     """Stage `rows`, and count those that satisfy `condition` in the same pass."""
-    counted = Observation()
-    staged = stage(rows.observe(counted, F.count_if(condition).alias("rows")))
-    return staged, counted.get["rows"]
+    return stage_measuring(rows, F.count_if(condition))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -40,11 +40,14 @@ class Folder:
             stream.close()
 
     def publish_json(self, name: str, content: Any) -> None:
+        self.publish(name, json.dumps(content, indent=1).encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._at(draft), False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
