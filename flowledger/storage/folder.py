@@ -27,6 +27,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def uri(self, name: str) -> str:
+        """The absolute path of an entry, with its file system."""
+        return self._files.makeQualified(self._at(name)).toString()
+
     def extent(self) -> tuple[int, int]:
         """The number of files and of bytes in and below the folder."""
         summary = self._files.getContentSummary(self._hadoop_path(self.path))
