@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -77,7 +77,7 @@ class Page(HTMLParser):
         self.title = ""
         self._open = [_Open("", self.root, False, False)]
         self._open_blocks = [self.root]
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: dict[str, list[_Open]] = defaultdict(list)
         self._pending: list[str] = []
         self._linked = 0
         # To a browser a marked section is a comment, but some versions of the parser raise an error on one.
@@ -94,26 +94,28 @@ class Page(HTMLParser):
             self._end_block()
         if tag in VOID:
             return
-        if seen and tag in BLOCKS:
+        if tag in BLOCKS and (seen or not any(self._open_tags[container] for container in UNSEEN)):
             while (innermost := self._open_blocks[-1].tag) == "p" or innermost in _ENDS.get(tag, ()):
                 self._close(innermost)
         if tag == "a":
             self.handle_endtag("a")
         if is_link := tag == "a" and bool(attributes.get("href")):
             self.links.append(attributes["href"])
-        _, element, unseen, linked = self._open[-1]
-        unseen = unseen or tag in UNSEEN or tag == "title" or _hidden(attributes)
-        if tag in BLOCKS and seen and len(self._open_blocks) <= MAX_DEPTH:
-            element.children.append(element := Element(tag, attributes))
-            self._open_blocks.append(element)
-        self._open.append(_Open(tag, element, unseen, linked or is_link))
-        self._open_tags[tag] += 1
+        around = self._open[-1]
+        if tag in BLOCKS and not around.unseen and len(self._open_blocks) <= MAX_DEPTH:
+            self._open_blocks.append(Element(tag, attributes))
+            around.element.children.append(self._open_blocks[-1])
+        unseen = around.unseen or tag in UNSEEN or tag == "title" or _hidden(attributes)
+        self._open.append(_Open(tag, self._open_blocks[-1], unseen, around.linked or is_link))
+        self._open_tags[tag].append(self._open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS and not self._open[-1].unseen:
             self._end_block()
-        if self._open_tags[tag]:
-            self._close(tag)
+        for _, element, unseen, linked in self._open_tags[tag][-1:]:
+            # Mere formatting that was opened outside the present block does not end that block.
+            if tag in BLOCKS or unseen or linked or element is self._open_blocks[-1]:
+                self._close(tag)
 
     def handle_data(self, data: str) -> None:
         tag, _, unseen, linked = self._open[-1]
@@ -131,7 +133,7 @@ class Page(HTMLParser):
                 self._end_block()
                 self._open_blocks.pop()
             closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
+            self._open_tags[closed].pop()
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pending).split()):
