@@ -103,28 +103,30 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None
 def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Undo the cuts of the text reader, which also cuts where a payload only looks like the start of a record."""
     parts, missing, current_split = [], 0, None
+
+    def finished() -> list[bytes]:
+        # The reader has taken the end of a record away, unless it is the last of its file.
+        return [b"".join(parts) + (b"" if missing else _END)] if parts else []
+
     for batch in batches:
         for part in slices(batch["value"]):
             records = []
             for piece, split, opens_file in zip(*(column.to_pylist() for column in batch[part].columns)):
-                follows = split == current_split
-                if follows and missing > 0:
+                if split == current_split and missing > 0:
                     parts.append(_END + _MAGIC + piece)
                     missing -= len(parts[-1])
-                    continue
-                if parts:
-                    records.append(b"".join(parts) + _END * follows)
-                parts, current_split = [piece if opens_file and not follows else _MAGIC + piece], split
-                missing = _bytes_after(parts[0])
+                else:
+                    records += finished()
+                    parts = [piece if opens_file and split != current_split else _MAGIC + piece]
+                    missing, current_split = _block_end(parts[0]) - len(parts[0]), split
             yield pa.record_batch({"record": pa.array(records, pa.binary())})
-    if parts:
-        yield pa.record_batch({"record": [b"".join(parts)]})
+    yield pa.record_batch({"record": pa.array(finished(), pa.binary())})
 
 
-def _bytes_after(start: bytes) -> int:
-    """How far the block of the record that begins with `start` reaches beyond it."""
+def _block_end(start: bytes) -> int:
+    """Where the block ends of the record that begins with `start`; zero if no record does."""
+    head = start.partition(_END)[0] + _END
     try:
-        missing = Record.parse(start + _END).missing_bytes
+        return len(head) + Record.parse(head).missing_bytes
     except ValueError:
         return 0
-    return missing and missing + len(_END)
