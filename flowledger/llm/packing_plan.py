@@ -30,14 +30,17 @@ def plan_patterns(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     stock = _Stock(counts, capacity)
     patterns, residual = [], Counter()
     while longest := stock.longest(capacity):
-        if lengths := stock.filling(longest):
-            sequences = min(int(stock.counts[length]) // copies for length, copies in lengths.items())
+        exact = stock.filling(longest)
+        # A piece without an exact complement takes those that fit it best along, or its gap would stay empty.
+        lengths = exact or stock.closest_filling()
+        sequences = min(int(stock.counts[length]) // copies for length, copies in lengths.items())
+        used = {length: copies * sequences for length, copies in lengths.items()}
+        for length, pieces in used.items():
+            stock.change(length, -pieces)
+        if exact:
             patterns.append(Pattern(0, lengths, sequences))
-            for length, copies in lengths.items():
-                stock.change(length, -copies * sequences)
         else:
-            residual[longest] = int(stock.counts[longest])
-            stock.change(longest, -residual[longest])
+            residual.update(used)
     return patterns + best_fit(residual, capacity)
 
 
@@ -104,6 +107,14 @@ class _Stock:
             first = self.longest(gap // 2, lengths)
         return None
 
+    def closest_filling(self) -> Counter[int]:
+        """The longest piece, and then always the longest that still fits."""
+        lengths, gap = Counter(), self.capacity
+        while length := self.longest(gap, lengths):
+            lengths[length] += 1
+            gap -= length
+        return lengths
+
     def _complements(self, gap: int, size: int, least: int = 1) -> Iterator[tuple[int, ...]]:
         """Ascending tuples of lengths that add up to `gap`. Even ones come first, which saves short pieces."""
         if not self.sums[size, gap]:
