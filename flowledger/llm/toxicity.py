@@ -26,7 +26,7 @@ from flowledger.llm.batches import from_bytes, lists, per_text, structs, text_by
 from flowledger.llm.corpus import labelled_sample
 from flowledger.llm.fitting import minimise, sigmoid
 from flowledger.llm.words import Words, hashes, pair_hashes
-from flowledger.session import stage_measuring
+from flowledger.session import stage
 
 CLASSES = ("ordinary", "toxic")
 
@@ -42,9 +42,14 @@ BIGRAM_MARGIN = 8
 # The ratio is taken per word as if a text had so many more neutral words, so that a few words are little evidence.
 PRIOR_WORDS = 20
 
-# One labelled document in so many is held out to calibrate the score, which starts from this slope.
+# One labelled document in so many is held out to calibrate the score. Its slope is drawn to a prior one
+# only weakly, enough to stay finite when the classes do not overlap.
 CALIBRATION_FOLDS = 5
 PRIOR_SLOPE = 100.0
+PRIOR_STRENGTH = 0.05
+
+# A text without evidence has the odds of the labels, but no more than these even if most labels are toxic.
+MAX_PRIOR_ODDS = 1 / 3
 
 _ROUNDING = 1e-6
 _SEPARATED = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -68,6 +73,22 @@ class _Table:
         return self.values[:, np.where(self.keys[places] == keys, places, -1)].astype(np.float64)
 
 
+def count_bigrams(examples: DataFrame) -> DataFrame:
+    """Per `bigram` of (`text`, 0/1 `label`, `held_out`), its counts by class in `all` rows and in the `fitted` ones."""
+    occurrences = per_text(_bigrams_in_context, "array<struct<bigram long, context int>>")
+    distinct = (
+        examples.select("label", "held_out", F.inline(occurrences))
+        .groupBy("label", "bigram", "context")
+        .agg(F.min("held_out").alias("held_out"))
+    )
+
+    def by_class(counted: Column) -> Column:
+        return F.struct(*(F.count_if(counted & (F.col("label") == at)).alias(name) for at, name in enumerate(CLASSES)))
+
+    everywhere, fitted = by_class(F.lit(True)), by_class(~F.col("held_out"))
+    return distinct.groupBy("bigram").agg(everywhere.alias("all"), fitted.alias("fitted"))
+
+
 @dataclass(frozen=True)
 class KneserNeyPair:
     """The language models of both classes. All columns come in the order of `CLASSES`.
@@ -82,12 +103,9 @@ class KneserNeyPair:
     continuations: _Table
 
     @classmethod
-    def count(cls, examples: DataFrame, discount: float) -> KneserNeyPair:
-        """Count (`text`, 0/1 `label`). The collected tables have fewer rows than the examples have words."""
-        occurrences = per_text(_bigrams_in_context, "array<struct<bigram long, context int>>")
-        distinct = examples.select("label", F.inline(occurrences)).distinct()
-        by_class = (F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(CLASSES))
-        counts, totals = stage_measuring(distinct.groupBy("bigram").agg(*by_class), F.array(*map(F.sum, CLASSES)))
+    def estimate(cls, counts: DataFrame, discount: float) -> KneserNeyPair:
+        """From stored counts per `bigram` and class. No collected table has more rows than those."""
+        totals = counts.agg(*map(F.sum, CLASSES)).first()
         smaller = min(filter(None, totals), default=1)
         scaled = [F.col(name) * (smaller / (total or 1)) for name, total in zip(CLASSES, totals)]
         shared = _shared_if_alike(scaled, BIGRAM_MARGIN)
@@ -141,25 +159,27 @@ class ToxicityModel:
         max_rows: int = 6_000,
         max_bytes: int = 24 << 20,
     ) -> ToxicityModel:
-        """Learn the 0/1 `toxic` of `labels`, and calibrate the score on a fifth of them that the models do not see.
+        """Learn the 0/1 `toxic` of `labels`. The score is calibrated on a fifth of them, with models of the rest.
 
         The models see a sample of at most `max_rows` documents and `max_bytes` of text per class, which
         bounds their size; `corpus.labelled_sample` says how null and repeated labels count. With no labels,
         or none that is toxic, texts are not predicted toxic.
         """
         sample = labelled_sample(docs, labels.selectExpr("doc_id", "toxic > 0 AS label"), max_rows, max_bytes)
-        held_out = F.pmod("draw", F.lit(CALIBRATION_FOLDS)) == 0
-        sizes = dict(sample.where(~held_out).groupBy("label").count().collect())
-        comparable = F.lit(len(sizes) == len(CLASSES))
-        prior_odds = np.log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 2))
-        model = cls(KneserNeyPair.count(sample.where(~held_out & comparable), discount), PRIOR_SLOPE, prior_odds)
-        trial = sample.where(held_out).select("draw", "label", model.toxicity()["log_ratio"].alias("log_ratio"))
-        return model._calibrated(trial.toArrow().sort_by("draw"))
+        sample = sample.withColumn("held_out", F.pmod("draw", F.lit(CALIBRATION_FOLDS)) == 0)
+        comparable = sample.where("NOT held_out").select("label").distinct().count() == len(CLASSES)
+        counts = stage(count_bigrams(sample.where(F.lit(comparable))))
+        (odds,) = labels.selectExpr("(count_if(toxic > 0) + 1) / (count_if(toxic <= 0) + 1)").first()
+        intercept = np.log(min(odds, MAX_PRIOR_ODDS))
+        model = cls(KneserNeyPair.estimate(counts.select("bigram", "fitted.*"), discount), PRIOR_SLOPE, intercept)
+        trial = sample.where("held_out").select("draw", "label", model.toxicity()["log_ratio"].alias("log_ratio"))
+        calibrated = model._calibrated(trial.toArrow().sort_by("draw"))
+        return replace(calibrated, models=KneserNeyPair.estimate(counts.select("bigram", "all.*"), discount))
 
     def toxicity(self) -> Column:
         """For `text`: the `score` from 0 to 1, `predicted` (1 from a half up), and the `log_ratio` per word.
 
-        A null or wordless text has ratio zero, and so the score of a text without any evidence.
+        A null or wordless text has ratio zero, and so the low score of a text without any evidence.
         """
 
         def judge(texts: pa.Array) -> pa.Array:
@@ -171,18 +191,15 @@ class ToxicityModel:
         return per_text(judge, "struct<score double, predicted int, log_ratio double>")
 
     def _calibrated(self, trial: pa.Table) -> ToxicityModel:
-        """Refit the line to held-out ratios by logistic regression. Few of them leave it near where it is."""
-        labels = trial["label"].to_numpy()
-        inputs = np.stack([self.slope * trial["log_ratio"].to_numpy(), np.ones(len(labels))], axis=1)
-        prior = np.array([1, self.intercept])
-
-        def loss(line: np.ndarray) -> tuple[float, np.ndarray]:
-            odds, moved = inputs @ line, line - prior
-            value = (np.logaddexp(0, odds) - labels * odds).sum() + moved @ moved / 2
-            return value, (sigmoid(odds) - labels) @ inputs + moved
-
-        factor, intercept = minimise(loss, prior, tolerance=1e-9)
-        return replace(self, slope=self.slope * factor, intercept=intercept)
+        """Refit the slope to held-out ratios by logistic regression. Without any, it stays as it is."""
+        labels, evidence = trial["label"].to_numpy(), self.slope * trial["log_ratio"].to_numpy()
+
+        def loss(factor: np.ndarray) -> tuple[float, np.ndarray]:
+            odds, moved = factor * evidence + self.intercept, factor - 1
+            value = (np.logaddexp(0, odds) - labels * odds).sum() + PRIOR_STRENGTH * (moved @ moved) / 2
+            return value, (sigmoid(odds) - labels) @ evidence + PRIOR_STRENGTH * moved
+
+        return replace(self, slope=self.slope * minimise(loss, np.ones(1), tolerance=1e-9).item())
 
 
 def _shared_if_alike(counts: list[Column], margin: float) -> list[Column]:
