@@ -15,7 +15,6 @@ from flowledger.session import materialise
 SERIES = ("sub_product_code", "flow_direction")
 
 LEAST_ACTIVE_DAYS = 28
-TRAINING_PERIOD = timedelta(weeks=16)
 LEVEL_PERIOD = timedelta(weeks=6)
 
 # An effect is half trusted at two standard errors. The variance of a median of n values is about
@@ -24,7 +23,7 @@ DOUBT = 10
 
 
 def daily_series(deposit_legs: DataFrame, origin: date, days: int) -> DataFrame:
-    """The `actual_amount` on every `day` of the training and forecast periods, for series with enough history."""
+    """The `actual_amount` on every `day` from a series' first to the end of the forecast, if it has enough history."""
     end = origin + timedelta(days=days)
     daily = materialise(
         without_nulls(deposit_legs, "sub_product_code", "transaction_amount")
@@ -32,11 +31,11 @@ def daily_series(deposit_legs: DataFrame, origin: date, days: int) -> DataFrame:
         .groupBy("sub_product_code", direction().alias("flow_direction"), utc_date("transaction_datetime").alias("day"))
         .agg(F.abs(total()).alias("actual_amount"))
     )
-    first_day = F.greatest(F.min("day"), F.lit(origin - TRAINING_PERIOD))
+    every_day = F.sequence(F.min("day"), F.lit(end - timedelta(days=1)))
     calendar = (
         daily.where(F.col("day") < origin)
         .groupBy(*SERIES)
-        .agg(F.count("*").alias("active_days"), F.sequence(first_day, F.lit(end - timedelta(days=1))).alias("days"))
+        .agg(F.count("*").alias("active_days"), every_day.alias("days"))
         .where(F.col("active_days") >= LEAST_ACTIVE_DAYS)
         .select(*SERIES, F.explode("days").alias("day"))
     )

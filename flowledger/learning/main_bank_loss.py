@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -15,6 +16,8 @@ from flowledger.operators.joins import lookup, without_nulls
 from flowledger.staging.accounts import flag_totals
 from flowledger.staging.legs import is_outside_debit
 
+log = logging.getLogger(__name__)
+
 
 def examples(
     customer_flags: DataFrame, owners: DataFrame, deposit_legs: DataFrame, month_end: date, months: int
@@ -38,9 +41,12 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
         (F.col("id") == 1).alias("lost"), F.array_repeat(F.lit(0.0), len(_features())).alias("features")
     )
     known = without_nulls(examples, "lost").select("lost", "features").union(neutral)
-    return LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(
+    model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(
         known.select(F.col("lost").cast("double").alias("label"), array_to_vector(F.col("features")).alias("features"))
     )
+    if model.summary.totalIterations >= model.getMaxIter():
+        log.warning("the loss model had not converged after %d iterations", model.getMaxIter())
+    return model
 
 
 def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:

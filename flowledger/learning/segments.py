@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 from operator import add
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from flowledger.operators.joins import lookup, without_nulls
 
+log = logging.getLogger(__name__)
+
 SHARES = ("card_share", "salary_share", "transfer_share", "credit_share")
 LEAST_LEGS = 5
 
@@ -38,6 +41,8 @@ def assign_segments(accounts: DataFrame, segments: int, seed: int = 1) -> DataFr
     points = accounts.withColumn("features", array_to_vector(F.array(*SHARES)))
     # The default block solver fails when there are fewer distinct points than segments.
     model = KMeans(k=segments, seed=seed, solver="row", maxIter=60, tol=1e-3, predictionCol="segment").fit(points)
+    if model.summary.numIter >= model.getMaxIter():
+        log.warning("the segments were still moving after %d iterations", model.getMaxIter())
     return model.transform(points).drop("features")
 
 

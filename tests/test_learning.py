@@ -100,6 +100,16 @@ def test_the_forecast_learns_the_weekday_pattern_from_the_past_alone(spark, tmp_
     assert [row.forecast_amount for row in days] == pytest.approx(([100] + [10] * 6) * 2, rel=0.1)
 
 
+def test_the_forecast_learns_from_the_whole_history(spark, tmp_path):
+    origin = date(2024, 6, 17)
+    past = [origin - timedelta(days=back) for back in range(1, 366)]
+    # A monthly payment that has paused for four months shows only in the older rows.
+    amounts = {day: -500 if day.day == 20 and day < date(2024, 2, 1) else -10 for day in past}
+    legs = [leg("A", amount, str(day), sub_product_code="EV") for day, amount in amounts.items()]
+    days = jobs.daily_flow_forecast(spark, write_ledgers(tmp_path, deposit_legs=legs))
+    assert rows_of(days.where("forecast_amount > 100"), "forecast_date") == [(date(2024, 6, 20),)]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_segments_are_compact_and_their_means_are_stored(spark, request, tmp_path, folder):
     accounts = jobs.account_flow_segments(spark, request.getfixturevalue(folder), str(tmp_path)).toArrow().to_pandas()
