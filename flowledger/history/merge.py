@@ -12,8 +12,8 @@ from flowledger.operators.joins import lookup
 from flowledger.operators.versions import repeated_keys
 from flowledger.runs import Run
 from flowledger.session import concurrently
-from flowledger.storage.table import StoredTable, days_of
 from flowledger.storage.findings import report_findings
+from flowledger.storage.table import StoredTable, days_of
 
 STAMPS = ("_insert_time", "_update_time")
 
@@ -24,7 +24,7 @@ class AmbiguousMergeError(ValueError):
 
 def merge_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All incoming rows, and the stored rows that none of them replaces. Null keys replace nothing."""
-    return lookup(stored, incoming.select(*keys), keys, "anti").unionByName(incoming)
+    return stored.join(incoming.select(*keys), list(keys), "anti").select(*stored.columns).unionByName(incoming)
 
 
 def merge_flows(table: StoredTable, flows: DataFrame, run: Run, strict: bool = False) -> None:

@@ -40,7 +40,8 @@ def log_initial(log: DataFrame) -> DataFrame:
     """Each flow that was never deleted, as first published. `first_since_delete` covers the others too."""
     first = earliest(log, KEY, version_order(log)).where(is_live() & (F.col(LOGGED_AT) > instant(BEGINNING_OF_RECORDS)))
     ever_deleted = log.where(F.col(DELETED) == 1).select(*KEY).distinct()
-    return _presented(lookup(first, ever_deleted, KEY, "anti"))
+    # Both sides have one row per key and are partitioned by it, so a plain join needs no further shuffle.
+    return _presented(first.join(ever_deleted, list(KEY), "anti"))
 
 
 def first_since_delete(log: DataFrame) -> DataFrame:
