@@ -8,9 +8,8 @@ from flowledger.analytics import accounts, cost_centres, customers, estimates, p
 from flowledger.flows.enrichment import enriched_for_run
 from flowledger.runs import DEFAULT_RUN, Run
 from flowledger.session import output_folder
-from flowledger.sources.ledgers import Ledgers
+from flowledger.sources.ledgers import open_ledgers
 from flowledger.staging.accounts import legal_owners
-from flowledger.staging.legs import closed_days
 from flowledger.staging.pairing import legs_with_partner, pair
 from flowledger.staging.transactions import Staging
 from flowledger.storage.table import StoredTable
@@ -18,78 +17,78 @@ from flowledger.storage.table import StoredTable
 
 def portfolio_flow_matrix(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Show month by month to which portfolios each portfolio's outgoing money goes."""
-    return portfolios.flow_matrix(Staging(Ledgers(spark, source_dir)).deposits(run))
+    return portfolios.flow_matrix(Staging(open_ledgers(spark, source_dir)).deposits(run))
 
 
 def institution_net_outflow_ranking(
     spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN, places: int = 10
 ) -> DataFrame:
     """Rank the other institutions to which each portfolio loses most money, month by month."""
-    return portfolios.net_outflow_ranking(enriched_for_run(Staging(Ledgers(spark, source_dir)), run), places)
+    return portfolios.net_outflow_ranking(enriched_for_run(Staging(open_ledgers(spark, source_dir)), run), places)
 
 
 def portfolio_flow_subtotals(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Report inflow, outflow and active accounts by month, portfolio and product group, with subtotals."""
-    return portfolios.flow_subtotals(Staging(Ledgers(spark, source_dir)).transactions(run))
+    return portfolios.flow_subtotals(Staging(open_ledgers(spark, source_dir)).transactions(run))
 
 
 def portfolio_running_position(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Track each portfolio's daily net flow, trailing week and cumulative change in funds."""
-    return portfolios.running_position(Staging(Ledgers(spark, source_dir)).transactions(run))
+    return portfolios.running_position(Staging(open_ledgers(spark, source_dir)).transactions(run))
 
 
 def portfolio_funding_concentration(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Measure month by month how much of each portfolio's inflow hangs on a few accounts."""
-    return portfolios.funding_concentration(Staging(Ledgers(spark, source_dir)).transactions(run))
+    return portfolios.funding_concentration(Staging(open_ledgers(spark, source_dir)).transactions(run))
 
 
 def cost_centre_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Condense account versions into the unbroken periods spent in each cost centre, keeping real gaps."""
-    return cost_centres.unbroken_periods(Ledgers(spark, source_dir)["account_versions"])
+    return cost_centres.unbroken_periods(open_ledgers(spark, source_dir)["account_versions"])
 
 
 def cost_centre_daily_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total classic legs per day under the one cost centre in force at the time of each."""
-    ledgers = Ledgers(spark, source_dir)
+    ledgers = open_ledgers(spark, source_dir)
     return cost_centres.daily_flows(ledgers["deposit_legs"], ledgers["account_versions"])
 
 
 def account_monthly_position(spark: SparkSession, source_dir: str) -> DataFrame:
     """Derive each account's average, lowest and closing funds per month from its postings."""
-    return accounts.monthly_positions(Ledgers(spark, source_dir)["deposit_legs"])
+    return accounts.monthly_positions(open_ledgers(spark, source_dir)["deposit_legs"])
 
 
 def salary_outflow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how much of each salary leaves for other institutions within three days."""
-    return accounts.salary_outflows(Ledgers(spark, source_dir)["deposit_legs"])
+    return accounts.salary_outflows(open_ledgers(spark, source_dir)["deposit_legs"])
 
 
 def recurring_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Detect weekly, fortnightly and monthly payments, such as wages and direct debits."""
-    return accounts.recurring_series(Ledgers(spark, source_dir)["deposit_legs"])
+    return accounts.recurring_series(open_ledgers(spark, source_dir)["deposit_legs"])
 
 
 def daily_outflow_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flag the days on which a branch's outflow departs sharply from its usual level for that weekday."""
-    return accounts.outflow_anomalies(Ledgers(spark, source_dir)["deposit_legs"])
+    return accounts.outflow_anomalies(open_ledgers(spark, source_dir)["deposit_legs"])
 
 
 def customer_monthly_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total each customer's monthly inflow and outflow, sharing joint accounts among their legal owners."""
-    ledgers = Ledgers(spark, source_dir)
+    ledgers = open_ledgers(spark, source_dir)
     return customers.monthly_flows(ledgers["deposit_legs"], legal_owners(ledgers["account_owners"]))
 
 
 def main_bank_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the customers who gained, kept or lost main-bank status each month, with the money they moved."""
     return customers.status_transitions(
-        Ledgers(spark, source_dir)["customer_flags"], customer_monthly_flows(spark, source_dir)
+        open_ledgers(spark, source_dir)["customer_flags"], customer_monthly_flows(spark, source_dir)
     )
 
 
 def flows_by_posting_month_flag(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Split daily flows by the main-bank flag that held before each posting, rather than before the run."""
-    ledgers = Ledgers(spark, source_dir)
+    ledgers = open_ledgers(spark, source_dir)
     flagged = customers.flagged_month_ends(
         ledgers["deposit_accounts"], ledgers["account_owners"], ledgers["customer_flags"]
     )
@@ -98,14 +97,14 @@ def flows_by_posting_month_flag(spark: SparkSession, source_dir: str, run: Run =
 
 def own_account_switching(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Separate money that customers move between their own products from payments to others."""
-    ledgers = Ledgers(spark, source_dir)
-    paired = pair(legs_with_partner(closed_days(Staging(ledgers).labelled_legs, run)))
+    ledgers = open_ledgers(spark, source_dir)
+    paired = pair(legs_with_partner(Staging(ledgers).labelled_legs(run)))
     return customers.own_account_switches(paired, legal_owners(ledgers["account_owners"]))
 
 
 def term_deposit_payout_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tell whether money paid out of a term deposit reappears in one of its owners' deposit accounts."""
-    ledgers = Ledgers(spark, source_dir)
+    ledgers = open_ledgers(spark, source_dir)
     return customers.payout_retention(
         ledgers["td_postings"], ledgers["deposit_legs"], legal_owners(ledgers["account_owners"])
     )
@@ -116,22 +115,22 @@ def approx_active_accounts(
 ) -> DataFrame:
     """Store a small summary per product and day, and estimate active accounts in trailing periods from them."""
     sketches = StoredTable(spark, f"{output_folder(spark, output_dir)}/account_sketches", day_column=None)
-    sketches.replace(estimates.daily_account_sketches(Ledgers(spark, source_dir)["deposit_legs"]))
+    sketches.replace(estimates.daily_account_sketches(open_ledgers(spark, source_dir)["deposit_legs"]))
     return estimates.active_accounts(sketches.read(), days)
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate typical and extreme transaction sizes per month, type and direction."""
-    return estimates.amount_quantiles(Ledgers(spark, source_dir)["deposit_legs"])
+    return estimates.amount_quantiles(open_ledgers(spark, source_dir)["deposit_legs"])
 
 
 def approx_frequent_counterparties(spark: SparkSession, source_dir: str, share: float = 0.002) -> DataFrame:
     """Find the counterparties that receive a notable share of each month's debits."""
-    return estimates.frequent_counterparties(Ledgers(spark, source_dir)["deposit_legs"], share)
+    return estimates.frequent_counterparties(open_ledgers(spark, source_dir)["deposit_legs"], share)
 
 
 def stratified_audit_sample(
     spark: SparkSession, source_dir: str, per_stratum: int = 50, seed: str = "audit"
 ) -> DataFrame:
     """Draw a repeatable sample of legs per core, month and size band, with weights for estimating totals."""
-    return estimates.audit_sample(Ledgers(spark, source_dir)["deposit_legs"], per_stratum, seed)
+    return estimates.audit_sample(open_ledgers(spark, source_dir)["deposit_legs"], per_stratum, seed)

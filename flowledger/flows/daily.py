@@ -12,7 +12,7 @@ from flowledger.flows.enrichment import enriched_for_run
 from flowledger.flows.hashes import change_hash, row_key
 from flowledger.functions.money import zero
 from flowledger.runs import Run
-from flowledger.staging.transactions import Staging
+from flowledger.staging.transactions import DayRange, Staging
 
 # The transaction types with columns of their own in the wide layout, in column order.
 WIDE_TYPES = (
@@ -38,9 +38,9 @@ def flow_totals(enriched: DataFrame) -> DataFrame:
     )
 
 
-def flow_totals_of_run(staging: Staging, run: Run) -> DataFrame:
-    """The flow totals of everything that `run` sees in the ledgers."""
-    return flow_totals(enriched_for_run(staging, run))
+def flow_totals_of_run(staging: Staging, run: Run, days: DayRange | None = None) -> DataFrame:
+    """The flow totals of everything that `run` sees in the ledgers, on all days or on some."""
+    return flow_totals(enriched_for_run(staging, run, days))
 
 
 def snapshot_flows(totals: DataFrame) -> DataFrame:

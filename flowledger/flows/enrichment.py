@@ -16,7 +16,7 @@ from flowledger.runs import Run
 from flowledger.session import concurrently, stage
 from flowledger.sources.schemas import FLOW_SIDES
 from flowledger.staging.accounts import ACCOUNT_PRODUCT
-from flowledger.staging.transactions import Staging
+from flowledger.staging.transactions import FLOW_SOURCES, DayRange, Staging
 
 # BSBs that flows show as an institution of their own, whatever the directory calls them.
 RENAMED_BSBS = {"027100": "Harrowmere Bank (Plus)"}
@@ -55,9 +55,10 @@ def enrich(transactions: DataFrame, owner_flags: DataFrame, institutions: DataFr
     )
 
 
-def enriched_for_run(staging: Staging, run: Run) -> DataFrame:
+def enriched_for_run(staging: Staging, run: Run, days: DayRange | None = None) -> DataFrame:
     """The enriched transactions of `run`. The owner flags are worked out while the legs are being paired."""
+    staging.ledgers.check(FLOW_SOURCES)
     transactions, owner_flags = concurrently(
-        staging.ledgers.spark, lambda: staging.transactions(run), lambda: stage(staging.owner_flags(run))
+        staging.ledgers.spark, lambda: staging.transactions(run, days), lambda: stage(staging.owner_flags(run))
     )
     return enrich(transactions, owner_flags, institutions(staging.ledgers["bsb_directory"]))

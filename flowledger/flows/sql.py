@@ -131,3 +131,5 @@ UNION ALL
 SELECT * FROM ({snapshot_of(enriched_for("2024-05-28", replayed=True))})
 WHERE strftime(transaction_date, '%Y-%m') IS DISTINCT FROM '2024-05'
 """
+
+FLOW_SNAPSHOT_LOOKBACK_SQL = f"SELECT * FROM ({FLOW_SNAPSHOT_REBUILD_SQL}) WHERE transaction_date >= DATE '2024-05-14'"

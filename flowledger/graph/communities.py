@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.functions.money import total
 from flowledger.operators.joins import lookup, union_all
-from flowledger.session import stage
+from flowledger.session import stage, stage_measuring
 
 log = logging.getLogger(__name__)
 
-SWEEPS_PER_LEVEL = 3
-
 
 def payment_ties(routes: DataFrame) -> DataFrame:
     """Routes as ties between `node` and `neighbour`, in both directions.
@@ -28,31 +27,44 @@ def payment_ties(routes: DataFrame) -> DataFrame:
     return ties.union(ties.select("neighbour", "node", "weight"))
 
 
-def find_communities(ties: DataFrame, least_gain: float = 0.02) -> DataFrame:
+def find_communities(ties: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """The `community` of each `node` of symmetric, weighted ties.
 
     On each level nodes move to the neighbouring community that raises modularity most, and the
-    communities then become the nodes of a smaller graph. A level that adds less than `least_gain` is the
-    last, and one that adds nothing is discarded. Modularity discounts ties to a node that everyone
-    pays, so a biller does not pull its customers into one community.
+    communities then become the nodes of a smaller graph. Sweeps and levels both go on until they add less
+    than `tolerance` to the modularity. That measure discounts ties to a node that everyone pays, so a
+    biller does not pull its customers into one community.
     """
-    ties, nodes = _graph(ties)
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
+    ties, nodes, whole_weight = _graph(ties)
     members = nodes.select("node", "community")
-    whole_weight, modularity = _modularity(nodes)
     while whole_weight:
-        for sweep in range(SWEEPS_PER_LEVEL):
-            nodes = stage(_sweep(ties, nodes, whole_weight, to_heavier=sweep % 2 == 0))
-        moves = nodes.select(F.col("node").alias("old"), F.col("community").alias("new"))
-        ties, nodes = _graph(_renamed(_renamed(ties, moves, "node"), moves, "neighbour"))
-        gain = _modularity(nodes)[1] - modularity
-        if gain > 0:
-            members, modularity = _renamed(members, moves, "community"), modularity + gain
-        if gain < least_gain:
+        settled, modularities = settle(ties, nodes, whole_weight, tolerance)
+        log.info("%d sweeps brought the modularity to %.4f", len(modularities), max(modularities))
+        moves = settled.select(F.col("node").alias("old"), F.col("community").alias("new"))
+        members = _renamed(members, moves, "community")
+        if max(modularities) - modularities[0] < tolerance:
             break
-    log.info("the communities have a modularity of %.3f", modularity)
+        ties, nodes, _ = _graph(_renamed(_renamed(ties, moves, "node"), moves, "neighbour"))
     return members
 
 
+def settle(ties: DataFrame, nodes: DataFrame, whole_weight: int, tolerance: float) -> tuple[DataFrame, list[float]]:
+    """Sweep until one sweep in each direction adds less than `tolerance`.
+
+    Returns the best of the divisions, since nodes that move at once can spoil one, and the modularity of each.
+    """
+    divisions, modularities = [], []
+    for sweep in count():
+        divisions.append(nodes)
+        nodes, modularity = stage_measuring(_sweep(ties, nodes, whole_weight, sweep % 2 == 0), F.sum("modularity"))
+        nodes = nodes.drop("modularity")
+        modularities.append(round(modularity, 10))
+        if sweep >= 2 and max(modularities) - max(modularities[:-2]) < tolerance:
+            return divisions[modularities.index(max(modularities))], modularities
+
+
 def describe_communities(members: DataFrame, routes: DataFrame) -> DataFrame:
     """Each account with its community, named after its smallest account, and the money that this keeps.
 
@@ -78,18 +90,14 @@ def describe_communities(members: DataFrame, routes: DataFrame) -> DataFrame:
     return lookup(accounts, communities, ["community"], "inner").drop("community")
 
 
-def _graph(ties: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One tie per pair of nodes, and each node alone in a community, with its `strength` and `inner` weight."""
+def _graph(ties: DataFrame) -> tuple[DataFrame, DataFrame, int | None]:
+    """One tie per pair of nodes; each node alone in a community, with its `strength` and `inner` weight; their sum."""
     ties = stage(ties.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
     inner = F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0)
-    nodes = ties.groupBy("node").agg(F.sum("weight").alias("strength"), F.sum(inner).alias("inner"))
-    return ties, stage(nodes).withColumn("community", F.col("node"))
-
-
-def _modularity(nodes: DataFrame) -> tuple[int, float]:
-    """The graph's whole weight, and its modularity with each node as a community."""
-    whole, inner, squares = nodes.agg(F.sum("strength"), F.sum("inner"), F.sum(F.pow("strength", 2))).first()
-    return (whole, inner / whole - squares / whole**2) if whole else (0, 0.0)
+    nodes, whole_weight = stage_measuring(
+        ties.groupBy("node").agg(F.sum("weight").alias("strength"), F.sum(inner).alias("inner")), F.sum("strength")
+    )
+    return ties, nodes.withColumn("community", F.col("node")), whole_weight
 
 
 def _renamed(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
@@ -97,7 +105,10 @@ def _renamed(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
 
 
 def _sweep(ties: DataFrame, nodes: DataFrame, whole_weight: int, to_heavier: bool) -> DataFrame:
-    """Move each node to its best community. Moves go one way only, or two nodes would just trade places."""
+    """Move each node to its best community, and tell its part of the `modularity` before the move.
+
+    Moves go one way only, or two nodes would just trade places.
+    """
     neighbours = nodes.select("node", F.col("community").alias("option"))
     pulls = lookup(ties.where(F.col("node") != F.col("neighbour")), neighbours, {"node": "neighbour"}, "inner")
     options = (
@@ -111,10 +122,15 @@ def _sweep(ties: DataFrame, nodes: DataFrame, whole_weight: int, to_heavier: boo
     mass_of_others = F.col("mass") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("pull") - F.col("strength") * (mass_of_others / whole_weight)
     option = F.struct("mass", "option")
+    part = (F.col("pull") + F.col("inner") - F.col("strength") * (F.col("mass") / whole_weight)) / whole_weight
     choices = (
         lookup(lookup(options, masses, ["option"], "inner"), nodes, ["node"], "inner")
-        .groupBy("node", "strength")
-        .agg(F.max_by(option, F.struct(gain, stays, option)).alias("best"), F.max(F.when(stays, option)).alias("own"))
+        .groupBy("node", "strength", "inner")
+        .agg(
+            F.max_by(option, F.struct(gain, stays, option)).alias("best"),
+            F.max(F.when(stays, option)).alias("own"),
+            F.max(F.when(stays, part)).alias("modularity"),
+        )
     )
     chosen = F.greatest("best", "own") if to_heavier else F.least("best", "own")
-    return choices.select("node", "strength", chosen["option"].alias("community"))
+    return choices.select("node", "strength", "inner", chosen["option"].alias("community"), "modularity")

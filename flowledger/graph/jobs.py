@@ -12,24 +12,24 @@ from flowledger.graph.payments import inside_bank, payments, routes
 from flowledger.graph.rank import flow_rank
 from flowledger.graph.tracing import trace_payments
 from flowledger.session import stage
-from flowledger.sources.ledgers import Ledgers
+from flowledger.sources.ledgers import open_ledgers
 from flowledger.staging.accounts import legal_owners
 
 
 def ownership_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group customers who are linked by chains of joint accounts into households."""
-    return household_members(household_links(legal_owners(Ledgers(spark, source_dir)["account_owners"])))
+    return household_members(household_links(legal_owners(open_ledgers(spark, source_dir)["account_owners"])))
 
 
 def household_monthly_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total each household's real inflow and outflow per month, apart from money that only moves inside it."""
-    ledgers = Ledgers(spark, source_dir)
+    ledgers = open_ledgers(spark, source_dir)
     return household_flows(ledgers["deposit_legs"], household_links(legal_owners(ledgers["account_owners"])))
 
 
 def account_flow_rank(spark: SparkSession, source_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Score accounts by how much of the money circulating inside the bank tends to reach them."""
-    ledgers = Ledgers(spark, source_dir)
+    ledgers = open_ledgers(spark, source_dir)
     return flow_rank(
         inside_bank(routes(payments(ledgers["deposit_legs"])), ledgers["deposit_accounts"]), iterations, damping
     )
@@ -39,14 +39,17 @@ def large_payment_tracing(
     spark: SparkSession, source_dir: str, start_amount: int = 50_000, onward_amount: int = 5_000, hours: int = 72
 ) -> DataFrame:
     """Follow large sums from account to account inside the bank, forward in time."""
-    ledgers = Ledgers(spark, source_dir)
+    ledgers = open_ledgers(spark, source_dir)
     internal = inside_bank(payments(ledgers["deposit_legs"]), ledgers["deposit_accounts"])
     return trace_payments(internal, start_amount, onward_amount, timedelta(hours=hours))
 
 
-def payment_communities(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Divide accounts into communities that mostly pay one another, and show how much money each keeps."""
-    ledgers = Ledgers(spark, source_dir)
+def payment_communities(spark: SparkSession, source_dir: str, tolerance: float = 1e-3) -> DataFrame:
+    """Divide accounts into communities that mostly pay one another, and show how much money each keeps.
+
+    The search ends when moving accounts or merging communities adds less than `tolerance` to the modularity.
+    """
+    ledgers = open_ledgers(spark, source_dir)
     all_routes = stage(routes(payments(ledgers["deposit_legs"])))
-    communities = find_communities(payment_ties(inside_bank(all_routes, ledgers["deposit_accounts"])))
+    communities = find_communities(payment_ties(inside_bank(all_routes, ledgers["deposit_accounts"])), tolerance)
     return describe_communities(communities, all_routes)

@@ -12,10 +12,10 @@ from flowledger.flows.dimensions import DAY_AND_DIRECTION, MEASURES
 from flowledger.history import evolution, maintenance, reports, upsert
 from flowledger.history.change_log import LOGGED_AT
 from flowledger.plans.models import CHANGE_LOG, LONG_HISTORY, SNAPSHOT, WIDE_HISTORY
-from flowledger.plans.warehouse import Warehouse
+from flowledger.plans.warehouse import Warehouse, stored_report
 from flowledger.runs import DEFAULT_SCHEDULE, Run
 from flowledger.session import output_folder
-from flowledger.sources.ledgers import Ledgers, seen_by
+from flowledger.sources.ledgers import open_ledgers, seen_by
 from flowledger.staging.transactions import Staging
 from flowledger.storage.table import StoredTable
 
@@ -47,48 +47,48 @@ def flow_long_current_report(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, runs: Sequence[Run] = DEFAULT_SCHEDULE
 ) -> DataFrame:
     """Bring the long history up to date and serve the latest version of each flow, also as a view."""
-    return _after_runs(spark, source_dir, output_dir, runs, LONG_HISTORY, "flow_long_current_report")
+    return _report_after_runs(spark, source_dir, output_dir, runs, LONG_HISTORY, "flow_long_current_report")
 
 
 def flow_long_initial_report(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, runs: Sequence[Run] = DEFAULT_SCHEDULE
 ) -> DataFrame:
     """Bring the long history up to date and serve the earliest version of each flow, also as a view."""
-    return _after_runs(spark, source_dir, output_dir, runs, LONG_HISTORY, "flow_long_initial_report")
+    return _report_after_runs(spark, source_dir, output_dir, runs, LONG_HISTORY, "flow_long_initial_report")
 
 
 def flow_wide_current_report(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, runs: Sequence[Run] = DEFAULT_SCHEDULE
 ) -> DataFrame:
     """Bring the wide history up to date and serve the latest version of each flow, also as a view."""
-    return _after_runs(spark, source_dir, output_dir, runs, WIDE_HISTORY, "flow_wide_current_report")
+    return _report_after_runs(spark, source_dir, output_dir, runs, WIDE_HISTORY, "flow_wide_current_report")
 
 
 def flow_wide_initial_report(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, runs: Sequence[Run] = DEFAULT_SCHEDULE
 ) -> DataFrame:
     """Bring the wide history up to date and serve the earliest version of each flow, also as a view."""
-    return _after_runs(spark, source_dir, output_dir, runs, WIDE_HISTORY, "flow_wide_initial_report")
+    return _report_after_runs(spark, source_dir, output_dir, runs, WIDE_HISTORY, "flow_wide_initial_report")
 
 
-def flow_log_current_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def flow_log_current_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Serve the flows that are live now in the change log."""
-    return reports.log_current(Ledgers(spark, source_dir)["flow_log"])
+    return reports.log_current(_change_log(spark, source_dir, warehouse_dir))
 
 
-def flow_log_initial_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def flow_log_initial_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Serve each flow that was never deleted as it was first published in the change log."""
-    return reports.log_initial(Ledgers(spark, source_dir)["flow_log"])
+    return reports.log_initial(_change_log(spark, source_dir, warehouse_dir))
 
 
-def flow_log_history_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def flow_log_history_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Serve every logged version of every flow with the period in which it was valid."""
-    return reports.log_history(Ledgers(spark, source_dir)["flow_log"])
+    return reports.log_history(_change_log(spark, source_dir, warehouse_dir))
 
 
 def flow_log_initial_since_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show each live flow as first published in its present life, even if it was deleted before."""
-    return reports.first_since_delete(Ledgers(spark, source_dir)["flow_log"]).select(
+    return reports.first_since_delete(open_ledgers(spark, source_dir)["flow_log"]).select(
         "row_key",
         F.col(LOGGED_AT).alias("live_since"),
         "times_deleted",
@@ -103,17 +103,17 @@ def flow_log_as_of_totals(
     spark: SparkSession, source_dir: str, moments: Sequence[datetime] = MONTH_STARTS
 ) -> DataFrame:
     """Reproduce the portfolio totals that the current report showed at several past moments."""
-    return evolution.totals_as_of(Ledgers(spark, source_dir)["flow_log"], moments)
+    return evolution.totals_as_of(open_ledgers(spark, source_dir)["flow_log"], moments)
 
 
 def flow_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how far each day's published flows were later restated or withdrawn."""
-    return evolution.restatements(Ledgers(spark, source_dir)["flow_log"])
+    return evolution.restatements(open_ledgers(spark, source_dir)["flow_log"])
 
 
 def flow_log_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tell what each run did to the change log and what was live after it."""
-    return evolution.run_summary(Ledgers(spark, source_dir)["flow_log"])
+    return evolution.run_summary(open_ledgers(spark, source_dir)["flow_log"])
 
 
 def flow_log_rollback(
@@ -129,7 +129,7 @@ def flow_log_rollback(
     """
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/{table_name}")
     if not table.exists:
-        table.replace(Ledgers(spark, source_dir)["flow_log"])
+        table.replace(open_ledgers(spark, source_dir)["flow_log"])
     return maintenance.roll_back(table, restore_to)
 
 
@@ -138,10 +138,8 @@ def flow_log_compaction(
 ) -> DataFrame:
     """Move the versions that no report at or after the horizon can show to an archive; return the rest."""
     folder = output_folder(spark, output_dir)
-    compacted, archive = StoredTable(spark, f"{folder}/flow_log_compacted"), StoredTable(
-        spark, f"{folder}/flow_log_archive"
-    )
-    maintenance.compact(Ledgers(spark, source_dir)["flow_log"], horizon, compacted, archive)
+    compacted, archive = (StoredTable(spark, f"{folder}/flow_log_{name}") for name in ("compacted", "archive"))
+    maintenance.compact(open_ledgers(spark, source_dir)["flow_log"], horizon, compacted, archive)
     return compacted.read()
 
 
@@ -150,7 +148,7 @@ def transactions_full_refresh(
 ) -> DataFrame:
     """Rebuild the transaction table from the whole change feed, keeping the latest state of each key."""
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/transactions")
-    upsert.full_refresh(table, seen_by(Ledgers(spark, source_dir)["transaction_updates"], run), run)
+    upsert.full_refresh(table, seen_by(open_ledgers(spark, source_dir)["transaction_updates"], run), run)
     return table.read()
 
 
@@ -158,7 +156,7 @@ def transactions_partition_upsert(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, runs: Sequence[Run] = DEFAULT_SCHEDULE
 ) -> DataFrame:
     """Load the change feed run by run, rewriting only the days touched since the stored watermark."""
-    feed = Ledgers(spark, source_dir)["transaction_updates"]
+    feed = open_ledgers(spark, source_dir)["transaction_updates"]
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/transactions")
     for run in sorted(runs):
         upsert.upsert_days(table, seen_by(feed, run), run)
@@ -169,5 +167,23 @@ def _after_runs(
     spark: SparkSession, source_dir: str, output_dir: str | None, runs: Sequence[Run], *models: str
 ) -> DataFrame:
     """The last of `models` once all of them have been through `runs`; finished runs are not repeated."""
-    warehouse = Warehouse(Staging(Ledgers(spark, source_dir)), output_folder(spark, output_dir))
+    warehouse = Warehouse(Staging(open_ledgers(spark, source_dir)), output_folder(spark, output_dir))
     return warehouse.run(*runs, select=models)[models[-1]]
+
+
+def _report_after_runs(
+    spark: SparkSession, source_dir: str, output_dir: str | None, runs: Sequence[Run], table: str, report: str
+) -> DataFrame:
+    """A report on a table that has been through those `runs` which it is not yet past."""
+    folder = output_folder(spark, output_dir)
+    stored = StoredTable(spark, f"{folder}/{table}")
+    if due := [run for run in runs if not stored.holds(run.sequence)]:
+        _after_runs(spark, source_dir, folder, due, table)
+    return stored_report(spark, folder, report)
+
+
+def _change_log(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> DataFrame:
+    """The log that a warehouse keeps, if one is named, and else the one among the sources."""
+    if warehouse_dir:
+        return StoredTable(spark, f"{warehouse_dir.rstrip('/')}/{CHANGE_LOG}").read()
+    return open_ledgers(spark, source_dir)["flow_log"]

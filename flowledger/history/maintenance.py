@@ -12,11 +12,11 @@ from flowledger.history.change_log import DELETED, KEY, LOGGED_AT, is_live, vers
 from flowledger.operators.joins import lookup, union_all
 from flowledger.operators.versions import mark_latest
 from flowledger.runs import Run
-from flowledger.session import materialise
+from flowledger.session import materialise, stage
 from flowledger.storage.table import StoredTable
 
 
-class CompactionError(RuntimeError):
+class CompactionError(ValueError):
     """The kept and archived rows are not the rows of the log."""
 
 
@@ -71,16 +71,33 @@ def check_parts_add_up(whole: DataFrame, *parts: DataFrame) -> None:
 
 
 def compact(log: DataFrame, horizon: datetime, compacted: StoredTable, archive: StoredTable) -> None:
-    """Store what is kept of `log` in `compacted`, which may be the table it was read from.
+    """Divide a whole `log`, which stays as it is, between the tables `compacted` and `archive`.
 
-    Nothing is written before the split is checked, and the archive is committed first, so a stop
-    between the two commits loses no version. Repeating a horizon archives only what is not there yet.
+    The archive gains only the rows that it lacks, counting repeats, so a stopped or finished compaction can
+    be run again at the same or a later horizon. The sum is checked before writing, which refuses a horizon
+    that would need archived rows back, and again on the stored tables.
     """
     kept, dropped = split_at_horizon(log, horizon)
+    archived = archive.read() if archive.exists else log.limit(0)
+    new = stage(dropped.exceptAll(archived)) if archive.exists else dropped
+    check_parts_add_up(log, kept, archived, new)
+    archive.append(new)
+    compacted.replace(kept)
+    check_parts_add_up(log, compacted.read(), archive.read())
+
+
+def compact_in_place(table: StoredTable, horizon: datetime, archive: StoredTable) -> None:
+    """Move the versions that no report at or after `horizon` can show from a stored log to `archive`.
+
+    Nothing is written before the split is checked, and the archive is committed first, so a stop between
+    the two commits loses no version. It is finished by repeating the same horizon.
+    """
+    log = table.read()
+    kept, dropped = split_at_horizon(log, horizon)
     check_parts_add_up(log, kept, dropped)
     sequence = Run(horizon).sequence
     if archive.holds(sequence):
         archive.append(lookup(dropped, archive.read(), log.columns, "anti", nulls_match=True))
     else:
         archive.append(dropped, sequence)
-    compacted.replace(kept)
+    table.replace(kept)

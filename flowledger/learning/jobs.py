@@ -11,7 +11,7 @@ from flowledger.functions.time import instant
 from flowledger.learning import forecast, main_bank_loss, segments, transaction_types
 from flowledger.learning.model_store import ModelVersion
 from flowledger.session import materialise, output_folder
-from flowledger.sources.ledgers import Ledgers
+from flowledger.sources.ledgers import open_ledgers
 from flowledger.staging.accounts import legal_owners
 
 
@@ -20,7 +20,7 @@ def transaction_type_classifier(
 ) -> DataFrame:
     """Learn transaction types from earlier typed legs, and predict them for untyped and later legs."""
     version = ModelVersion(spark, f"{output_folder(spark, output_dir)}/transaction_type_classifier")
-    legs = materialise(transaction_types.describe_legs(Ledgers(spark, source_dir).spread("deposit_legs")))
+    legs = materialise(transaction_types.describe_legs(open_ledgers(spark, source_dir)["deposit_legs"]))
     for_training = (F.col("transaction_datetime") < instant(train_before)) & F.isnotnull("known_type")
     typed = legs.where(for_training)
     if typed.isEmpty():
@@ -40,7 +40,7 @@ def main_bank_loss_model(
 ) -> DataFrame:
     """Predict from their recent flows which main-bank customers will lose that status by the next month end."""
     version = ModelVersion(spark, f"{output_folder(spark, output_dir)}/main_bank_loss_model")
-    ledgers = Ledgers(spark, source_dir)
+    ledgers = open_ledgers(spark, source_dir)
     examples = materialise(
         main_bank_loss.examples(
             ledgers["customer_flags"],
@@ -65,7 +65,7 @@ def daily_flow_forecast(
 ) -> DataFrame:
     """Forecast daily inflow and outflow per deposit product from `origin` on, and compare with what happened."""
     version = ModelVersion(spark, f"{output_folder(spark, output_dir)}/daily_flow_forecast")
-    series = forecast.daily_series(Ledgers(spark, source_dir)["deposit_legs"], origin, days)
+    series = forecast.daily_series(open_ledgers(spark, source_dir)["deposit_legs"], origin, days)
     forecasts = version.store_table("forecasts", forecast.forecast(series, origin))
     version.report(forecast.forecast_errors(forecasts))
     return forecasts
@@ -76,6 +76,6 @@ def account_flow_segments(
 ) -> DataFrame:
     """Segment deposit accounts by the mix of their transactions, and store each segment's mean and size."""
     version = ModelVersion(spark, f"{output_folder(spark, output_dir)}/account_flow_segments")
-    accounts = materialise(segments.transaction_mix(Ledgers(spark, source_dir)["deposit_legs"]))
+    accounts = materialise(segments.transaction_mix(open_ledgers(spark, source_dir)["deposit_legs"]))
     segmented = segments.assign_segments(accounts, segment_count)
     return segments.with_distance(segmented, version.store_table("segments", segments.segment_means(segmented)))

@@ -17,7 +17,7 @@ from flowledger.plans.models import CHANGE_LOG, MODELS, SNAPSHOT, TABLE_NAMES, W
 from flowledger.plans.warehouse import RunFailedError, Warehouse
 from flowledger.runs import DEFAULT_RUN, DEFAULT_SCHEDULE, Run
 from flowledger.session import output_folder
-from flowledger.sources.ledgers import Ledgers
+from flowledger.sources.ledgers import open_ledgers
 from flowledger.staging.transactions import Staging
 from flowledger.storage.table import StoredTable
 
@@ -30,12 +30,16 @@ def full_build_run(
     output_dir: str | None = None,
     run: Run = DEFAULT_RUN,
     select: Sequence[str] | None = None,
+    full_refresh: bool = False,
 ) -> DataFrame:
-    """Build every map, transaction view, flow table and report, or the selected ones, from the raw sources."""
-    warehouse = Warehouse(Staging(Ledgers(spark, source_dir)), output_folder(spark, output_dir))
+    """Build every map, transaction view, flow table and report, or the selected ones, from the raw sources.
+
+    A full refresh starts the selected tables afresh with this run, without their history.
+    """
+    warehouse = Warehouse(Staging(open_ledgers(spark, source_dir)), output_folder(spark, output_dir))
     totals = union_all(
         control_totals(name, rows).withColumn("kind", F.lit(warehouse.models[name].kind))
-        for name, rows in warehouse.run(run, select=select).items()
+        for name, rows in warehouse.run(run, select=select, full_refresh=full_refresh).items()
     )
     return totals.select("model", "kind", "row_count", "total_amount")
 
@@ -52,7 +56,7 @@ def selected_model_run(
 
     Tables that are not stored yet are first built for `earlier_run`.
     """
-    warehouse = Warehouse(Staging(Ledgers(spark, source_dir)), output_folder(spark, output_dir))
+    warehouse = Warehouse(Staging(open_ledgers(spark, source_dir)), output_folder(spark, output_dir))
     selected = warehouse.selection(select)
     missing = [name for name in TABLE_NAMES if not warehouse.table(name).exists]
     warehouse.run_schedule({earlier_run: missing, run: selected})
@@ -75,7 +79,7 @@ def incremental_runs_restart(
     folder = output_folder(spark, output_dir)
 
     def start(models: Sequence[Model] = MODELS) -> Warehouse:
-        return Warehouse(Staging(Ledgers(spark, source_dir)), folder, models)
+        return Warehouse(Staging(open_ledgers(spark, source_dir)), folder, models)
 
     *before, stopped, last = sorted(runs)
     try:

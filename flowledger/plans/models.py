@@ -19,19 +19,6 @@ from flowledger.session import materialise, stage
 from flowledger.staging.transactions import Staging
 from flowledger.storage.table import StoredTable
 
-SOURCES = (
-    "deposit_legs",
-    "td_postings",
-    "card_postings",
-    "account_versions",
-    "deposit_accounts",
-    "product_mapping",
-    "portfolio_rules",
-    "account_owners",
-    "customer_flags",
-    "bsb_directory",
-)
-
 SNAPSHOT = "flow_snapshot_rebuild"
 CHANGE_LOG = "flow_change_log_append"
 LONG_HISTORY = "flow_long_merge"
@@ -55,6 +42,19 @@ class View(Step):
     kind: ClassVar[str] = "view"
 
 
+@dataclass(frozen=True)
+class Report:
+    """A view of the one stored table that it `reads`, which can be served without the sources."""
+
+    name: str
+    reads: tuple[str]
+    present: Callable[[DataFrame], DataFrame]
+    kind: ClassVar[str] = "view"
+
+    def define(self, staging: Staging, run: Run, stored: DataFrame) -> DataFrame:
+        return self.present(stored)
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored model. `update` takes its table, what it `reads` and the run."""
@@ -69,10 +69,6 @@ def _flow_totals(staging: Staging, run: Run, transactions: DataFrame, owner_flag
     return materialise(flow_totals(enrich(transactions, owner_flags, institutions(staging.ledgers["bsb_directory"]))))
 
 
-def _report(name: str, table: str, report: Callable[[DataFrame], DataFrame]) -> View:
-    return View(name, (table,), lambda staging, run, stored: report(stored))
-
-
 _STAGING = (
     View("product_classification", (), lambda staging, run: staging.classification),
     View("account_cost_centre_map", (), lambda staging, run: staging.cost_centres),
@@ -107,16 +103,16 @@ TABLES = (
 )
 
 REPORTS = (
-    _report("flow_long_current_report", LONG_HISTORY, reports.merged_current),
-    _report("flow_long_initial_report", LONG_HISTORY, reports.merged_initial),
-    _report("flow_wide_current_report", WIDE_HISTORY, reports.merged_current),
-    _report("flow_wide_initial_report", WIDE_HISTORY, reports.merged_initial),
-    _report("flow_log_current_report", CHANGE_LOG, reports.log_current),
-    _report("flow_log_initial_report", CHANGE_LOG, reports.log_initial),
-    _report("flow_log_history_report", CHANGE_LOG, reports.log_history),
+    Report("flow_long_current_report", (LONG_HISTORY,), reports.merged_current),
+    Report("flow_long_initial_report", (LONG_HISTORY,), reports.merged_initial),
+    Report("flow_wide_current_report", (WIDE_HISTORY,), reports.merged_current),
+    Report("flow_wide_initial_report", (WIDE_HISTORY,), reports.merged_initial),
+    Report("flow_log_current_report", (CHANGE_LOG,), reports.log_current),
+    Report("flow_log_initial_report", (CHANGE_LOG,), reports.log_initial),
+    Report("flow_log_history_report", (CHANGE_LOG,), reports.log_history),
 )
 
-Model = Step | Table
+Model = Step | Table | Report
 
 # In build order: a model comes after all that it reads.
 MODELS: tuple[Model, ...] = (*_STAGING, *TABLES, *REPORTS)

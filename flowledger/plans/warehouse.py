@@ -8,12 +8,12 @@ from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flowledger.plans.journal import Journal
-from flowledger.plans.models import MODELS, SOURCES, Model, Table
+from flowledger.plans.models import MODELS, REPORTS, Model, Table
 from flowledger.runs import Run
-from flowledger.staging.transactions import Staging
+from flowledger.staging.transactions import FLOW_SOURCES, Staging
 from flowledger.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,19 @@ class _SkippedError(Exception):
     """A model was not tried, because something that it needs was not built."""
 
 
+def stored_report(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
+    """Serve a report from a warehouse as it is stored, also as a view. No source is read and nothing is written."""
+    report = next((report for report in REPORTS if report.name == name), None)
+    if report is None:
+        raise ValueError(f"unknown report {name}; choose from {', '.join(report.name for report in REPORTS)}")
+    table = StoredTable(spark, f"{warehouse_dir.rstrip('/')}/{report.reads[0]}")
+    if not table.exists:
+        raise ValueError(f"{name} needs the table {table.path}, which has not been built")
+    rows = report.present(table.read())
+    rows.createOrReplaceTempView(name)
+    return rows
+
+
 class Warehouse:
     """The stored flow tables in `folder`, and the views around them."""
 
@@ -55,14 +68,19 @@ class Warehouse:
             raise ValueError(f"unknown models: {', '.join(sorted(unknown))}; choose from {', '.join(known)}")
         return [name for name in known if select is None or name in select]
 
-    def run(self, *runs: Run, select: Collection[str] | None = None) -> dict[str, DataFrame]:
+    def run(
+        self, *runs: Run, select: Collection[str] | None = None, full_refresh: bool = False
+    ) -> dict[str, DataFrame]:
         """Build the selected models, or all, for each run in turn; return them as the last run leaves them.
 
-        They can then also be read by name in the session.
+        They can then also be read by name in the session. With `full_refresh`, the selected tables
+        start afresh at the first run and so give up their history, as is due after a change of rules.
         """
-        return self.run_schedule(dict.fromkeys(runs, select))
+        return self.run_schedule(dict.fromkeys(runs, select), min(runs) if full_refresh else None)
 
-    def run_schedule(self, schedule: Mapping[Run, Collection[str] | None]) -> dict[str, DataFrame]:
+    def run_schedule(
+        self, schedule: Mapping[Run, Collection[str] | None], afresh_at: Run | None = None
+    ) -> dict[str, DataFrame]:
         """Like `run`, with a selection of its own for each run.
 
         A table that is not selected is read as stored and never written. A table that already holds a
@@ -71,28 +89,29 @@ class Warehouse:
         """
         selections = {run: self.selection(schedule[run]) for run in sorted(schedule)}
         for run, selected in selections.items():
-            self._refuse_going_back(run, self._tables_among(selected))
-        self.staging.ledgers.check(SOURCES)
+            self._refuse_going_back(run, self._tables_among(selected), run == afresh_at)
+        self.staging.ledgers.check(FLOW_SOURCES)
         last = max(selections)
+        self.staging.expect(last)
         builds: list[dict[str, Future]] = []
         with ThreadPoolExecutor(self.threads) as pool:
             for run, selected in selections.items():
                 # Views show the last run only; earlier runs need them just as the input of tables.
                 wanted = selected if run == last else self._tables_among(selected)
-                builds.append(self._submit(pool, run, wanted, ChainMap(*reversed(builds))))
+                builds.append(self._submit(pool, run, wanted, ChainMap(*reversed(builds)), run == afresh_at))
         _raise_failures(builds)
         return {name: builds[-1][name].result() for name in selections[last]}
 
     def _tables_among(self, names: Sequence[str]) -> list[str]:
         return [name for name in names if isinstance(self.models[name], Table)]
 
-    def _refuse_going_back(self, run: Run, tables: Sequence[str]) -> None:
+    def _refuse_going_back(self, run: Run, tables: Sequence[str], afresh: bool) -> None:
         for name in tables:
-            if self.table(name).holds(run.sequence + 1) and not self.journal.finished(run, name):
+            if self.table(name).holds(run.sequence + 1) and (afresh or not self.journal.finished(run, name)):
                 raise ValueError(f"{name} already holds a later run than that of {run.time}")
 
     def _submit(
-        self, pool: ThreadPoolExecutor, run: Run, wanted: Sequence[str], earlier: Mapping[str, Future]
+        self, pool: ThreadPoolExecutor, run: Run, wanted: Sequence[str], earlier: Mapping[str, Future], afresh: bool
     ) -> dict[str, Future]:
         """Queue the wanted models, each behind its inputs, so that no thread waits for work queued later."""
         builds: dict[str, Future] = {}
@@ -102,10 +121,10 @@ class Warehouse:
             if name not in builds:
                 model = self.models[name]
                 is_table = isinstance(model, Table)
-                as_stored = is_table and (name not in wanted or self.table(name).holds(run.sequence))
+                as_stored = is_table and (name not in wanted or not afresh and self.table(name).holds(run.sequence))
                 inputs = None if as_stored else [submit(read) for read in model.reads]
                 previous = earlier.get(name) if is_table else None
-                builds[name] = pool.submit(build_after, previous, inputs, model, run, name in wanted)
+                builds[name] = pool.submit(build_after, previous, inputs, model, run, name in wanted, afresh)
             return builds[name]
 
         for name in wanted:
@@ -113,7 +132,7 @@ class Warehouse:
         return builds
 
     def _build_after(
-        self, previous: Future | None, inputs: list[Future] | None, model: Model, run: Run, publish: bool
+        self, previous: Future | None, inputs: list[Future] | None, model: Model, run: Run, publish: bool, afresh: bool
     ) -> DataFrame:
         """Build a model once its inputs and its previous run are done. A table without inputs is only read."""
         if any(needed.exception() for needed in (previous, *(inputs or ())) if needed):
@@ -122,6 +141,7 @@ class Warehouse:
         if isinstance(model, Table):
             table = self.table(model.name)
             if frames:
+                table = table.afresh() if afresh else table
                 model.update(table, *frames, run)
             # A model that is catching up must see its input as this run left it, not as a later one did.
             result = table.as_of(run.sequence).read()

@@ -15,7 +15,7 @@ from flowledger.plans.warehouse import Warehouse
 from flowledger.quality import history, lookups, payments, postings, reconciliation
 from flowledger.runs import DEFAULT_RUN, DEFAULT_SCHEDULE, Run
 from flowledger.session import concurrently, output_folder
-from flowledger.sources.ledgers import Ledgers
+from flowledger.sources.ledgers import open_ledgers
 from flowledger.staging.cards import shape_cards
 from flowledger.staging.legs import closed_days
 from flowledger.staging.term_deposits import shape_term_deposits
@@ -27,13 +27,13 @@ POSTING_SOURCES = ("deposit_legs", "td_postings", "card_postings")
 
 def posting_sources_profile(spark: SparkSession, source_dir: str, tables: Sequence[str] = POSTING_SOURCES) -> DataFrame:
     """Profile every column of the posting sources, which declare no constraints."""
-    ledgers = Ledgers(spark, source_dir)
-    return postings.profile_columns({name: ledgers.spread(name) for name in tables})
+    ledgers = open_ledgers(spark, source_dir)
+    return postings.profile_columns({name: ledgers[name] for name in tables})
 
 
 def deposit_legs_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sound deposit legs, set the others aside with a reason, and list those."""
-    accepted, rejected = postings.screen_legs(Ledgers(spark, source_dir)["deposit_legs"])
+    accepted, rejected = postings.screen_legs(open_ledgers(spark, source_dir)["deposit_legs"])
     folder = output_folder(spark, output_dir)
     legs = StoredTable(spark, f"{folder}/accepted_legs")
     quarantine = StoredTable(spark, f"{folder}/quarantined_legs", day_column=None)
@@ -47,60 +47,60 @@ def deposit_legs_quarantine(spark: SparkSession, source_dir: str, output_dir: st
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how complete each day's legs were after each day of waiting, to choose how far runs look back."""
-    return postings.arrival_profile(Ledgers(spark, source_dir)["deposit_legs"])
+    return postings.arrival_profile(open_ledgers(spark, source_dir)["deposit_legs"])
 
 
 def card_feed_gaps(spark: SparkSession, source_dir: str, feeds: Sequence[int] = postings.CARD_FEEDS) -> DataFrame:
     """Find the stretches of days on which a card feed delivered nothing."""
-    return postings.feed_gaps(Ledgers(spark, source_dir)["card_postings"], feeds)
+    return postings.feed_gaps(open_ledgers(spark, source_dir)["card_postings"], feeds)
 
 
 def payment_leg_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """List payments inside the bank whose legs are missing, repeated or out of balance."""
-    ledgers = Ledgers(spark, source_dir)
+    ledgers = open_ledgers(spark, source_dir)
     return payments.leg_exceptions(ledgers["deposit_legs"], ledgers["deposit_accounts"])
 
 
 def unkeyed_leg_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pair debit and credit legs that lost their payment id, by accounts, amount and time."""
-    return payments.match_unkeyed_legs(Ledgers(spark, source_dir)["deposit_legs"])
+    return payments.match_unkeyed_legs(open_ledgers(spark, source_dir)["deposit_legs"])
 
 
 def pairing_loss_report(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Show the legs and money that pairing drops over missing or reused ids, and why."""
-    return payments.pairing_losses(closed_days(Staging(Ledgers(spark, source_dir)).labelled_legs, run))
+    return payments.pairing_losses(Staging(open_ledgers(spark, source_dir)).labelled_legs(run))
 
 
 def label_fanout_report(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Find the accounts whose legs are multiplied by overlapping maps or rules."""
-    staging = Staging(Ledgers(spark, source_dir))
+    staging = Staging(open_ledgers(spark, source_dir))
     return lookups.label_fanout(closed_days(staging.legs, run), staging.label)
 
 
 def lookup_coverage_report(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Show which products lack portfolio labels or known institutions, and how much money that affects."""
-    ledgers = Ledgers(spark, source_dir)
+    ledgers = open_ledgers(spark, source_dir)
     return lookups.lookup_coverage(Staging(ledgers).transactions(run), ledgers["bsb_directory"])
 
 
 def cost_centre_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the accounts that the cost-centre map places in two cost centres at once."""
-    return lookups.overlapping_cost_centres(Staging(Ledgers(spark, source_dir)).cost_centres)
+    return lookups.overlapping_cost_centres(Staging(open_ledgers(spark, source_dir)).cost_centres)
 
 
 def flow_key_collisions(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Find different flows that share a row key, of which the reports can show only one."""
-    return history.key_collisions(snapshot_flows(flow_totals_of_run(Staging(Ledgers(spark, source_dir)), run)))
+    return history.key_collisions(snapshot_flows(flow_totals_of_run(Staging(open_ledgers(spark, source_dir)), run)))
 
 
 def flow_log_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the change log for wrong hashes, ambiguous versions and impossible sequences."""
-    return history.audit_log(Ledgers(spark, source_dir)["flow_log"])
+    return history.audit_log(open_ledgers(spark, source_dir)["flow_log"])
 
 
 def source_to_flow_reconciliation(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Trace counts and amounts from each ledger through staging and enrichment, to see rows lost or multiplied."""
-    ledgers = Ledgers(spark, source_dir)
+    ledgers = open_ledgers(spark, source_dir)
     staging = Staging(ledgers)
     taken = [
         closed_days(staging.legs, run),
@@ -117,6 +117,6 @@ def flow_history_reconciliation(
 ) -> DataFrame:
     """Compare what the merged history and the change log report as current with the latest snapshot."""
     compared = (SNAPSHOT, "flow_long_current_report", "flow_log_current_report")
-    warehouse = Warehouse(Staging(Ledgers(spark, source_dir)), output_folder(spark, output_dir))
+    warehouse = Warehouse(Staging(open_ledgers(spark, source_dir)), output_folder(spark, output_dir))
     built = warehouse.run(*runs, select=(LONG_HISTORY, CHANGE_LOG, *compared))
     return reconciliation.reconcile_histories(*(built[name] for name in compared))

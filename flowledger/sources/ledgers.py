@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 
 from flowledger.functions.time import instant
 from flowledger.runs import Run
-from flowledger.session import concurrently, tune
+from flowledger.session import concurrently
 from flowledger.sources.schemas import SCHEMAS
-from flowledger.storage.folder import Folder
 from flowledger.storage.table import StoredTable
 
-# Bytes of Parquet: the usual piece that only one task can read, and the least that is worth a task.
-ROW_GROUP = 128 << 20
-SMALLEST_USEFUL_TASK = 512 << 10
+CATALOG_PREFIX = "catalog:"
 
 
 class SourceError(ValueError):
@@ -33,52 +30,47 @@ class Ledgers:
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.spark = tune(spark)
+        self.spark = spark
         self.location = location.rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table under its declared schema; no file is opened to infer one."""
-        table = self._table(name)
-        if table is not None:
-            return table.select(*SCHEMAS[name].names)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._files(name))
-
-    def spread(self, name: str) -> DataFrame:
-        """A table for heavy work on each row. One in too few files to occupy all cores is dealt out first."""
-        rows = self[name]
-        if self._table(name) is not None:
-            return rows
-        files, size = Folder(self.spark, self._files(name)).extent()
-        useful = min(self.spark.sparkContext.defaultParallelism, size // SMALLEST_USEFUL_TASK)
-        return rows.repartition(useful) if useful > 2 * max(files, size // ROW_GROUP) else rows
+        """The declared columns of a table, as it was when first asked for.
+
+        A table that lacks one raises `SourceError`, so no job can mistake a renamed column for nulls.
+        """
+        if name not in self._opened:
+            self.check([name])
+        return self._opened[name].selectExpr(*SCHEMAS[name].names)
 
     def check(self, names: Iterable[str]) -> None:
-        """Raise one `SourceError` that lists every missing table, missing column and wrong type."""
-        findings = concurrently(self.spark, *(partial(self._problems, name) for name in names))
+        """Open tables side by side. One `SourceError` lists every missing table, missing column and wrong type."""
+        findings = concurrently(self.spark, *(partial(self._open, name) for name in names))
         problems = [problem for found in findings for problem in found]
         if problems:
             raise SourceError("; ".join(problems))
 
-    def _problems(self, name: str) -> list[str]:
+    def _open(self, name: str) -> list[str]:
+        if name in self._opened:
+            return []
         try:
             table = self._table(name)
-            stored = dict((self.spark.read.parquet(self._files(name)) if table is None else table).dtypes)
         except AnalysisException as error:
             return [f"{name} cannot be read ({error.getCondition()})"]
+        stored = dict(table.dtypes)
         declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
-        return [
+        problems = [
             f"{name}.{column} should be {kind} but is {stored.get(column, 'missing')}"
             for column, kind in declared.items()
             if stored.get(column) != kind
         ]
+        if not problems:
+            self._opened.setdefault(name, table)
+        return problems
 
-    def _table(self, name: str) -> DataFrame | None:
-        """The source if it is a table that knows its own schema, rather than plain files."""
+    def _table(self, name: str) -> DataFrame:
         stored = StoredTable(self.spark, f"{self.location}/{name}")
-        return stored.read() if stored.exists else None
-
-    def _files(self, name: str) -> str:
-        return f"{self.location}/{name}.parquet"
+        return stored.read() if stored.exists else self.spark.read.parquet(f"{self.location}/{name}.parquet")
 
 
 class CatalogLedgers(Ledgers):
@@ -88,6 +80,13 @@ class CatalogLedgers(Ledgers):
         return self.spark.table(f"{self.location}.{name}")
 
 
+def open_ledgers(spark: SparkSession, source: str) -> Ledgers:
+    """The tables in the folder `source`, or in a namespace that is written as `catalog:production.ledgers`."""
+    if source.startswith(CATALOG_PREFIX):
+        return CatalogLedgers(spark, source.removeprefix(CATALOG_PREFIX))
+    return Ledgers(spark, source)
+
+
 def seen_by(rows: DataFrame, run: Run) -> DataFrame:
     """The rows that `run` can see: all of them, or those loaded before it if it is replayed."""
     return rows.where(F.col("loaded_at") < instant(run.time)) if run.replayed else rows

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowledger.runs import DEFAULT_RUN, Run
 from flowledger.session import output_folder
-from flowledger.sources.ledgers import Ledgers
+from flowledger.sources.ledgers import open_ledgers
 from flowledger.staging.classification import LABELS
 from flowledger.staging.legs import CLASSIC, PLUS, closed_days
 from flowledger.staging.shape import LEG_COLUMNS
@@ -20,47 +20,47 @@ from flowledger.storage.findings import report_findings
 
 def product_classification(spark: SparkSession, source_dir: str) -> DataFrame:
     """Label each product and cost centre with every portfolio and product group whose rule it satisfies."""
-    return Staging(Ledgers(spark, source_dir)).classification.orderBy(*LABELS)
+    return Staging(open_ledgers(spark, source_dir)).classification.orderBy(*LABELS)
 
 
 def account_cost_centre_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Map deposit, term-deposit and loan accounts to their cost centres over time."""
-    return Staging(Ledgers(spark, source_dir)).cost_centres
+    return Staging(open_ledgers(spark, source_dir)).cost_centres
 
 
 def account_marketing_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Map accounts to their marketing codes."""
-    return Staging(Ledgers(spark, source_dir)).marketing_codes
+    return Staging(open_ledgers(spark, source_dir)).marketing_codes
 
 
 def account_owner_flags(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Flag the accounts with a legal owner whose main bank this was at the month end before the run."""
-    return Staging(Ledgers(spark, source_dir)).owner_flags(run)
+    return Staging(open_ledgers(spark, source_dir)).owner_flags(run)
 
 
 def classic_legs_labelled(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Label the classic core's legs through the cost centre that their account had at the time."""
-    return _labelled_legs(Staging(Ledgers(spark, source_dir)), CLASSIC, run)
+    return _labelled_legs(Staging(open_ledgers(spark, source_dir)), CLASSIC, run)
 
 
 def plus_legs_labelled(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Label the plus core's legs through their branch and their account's marketing code."""
-    return _labelled_legs(Staging(Ledgers(spark, source_dir)), PLUS, run)
+    return _labelled_legs(Staging(open_ledgers(spark, source_dir)), PLUS, run)
 
 
 def deposit_transactions(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Pair the legs of payments across both cores, so that each shows its counterparty's product."""
-    return Staging(Ledgers(spark, source_dir)).deposits(run)
+    return Staging(open_ledgers(spark, source_dir)).deposits(run)
 
 
 def deposit_transactions_null_safe(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Pair the legs of payments like `deposit_transactions`, but lose no leg over a missing id."""
-    return Staging(Ledgers(spark, source_dir)).deposits(run, keep_unidentified=True)
+    return Staging(open_ledgers(spark, source_dir)).deposits(run, keep_unidentified=True)
 
 
 def term_deposit_transactions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring current term-deposit postings to the common shape, and report those with an invalid date."""
-    ledgers = Ledgers(spark, source_dir)
+    ledgers = open_ledgers(spark, source_dir)
     report_findings(
         invalid_dates(ledgers["td_postings"]),
         f"{output_folder(spark, output_dir)}/invalid_posting_dates",
@@ -76,17 +76,17 @@ def term_deposit_corrections(
     new_time: datetime = datetime(2024, 6, 1),
 ) -> DataFrame:
     """List the term-deposit postings that were added, corrected or withdrawn between two record times."""
-    return corrections(Ledgers(spark, source_dir)["td_postings"], old_time, new_time)
+    return corrections(open_ledgers(spark, source_dir)["td_postings"], old_time, new_time)
 
 
 def card_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bring posted card debits and credits to the common shape, from cents to units."""
-    return Staging(Ledgers(spark, source_dir)).cards
+    return Staging(open_ledgers(spark, source_dir)).cards
 
 
 def all_transactions(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Show all deposit, term-deposit and card postings in one shape, also as the view `all_transactions`."""
-    transactions = Staging(Ledgers(spark, source_dir)).transactions(run)
+    transactions = Staging(open_ledgers(spark, source_dir)).transactions(run)
     transactions.createOrReplaceTempView("all_transactions")
     return transactions
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.operators.joins import lookup, not_in, without_nulls
-from flowledger.session import materialise
+from flowledger.session import stage
 from flowledger.staging.shape import HEADER, OTHER_SIDE, OWN_SIDE, as_transactions
 
 PAYMENT = ("transaction_puid",)
@@ -14,6 +14,10 @@ PAYMENT = ("transaction_puid",)
 # Each core numbers its own legs, so an id alone is ambiguous.
 LEG_IDENTITY = ("transaction_id", "transaction_src")
 
+# What decides whether a leg is paired or remains, and what a paired leg keeps of its own.
+DECIDING_COLUMNS = (*PAYMENT, *LEG_IDENTITY, "src_account_number", "dst_account_number")
+PARTNERED_COLUMNS = (*HEADER, *OWN_SIDE, "transaction_amount")
+
 
 def pairable_payments(legs: DataFrame) -> DataFrame:
     """The payment ids with exactly two labelled rows that name a counterparty, and more than one account."""
@@ -27,10 +31,14 @@ def pairable_payments(legs: DataFrame) -> DataFrame:
     )
 
 
+def legs_of(legs: DataFrame, payments: DataFrame) -> DataFrame:
+    """The legs that have an account and belong to one of the distinct `payments`."""
+    return lookup(without_nulls(legs, "src_account_number"), payments, PAYMENT, "semi")
+
+
 def legs_with_partner(legs: DataFrame) -> DataFrame:
     """The legs that will be paired. Batches under one id, such as payrolls, end here, before legs meet."""
-    partnered = lookup(without_nulls(legs, "src_account_number"), pairable_payments(legs), PAYMENT, "semi")
-    return materialise(partnered.select(*HEADER, *OWN_SIDE, "transaction_amount"))
+    return stage(legs_of(legs, pairable_payments(legs)).select(*PARTNERED_COLUMNS))
 
 
 def legs_without_partner(legs: DataFrame) -> DataFrame:
@@ -39,11 +47,16 @@ def legs_without_partner(legs: DataFrame) -> DataFrame:
 
 
 def pair(partnered: DataFrame) -> DataFrame:
-    """Each leg with each leg of its payment on another account, whose core is `dst_core`."""
+    """Each leg with each leg of its payment on another account, whose core is `dst_core`.
+
+    A leg first meets the distinct accounts of its payment, and then their legs by equality. So it is never
+    compared with the legs of its own account, and the work is no more than the result.
+    """
     partners = partnered.select(*PAYMENT, "transaction_src", *OWN_SIDE).toDF(*PAYMENT, "dst_core", *OTHER_SIDE)
-    return lookup(
-        partnered, partners, PAYMENT, "inner", where=F.col("src_account_number") != F.col("dst_account_number")
-    )
+    other_account = [*PAYMENT, "dst_account_number"]
+    differs = F.col("src_account_number") != F.col("dst_account_number")
+    directed = lookup(partnered, partners.select(*other_account).distinct(), PAYMENT, "inner", where=differs)
+    return lookup(directed, partners, other_account, "inner")
 
 
 def pair_transactions(legs: DataFrame, keep_unidentified: bool = False) -> DataFrame:
@@ -51,11 +64,12 @@ def pair_transactions(legs: DataFrame, keep_unidentified: bool = False) -> DataF
 
     A leg remains if its id is known not to be among the paired ones. By default a missing id makes
     that unknowable: such a leg is dropped, and if a paired leg lacks its id, all unpaired legs are.
-    With `keep_unidentified`, missing ids lose nothing: a leg without id remains unless it is paired.
+    With `keep_unidentified`, missing ids lose nothing: a leg whose id is null or empty remains unless it is paired.
     """
     partnered = legs_with_partner(legs)
     if keep_unidentified:
-        unpaired = lookup(legs_without_partner(legs), partnered.select(*LEG_IDENTITY).distinct(), LEG_IDENTITY, "anti")
+        paired_ids = partnered.where(F.col("transaction_id") != "").select(*LEG_IDENTITY).distinct()
+        unpaired = lookup(legs_without_partner(legs), paired_ids, LEG_IDENTITY, "anti")
     else:
         unpaired = not_in(legs, partnered, LEG_IDENTITY)
     return as_transactions(pair(partnered)).union(as_transactions(unpaired))

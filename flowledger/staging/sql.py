@@ -229,7 +229,7 @@ FROM (
     UNION ALL BY NAME
     FROM legs
     ANTI JOIN paired itself USING (transaction_puid, src_account_number)
-    ANTI JOIN paired namesake USING (transaction_id, transaction_src)
+    ANTI JOIN (FROM paired WHERE transaction_id <> '') namesake USING (transaction_id, transaction_src)
 )
 """
 

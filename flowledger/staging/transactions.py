@@ -3,49 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
-from functools import wraps
+from datetime import date, datetime, time
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.functions.time import instant
-from flowledger.operators.joins import union_all
+from flowledger.operators.joins import not_in, union_all, without_nulls
 from flowledger.runs import Run
-from flowledger.session import concurrently, materialise, stage
+from flowledger.session import concurrently, stage
 from flowledger.sources.ledgers import Ledgers
+from flowledger.staging import pairing
 from flowledger.staging.accounts import cost_centre_map, marketing_codes, owner_flags
 from flowledger.staging.cards import label_cards, shape_cards
 from flowledger.staging.classification import classify_products
-from flowledger.staging.legs import closed_days, label_legs, shape_legs
-from flowledger.staging.pairing import pair_transactions
+from flowledger.staging.legs import LABEL_INPUTS, closed_days, label_legs, shape_legs
+from flowledger.staging.shape import as_transactions
 from flowledger.staging.term_deposits import label_term_deposits, shape_term_deposits
 
+# The tables behind deposit transactions, behind all transactions, and behind flows.
+DEPOSIT_SOURCES = ("deposit_legs", "account_versions", "deposit_accounts", "product_mapping", "portfolio_rules")
+TRANSACTION_SOURCES = (*DEPOSIT_SOURCES, "td_postings", "card_postings")
+FLOW_SOURCES = (*TRANSACTION_SOURCES, "account_owners", "customer_flags", "bsb_directory")
 
-def _built_once(build: Callable[[Staging], DataFrame]) -> property:
-    """A cached property for which concurrent readers wait, instead of each building their own."""
+# The first and the last of a range of days.
+DayRange = tuple[date, date]
 
-    @wraps(build)
-    def read(staging: Staging) -> DataFrame:
-        with staging._locks.setdefault(build.__name__, Lock()):
-            if build.__name__ not in staging._built:
-                staging._built[build.__name__] = build(staging)
-            return staging._built[build.__name__]
 
-    return property(read)
+def _built_once(build: Callable[[Staging], DataFrame]) -> property:
+    """A property that is built on first use."""
+    return property(lambda staging: staging._once(build.__name__, lambda: build(staging)), doc=build.__doc__)
 
 
 class Staging:
     """Maps and transactions of `ledgers`, built on first use.
 
-    Whatever does not depend on the run is built once and shared by all runs. `since` is an optional
-    look-back bound: deposit legs before that day are not even read.
+    Whatever does not depend on the run is built once and shared by all runs.
     """
 
-    def __init__(self, ledgers: Ledgers, since: date | None = None) -> None:
+    def __init__(self, ledgers: Ledgers) -> None:
         self.ledgers = ledgers
-        self.since = since
+        self._last_day = date.min
         self._built: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
 
@@ -65,12 +64,7 @@ class Staging:
     @_built_once
     def legs(self) -> DataFrame:
         """Shaped deposit legs without labels."""
-        return self._shaped(self.ledgers["deposit_legs"])
-
-    @_built_once
-    def labelled_legs(self) -> DataFrame:
-        """Stored once, because pairing reads them three times in every run."""
-        return materialise(self.label(self._shaped(self.ledgers.spread("deposit_legs"))))
+        return shape_legs(self.ledgers["deposit_legs"])
 
     @_built_once
     def term_deposits(self) -> DataFrame:
@@ -84,19 +78,59 @@ class Staging:
     def label(self, legs: DataFrame) -> DataFrame:
         return label_legs(legs, self.cost_centres, self.marketing_codes, self.classification)
 
-    def deposits(self, run: Run, keep_unidentified: bool = False) -> DataFrame:
-        return pair_transactions(closed_days(self.labelled_legs, run), keep_unidentified)
+    def expect(self, run: Run) -> None:
+        """Announce a run, so that earlier ones share its labelled legs instead of storing their own."""
+        self._last_day = max(self._last_day, run.day)
 
-    def transactions(self, run: Run) -> DataFrame:
-        """Deposit, term-deposit and card transactions together. The run cuts off deposit legs only."""
-        return union_all(
-            concurrently(self.ledgers.spark, lambda: self.deposits(run), lambda: self.term_deposits, lambda: self.cards)
+    def labelled_legs(self, run: Run) -> DataFrame:
+        """The legs of `run`, stored as Parquet: pairing reads them three times, each time only some columns."""
+        widest = Run(max(self._last_day, run.day))
+        self.ledgers.check(DEPOSIT_SOURCES)
+        stored = self._once(f"legs before {widest.day}", lambda: stage(self.label(closed_days(self.legs, widest))))
+        return closed_days(stored, run)
+
+    def deposits(self, run: Run, keep_unidentified: bool = False) -> DataFrame:
+        return pairing.pair_transactions(self.labelled_legs(run), keep_unidentified)
+
+    def deposits_within(self, run: Run, days: DayRange) -> DataFrame:
+        """The rows of `deposits` on some days, without carrying the legs of all others.
+
+        Which legs are paired, and so which ids are taken, depends on all days, but only on a few columns of
+        the legs with a payment id. Whole legs are needed just for the range and their partners outside it.
+        """
+        legs, inside = closed_days(self.legs, run), _within(days)
+        narrow = without_nulls(legs, *pairing.PAYMENT).select(*dict.fromkeys(pairing.DECIDING_COLUMNS + LABEL_INPUTS))
+        keyed = stage(self.label(narrow).select(*pairing.DECIDING_COLUMNS, inside.alias("inside")))
+        paired = stage(pairing.legs_of(keyed, pairing.pairable_payments(keyed)))
+        payments = paired.where("inside").select(*pairing.PAYMENT).distinct()
+        carried = stage(self.label(legs.where(inside).union(pairing.legs_of(legs.where(~inside), payments))))
+        partnered = stage(pairing.legs_of(carried, payments).select(*pairing.PARTNERED_COLUMNS))
+        unpaired = not_in(carried, paired, pairing.LEG_IDENTITY)
+        return as_transactions(pairing.pair(partnered)).union(as_transactions(unpaired)).where(inside)
+
+    def transactions(self, run: Run, days: DayRange | None = None) -> DataFrame:
+        """Deposit, term-deposit and card transactions, of all days or of some. The run cuts off deposit legs only."""
+        self.ledgers.check(TRANSACTION_SOURCES)
+        ledgers = concurrently(
+            self.ledgers.spark,
+            lambda: self.deposits_within(run, days) if days else self.deposits(run),
+            lambda: self.term_deposits,
+            lambda: self.cards,
         )
+        return union_all(ledgers).where(_within(days)) if days else union_all(ledgers)
 
     def owner_flags(self, run: Run) -> DataFrame:
         tables = (self.ledgers[name] for name in ("deposit_accounts", "account_owners", "customer_flags"))
         return owner_flags(*tables, run.previous_month_end)
 
-    def _shaped(self, deposit_legs: DataFrame) -> DataFrame:
-        legs = shape_legs(deposit_legs)
-        return legs.where(F.col("transaction_datetime") >= instant(self.since)) if self.since else legs
+    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """What `build` gives. Concurrent readers wait for it, instead of each building their own."""
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._built:
+                self._built[name] = build()
+            return self._built[name]
+
+
+def _within(days: DayRange) -> Column:
+    first, last = days
+    return F.col("transaction_datetime").between(instant(first), instant(datetime.combine(last, time.max)))

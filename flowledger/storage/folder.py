@@ -31,11 +31,6 @@ class Folder:
         """The absolute path of an entry, with its file system."""
         return self._files.makeQualified(self._at(name)).toString()
 
-    def extent(self) -> tuple[int, int]:
-        """The number of files and of bytes in and below the folder."""
-        summary = self._files.getContentSummary(self._hadoop_path(self.path))
-        return summary.getFileCount(), summary.getLength()
-
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._at(name))
         try:

@@ -28,6 +28,7 @@ Days = Iterable[date | None]
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _ALL_DAYS = "*"
+_NO_CONTENT = {"sequence": None, "columns": {}, "writes": []}
 
 
 def days_of(rows: DataFrame, column: str = "transaction_date") -> list[date | None]:
@@ -59,13 +60,12 @@ class StoredTable:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        unwritten = {"version": 0, "sequence": None, "day_column": day_column, "columns": {}, "writes": []}
-        self._state = next(self._commits(), unwritten)
+        self._state = next(self._commits(), {"version": 0, "day_column": day_column, **_NO_CONTENT})
         self.day_column = self._state["day_column"]
 
     @property
     def exists(self) -> bool:
-        return self._state["version"] > 0
+        return bool(self._state["columns"])
 
     @property
     def sequence(self) -> int | None:
@@ -87,6 +87,17 @@ class StoredTable:
                 return past
         raise FileNotFoundError(f"{self.path} was first written after {sequence}")
 
+    def afresh(self) -> StoredTable:
+        """The table as if it had never been written. Readers see its old content until the next write replaces it."""
+        blank = copy(self)
+        blank._state = {**self._state, **_NO_CONTENT}
+        return blank
+
+    def days(self) -> list[date | None]:
+        """The days that have rows, from the commit alone."""
+        names = {day for write in self._state["writes"] for day in write["days"]} - {_ALL_DAYS}
+        return [None if name == _NULL_DAY else date.fromisoformat(name) for name in sorted(names)]
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The whole table, or only some days without so much as listing the others."""
         if not self.exists:

@@ -1,5 +1,5 @@
 """Tables kept up to date by Structured Streaming.
 
 Legs arrive up to weeks late and none may be dropped, so no stream has a watermark. State that grows
-with the number of legs lives in day-partitioned tables; Spark's state store holds one row per flow at most.
+with the number of legs lives in day-partitioned tables; the latest version of each key lives in RocksDB.
 """

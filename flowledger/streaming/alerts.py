@@ -12,7 +12,7 @@ from flowledger.functions.time import utc_date
 from flowledger.operators.joins import lookup, without_nulls
 from flowledger.sources.ledgers import Ledgers
 from flowledger.storage.table import days_around, days_of
-from flowledger.streaming.consumer import Consumer
+from flowledger.streaming.consumer import Consumer, touched_rows
 from flowledger.streaming.upserts import apply_changes
 
 SLOT_SECONDS = timedelta(hours=6).seconds
@@ -49,9 +49,7 @@ class OutflowAlerts(Consumer):
 
         start_days = days_around(days_of(batch), before=1, after=0)
         nearby = slots.read(days_around(start_days, before=0, after=1))
-        periods = self._busy_periods(
-            lookup(nearby, batch.select("account_number").distinct(), ["account_number"], "semi")
-        )
+        periods = self._busy_periods(touched_rows(nearby, batch, ["account_number"]))
         changes = periods.where(F.col("transaction_date").isin(start_days))
         alarming = minus("outflow", "inflow") >= self.threshold
         keys = ["account_number", "period_start", "transaction_date"]

@@ -3,22 +3,44 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowledger.session import output_folder
+from flowledger.operators.joins import lookup
+from flowledger.session import output_folder, stage
 from flowledger.sources.ledgers import Ledgers
 from flowledger.sources.schemas import SCHEMAS
+from flowledger.storage.folder import Folder
 from flowledger.storage.table import StoredTable
 
+# Spark passes over files that are more than a given age older than the newest, by default a week.
+NO_EXPIRY = "365000d"
+
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def touched_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that have the `keys` of a row of `batch`, and rarely one that only has their hash.
+
+    The hashes are staged so that Spark knows their size. It broadcasts those of any ordinary batch, and
+    then drops all other stored rows as it scans them, instead of shuffling them.
+    """
+    key = F.xxhash64(*keys)
+    hashes = stage(batch.select(key.alias("hashed")).distinct(), stored.sparkSession)
+    return lookup(stored, hashes, {"hashed": key}, "semi")
+
 
 class Consumer(ABC):
     """Keeps the tables in `<output_dir>/<name>` up to date with the rows of one `source` as they arrive.
 
     After a stop, Spark delivers its last batch again. Every table write carries the batch number, so
-    a table that already holds the batch ignores it.
+    a table that already holds the batch ignores it. Those numbers mean something only to the stream that
+    gave them, so the folder records that stream's id and refuses any other.
     """
 
     name: ClassVar[str]
@@ -50,30 +72,50 @@ class Consumer(ABC):
         return self._tables[name]
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Consume any stream of source rows, going on from the saved progress."""
-        return (
+        """Consume any stream of source rows, going on from the saved progress.
+
+        Keys are never forgotten, so state is kept on disk rather than on the heap unless the session chooses.
+        """
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self._take)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
-            .start()
         )
+        if self.spark.conf.get(STATE_STORE_SETTING, None):
+            return writer.start()
+        # A stream copies the session's settings when it starts.
+        self.spark.conf.set(STATE_STORE_SETTING, STATE_STORE_ON_DISK)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.unset(STATE_STORE_SETTING)
 
     def read_inbox(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-        """The Parquet files anywhere below `inbox`, as a stream under the source's declared schema."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("recursiveFileLookup", "true")
+        """The Parquet files anywhere below `inbox`, however old, as a stream under the source's declared schema."""
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=NO_EXPIRY)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(inbox)
+        return reader.schema(SCHEMAS[self.source]).parquet(inbox)
 
     def drain(self, inbox: str) -> None:
         """Consume the files that have arrived in `inbox` since the last time, and stop."""
         self.start(self.read_inbox(inbox), availableNow=True).awaitTermination()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
+        self._claim_folder()
         self.apply(batch, batch_id)
-        # Without its saved progress a stream counts from zero again, and the tables would ignore it.
+        # Progress that was put back from an older copy has the right id, but repeats batch numbers.
         for table in self._tables.values():
             if table.holds(batch_id + 1):
                 raise RuntimeError(f"{table.path} is ahead of the progress saved in {self.folder}")
+
+    def _claim_folder(self) -> None:
+        """Without its saved progress a stream gets a new id and counts from zero, which the tables would ignore."""
+        folder = Folder(self.spark, self.folder)
+        stream = folder.read_json("progress/metadata")["id"]
+        if not folder.has("stream.json"):
+            folder.publish_json("stream.json", {"id": stream})
+        elif folder.read_json("stream.json")["id"] != stream:
+            raise RuntimeError(f"the progress of the stream that wrote {self.folder} is lost; use a new folder")

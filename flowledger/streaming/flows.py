@@ -9,14 +9,14 @@ from flowledger.flows.dimensions import DAY_AND_DIRECTION, MEASURES
 from flowledger.functions.money import direction, signed
 from flowledger.functions.time import utc_date
 from flowledger.history.change_log import KEY, LOGGED_AT, is_live, snapshot_changes
-from flowledger.operators.joins import lookup, union_all, without_nulls
+from flowledger.operators.joins import union_all, without_nulls
 from flowledger.operators.versions import latest
 from flowledger.session import stage
 from flowledger.sources.ledgers import Ledgers
-from flowledger.staging.legs import LABEL_INPUTS, payment_id, shape_legs
+from flowledger.staging.legs import LABEL_INPUTS, label_legs, payment_id, shape_legs
 from flowledger.staging.transactions import Staging
 from flowledger.storage.table import StoredTable, days_of
-from flowledger.streaming.consumer import Consumer
+from flowledger.streaming.consumer import Consumer, touched_rows
 
 
 class PortfolioFlows(Consumer):
@@ -28,7 +28,9 @@ class PortfolioFlows(Consumer):
 
     def __init__(self, ledgers: Ledgers, output_dir: str | None = None) -> None:
         super().__init__(ledgers, output_dir)
-        self.staging = Staging(ledgers)
+        staging = Staging(ledgers)
+        # Stored once, so that no batch aggregates the account masters again.
+        self.maps = stage(staging.cost_centres), stage(staging.marketing_codes), staging.classification
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = utc_date("transaction_datetime").alias("transaction_date")
@@ -36,7 +38,7 @@ class PortfolioFlows(Consumer):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         table = self.table("portfolio_flows")
-        entries = self.staging.label(batch).withColumn("transaction_count", F.lit(1)).select(*self.flow, *MEASURES)
+        entries = label_legs(batch, *self.maps).withColumn("transaction_count", F.lit(1)).select(*self.flow, *MEASURES)
         if table.exists:
             entries = entries.unionByName(table.read(days_of(batch)))
         totals = entries.groupBy(*self.flow).agg(*(F.sum(name).alias(name) for name in MEASURES))
@@ -79,7 +81,7 @@ class FlowChangeLog(Consumer):
         )
         known = arrived.limit(0)
         if payments.exists:
-            known = lookup(payments.read(), arrived.select("puid"), ["puid"], "semi")
+            known = touched_rows(payments.read(), arrived, ["puid"])
         bookings = union_all([batch.select("leg", F.lit(1).alias("sign")), _rebookings(known, arrived)])
         versions = self._versions(log, stage(self._totals(_as_flows(bookings))))
         stamps = {"_batch_id": F.lit(batch_id).cast("long"), LOGGED_AT: F.current_timestamp()}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowledger.sources.ledgers import Ledgers
+from flowledger.sources.ledgers import open_ledgers
 from flowledger.streaming.alerts import OutflowAlerts
 from flowledger.streaming.flows import FlowChangeLog, PortfolioFlows
 from flowledger.streaming.legs import LegIngest, LegPairing
@@ -16,46 +16,46 @@ def stream_leg_ingest(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Land arriving deposit legs in a day-partitioned table exactly once, although some are sent again."""
-    return replay(LegIngest(Ledgers(spark, source_dir), output_dir), deliveries)
+    return replay(LegIngest(open_ledgers(spark, source_dir), output_dir), deliveries)
 
 
 def stream_leg_pairing(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Pair the debit and credit legs of payments as they arrive, whichever comes first."""
-    return replay(LegPairing(Ledgers(spark, source_dir), output_dir), deliveries)
+    return replay(LegPairing(open_ledgers(spark, source_dir), output_dir), deliveries)
 
 
 def stream_portfolio_daily_flows(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Keep daily flows per portfolio and product group up to date as deposit legs arrive."""
-    return replay(PortfolioFlows(Ledgers(spark, source_dir), output_dir), deliveries)
+    return replay(PortfolioFlows(open_ledgers(spark, source_dir), output_dir), deliveries)
 
 
 def stream_flow_change_log(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Log daily flows from arriving legs, withdrawing a flow when a late second leg reveals its other side."""
-    return replay(FlowChangeLog(Ledgers(spark, source_dir), output_dir), deliveries)
+    return replay(FlowChangeLog(open_ledgers(spark, source_dir), output_dir), deliveries)
 
 
 def stream_transaction_upsert(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Apply a stream of transaction changes to a day-partitioned table with the latest state of each key."""
-    return replay(TransactionUpsert(Ledgers(spark, source_dir), output_dir), deliveries)
+    return replay(TransactionUpsert(open_ledgers(spark, source_dir), output_dir), deliveries)
 
 
 def stream_current_flows_table(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Follow the change log as a stream, and keep a serving table of the flows that are live."""
-    return replay(CurrentFlows(Ledgers(spark, source_dir), output_dir), deliveries)
+    return replay(CurrentFlows(open_ledgers(spark, source_dir), output_dir), deliveries)
 
 
 def stream_outflow_alerts(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Watch arriving legs for accounts that lose large sums within a day; a late credit withdraws an alert."""
-    return replay(OutflowAlerts(Ledgers(spark, source_dir), output_dir), deliveries)
+    return replay(OutflowAlerts(open_ledgers(spark, source_dir), output_dir), deliveries)

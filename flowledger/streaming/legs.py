@@ -13,7 +13,7 @@ from flowledger.operators.versions import earliest
 from flowledger.session import concurrently, stage
 from flowledger.staging.legs import payment_id
 from flowledger.storage.table import StoredTable, days_around, days_of
-from flowledger.streaming.consumer import Consumer
+from flowledger.streaming.consumer import Consumer, touched_rows
 
 
 class LegIngest(Consumer):
@@ -32,7 +32,7 @@ class LegIngest(Consumer):
         arrived = batch.where(identifiable).withColumn("transaction_date", utc_date("transaction_datetime"))
         new = earliest(arrived, self.identity, ["loaded_at"])
         if table.exists:
-            stored = table.read(days_of(arrived)).select(*self.identity)
+            stored = touched_rows(table.read(days_of(arrived)).select(*self.identity), arrived, self.identity)
             new = lookup(new, stored, self.identity, "anti", nulls_match=True)
         concurrently(
             self.spark,
@@ -71,7 +71,8 @@ class LegPairing(Consumer):
         legs = self.table("legs")
         waiting = batch.limit(0)
         if legs.exists:
-            waiting = legs.read(days_around(days_of(batch), self.tolerance.days, self.tolerance.days))
+            nearby = legs.read(days_around(days_of(batch), self.tolerance.days, self.tolerance.days))
+            waiting = stage(touched_rows(nearby, batch, ["transaction_puid"]))
         new = stage(lookup(batch.distinct(), waiting, batch.columns, "anti"))
         # Pairs are committed first: once the legs are stored, a repeated batch finds none of them new.
         self.table("pairs").append(self._pairs(new, waiting), batch_id)
@@ -81,7 +82,11 @@ class LegPairing(Consumer):
         return self.table("pairs").read().drop("transaction_date")
 
     def _pairs(self, new: DataFrame, waiting: DataFrame) -> DataFrame:
-        """New legs with waiting ones, and new debits with new credits."""
+        """New legs with waiting ones, and new debits with new credits.
+
+        A leg first meets the other accounts that have a leg of its payment near enough in time, and then
+        their legs by equality. So a crowd of legs on one account, or too far apart, is never compared.
+        """
         is_debit = F.col("amount") < 0
         fields = ("account", "time", "amount")
         block = block_number(F.unix_micros("time"), self.tolerance)
@@ -92,16 +97,25 @@ class LegPairing(Consumer):
             F.struct(*fields).alias("own"),
         )
         partners = union_all([waiting, new.where(~is_debit)]).select(
-            "transaction_puid", block.alias("block"), (~is_debit).alias("is_credit"), F.struct(*fields).alias("other")
+            "transaction_puid",
+            block.alias("block"),
+            (~is_debit).alias("is_credit"),
+            "account",
+            F.struct(*fields).alias("other"),
         )
-        fits = (F.col("own.account") != F.col("other.account")) & within("own.time", "other.time", self.tolerance)
         keys = {"transaction_puid": "transaction_puid", "block": "block", "is_credit": "is_debit"}
+        accounts = partners.groupBy(*keys, "account").agg(
+            F.min("other.time").alias("earliest"), F.max("other.time").alias("latest")
+        )
+        near = within("own.time", "earliest", self.tolerance) | within("own.time", "latest", self.tolerance)
+        directed = lookup(seekers, accounts, keys, "inner", where=(F.col("own.account") != F.col("account")) & near)
+        fits = within("own.time", "other.time", self.tolerance)
         sides = {
             "debit": F.when(F.col("is_debit"), F.col("own")).otherwise(F.col("other")),
             "credit": F.when(F.col("is_debit"), F.col("other")).otherwise(F.col("own")),
         }
         return (
-            lookup(seekers, partners, keys, "inner", where=fits)
+            lookup(directed, partners, {**keys, "account": "account"}, "inner", where=fits)
             .select(
                 "transaction_puid",
                 *(leg[field].alias(f"{side}_{field}") for side, leg in sides.items() for field in fields),

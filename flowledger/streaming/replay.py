@@ -2,42 +2,60 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowledger.session import stage
+from flowledger.sources.ledgers import SourceError
 from flowledger.storage.folder import Folder
 from flowledger.streaming.consumer import Consumer
 
 
 def replay(consumer: Consumer, deliveries: int) -> DataFrame:
-    """Feed a consumer its whole source table in order of arrival, and return its result.
+    """Feed a consumer the rows of its source table that it has not had, in order of arrival; return its result.
 
-    The table is cut into about equal `deliveries`, which bounds the size of a batch. The stream is
-    stopped after each, and resumed from its saved progress when the next is in the inbox. A replay
-    that was interrupted goes on where it was.
+    The rows are cut into about equal `deliveries`, which bounds the size of a batch. The stream is
+    stopped after each, and resumed from its saved progress when the next is in the inbox. A replay that
+    was interrupted goes on where it was. A source that has lost or changed a delivered row is refused.
     """
     folder = Folder(consumer.spark, consumer.folder)
-    source = consumer.ledgers.spread(consumer.source)
-    if not folder.has("outbox/_SUCCESS"):
-        history = _in_deliveries(source, consumer.arrival_column, deliveries)
-        history.write.partitionBy("delivery").parquet(f"{folder.path}/outbox")
-    inbox, waiting = f"{folder.path}/inbox", folder.names("outbox")
+    inbox = f"{folder.path}/inbox"
+    source = consumer.ledgers[consumer.source]
+    earlier = folder.names("outbox")
+    new = source
+    if earlier:
+        _deliver_waiting(consumer, folder)
+        delivered = consumer.spark.read.schema(source.schema).parquet(inbox, recursiveFileLookup=True)
+        if not delivered.exceptAll(source).isEmpty():
+            raise SourceError(f"{consumer.source} no longer has all rows that {folder.path} took in; use a new folder")
+        new = stage(source.exceptAll(delivered))
+    if not earlier or not new.isEmpty():
+        # Deliveries reach the outbox only once they are all written, so a stop while writing leaves none.
+        draft = f"drafts/{uuid.uuid4().hex}"
+        history = _in_deliveries(new, consumer.arrival_column, deliveries)
+        history.write.partitionBy("delivery").parquet(f"{folder.path}/{draft}")
+        folder.move(draft, f"outbox/{len(earlier):06d}")
+        _deliver_waiting(consumer, folder)
+    return consumer.result()
+
+
+def _deliver_waiting(consumer: Consumer, folder: Folder) -> None:
+    inbox = f"{folder.path}/inbox"
+    waiting = [f"{lot}/{delivery}" for lot in folder.names("outbox") for delivery in folder.names(f"outbox/{lot}")]
     for delivery in waiting:
         folder.move(f"outbox/{delivery}", f"inbox/{delivery}")
         consumer.drain(inbox)
     if not waiting:
-        # An empty source still makes one batch, which creates the tables.
-        source.limit(0).write.mode("ignore").parquet(inbox)
+        # The last delivery may be only half taken in, and an empty source needs one batch to create the tables.
+        consumer.ledgers[consumer.source].limit(0).write.mode("ignore").parquet(inbox)
         consumer.drain(inbox)
-    return consumer.result()
 
 
 def _in_deliveries(rows: DataFrame, arrival_column: str, deliveries: int) -> DataFrame:
     arrival = F.unix_micros(arrival_column)
-    cuts = (
-        rows.agg(
-            F.percentile_approx(arrival, [(number + 1) / deliveries for number in range(deliveries)], 100)
-        ).first()[0]
-    )
+    shares = [(number + 1) / deliveries for number in range(deliveries)]
+    cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0]
     number = sum(((arrival > cut).cast("int") for cut in cuts or ()), F.lit(0))
     return rows.withColumn("delivery", F.lpad(number.cast("string"), 6, "0"))

@@ -8,49 +8,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.history import change_log, upsert
-from flowledger.operators.joins import lookup, union_all
+from flowledger.operators.joins import lookup
 from flowledger.session import stage
 from flowledger.storage.table import StoredTable, days_of
-from flowledger.streaming.consumer import Consumer
+from flowledger.streaming.consumer import Consumer, touched_rows
+
+DAYS_SEEN = "_days_seen"
+
+
+def latest_with_days(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row by `order`, and in `DAYS_SEEN` every day that one of its rows has had."""
+    # A set leaves out null, but not a struct that holds it.
+    days = F.collect_set(F.struct("transaction_date")).getField("transaction_date")
+    last = stream.groupBy(*keys).agg(F.max(F.struct(*order)).alias("last"), days.alias(DAYS_SEEN))
+    return last.select(*keys, "last.*", DAYS_SEEN).select(*stream.columns, DAYS_SEEN)
 
 
 def apply_changes(table: StoredTable, changes: DataFrame, keys: Sequence[str], wanted: Column, batch_id: int) -> None:
     """Remove the stored row of each changed key, and store its new row if that is `wanted`.
 
-    Only the days of the changed keys are rewritten. Where a key can move to another day, its old day is
-    found by scanning the stored keys alone.
+    Only the days of the changed keys are read, and only those on which a row really differs are rewritten.
+    Where a key can move to another day, `changes` must tell its `DAYS_SEEN`.
     """
     # Staging evaluates the changes once and moves them to the table's session, because the session of
     # a stream with state cannot split skewed joins.
     changes = stage(changes, table.spark)
-    rows = changes.where(wanted)
+    rows = changes.where(wanted).drop(DAYS_SEEN)
     if not table.exists:
         table.replace(rows, batch_id)
         return
-    changed = changes.select(*keys)
-    if table.day_column in keys:
-        days = days_of(changes)
-    else:
-        days = days_of(union_all([rows, lookup(table.read(), changed, keys, "semi", nulls_match=True)]))
-    others = lookup(table.read(days), changed, keys, "anti", nulls_match=True)
-    table.replace_days(others.unionByName(rows), days, batch_id)
+    day = F.col(table.day_column) if table.day_column in keys else F.explode(DAYS_SEEN)
+    before = touched_rows(table.read(days_of(changes.select(day.alias("day")), "day")), changes, keys)
+    days = days_of(rows.unionByName(before).groupBy(*rows.columns).count().where("count = 1"))
+    others = lookup(table.read(days), changes.select(*keys), keys, "anti", nulls_match=True)
+    on_those_days = F.col(table.day_column).isin(days) | F.isnull(table.day_column) & F.lit(None in days)
+    table.replace_days(others.unionByName(rows.where(on_those_days)), days, batch_id)
 
 
 class TransactionUpsert(Consumer):
-    """The latest state of each transaction. An older state never replaces a newer one."""
+    """The latest state of each transaction, which the stream's state holds, so an older one never replaces it."""
 
     name = "transaction_upsert"
     source = "transaction_updates"
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return latest_with_days(stream, upsert.KEY, upsert.state_order(stream))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.table("transactions")
-        states = upsert.latest_states(batch)
-        if table.exists:
-            state = F.struct(*upsert.state_order(batch))
-            rivals = lookup(table.read(), batch.select(*upsert.KEY).distinct(), upsert.KEY, "semi", nulls_match=True)
-            stored = rivals.select(*upsert.KEY, state.alias("stored"))
-            states = lookup(states, stored, upsert.KEY, "anti", where=F.col("stored") >= state, nulls_match=True)
-        apply_changes(table, states, upsert.KEY, F.lit(True), batch_id)
+        apply_changes(self.table("transactions"), batch, upsert.KEY, F.lit(True), batch_id)
 
     def result(self) -> DataFrame:
         return self.table("transactions").read()
@@ -68,8 +73,7 @@ class CurrentFlows(Consumer):
     arrival_column = change_log.LOGGED_AT
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        last = stream.groupBy(*change_log.KEY).agg(F.max(change_log.version(stream)).alias("last"))
-        return last.select(*change_log.KEY, "last.*").select(*stream.columns)
+        return latest_with_days(stream, change_log.KEY, change_log.version_order(stream))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         apply_changes(self.table("current_flows"), batch, change_log.KEY, change_log.is_live(), batch_id)

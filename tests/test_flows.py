@@ -6,13 +6,16 @@ from datetime import date
 from decimal import Decimal
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from flowledger.flows import jobs
 from flowledger.flows.daily import long_flows, snapshot_flows, wide_flows
 from flowledger.flows.enrichment import institutions
-from tests.tables import as_frame, leg, rows_of, write_ledgers
+from flowledger.sources.ledgers import SourceError
+from flowledger.storage.table import StoredTable
+from tests.tables import as_arrow, as_frame, leg, rows_of, write_ledgers
 
 
 def digest(*parts: object) -> str:
@@ -95,3 +98,30 @@ def test_a_backfill_redoes_its_days_only_and_pairs_across_their_edge(spark, tmp_
             (date(2024, 5, 1), "EV"),
         ]
         assert april_files and set(april_files) < set(snapshot.inputFiles())
+
+
+@pytest.mark.parametrize("old_id, amounts", [("known", [(1,), (5,)]), (None, [(5,)]), ("reused", [(5,)])])
+def test_a_look_back_equals_a_rebuild_on_its_days(spark, tmp_path, old_id, amounts):
+    legs = [
+        leg("A", -7, "2024-03-01", to="B", puid="old", transaction_id=old_id),
+        leg("B", 7, "2024-03-01", to="A", puid="old"),
+        leg("A", -5, "2024-06-17T23:59:59", to="B", puid="across", sub_product_code="EV"),
+        leg("B", 5, "2024-06-18", to="A", puid="across"),
+        leg("C", 1, "2024-06-27", transaction_id="reused"),
+    ]
+    source_dir = write_ledgers(tmp_path, deposit_legs=legs)
+    recent = jobs.flow_snapshot_lookback(spark, source_dir, days=10)
+    rebuilt = jobs.flow_snapshot_rebuild(spark, source_dir)
+    assert rows_of(recent) == rows_of(rebuilt.where(F.col("transaction_date") >= date(2024, 6, 18)))
+    assert rows_of(recent, "transaction_amount") == amounts
+    assert rows_of(recent, "dst_sub_product_code")[-1] == ("EV",)
+
+
+def test_a_renamed_source_column_is_refused_and_leaves_the_snapshot(spark, tmp_path):
+    source_dir, output_dir = write_ledgers(tmp_path, deposit_legs=[leg("A", 1)]), str(tmp_path / "out")
+    before = rows_of(jobs.flow_snapshot_rebuild(spark, source_dir, output_dir))
+    renamed = as_arrow("deposit_legs", [leg("A", 1)]).rename_columns({"core": "system"})
+    pq.write_table(renamed, tmp_path / "deposit_legs.parquet")
+    with pytest.raises(SourceError, match="deposit_legs.core"):
+        jobs.flow_snapshot_rebuild(spark, source_dir, output_dir)
+    assert before and rows_of(StoredTable(spark, f"{output_dir}/{jobs.SNAPSHOT_TABLE}").read()) == before

@@ -8,9 +8,11 @@ from itertools import pairwise, permutations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowledger.graph import jobs
+from flowledger.graph.communities import settle
 from flowledger.graph.components import connected_components
 from flowledger.graph.sql import PAYMENTS
 from tests.comparing import run_sql
@@ -78,6 +80,21 @@ def test_circles_stay_apart_although_all_pay_one_biller(spark, bank):
     assert apart[2:] == (5, Decimal(300), Decimal(200), pytest.approx(2 / 3))
 
 
+def test_sweeps_go_on_until_they_gain_less_than_the_tolerance(spark):
+    random = Random(3)
+    pairs = {(a, b) for a in range(90) for b in range(a) if random.random() < (0.35 if a % 3 == b % 3 else 0.02)}
+    rows = [(*ends, 1) for pair in pairs for ends in permutations(pair)]
+    ties = spark.createDataFrame(pa.table(list(zip(*rows)), ["node", "neighbour", "weight"]))
+    nodes = ties.groupBy("node").count().selectExpr("node", "count AS strength", "0 AS inner", "node AS community")
+    settled, modularities = settle(ties, nodes, len(rows), tolerance=0.001)
+
+    community = dict(rows_of(settled, "node", "community"))
+    inside = sum(community[a] == community[b] for a, b in pairs) / len(pairs)
+    by_chance = sum((ends / len(rows)) ** 2 for ends in Counter(community[node] for node, _, _ in rows).values())
+    assert max(modularities) == pytest.approx(inside - by_chance)
+    assert max(modularities[:4]) + 0.01 < max(modularities) < max(modularities[:-2]) + 0.001
+
+
 def test_communities_of_the_sample_keep_far_more_money_than_chance_would(spark, sample_dir):
     community = dict(rows_of(jobs.payment_communities(spark, sample_dir), "account_number", "community_id"))
     payments = run_sql(

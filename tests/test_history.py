@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowledger.functions.time import instant
-from flowledger.history import maintenance, reports
+from flowledger.history import jobs, maintenance, reports
 from flowledger.history.change_log import append_snapshot, live_rows
 from flowledger.history.merge import AmbiguousMergeError, merge_flows
 from flowledger.history.upsert import full_refresh, upsert_days
@@ -18,7 +18,7 @@ from flowledger.runs import Run
 from flowledger.sources.ledgers import Ledgers
 from flowledger.storage.table import StoredTable
 from tests.comparing import assert_same_table
-from tests.tables import as_frame, at, data_files, rows_of
+from tests.tables import as_frame, at, data_files, rows_of, write_ledgers
 
 RUNS = [Run(at("2024-04-01") + timedelta(days=number)) for number in range(4)]
 
@@ -115,11 +115,27 @@ def test_compaction_in_place_loses_no_row_and_can_be_repeated(spark, odd_dir, tm
     log, archive = Ledgers(spark, odd_dir)["flow_log"], StoredTable(spark, str(tmp_path / "archive"))
     table.replace(log)
     for horizon in ("2023-10-01", "2023-12-15", "2023-12-15"):
-        maintenance.compact(table.read(), at(horizon), table, archive)
+        maintenance.compact_in_place(table, at(horizon), archive)
         assert_same_table(table.read().union(archive.read()).toArrow(), log.toArrow())
     assert_same_table(live_rows(table.read()).toArrow(), live_rows(log).toArrow())
 
 
+def test_compacting_again_and_further_archives_each_row_once(spark, tmp_path):
+    stamps = ["2023-10-01", "2023-10-01", "2023-11-01", "2023-11-01", "2023-12-20", "2024-02-01"]
+    log = [{"row_key": "k", "hash_diff": day, "_deleted_flg": 0, "_insert_time": at(day)} for day in stamps]
+    source_dir, output_dir = write_ledgers(tmp_path, flow_log=log), str(tmp_path / "out")
+
+    def stored(name: str) -> list[str]:
+        return [day for (day,) in rows_of(StoredTable(spark, f"{output_dir}/flow_log_{name}").read(), "hash_diff")]
+
+    for horizon, archived in [("2023-12-01", 3), ("2024-01-01", 4), ("2024-01-01", 4)]:
+        jobs.flow_log_compaction(spark, source_dir, output_dir, at(horizon))
+        assert (stored("archive"), stored("compacted")) == (stamps[:archived], stamps[archived:])
+    with pytest.raises(maintenance.CompactionError):
+        jobs.flow_log_compaction(spark, source_dir, output_dir, at("2023-12-01"))
+    assert stored("archive") + stored("compacted") == stamps
+
+
 def test_parts_that_do_not_add_up_are_noticed(spark):
     maintenance.check_parts_add_up(spark.range(4), spark.range(1), spark.range(1, 4))
     with pytest.raises(maintenance.CompactionError):

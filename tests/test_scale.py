@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,8 +12,16 @@ from pyspark.sql import functions as F
 from flowledger.functions.time import utc_clock
 from flowledger.operators import intervals, joins, sequences, versions
 from flowledger.quality.payments import match_unkeyed_legs
-from flowledger.staging import jobs
+from flowledger.runs import Run
+from flowledger.session import stage
+from flowledger.sources.ledgers import Ledgers
+from flowledger.staging import jobs, pairing
+from flowledger.staging.legs import shape_legs
+from flowledger.staging.transactions import Staging
 from flowledger.storage.table import StoredTable
+from flowledger.streaming.flows import FlowChangeLog
+from flowledger.streaming.legs import LegIngest, LegPairing
+from flowledger.streaming.upserts import TransactionUpsert
 from tests.tables import as_frame, leg, rows_of
 
 ROWS = 60_000
@@ -96,6 +105,71 @@ def test_labelling_reads_the_legs_once_and_only_what_it_needs(spark, sample_dir,
     assert "narrative" not in scan
 
 
+def test_pairing_stores_no_leg_beyond_the_cut_off_and_counts_on_few_columns(spark, sample_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    legs = Staging(Ledgers(spark, sample_dir)).labelled_legs(Run.parse("2024-04-01"))
+    assert spark.read.parquet(*legs.inputFiles()).count() == legs.count()
+    (scan,) = [line for line in plan_of(pairing.pairable_payments(legs)).splitlines() if "FileScan parquet" in line]
+    assert "LessThan(transaction_datetime" in scan
+    assert scan.partition("ReadSchema: ")[2].count(":") == 4
+
+
+def crowd_of(spark, copies: int, *legs: dict) -> DataFrame:
+    """Each leg so many times, a microsecond apart."""
+    numbered = as_frame(spark, "deposit_legs", legs).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    later = F.timestamp_micros(F.unix_micros("transaction_datetime") + F.col("copy"))
+    return numbered.withColumn("transaction_datetime", later).drop("copy")
+
+
+def test_a_crowd_of_legs_of_one_payment_and_account_is_paired_in_linear_time(spark):
+    payment = as_frame(spark, "deposit_legs", [leg("A", -5, to="B", puid="p"), leg("B", 5, to="A", puid="p")])
+    labels = dict.fromkeys(["src_portfolio", "src_product_group"], F.lit("Retail"))
+    legs = shape_legs(payment.union(crowd_of(spark, 200_000, leg("A", -1, puid="p")))).withColumns(labels)
+    assert pairing.pair_transactions(legs).count() == 2 * 200_001
+
+
+def test_a_stream_pairs_such_a_crowd_in_linear_time_too(spark, odd_dir, tmp_path):
+    consumer = LegPairing(Ledgers(spark, odd_dir), str(tmp_path))
+    too_late = leg("B", 1, "2024-03-03T12:00", puid="p")
+    crowd = crowd_of(spark, 100_000, leg("A", -1, puid="p"), leg("A", 1, puid="p"), too_late)
+    consumer.apply(consumer.prepare(crowd.union(as_frame(spark, "deposit_legs", [leg("C", 1, puid="p")]))), 0)
+    assert rows_of(consumer.result().groupBy("credit_account").count()) == [("C", 100_000)]
+
+
+def shuffled_rows(spark, action: Callable[[], None]) -> int:
+    """How many rows all stages that `action` starts write to a shuffle."""
+    context = spark.sparkContext
+    before = set(context.statusTracker().getJobIdsForGroup())
+    action()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    started = set(context.statusTracker().getJobIdsForGroup()) - before
+    stages = {stage_id for job in started for stage_id in context.statusTracker().getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage_id).shuffleWriteRecords() for stage_id in known)
+
+
+@pytest.mark.parametrize("kind", [LegIngest, LegPairing, FlowChangeLog, TransactionUpsert], ids=lambda kind: kind.name)
+def test_a_batch_shuffles_no_more_when_the_history_is_ten_times_as_large(spark, odd_dir, tmp_path, settings, kind):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    consumer = kind(Ledgers(spark, odd_dir), str(tmp_path))
+    template = as_frame(spark, kind.source, [leg("A", -1)])
+
+    def take_in(batch_id: int, size: int) -> int:
+        name = F.sha1(F.format_string(f"{batch_id}/%d", "number"))
+        rows = template.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(size)))).withColumns(
+            {
+                **dict.fromkeys(["transaction_id", "transfer_puid", "key_hash"], name),
+                "transaction_date": F.date_from_unix_date(F.lit(batch_id)),
+            }
+        )
+        batch = stage(consumer.prepare(rows.select(*template.columns)))
+        return shuffled_rows(spark, lambda: consumer.apply(batch, batch_id))
+
+    _, early, _, late = (take_in(batch_id, size) for batch_id, size in enumerate([2_000, 20, 18_000, 20]))
+    assert 0 < late <= 1.2 * early < 500
+
+
 def test_a_crowd_of_alike_legs_is_matched_without_comparing_all_pairs(spark):
     pair = [leg("A", -5, to="B"), leg("B", 5, to="A")]
     crowd = as_frame(spark, "deposit_legs", pair).withColumn(

@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from flowledger.session import CHECKPOINT_SETTING, shared_folder, stage_counting, tune
+from flowledger.session import CHECKPOINT_SETTING, output_folder, shared_folder, stage, stage_counting, tune
 
 
 def session_without_checkpoints(master: str, **settings: str) -> Mock:
@@ -37,6 +37,11 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in staged.inputFiles())
 
 
+def test_scratch_is_kept_per_application_and_apart_from_results(spark):
+    assert all(f"/scratch/{spark.sparkContext.applicationId}/" in path for path in stage(spark.range(3)).inputFiles())
+    assert output_folder(spark).startswith(f"{shared_folder(spark)}/results/")
+
+
 def test_tuning_respects_what_the_user_has_set(spark, settings):
     settings({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
     assert tune(spark).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"

@@ -40,15 +40,14 @@ def test_tables_can_come_from_a_catalog(spark, odd_dir):
     directory.selectExpr("1 AS undeclared", "fi_name", "bsb_number").createOrReplaceGlobalTempView("bsb_directory")
     ledgers = CatalogLedgers(spark, "global_temp")
     ledgers.check(["bsb_directory"])
-    assert rows_of(ledgers.spread("bsb_directory")) == rows_of(directory)
+    assert rows_of(ledgers["bsb_directory"]) == rows_of(directory)
 
 
-def test_spreading_a_table_keeps_its_rows(spark, large_dir):
-    ledgers = Ledgers(spark, large_dir)
-    checksum = "count(*)", "sum(hash(*))"
-    assert ledgers.spread(
-        "deposit_legs"
-    ).selectExpr(*checksum).first() == ledgers["deposit_legs"].selectExpr(*checksum).first()
+def test_reading_a_table_leaves_the_session_as_it_is(spark, odd_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Ledgers(session, odd_dir)["bsb_directory"].count()
+    assert session.conf.getAll == before
 
 
 @pytest.fixture

@@ -102,7 +102,7 @@ def test_each_core_finds_its_labels_in_its_own_way(spark, tmp_path):
             arm(centre, 1, f"Group {centre}", cost_centre_in=[str(centre)]) for centre in (1111, 2222, 7100)
         ],
     )
-    labelled = Staging(Ledgers(spark, source_dir)).labelled_legs
+    labelled = Staging(Ledgers(spark, source_dir)).labelled_legs(DEFAULT_RUN)
     assert rows_of(labelled, "transaction_amount", "src_product_group", "src_marketing_code") == [
         (1, "Group 1111", None),
         (2, "Group 1111", None),
@@ -112,7 +112,8 @@ def test_each_core_finds_its_labels_in_its_own_way(spark, tmp_path):
         (4, None, None),
         (5, "Group 7100", "OWN"),
     ]
-    assert Staging(Ledgers(spark, source_dir), since=date(2024, 3, 10)).legs.count() == 2
+    recent = Staging(Ledgers(spark, source_dir)).deposits_within(DEFAULT_RUN, (date(2024, 3, 10), date.max))
+    assert recent.select("transaction_id").distinct().count() == 2
 
 
 def test_a_run_takes_whole_earlier_days_and_a_replay_only_what_was_loaded(spark):
@@ -166,6 +167,12 @@ def test_missing_ids_lose_unpaired_legs_unless_they_are_to_be_kept(paired):
     assert paired(*legs, keep_unidentified=True) == [(-5, "B"), (1, None), (2, None), (5, "A")]
 
 
+def test_an_empty_id_is_a_missing_one_where_such_legs_are_to_be_kept(paired):
+    legs = [row | {"transaction_id": ""} for row in (DEBIT, CREDIT, leg("C", 1), leg("C", 2))]
+    assert paired(*legs) == [(-5, "B"), (5, "A")]
+    assert paired(*legs, keep_unidentified=True) == [(-5, "B"), (1, None), (2, None), (5, "A")]
+
+
 def test_cards_are_labelled_only_by_the_chosen_spelling_of_their_group(spark):
     posting = {
         "mt_type": "C",

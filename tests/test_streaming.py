@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date
+import os
+import time
+from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
 from random import Random
@@ -11,7 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from flowledger.sources.ledgers import Ledgers
+from flowledger.sources.ledgers import Ledgers, SourceError
+from flowledger.storage.folder import Folder
 from flowledger.storage.table import StoredTable
 from flowledger.streaming import jobs, sql
 from flowledger.streaming.alerts import OutflowAlerts
@@ -34,13 +37,19 @@ STATEMENTS = {
 
 @pytest.fixture
 def deliver(spark, odd_dir, tmp_path):
-    """Drops rows into the inbox and has a fresh consumer, which knows only its folder, take them in."""
+    """Drops rows into the inbox and has a fresh consumer, which knows only its folder, take them in.
+
+    Each file is dated a year before the one that came before it, like a delivery that was found late.
+    """
     inbox, numbers = tmp_path / "inbox", count()
     inbox.mkdir()
 
     def take_in(kind, rows):
         if rows:
-            pq.write_table(as_arrow(kind.source, rows), inbox / f"{next(numbers)}.parquet")
+            number = next(numbers)
+            pq.write_table(as_arrow(kind.source, rows), inbox / f"{number}.parquet")
+            dated = time.time() - number * timedelta(days=365).total_seconds()
+            os.utime(inbox / f"{number}.parquet", (dated, dated))
         consumer = kind(Ledgers(spark, odd_dir), str(tmp_path / "out"))
         consumer.drain(str(inbox))
         return consumer
@@ -105,11 +114,48 @@ def test_a_late_credit_withdraws_the_alerts_of_its_periods(deliver):
 
 def test_a_stream_that_has_lost_its_progress_fails_instead_of_dropping_batches(spark, odd_dir, tmp_path, deliver):
     ledgers = Ledgers(spark, odd_dir)
-    TransactionUpsert(ledgers, str(tmp_path / "out")).apply(ledgers["transaction_updates"], batch_id=7)
+    consumer = TransactionUpsert(ledgers, str(tmp_path / "out"))
+    consumer.apply(consumer.prepare(ledgers["transaction_updates"]), batch_id=7)
     with pytest.raises(StreamingQueryException, match="ahead of the progress"):
         deliver(TransactionUpsert, [{"key_hash": "new"}])
 
 
+def test_progress_that_is_lost_after_the_first_batch_is_noticed(deliver, tmp_path):
+    consumer = deliver(LegIngest, [leg("A", 1)])
+    Path(consumer.folder, "progress").rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="progress .* is lost"):
+        deliver(LegIngest, [leg("A", 2)])
+
+
+def test_keyed_state_is_kept_on_disk(deliver):
+    consumer = deliver(CurrentFlows, [{"row_key": "k", "_deleted_flg": 0}])
+    assert any(Path(consumer.folder, "progress", "state").rglob("*.zip"))
+
+
+def test_a_replay_that_stopped_while_writing_its_deliveries_starts_them_anew(spark, tmp_path, monkeypatch):
+    source_dir, output_dir = write_ledgers(tmp_path, deposit_legs=[leg("A", 1)]), str(tmp_path / "out")
+
+    def stop(*arguments):
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "move", stop)
+        jobs.stream_leg_ingest(spark, source_dir, output_dir)
+    assert rows_of(jobs.stream_leg_ingest(spark, source_dir, output_dir), "transaction_amount") == [(1,)]
+
+
+def test_a_replay_takes_in_what_its_source_has_gained_and_refuses_a_changed_one(spark, tmp_path):
+    def replayed(*legs: dict) -> list[tuple]:
+        source_dir = write_ledgers(tmp_path, deposit_legs=legs)
+        flows = jobs.stream_portfolio_daily_flows(spark, source_dir, str(tmp_path / "out"))
+        return rows_of(flows, "transaction_amount", "transaction_count")
+
+    assert replayed(leg("A", 1)) == [(1, 1)]
+    assert replayed(leg("A", 1), leg("A", 1), leg("A", 5)) == [(7, 3)]
+    with pytest.raises(SourceError, match="no longer has all rows"):
+        replayed(leg("A", 1), leg("A", 5))
+
+
 def test_replaying_nothing_gives_an_empty_table(spark, tmp_path):
     assert jobs.stream_transaction_upsert(spark, write_ledgers(tmp_path)).isEmpty()
 
