@@ -1,4 +1,4 @@
-"""The corpus operators applied to the tables `documents`, `labels` and `pages` of a source folder."""
+"""The corpus operators applied to files, and to the tables `documents`, `labels` and `pages` of a source folder."""
 
 from __future__ import annotations
 
@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from flowledger.llm.byte_bpe import ByteBpe
 from flowledger.llm.corpus import read_table
+from flowledger.llm.derivatives import derive_records
 from flowledger.llm.digest_index import DigestIndex
+from flowledger.llm.licences import scan_licences
 from flowledger.llm.ordinal import OrdinalModel
 from flowledger.llm.packing import pack
 from flowledger.llm.pieces import token_pieces
 from flowledger.llm.quality_rules import QualityRules
 from flowledger.llm.simhash import near_duplicate_groups
 from flowledger.llm.toxicity import ToxicityModel
+from flowledger.llm.warc import read_warc, write_warc
 from flowledger.llm.wrappers import extract_main_text
-from flowledger.session import output_folder
+from flowledger.session import output_folder, stage
 
 JUNK, WELL_FORMED, WHOLESOME = range(3)
 SEQUENCE_TOKENS = 2048
@@ -77,6 +80,19 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def archive_derivatives(spark: SparkSession, warc_path: str, output_dir: str) -> DataFrame:
+    """Write the metadata and the plain text of a web archive as two folders of WARC files, and list the records."""
+    derived = stage(derive_records(read_warc(spark, warc_path)))
+    for kind in ("metadata", "conversion"):
+        write_warc(derived.where(F.col("record_type") == kind), f"{output_dir.rstrip('/')}/{kind}")
+    return derived.drop("record")
+
+
+def file_licences(spark: SparkSession, files_path: str) -> DataFrame:
+    """Find the licence of every row of a Parquet table with `doc_id`, `repo`, `path` and `text`."""
+    return scan_licences(spark.read.parquet(files_path))
+
+
 def learned_verdict(spark: SparkSession, source_dir: str) -> Column:
     """The verdict on `text` of quality rules that are learned from the folder's labelled documents."""
     docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))

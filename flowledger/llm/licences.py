@@ -80,7 +80,7 @@ def closest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]])
     """The `licence` and `similarity` of the closest template to each (`key`, `passage`) that shares a term with one.
 
     A term weighs (1 + ln count) * ln((1 + templates) / (1 + templates with it) + 1), so terms that no
-    template has weigh most, against a match. The templates come from the driver's memory, which bounds
+    template has weigh most, against a match. The templates are a fixed list, which bounds
     what is broadcast, and the passages' terms stay in the partition of their key.
     """
     listed = F.from_json(F.lit(json.dumps([list(template) for template in templates])), "array<array<string>>")

@@ -26,10 +26,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     rows each get a place. A length that is null, under 1 or over `capacity` is an error. All columns pass
     through one shuffle, and any that are called `sequence_id` or `offset` are replaced.
     """
-    row = F.struct("*")
     rows = stage(
         pieces.drop("sequence_id", "offset").select(
-            row.alias("row"),
+            F.struct("*").alias("row"),
             F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"),
             F.xxhash64("doc_id", "piece").alias("draw"),
             F.monotonically_increasing_id().alias("row_id"),
@@ -37,7 +36,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
     counts = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
     slots = rows.sparkSession.createDataFrame(_slots(plan_patterns(counts, capacity)))
-    placed = _numbered(rows).join(F.broadcast(slots), F.expr("length = _length AND number >= _first AND number < _stop"))
+    in_slot = F.expr("length = _length AND number >= _first AND number < _stop")
+    placed = _numbered(rows).join(F.broadcast(slots), in_slot)
     return placed.selectExpr(
         "row.*",
         "_sequence + (number - _first) DIV _copies AS sequence_id",

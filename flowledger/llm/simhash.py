@@ -1,6 +1,6 @@
 """Near-duplicate groups: SimHash fingerprints, linked through tables of their distances to pivots.
 
-A pivot is a fixed reference fingerprint. By the triangle inequality, two fingerprints within k bits have
+A pivot is a fixed fingerprint to measure from. By the triangle inequality, two fingerprints within k bits have
 distances to any pivot that differ by at most k, so one large difference in their tables discards a pair.
 
 The tables also keep most pairs from being formed at all. The bits are dealt into k + 2 groups, and each

@@ -62,8 +62,8 @@ def test_the_chances_of_all_next_words_add_up_to_one_in_both_classes(model, hist
 
 def test_a_small_model_gives_the_chances_worked_out_by_hand(spark):
     texts = [(label, f"{first} {last}") for label, last in enumerate("xy") for first in "abcd"]
-    examples = spark.createDataFrame(pa.table(list(zip(*texts)), ["label", "text"])).selectExpr("*", "false AS held_out")
-    counts = count_bigrams(examples).select("bigram", "all.*")
+    examples = spark.createDataFrame(pa.table(list(zip(*texts)), ["label", "text"]))
+    counts = count_bigrams(examples.selectExpr("*", "false AS held_out")).select("bigram", "all.*")
     likelihoods, _ = KneserNeyPair.estimate(counts, discount=0.5).log_likelihoods(pa.array(["a", "a y"]))
     # Each class has eight continuations of five words, and four of the toxic ones are "y". Both have half
     # a count of "a x" and of "a y", which the discount takes, so "y" after "a" backs off altogether.
