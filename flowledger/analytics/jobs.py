@@ -98,7 +98,8 @@ def flows_by_posting_month_flag(spark: SparkSession, source_dir: str, run: Run =
 def own_account_switching(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Separate money that customers move between their own products from payments to others."""
     ledgers = open_ledgers(spark, source_dir)
-    paired = pair(legs_with_partner(Staging(ledgers).labelled_legs(run)))
+    partnered, _ = legs_with_partner(Staging(ledgers).labelled_legs(run))
+    paired = pair(partnered)
     return customers.own_account_switches(paired, legal_owners(ledgers["account_owners"]))
 
 

@@ -56,16 +56,22 @@ def interval_lookup(facts: DataFrame, table: DataFrame, keys: Keys, moment: Colu
     return lookup(facts, table, keys, where=moment.between(F.col(start), F.col(end)))
 
 
-def not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def known_key(keys: Sequence[str]) -> Column:
+    """Whether none of the columns of a key is null."""
+    return all_of(F.isnotnull(name) for name in keys)
+
+
+def not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], others_known: Column | None = None) -> DataFrame:
     """SQL's three-valued NOT IN, for a key that is unknown as soon as one of its columns is null.
 
     Everything passes an empty `others`; otherwise a row with an unknown key never passes, and one
     unknown key among `others` lets nothing pass. Spark's own plan for this broadcasts `others`
-    whatever its size; here it is an ordinary anti join and one Boolean.
+    whatever its size; here it is an ordinary anti join and one Boolean, `others_known`: whether all keys
+    of `others` are known, null if there are none. A caller who has it already saves a pass over them.
     """
-    known = all_of(F.isnotnull(name) for name in keys)
-    others_known = others.agg(F.bool_and(known)).scalar()
-    # `others_known` is null for an empty input.
+    known = known_key(keys)
+    if others_known is None:
+        others_known = others.agg(F.bool_and(known)).scalar()
     passing = rows.where(others_known.isNull() | (others_known & known))
     return lookup(passing, others.select(*keys).distinct(), keys, "anti")
 

@@ -49,7 +49,7 @@ def leg_exceptions(deposit_legs: DataFrame, deposit_accounts: DataFrame) -> Data
 
 def pairing_losses(labelled_legs: DataFrame) -> DataFrame:
     """Per core, day and reason: the labelled legs that pairing gives neither a paired nor an unpaired row."""
-    partnered = legs_with_partner(labelled_legs)
+    partnered, identified = legs_with_partner(labelled_legs)
     paired_ids = partnered.select(*LEG_IDENTITY, F.lit(True).alias("id_is_paired")).distinct()
     # `paired_identified` is null if nothing is paired, in which case nothing is lost.
     reason = (
@@ -59,7 +59,7 @@ def pairing_losses(labelled_legs: DataFrame) -> DataFrame:
     )
     return (
         lookup(legs_without_partner(labelled_legs), paired_ids, LEG_IDENTITY)
-        .withColumn("paired_identified", partnered.agg(F.bool_and(F.isnotnull("transaction_id"))).scalar())
+        .withColumn("paired_identified", identified)
         .withColumn("reason", reason)
         .where(F.isnotnull("reason"))
         .groupBy("transaction_src", utc_date("transaction_datetime").alias("transaction_date"), "reason")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.operators.joins import lookup, not_in, without_nulls
-from flowledger.session import stage
+from flowledger.operators.joins import known_key, lookup, not_in, without_nulls
+from flowledger.session import stage_measuring
 from flowledger.staging.shape import HEADER, OTHER_SIDE, OWN_SIDE, as_transactions
 
 PAYMENT = ("transaction_puid",)
@@ -36,9 +36,15 @@ def legs_of(legs: DataFrame, payments: DataFrame) -> DataFrame:
     return lookup(without_nulls(legs, "src_account_number"), payments, PAYMENT, "semi")
 
 
-def legs_with_partner(legs: DataFrame) -> DataFrame:
-    """The legs that will be paired. Batches under one id, such as payrolls, end here, before legs meet."""
-    return stage(legs_of(legs, pairable_payments(legs)).select(*PARTNERED_COLUMNS))
+def stage_paired(legs: DataFrame) -> tuple[DataFrame, Column]:
+    """Stage legs that will be paired, and tell from the same pass whether all have an identity, for `not_in`."""
+    staged, identified = stage_measuring(legs, F.min(known_key(LEG_IDENTITY)))
+    return staged, F.lit(identified).cast("boolean")
+
+
+def legs_with_partner(legs: DataFrame) -> tuple[DataFrame, Column]:
+    """`stage_paired` for the legs that will be paired. Batches under one id, such as payrolls, end here."""
+    return stage_paired(legs_of(legs, pairable_payments(legs)).select(*PARTNERED_COLUMNS))
 
 
 def legs_without_partner(legs: DataFrame) -> DataFrame:
@@ -66,10 +72,10 @@ def pair_transactions(legs: DataFrame, keep_unidentified: bool = False) -> DataF
     that unknowable: such a leg is dropped, and if a paired leg lacks its id, all unpaired legs are.
     With `keep_unidentified`, missing ids lose nothing: a leg whose id is null or empty remains unless it is paired.
     """
-    partnered = legs_with_partner(legs)
+    partnered, identified = legs_with_partner(legs)
     if keep_unidentified:
         paired_ids = partnered.where(F.col("transaction_id") != "").select(*LEG_IDENTITY).distinct()
         unpaired = lookup(legs_without_partner(legs), paired_ids, LEG_IDENTITY, "anti")
     else:
-        unpaired = not_in(legs, partnered, LEG_IDENTITY)
+        unpaired = not_in(legs, partnered, LEG_IDENTITY, identified)
     return as_transactions(pair(partnered)).union(as_transactions(unpaired))

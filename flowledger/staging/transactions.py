@@ -83,11 +83,14 @@ class Staging:
         self._last_day = max(self._last_day, run.day)
 
     def labelled_legs(self, run: Run) -> DataFrame:
-        """The legs of `run`, stored as Parquet: pairing reads them three times, each time only some columns."""
-        widest = Run(max(self._last_day, run.day))
+        """The legs of `run`, stored as Parquet: pairing reads them three times, each time only some columns.
+
+        The account maps grow with the bank, so all of its legs meet them in a merge join, at any size.
+        """
         self.ledgers.check(DEPOSIT_SOURCES)
-        stored = self._once(f"legs before {widest.day}", lambda: stage(self.label(closed_days(self.legs, widest))))
-        return closed_days(stored, run)
+        widest = Run(max(self._last_day, run.day))
+        legs = closed_days(self.legs, widest).hint("merge")
+        return closed_days(self._once(f"legs before {widest.day}", lambda: stage(self.label(legs))), run)
 
     def deposits(self, run: Run, keep_unidentified: bool = False) -> DataFrame:
         return pairing.pair_transactions(self.labelled_legs(run), keep_unidentified)
@@ -101,11 +104,11 @@ class Staging:
         legs, inside = closed_days(self.legs, run), _within(days)
         narrow = without_nulls(legs, *pairing.PAYMENT).select(*dict.fromkeys(pairing.DECIDING_COLUMNS + LABEL_INPUTS))
         keyed = stage(self.label(narrow).select(*pairing.DECIDING_COLUMNS, inside.alias("inside")))
-        paired = stage(pairing.legs_of(keyed, pairing.pairable_payments(keyed)))
+        paired, identified = pairing.stage_paired(pairing.legs_of(keyed, pairing.pairable_payments(keyed)))
         payments = paired.where("inside").select(*pairing.PAYMENT).distinct()
         carried = stage(self.label(legs.where(inside).union(pairing.legs_of(legs.where(~inside), payments))))
         partnered = stage(pairing.legs_of(carried, payments).select(*pairing.PARTNERED_COLUMNS))
-        unpaired = not_in(carried, paired, pairing.LEG_IDENTITY)
+        unpaired = not_in(carried, paired, pairing.LEG_IDENTITY, identified)
         return as_transactions(pairing.pair(partnered)).union(as_transactions(unpaired)).where(inside)
 
     def transactions(self, run: Run, days: DayRange | None = None) -> DataFrame:
