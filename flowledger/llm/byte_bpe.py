@@ -1,7 +1,8 @@
 """Byte-level BPE as Spark expressions: merges are folded over the bytes of distinct words.
 
-Texts are split into words block by block, and a block lists each of its words once. Higher-order functions
-merge those, and every document gathers the ids of its words. Nothing is shuffled, so no word can be hot.
+The common words of a corpus are folded once, into a lexicon of bounded size. Texts are then split block by
+block, and the same higher-order functions fold each block's distinct words that the lexicon lacks. Every
+document gathers the ids of its words in place: no text is shuffled, so no word can be hot.
 """
 
 from __future__ import annotations
@@ -9,61 +10,72 @@ from __future__ import annotations
 import base64
 import heapq
 import json
-import zlib
-from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from itertools import count
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.llm.batches import lists, ship_library, slices, structs
+from flowledger.llm.batches import lists, ship_library, slices, structs, text_bytes
+from flowledger.llm.chunks import Chunks
 from flowledger.llm.corpus import whole_text
 
 # The split pattern of the public byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 32 << 20
-_RANK_BUCKETS = 1 << 15
+# The lexicon is collected and sent to all tasks, at some forty bytes a word.
+LEXICON_WORDS = 600_000
+_NEW_WORDS_PER_DOC = 25
+_WORDS_PER_TASK = 110_000
 
-# A piece of a word is one integer: where it starts, and above that the rank of its merge with the next
-# piece. The least of a word's pieces is therefore its next merge, and of equal merges the leftmost.
-_START_BITS = 8
-_NO_RANK = 1 << 22
-MAX_FOLDED_BYTES = (1 << _START_BITS) - 1
+# So much text shares one list of distinct words.
+BLOCK_BYTES = 8 << 20
+
+# The fold is quadratic in the length of a word.
+MAX_FOLDED_BYTES = 255
+
+# A piece of a word is one integer: its token, above that its place in the word, and above that the rank of its
+# merge with the next piece. The least of a word's pieces is thus its next merge, and of equal merges the leftmost.
+_FIELD_BITS = 20
+_RANK_SHIFT = 2 * _FIELD_BITS
+_FIELD = (1 << _FIELD_BITS) - 1
+_PLACE = _FIELD << _FIELD_BITS
+_NO_MERGE = _FIELD << _RANK_SHIFT
 
 
 class ByteBpe:
     """A byte-level vocabulary. `ranks` gives each token its id, which is also the rank of its merge."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _NO_RANK:
-            raise ValueError(f"a vocabulary needs a token for every byte, and ranks below {_NO_RANK}")
-        self.ranks = ranks
-        self.pattern = pattern
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks, self.size = ranks, len(ranks)
+        if any(bytes([byte]) not in ranks for byte in range(256)):
+            raise ValueError("a vocabulary needs a token for every byte")
+        if self.size >= _FIELD or set(ranks.values()) != set(range(self.size)):
+            raise ValueError(f"ranks must count from zero without a gap, and stay below {_FIELD}")
 
     @classmethod
-    def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
+    def from_file(cls, path: str) -> ByteBpe:
         """From a file on the submitting machine with a Base64 token and its rank on each line."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def encode(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def encode(self, docs: DataFrame, lexicon_words: int = LEXICON_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """`doc_id` and the token `ids` of every row of (`doc_id`, `text`), repeated rows and null ids too.
 
-        A null or empty text has no ids, and there are no special tokens. Texts are never cut:
-        `block_bytes` is how much text shares one list of distinct words, and only bounds memory.
+        A null or empty text has no ids, and there are no special tokens. Texts are never cut. The sizes of
+        the lexicon and of a block trade memory for repeated work, and never change the result.
         """
         ship_library(docs.sparkSession)
-        split = partial(_blocks, pattern=self.pattern, ranks=self.ranks, block_bytes=block_bytes)
+        splitter = _Splitter(self.ranks, self._lexicon(docs, lexicon_words), block_bytes)
         blocks = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
-            split, "words array<binary>, docs array<struct<doc_id long, words array<int>>>"
+            splitter.blocks,
+            "known array<array<int>>, spelled array<array<long>>, docs array<struct<doc_id long, words array<int>>>",
         )
 
         def documents(ids: Column) -> Column:
@@ -73,129 +85,193 @@ class ByteBpe:
 
             return F.transform("docs", gathered)
 
-        word_ids = _let(self._rank_map(), lambda ranks: F.transform("words", lambda word: _word_ids(word, ranks)))
-        return blocks.select(F.inline(_let(word_ids, documents)))
+        def word_ids(rank_map: Column) -> Column:
+            return F.zip_with("known", "spelled", lambda ids, word: _if(ids.isNull(), self._fold(word, rank_map), ids))
+
+        return blocks.select(F.inline(_let(_let(self._rank_map, word_ids), documents)))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that `ids` stand for; null for null. An id outside the vocabulary is an error."""
-        pieces = [None] * (max(self.ranks.values()) + 1)
-        for token, rank in self.ranks.items():
-            pieces[rank] = token
-        return _concatenated(ids, pieces)
+        return _concatenated(ids, sorted(self.ranks, key=self.ranks.get))
 
     def serialise(self, ids: Column) -> Column:
         """`ids` as little-endian unsigned 32-bit integers, as in a binary token file."""
-        return _concatenated(ids, [rank.to_bytes(4, "little") for rank in range(max(self.ranks.values()) + 1)])
+        return _concatenated(ids, [rank.to_bytes(4, "little") for rank in range(self.size)])
+
+    def _lexicon(self, docs: DataFrame, size: int) -> pa.Table:
+        """The `ids` of each `word` that is a token, and of at most `size` of the commonest other words.
+
+        Which words are common is judged from a sample, since a word that is missed is merely folded later.
+        """
+        ranks = pa.array(self.ranks.values(), pa.int32())
+        tokens = pa.table({"word": list(self.ranks), "ids": lists([1] * self.size, ranks)})
+        share = min(1.0, size / _NEW_WORDS_PER_DOC / max(1, docs.count()))
+        sample = docs.select(whole_text().alias("text")).sample(share, seed=1)
+        words = sample.select(F.explode(F.regexp_extract_all("text", F.lit(SPLIT_PATTERN), 0)).alias("word"))
+        counts = words.where(F.octet_length("word") <= MAX_FOLDED_BYTES).groupBy("word").count()
+        common = counts.sort(F.desc("count"), "word").limit(size).select(F.col("word").cast("binary"))
+        spelled = common.repartition(1 + size // _WORDS_PER_TASK).mapInArrow(
+            _Splitter(self.ranks, tokens).spell, "words array<binary>, spelled array<array<long>>"
+        )
+        ids = _let(self._rank_map, lambda rank_map: F.transform("spelled", lambda word: self._fold(word, rank_map)))
+        folded = spelled.select(F.inline(F.arrays_zip("words", ids)).alias("word", "ids"))
+        return pa.concat_tables([tokens, folded.toArrow().cast(tokens.schema)]).combine_chunks()
+
+    @property
+    def _bucket_mask(self) -> int:
+        return (1 << self.size.bit_length()) - 1
 
+    @cached_property
     def _rank_map(self) -> Column:
-        """The ranks as a literal. Spark searches a map entry by entry, so it is cut by checksum into tiny maps."""
-        buckets = [[] for _ in range(_RANK_BUCKETS)]
+        """The rank of merging any two tokens whose bytes make a third, as a literal.
+
+        Spark searches a map entry by entry, so this one is cut into tiny buckets. A bucket and a left token
+        leave only one right token, so the left one is key enough.
+        """
+        buckets = defaultdict(lambda: ([], []))
         for token, rank in self.ranks.items():
-            buckets[zlib.crc32(token) % _RANK_BUCKETS].append({"token": _base64(token), "rank": rank})
-        entries = F.from_json(F.lit(json.dumps(buckets)), "array<array<struct<token binary, rank int>>>")
-        return F.transform(entries, lambda bucket: F.map_from_entries(bucket))
+            for cut in range(1, len(token)):
+                left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    lefts, ranks = buckets[(left << 8 ^ right) & self._bucket_mask]
+                    lefts.append(left)
+                    ranks.append(rank << _RANK_SHIFT)
+        literal = F.lit(json.dumps([buckets.get(number) for number in range(self._bucket_mask + 1)]))
+        # Bound first, the text is parsed in the tasks, which is far quicker than sending them its objects.
+        parsed = _let(literal, lambda text: F.from_json(text, "array<array<array<long>>>"))
+        return F.transform(parsed, lambda bucket: F.map_from_arrays(bucket[0], bucket[1]))
+
+    def _fold(self, word: Column, rank_map: Column) -> Column:
+        """The ids that are left of a word's tokens after merging neighbours in the order of rank.
+
+        The word has an id that is no token at either end, so that every piece has two neighbours.
+        """
+
+        def merge_rank(left: Column, right: Column) -> Column:
+            bucket = F.shiftleft(left, 8).bitwiseXOR(right).bitwiseAND(self._bucket_mask)
+            return F.coalesce(rank_map[bucket][left], F.lit(_NO_MERGE))
 
+        def first_piece(token: Column, at: Column) -> Column:
+            return merge_rank(token, F.get(word, at + 1)).bitwiseOR(F.shiftleft(at, _FIELD_BITS)).bitwiseOR(token)
 
-def _word_ids(word: Column, ranks: Column) -> Column:
-    """The ids of one word: its own if it is a token, and else those left by merging in the order of rank."""
+        def merged(pieces: Column, best: Column, number: Column) -> Column:
+            token = F.shiftright(best, _RANK_SHIFT)
+            grown = merge_rank(token, _token(pieces[number + 1])).bitwiseOR(best.bitwiseAND(_PLACE)).bitwiseOR(token)
 
-    def rank(token: Column) -> Column:
-        return ranks[F.crc32(token).bitwiseAND(_RANK_BUCKETS - 1)][token]
+            def refreshed(before: Column) -> Column:
+                reranked = merge_rank(_token(before), token).bitwiseOR(before.bitwiseAND(_PLACE | _FIELD))
+                return F.transform(
+                    F.array_remove(pieces, pieces[number]),
+                    lambda piece: _if(piece == best, grown, _if(piece == before, reranked, piece)),
+                )
 
-    def between(piece: Column, later: Column) -> Column:
-        return F.substring(word, _start(piece) + 1, _start(later) - _start(piece))
+            return _let(pieces[number - 2], refreshed)
 
-    def ranked(piece: Column, after_next: Column) -> Column:
-        merge_rank = F.coalesce(rank(between(piece, after_next)), F.lit(_NO_RANK))
-        return F.shiftleft(merge_rank, _START_BITS).bitwiseOR(_start(piece))
+        def merge_next(pieces: Column, _: Column) -> Column:
+            def unless_done(best: Column) -> Column:
+                further = _let(F.array_position(pieces, best), lambda number: merged(pieces, best, number))
+                return _if(best < _NO_MERGE, further, pieces)
 
-    def merge_next(pieces: Column, _: Column) -> Column:
-        def without(gone: Column) -> Column:
-            def refreshed(piece: Column, at: Column) -> Column:
-                touched = (at < gone) & (at + 2 >= gone)
-                return F.when(touched, ranked(piece, F.get(pieces, at + 3))).otherwise(piece)
+            return _let(F.array_min(pieces), unless_done)
 
-            return F.transform(F.array_remove(pieces, pieces[gone]), refreshed)
+        def ids(pieces: Column) -> Column:
+            return F.transform(F.slice(pieces, 2, F.size(pieces) - 2), lambda piece: _token(piece).cast("int"))
 
-        best = F.array_min(pieces)
-        merged = _let(F.array_position(pieces, best).cast("int"), without)
-        return F.when(best < _NO_RANK << _START_BITS, merged).otherwise(pieces)
+        # A word that is not itself a token keeps at least two pieces between its ends.
+        steps = F.array_repeat(F.lit(0), F.size(word) - 4)
+        return F.aggregate(steps, F.transform(word, first_piece), merge_next, ids)
 
-    def ids(pieces: Column) -> Column:
-        real = F.slice(pieces, 1, F.size(pieces) - 1)
-        return F.transform(real, lambda piece, at: rank(between(piece, pieces[at + 1])))
 
-    size = F.length(word)
-    # One piece per byte, and an empty one that marks the end.
-    singles = F.transform(F.sequence(F.lit(0), size), lambda at: ranked(at, F.when(at + 2 <= size, at + 2)))
-    folded = F.aggregate(F.array_repeat(F.lit(0), size - 2), singles, merge_next, ids)
-    return F.when(rank(word).isNull(), folded).otherwise(F.array(rank(word)))
+def _token(piece: Column) -> Column:
+    return piece.bitwiseAND(_FIELD)
 
 
-def _start(piece: Column) -> Column:
-    return piece.bitwiseAND(MAX_FOLDED_BYTES)
+def _if(condition: Column, then: Column, otherwise: Column) -> Column:
+    return F.call_function("if", condition, then, otherwise)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once. A named column would be inlined into each loop that uses it."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, body)
 
 
 def _concatenated(ids: Column, pieces: Sequence[bytes | None]) -> Column:
     """The `pieces` of `ids` end to end. They pass as strings, whose bytes Spark joins unchanged in linear time."""
-    literal = json.dumps([None if piece is None else _base64(piece) for piece in pieces])
+    literal = json.dumps([base64.b64encode(piece).decode() for piece in pieces])
     table = F.from_json(F.lit(literal), "array<binary>").cast("array<string>")
+    joined = F.array_join(F.transform(ids, lambda token_id: table[token_id]), "").cast("binary")
+    unknown = (F.array_min(ids) < 0) | (F.array_max(ids) >= len(pieces))
+    # Without a name of its own, the column would be named after the whole literal.
+    return _if(unknown, F.raise_error(f"token ids must lie between 0 and {len(pieces) - 1}"), joined).alias("bytes")
+
+
+class _Splitter:
+    """Lays texts out for the fold: per block its distinct words, and each document as numbers into them."""
+
+    def __init__(self, ranks: dict[bytes, int], lexicon: pa.Table, block_bytes: int = BLOCK_BYTES) -> None:
+        self.ranks, self.lexicon, self.block_bytes = ranks, lexicon, block_bytes
+        self.split = regex.compile(SPLIT_PATTERN).findall
+
+    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], self.block_bytes):
+                yield self._block(batch[part])
+
+    def spell(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All words of a partition that the lexicon lacks, in one row."""
+        words = pa.chunked_array([batch["word"] for batch in batches], pa.binary()).combine_chunks()
+        if new := words.filter(pc.invert(pc.is_in(words, self.lexicon["word"]))):
+            yield _one_row(words=new, spelled=self._spelled(new))
+
+    def _block(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        chunks = Chunks(docs["text"])
+        of_chunks = pa.concat_arrays([self._words(chunks.distinct[few]) for few in slices(chunks.distinct, 64 << 10)])
+        words = of_chunks.values.dictionary_encode()
+        numbers = pa.concat_arrays(list(chunks.gather(pa.ListArray.from_arrays(of_chunks.offsets, words.indices))))
+        known = self.lexicon["ids"].take(pc.index_in(words.dictionary, self.lexicon["word"])).combine_chunks()
+        return _one_row(
+            known=known,
+            spelled=self._spelled(pc.if_else(known.is_null(), words.dictionary, b"")),
+            docs=structs(doc_id=docs["doc_id"], words=numbers),
+        )
 
-    def piece(token_id: Column) -> Column:
-        return F.coalesce(F.get(table, token_id), F.raise_error(F.format_string("no token has id %s", token_id)))
-
-    return F.array_join(F.transform(ids, piece), "").cast("binary")
-
-
-def _base64(token: bytes) -> str:
-    return base64.b64encode(token).decode()
-
-
-def _blocks(
-    batches: Iterator[pa.RecordBatch], pattern: str, ranks: dict[bytes, int], block_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct words, and each of its documents as numbers into them."""
-    split = regex.compile(pattern).findall
-    for batch in batches:
-        for part in slices(batch["text"], block_bytes):
-            numbers, used, lengths = defaultdict(count().__next__), array("i"), []
-            for text in batch["text"][part]:
-                words = split(text.as_py())
-                if 4 * max(map(len, words), default=0) > MAX_FOLDED_BYTES:
-                    words = [piece for word in words for piece in _foldable(word, ranks)]
-                used.extend(map(numbers.__getitem__, words))
-                lengths.append(len(words))
-            docs = structs(doc_id=batch["doc_id"][part], words=lists(lengths, pa.array(np.asarray(used))))
-            distinct = pa.array(list(numbers), pa.binary())
-            yield pa.record_batch({"words": lists([len(distinct)], distinct), "docs": lists([len(docs)], docs)})
-
-
-def _foldable(word: str, ranks: dict[bytes, int]) -> list[str] | list[bytes]:
-    """The word, or its tokens if it is too long for the quadratic fold. A heap makes the same merges in n log n."""
-    data = word.encode()
-    if len(data) <= MAX_FOLDED_BYTES:
-        return [word]
-    end_of = {start: start + 1 for start in range(len(data))}
-    start_of = {end: start for start, end in end_of.items()}
-    merges = []
-
-    def offer(start: int | None) -> None:
-        end = end_of.get(end_of.get(start))
-        if end is not None and data[start:end] in ranks:
-            heapq.heappush(merges, (ranks[data[start:end]], start, end))
-
-    for start in end_of:
-        offer(start)
-    while merges:
-        _, start, end = heapq.heappop(merges)
-        if end_of.get(end_of.get(start)) == end:
-            del end_of[end_of[start]]
-            end_of[start], start_of[end] = end, start
+    def _words(self, chunks: pa.Array) -> pa.ListArray:
+        words = [self.split(chunk) for chunk in chunks.to_numpy(zero_copy_only=False)]
+        for at in np.flatnonzero(pc.binary_length(chunks).to_numpy() > MAX_FOLDED_BYTES):
+            words[at] = [piece for word in words[at] for piece in self._foldable(word.encode())]
+        return pa.array(words, pa.list_(pa.binary()))
+
+    def _spelled(self, words: pa.Array) -> pa.ListArray:
+        """Each word as the tokens of its bytes, between two end marks."""
+        data, bounds = text_bytes(words)
+        of_byte = np.array([self.ranks[bytes([byte])] for byte in range(256)])
+        tokens = np.insert(of_byte[data], np.repeat(bounds, 2)[1:-1], len(self.ranks))
+        return lists(np.diff(bounds) + 2, pa.array(tokens))
+
+    def _foldable(self, word: bytes) -> list[bytes]:
+        """The word, or its tokens if it is too long for the fold. A heap makes the same merges in n log n."""
+        if len(word) <= MAX_FOLDED_BYTES:
+            return [word]
+        end_of = {start: start + 1 for start in range(len(word))}
+        start_of = {end: start for start, end in end_of.items()}
+        merges = []
+
+        def offer(start: int | None) -> None:
+            end = end_of.get(end_of.get(start))
+            if end is not None and word[start:end] in self.ranks:
+                heapq.heappush(merges, (self.ranks[word[start:end]], start, end))
+
+        for start in end_of:
             offer(start)
-            offer(start_of.get(start))
-    return [data[start:end] for start, end in end_of.items()]
+        while merges:
+            _, start, end = heapq.heappop(merges)
+            if end_of.get(end_of.get(start)) == end:
+                del end_of[end_of[start]]
+                end_of[start], start_of[end] = end, start
+                offer(start)
+                offer(start_of.get(start))
+        return [word[start:end] for start, end in end_of.items()]
+
+
+def _one_row(**columns: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({name: lists([len(values)], values) for name, values in columns.items()})
