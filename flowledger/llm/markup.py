@@ -6,7 +6,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
+from itertools import batched
 from typing import NamedTuple
 
 # Elements below this depth hand their text to their ancestor at it.
@@ -18,7 +19,7 @@ BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea video".split())
+UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # The open blocks that a start tag ends, besides a paragraph, which every block ends.
@@ -30,6 +31,15 @@ _ENDS = {
     **dict.fromkeys(("tbody", "tfoot"), {"td", "th", "tr", "thead", "tbody"}),
     **dict.fromkeys(("p", *HEADINGS), HEADINGS),
 }
+# A comment, a declaration, an element of raw text, or a tag. Each may run to the end, so nothing is scanned twice.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+_MARKUP = re.compile(
+    r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
+    rf"|(script|style|textarea|title)(?=[\s>]){_ATTRIBUTES}(.*?)(?:</\1[^>]*+>?|\Z)"
+    rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
+    re.IGNORECASE | re.DOTALL | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -44,7 +54,7 @@ class Block(NamedTuple):
 @dataclass
 class Element:
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     blocks: list[Block] = field(default_factory=list)
     children: list[Element] = field(default_factory=list)
 
@@ -63,7 +73,7 @@ class _Open(NamedTuple):
     linked: bool
 
 
-class Page(HTMLParser):
+class Page:
     """A parsed page: its `root` element, its `blocks` in page order, its `title` and the targets of its `links`.
 
     Character references are decoded, and white space inside a block becomes one space.
@@ -80,15 +90,23 @@ class Page(HTMLParser):
         self._open_tags: dict[str, list[_Open]] = defaultdict(list)
         self._pending: list[str] = []
         self._linked = 0
-        # To a browser a marked section is a comment, but some versions of the parser raise an error on one.
-        self.feed(html.replace("<![", "<!-["))
-        self.close()
+        text, *parts = _MARKUP.split(html)
+        self._add_text(text)
+        for raw_tag, raw_text, tag, attributes, text in batched(parts, 5):
+            if tag and tag[0] == "/":
+                self._end_tag(tag[1:].lower())
+            elif tag:
+                self._start_tag(tag.lower(), attributes)
+            elif raw_tag and raw_tag.lower() == "title" and not self.title and not self._open_tags["svg"]:
+                self.title = " ".join(unescape(raw_text[1:]).split())
+            if text:
+                self._add_text(text)
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "head", "body"):
+    def _start_tag(self, tag: str, written: str) -> None:
+        if tag in ("html", "head", "body") or tag in UNSEEN and written.endswith("/"):
             return
-        attributes = dict(attrs)
+        attributes = _attributes(written) if written else {}
         seen = not self._open[-1].unseen
         if seen and (tag in BLOCKS or tag in ("br", "hr")):
             self._end_block()
@@ -98,18 +116,18 @@ class Page(HTMLParser):
             while (innermost := self._open_blocks[-1].tag) == "p" or innermost in _ENDS.get(tag, ()):
                 self._close(innermost)
         if tag == "a":
-            self.handle_endtag("a")
+            self._end_tag("a")
         if is_link := tag == "a" and bool(attributes.get("href")):
             self.links.append(attributes["href"])
         around = self._open[-1]
         if tag in BLOCKS and not around.unseen and len(self._open_blocks) <= MAX_DEPTH:
             self._open_blocks.append(Element(tag, attributes))
             around.element.children.append(self._open_blocks[-1])
-        unseen = around.unseen or tag in UNSEEN or tag == "title" or _hidden(attributes)
+        unseen = around.unseen or tag in UNSEEN or bool(attributes) and _hidden(attributes)
         self._open.append(_Open(tag, self._open_blocks[-1], unseen, around.linked or is_link))
         self._open_tags[tag].append(self._open[-1])
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag in BLOCKS and not self._open[-1].unseen:
             self._end_block()
         for _, element, unseen, linked in self._open_tags[tag][-1:]:
@@ -117,13 +135,12 @@ class Page(HTMLParser):
             if tag in BLOCKS or unseen or linked or element is self._open_blocks[-1]:
                 self._close(tag)
 
-    def handle_data(self, data: str) -> None:
-        tag, _, unseen, linked = self._open[-1]
+    def _add_text(self, written: str) -> None:
+        _, _, unseen, linked = self._open[-1]
         if not unseen:
-            self._pending.append(data)
-            self._linked += linked * len(data.strip())
-        elif tag == "title" and not self._open_tags["svg"]:
-            self.title = self.title or " ".join(data.split())
+            self._pending.append(unescape(written))
+            if linked:
+                self._linked += len(self._pending[-1].strip())
 
     def _close(self, tag: str) -> None:
         """End the innermost open `tag`, and whatever was left open inside it."""
@@ -136,11 +153,21 @@ class Page(HTMLParser):
             self._open_tags[closed].pop()
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pending).split()):
+        if not self._pending:
+            return
+        text = "".join(self._pending).strip()
+        # All white space but the plain space is unprintable, so most blocks need not be split into words.
+        if "  " in text or not text.isprintable():
+            text = " ".join(text.split())
+        if text:
             self.blocks.append(Block(len(self.blocks), text, min(self._linked, len(text))))
             self._open_blocks[-1].blocks.append(self.blocks[-1])
         self._pending, self._linked = [], 0
 
 
-def _hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+def _attributes(written: str) -> dict[str, str]:
+    return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(written)}
+
+
+def _hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
