@@ -18,7 +18,7 @@ _SLOTS = pa.schema((name, pa.int64()) for name in ("_length", "_first", "_stop",
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """`pieces` with the `sequence_id` and the `offset` at which each lies, gapless from zero.
+    """Rows with `doc_id`, `piece` and `length`, each with its `sequence_id` and its `offset`, gapless from zero.
 
     All pieces are planned together, from the count of each `length`: at most `capacity` numbers are
     collected, and the plan that is broadcast does not grow with the corpus. Pieces of one length are

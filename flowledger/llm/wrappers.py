@@ -124,6 +124,7 @@ class Wrapper:
             self._merge(self.root, page, tree_match(self.root, page)[1], original)
         self._varying: dict[Node, list[Block]] = {}
         self._prose: dict[Node, float] = {}
+        self._seen_to_vary = {node for slot in self._slots if len(slot.texts) > 1 for node in slot.nodes}
         for slot in self._slots:
             self._settle(slot)
 
@@ -135,7 +136,8 @@ class Wrapper:
         nodes = list(article.walk(into_chrome=False))
         blocks = sorted(block for node in nodes for block in self._varying[node])
         if blocks and not any(node.tag == "h1" and self._varying[node] for node in nodes):
-            nearby = (*article.walk(), *page.walk(into_chrome=False))
+            # A heading in the page's header is the name of the site, unless other pages have another there.
+            nearby = (*article.walk(), *page.walk(into_chrome=False), *self._seen_to_vary.intersection(page.walk()))
             headlines = (block for node in nearby if node.tag == "h1" for block in self._varying[node])
             blocks[:0] = sorted(block for block in headlines if block < blocks[0])[-1:]
         return "\n".join(block.text for block in blocks)

@@ -25,6 +25,7 @@ LAYOUTS = {
     "</div>{paragraphs}<p>Tell your friends.</p></div><div><h3>More</h3><p>{other}</div></div><div>{small_print}</div>",
     "headline apart": "<div class=c1>{other}</div><div class=top><h1>{headline}</h1></div><div class=text>{paragraphs}"
     "</div><div class=below><div class=said><p>{remark}</div><div class=said><p>{other}</div></div>",
+    "headline in the header": "<header><h1>{headline}</h1>{other}</header><div>{paragraphs}</div><div>{remark}</div>",
     "table in a form": "<form><table><tr><td><a href=/>{other}</a><td><h1>{headline}</h1>{paragraphs}<ul><li>"
     "<a href=/b>{remark}</a></ul><tr><td>{small_print}</table></form>",
 }
