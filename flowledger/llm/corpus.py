@@ -37,10 +37,14 @@ def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
     Ids may be null or repeated. Each task drops its own repeats before the texts are shuffled, once.
     """
-    rows = docs.select(F.struct("doc_id", _text_hash()).alias("identity"), F.struct("*").alias("row"))
+
+    def identity(text_hash: Column) -> Column:
+        return F.concat_ws(" ", text_hash, "doc_id").alias("identity")
+
+    rows = docs.select(identity(_text_hash()), F.struct("*").alias("row"))
     repeats = Window.partitionBy("identity").orderBy(F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
     single = rows.withColumn("place", F.row_number().over(repeats)).where("place = 1")
-    return single.join(chosen.select(F.struct("doc_id", "text_hash").alias("identity")), "identity").select("row.*")
+    return single.join(chosen.select(identity(F.col("text_hash"))), "identity").select("row.*")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ from hashlib import sha256
 import pyarrow.parquet as pq
 import pytest
 
-from flowledger.llm.corpus import keep_rows
+from flowledger.llm.corpus import keep_rows, stage_keys
 from flowledger.llm.digest_index import DigestIndex
+from flowledger.session import stage
 from flowledger.storage.folder import Folder
 from tests.llm.texts import documents, prose
 from tests.tables import data_files, rows_of
@@ -78,5 +79,12 @@ def test_the_index_is_sorted_in_buckets_and_merged_without_being_shuffled(spark,
     assert plan.count("Exchange") == 1 and unseen.count() == 10
 
 
+def test_applying_verdicts_shuffles_each_text_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = stage(documents(spark, [(1, "text")]).select("doc_id", "text"))
+    plan = keep_rows(docs, stage_keys(docs))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and "WindowGroupLimit" in plan
+
+
 def test_an_empty_batch_gives_no_rows(spark, tmp_path):
     assert DigestIndex(spark, str(tmp_path)).add(documents(spark, []), "nothing").isEmpty()
