@@ -12,7 +12,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from flowledger.llm.batches import from_bytes, lists, offsets, per_text, structs, text_bytes
@@ -23,6 +22,8 @@ from flowledger.llm.words import Words, hashes, numbered, pair_hashes
 # Frequencies are taken as if a text had so many more words, so that a few words are little evidence.
 PRIOR_WORDS = 10
 
+_ROWS_AT_ONCE = 1_000
+
 # In a word's shape, letters and digits stand for their kind. Bytes beyond ASCII count as small letters.
 _KINDS = bytes.maketrans(
     (string.ascii_uppercase + string.ascii_lowercase + string.digits).encode() + bytes(range(128, 256)),
@@ -55,11 +56,11 @@ class OrdinalModel:
         """
         sample = labelled_sample(docs, ratings.selectExpr("doc_id", "grade AS label"), max_rows, max_bytes)
         features = per_text(partial(_feature_lists, bits=feature_bits), "array<struct<feature int, value float>>")
-        rows = sample.select("draw", "label", features.alias("features")).toArrow().sort_by("draw")
+        rows = sample.sort("draw").select("label", features.alias("features")).toArrow()
         grades, levels = np.unique(rows["label"].to_numpy(), return_inverse=True)
         if len(grades) < 2:
             return cls(grades, np.zeros(0), np.zeros(1 << feature_bits))
-        likelihood = _Likelihood(rows["features"].combine_chunks(), levels, 1 << feature_bits, penalty)
+        likelihood = _Likelihood(rows["features"], levels, 1 << feature_bits, penalty)
         return cls(grades, *likelihood.unpack(minimise(likelihood, np.zeros(likelihood.n_parameters))))
 
     def rating(self, min_grade: int, min_probability: float = 0.5) -> Column:
@@ -89,9 +90,10 @@ class _Likelihood:
     which keeps the thresholds in order.
     """
 
-    def __init__(self, rows: pa.ListArray, levels: np.ndarray, n_features: int, penalty: float) -> None:
-        self.owners = pc.list_parent_indices(rows).to_numpy()
-        self.features, self.values = (field.to_numpy() for field in rows.flatten().flatten())
+    def __init__(self, rows: pa.ChunkedArray, levels: np.ndarray, n_features: int, penalty: float) -> None:
+        # Views of a few rows each, so that no working array is as large as the sample.
+        parts = (chunk[at : at + _ROWS_AT_ONCE] for chunk in rows.chunks for at in range(0, len(chunk), _ROWS_AT_ONCE))
+        self.parts = [tuple(map(np.asarray, (part.value_lengths(), *part.flatten().flatten()))) for part in parts]
         self.levels, self.n_features, self.penalty = levels, n_features, penalty
         self.n_parameters = n_features + levels.max()
 
@@ -101,19 +103,34 @@ class _Likelihood:
 
     def __call__(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         thresholds, weights = self.unpack(parameters)
-        scores = np.bincount(self.owners, self.values * weights[self.features], len(self.levels))
+        scores = self._scores(weights)
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         below, above = edges[self.levels] - scores, edges[self.levels + 1] - scores
         spread = -np.expm1(below - above)
         loss = (np.logaddexp(0, -above) + np.logaddexp(0, below) - np.log(spread)).sum()
 
         by_below, by_above = sigmoid(below) + 1 / spread - 1, 1 - 1 / spread - sigmoid(-above)
-        by_weight = np.bincount(self.features, -(by_below + by_above)[self.owners] * self.values, self.n_features)
+        by_weight = self._by_weight(-(by_below + by_above))
         by_threshold = np.bincount(self.levels, by_below)[1:] + np.bincount(self.levels, by_above)[:-1]
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], np.diff(thresholds)])
         gradient = np.concatenate([by_weight + self.penalty * weights, by_step])
         return loss + self.penalty / 2 * (weights @ weights), gradient
 
+    def _scores(self, weights: np.ndarray) -> np.ndarray:
+        return np.concatenate(
+            [
+                np.bincount(np.repeat(np.arange(len(sizes)), sizes), values * weights[features], len(sizes))
+                for sizes, features, values in self.parts
+            ]
+        )
+
+    def _by_weight(self, by_score: np.ndarray) -> np.ndarray:
+        total = np.zeros(self.n_features)
+        for sizes, features, values in self.parts:
+            own, by_score = np.split(by_score, [len(sizes)])
+            total += np.bincount(features, np.repeat(own, sizes) * values, self.n_features)
+        return total
+
 
 def _features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The (text, feature, root of its frequency) entries of `texts`, in the order of the texts.
