@@ -60,7 +60,10 @@ def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, max_bytes: i
 
     @F.arrow_udf(returns)
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts, max_bytes)])
+        first, *rest = (compute(texts[part]) for part in slices(texts, max_bytes))
+        # A worker lives on after its task, and would hold on to the most that it ever needed.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays([first, *rest]) if rest else first
 
     return over_slices(whole_text())
 

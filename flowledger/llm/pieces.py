@@ -3,26 +3,23 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flowledger.llm.batches import from_bytes, lists, offsets, per_text, slices, structs, text_bytes
+from flowledger.llm.chunks import Chunks, cuts
 
 # So much text shares one list of distinct chunks; the tokenizer gets those in strings of the second size.
 BLOCK_BYTES = 32 << 20
 _STRING_BYTES = 4 << 10
 
-# The first bytes in UTF-8 of all white space beyond ASCII.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_SURELY_VISIBLE = np.array([byte > ord(" ") and byte not in _WIDE_SPACE_LEADS for byte in range(256)])
-
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
     """The ids of each (`doc_id`, `text`), followed by `end_id`, in pieces of at most `max_tokens`.
@@ -42,8 +39,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, e
 
 
 def _pieces(texts: pa.Array, definition: str, max_tokens: int, end_id: int) -> pa.Array:
-    ids, sizes = _encoder(definition).encode(texts)
-    ids, sizes = np.insert(ids, offsets(sizes)[1:], end_id).astype("<u4", copy=False), sizes + 1
+    return pa.concat_arrays([_cut(ids, max_tokens, end_id) for ids in _encoder(definition).encode(texts)])
+
+
+def _cut(encoded: pa.ListArray, max_tokens: int, end_id: int) -> pa.Array:
+    bounds = encoded.offsets.to_numpy().astype(np.int64)
+    ids, sizes = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
     n_pieces = -(-sizes // max_tokens)
     piece = np.arange(n_pieces.sum()) - np.repeat(offsets(n_pieces)[:-1], n_pieces)
     stop = np.repeat((sizes - 1) % max_tokens + 1, n_pieces) + piece * max_tokens
@@ -76,26 +77,18 @@ class _Encoder:
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all `texts` end to end, and how many each text has."""
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of each text, some texts at a time."""
         if not self.by_chunk:
-            each = [self._ids(text.as_py()) for text in texts]
-            return np.concatenate(each), np.array([len(ids) for ids in each])
-        parts, n_chunks = zip(*(_chunks(texts[part]) for part in slices(texts)))
-        encoded = pa.chunked_array(parts).dictionary_encode().chunks
-        of_distinct = self._chunk_ids(encoded[-1].dictionary)
-        ids, sizes = [], []
-        for part, counts in zip(encoded, n_chunks):
-            gathered = of_distinct.take(part.indices)
-            ids.append(gathered.values.to_numpy())
-            sizes.append(np.diff(gathered.offsets.to_numpy()[offsets(counts)]))
-        return np.concatenate(ids), np.concatenate(sizes).astype(np.int64)
+            return (pa.array([self._ids(text.as_py())]) for text in texts)
+        chunks = Chunks(texts)
+        return chunks.gather(self._chunk_ids(chunks.distinct))
 
     def _chunk_ids(self, chunks: pa.Array) -> pa.ListArray:
         """Chunks that begin at a cut can be tokenised as one string; the first of a text must begin a string."""
         data, bounds = text_bytes(chunks)
         starts = bounds[:-1]
-        apart = ~np.isin(starts, _cuts(data), kind="table")
+        apart = ~np.isin(starts, cuts(data), kind="table")
         apart[[part.start for part in slices(chunks, _STRING_BYTES)]] = True
         strings = from_bytes(data, np.append(starts[apart], len(data)))
         ids = np.concatenate([self._ids(string.as_py()) for string in strings])
@@ -108,17 +101,3 @@ class _Encoder:
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
-
-
-def _cuts(data: np.ndarray) -> np.ndarray:
-    """The positions of the spaces that are followed by a visible character."""
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    return spaces[_SURELY_VISIBLE[data[spaces + 1]]]
-
-
-def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut into chunks, of which some may be empty, and the number of chunks of each text."""
-    data, bounds = text_bytes(texts)
-    cuts = _cuts(data)
-    places = np.searchsorted(cuts, bounds)
-    return from_bytes(data, np.insert(cuts, places, bounds)), np.diff(places) + 1
