@@ -52,7 +52,7 @@ class OrdinalModel:
         """Fit to the integer `grade` of `ratings` by maximum likelihood, with a ridge `penalty` on the weights.
 
         The fit sees a sample of at most `max_rows` documents and `max_bytes` of text per grade;
-        `corpus.labelled_sample` says how null and repeated ratings count.
+        `corpus.labelled_sample` says how null and repeated ratings count. Partitioning never changes the model.
         """
         sample = labelled_sample(docs, ratings.selectExpr("doc_id", "grade AS label"), max_rows, max_bytes)
         features = per_text(partial(_feature_lists, bits=feature_bits), "array<struct<feature int, value float>>")
@@ -125,10 +125,11 @@ class _Likelihood:
         )
 
     def _by_weight(self, by_score: np.ndarray) -> np.ndarray:
+        """One running sum in the order of the rows. Subtotals would round differently whenever the parts differ."""
         total = np.zeros(self.n_features)
         for sizes, features, values in self.parts:
             own, by_score = np.split(by_score, [len(sizes)])
-            total += np.bincount(features, np.repeat(own, sizes) * values, self.n_features)
+            np.add.at(total, features, np.repeat(own, sizes) * values)
         return total
 
 

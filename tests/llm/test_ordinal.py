@@ -14,6 +14,7 @@ from tests.llm.texts import documents, labels, odd_documents, prose
 from tests.tables import rows_of
 
 GRADES = (0, 1, 2, 5)
+RATINGS = [(number, GRADES[number % 4]) for number in range(300)]
 
 
 def graded_text(number: int) -> str:
@@ -29,7 +30,7 @@ def corpus(spark):
 
 @pytest.fixture(scope="module")
 def model(spark, corpus) -> OrdinalModel:
-    return OrdinalModel.fit(corpus, labels(spark, "grade", [(number, GRADES[number % 4]) for number in range(300)]))
+    return OrdinalModel.fit(corpus, labels(spark, "grade", RATINGS))
 
 
 def rated(docs, model: OrdinalModel, min_grade: int):
@@ -43,6 +44,12 @@ def test_held_out_texts_get_their_grade(corpus, model):
     assert np.mean([kept == (number % 4 >= 2) for number, _, _, kept in found]) >= 0.97
 
 
+def test_the_fit_is_the_same_to_the_last_bit_however_its_sample_is_batched(spark, corpus, model, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    again = OrdinalModel.fit(corpus, labels(spark, "grade", RATINGS))
+    assert np.array_equal(again.weights, model.weights) and np.array_equal(again.thresholds, model.thresholds)
+
+
 def test_the_expected_grade_is_the_sum_of_the_tails_for_odd_texts_too(spark, model):
     tails = F.array(*(model.rating(grade)["tail_probability"] for grade in range(7)))
     found = documents(spark, odd_documents()).select(model.rating(0)["expected_grade"], tails).collect()
