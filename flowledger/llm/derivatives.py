@@ -8,9 +8,11 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,16 +93,22 @@ def _unchunked(body: bytes) -> bytes:
 
 
 def _inflated(body: bytes, coding: str) -> bytes:
-    if coding in ("gzip", "x-gzip", "deflate"):
+    for inflated in _readings(body, coding, MAX_INFLATED_BYTES + 1):
+        if len(inflated) <= MAX_INFLATED_BYTES:
+            return inflated
+    raise ValueError(f"undecodable {coding} payload")
+
+
+def _readings(body: bytes, coding: str, max_bytes: int) -> Iterator[bytes]:
+    """Up to `max_bytes` of what `body` inflates to, in each form of `coding` that it fits."""
+    if coding == "zstd":
+        with suppress(zstandard.ZstdError):
+            yield zstandard.ZstdDecompressor().stream_reader(body, read_across_frames=True).read(max_bytes)
+    elif coding in ("gzip", "x-gzip", "deflate"):
         # With a gzip or zlib header first, and then without any, as some servers send it.
         for framing in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
-            try:
-                inflated = zlib.decompressobj(framing).decompress(body, MAX_INFLATED_BYTES + 1)
-            except zlib.error:
-                continue
-            if len(inflated) <= MAX_INFLATED_BYTES:
-                return inflated
-    raise ValueError(f"undecodable {coding} payload")
+            with suppress(zlib.error):
+                yield zlib.decompressobj(framing).decompress(body, max_bytes)
 
 
 def _derive_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
