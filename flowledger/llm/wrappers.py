@@ -9,25 +9,30 @@ and the article is the branch that holds most of their prose.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from flowledger.llm.batches import ship_library, slices
 from flowledger.llm.corpus import whole_text
 from flowledger.llm.markup import HEADINGS, Block
 from flowledger.llm.outlines import Node, outline, packed, unpacked
-from flowledger.llm.skew import HotKeys
+from flowledger.llm.skew import HotKeys, salted_lookup
+from flowledger.operators.joins import lookup
+from flowledger.session import stage
 
 # A text is constant if this share of the pages that fill its slot have it there.
 CONSTANT_SHARE = 0.9
-# A page is a copy, and no evidence of what is constant, if an earlier page has this share of its text.
+# A page is a copy, and no evidence of what is constant, if earlier pages have this share of its text.
 COPY_SHARE = 0.8
 # A slot is a menu if this share of its text is in links.
 MENU_SHARE = 0.7
@@ -37,16 +42,24 @@ ARTICLE_SHARE = 2 / 3
 
 PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre ul".split())
 
-_OUTLINES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "copies": pa.int64(), "outline": pa.binary()})
-_TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "copies": pa.int32(), "text": pa.string()})
+_BATCH_ROWS = 64
+_SKETCHES = (
+    "host string, page long, shape string, tree binary, "
+    "entries array<struct<node: int, witnesses: int, text: long, chars: long, linked: long, own: long>>"
+)
+_OUTLINES = "page_id long, url string, host string, page long, shape string, outline binary"
+_TREES = "host string, shape string, tree binary"
+_SLOTS = "host string, shape string, slots array<int>"
+_TEXTS = "page_id long, url string, text string"
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     """`page_id`, `url`, the article's `text` with one block per line, and its `n_chars`, for every row of `pages`.
 
-    A host's pages are dealt by hash into cohorts of `cohort_pages` to twice as many, and each cohort induces
-    its own wrapper. So every page is aligned, a task holds one cohort at a time, and a hot host spreads over
-    many tasks. Only outlines are shuffled, not markup.
+    Each host has one wrapper. Pages of equal shape share their slots, so one of each shape is aligned, in
+    cohorts of `cohort_pages` to twice as many whose slots are then merged. Texts are counted per slot over all
+    pages of the host, and those counts decide what is template. No task holds a whole host. `pages` are read
+    twice, so that only hashes of their texts need be stored, and must give the same rows both times.
 
     A null or empty `html` gives an empty text. Pages whose `url` names no host count as one host. Copies of a
     page are no evidence of a template, and repeated rows are returned as often. Where a page has none to be
@@ -55,13 +68,99 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     ship_library(pages.sparkSession)
     host = F.lower(F.regexp_extract(whole_text("url"), r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)", 1))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html").alias("html"))
-    outlines = rows.mapInArrow(_outlines, "page_id long, url string, copies long, outline binary")
-    outlines = outlines.withColumns({"host": host, "draw": F.xxhash64("page_id", "url", "outline")})
-    salted = HotKeys(rows.select(host.alias("host")), ["host"]).salted(outlines, F.col("draw"))
-    ordered = salted.repartition("host", "_salt").sortWithinPartitions("host", "_salt", "draw")
-    texts = ordered.mapInArrow(partial(_texts, size=cohort_pages), "page_id long, url string, copies int, text string")
-    repeated = texts.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies")))
-    return repeated.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    rows = rows.withColumns({"host": host, "page": F.xxhash64("page_id", "url", "html")})
+    if rows.rdd.getNumPartitions() < pages.sparkSession.sparkContext.defaultParallelism:
+        rows = rows.repartition("page")
+    sketches = stage(_mapped(rows, _sketches, "html", _SKETCHES))
+    hot = HotKeys(sketches, ["shape"])
+    shapes = sketches.groupBy("host", "shape").agg(F.min_by("tree", "page").alias("tree"))
+    slots = _host_slots(stage(shapes), max(cohort_pages, 2))
+    distinct = sketches.drop("tree").dropDuplicates(["host", "page"])
+    marked = hot.salted(lookup(distinct, _originals(sketches), ["host", "page"], "left"), F.col("page"))
+    judged = _judged_texts(lookup(marked, hot.replicated(slots.drop("host")), ["shape", "_salt"]))
+    outlines = lookup(_mapped(rows, _outlines, "html", _OUTLINES), _strays(sketches, judged), ["host", "page"], "left")
+    # A merge join puts parsing and reading in separate stages, so that a task needs one Python worker, not two.
+    verdicts = hot.replicated(_verdicts(slots, judged)).hint("merge")
+    paired = lookup(hot.salted(outlines, F.col("page")), verdicts, ["shape", "_salt"])
+    texts = _mapped(paired, _texts, "outline", _TEXTS)
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _host_slots(shapes: DataFrame, size: int) -> DataFrame:
+    """Per `host` and `shape`, the `slots` that the nodes of its `tree` take in the wrapper of the host.
+
+    Cohorts may order their slots differently, so that their union has a layout in several places. Each tree is
+    therefore matched with the finished union, and its slots do not depend on the cohort it fell into.
+    """
+    unions = _host_unions(shapes, size, min_trees=2).selectExpr("host", "tree AS wrapper")
+    paired = salted_lookup(shapes, unions, ["host"], F.col("shape")).sortWithinPartitions("host")
+    return stage(_mapped(paired, _placed, "wrapper", _SLOTS))
+
+
+def _host_unions(trees: DataFrame, size: int, min_trees: int) -> DataFrame:
+    """One `tree` per `host`. The unions of its cohorts are trees too, and are aligned until one is left."""
+    salted = HotKeys(trees, ["host"]).salted(trees, F.col("shape"))
+    ordered = salted.repartition("host", "_salt").sortWithinPartitions("host", "_salt", "shape")
+    unions = stage(_mapped(ordered, partial(_cohort_unions, size=size, min_trees=min_trees), "tree", _TREES))
+    is_finished = unions.groupBy("host").count().where("count > 1").isEmpty()
+    return unions if is_finished else _host_unions(unions, size, min_trees=1)
+
+
+def _originals(sketches: DataFrame) -> DataFrame:
+    """Each `host` and `page` that is `original`, as it is the first of its host to have enough of its texts."""
+    chars = "aggregate(entries, 0L, (total, entry) -> total + entry.own) AS page_chars"
+    texts = sketches.selectExpr("host", "page", chars, "entries").selectExpr("*", "inline(entries)").where("own > 0")
+    firsts = texts.groupBy("host", "text").agg(
+        F.min("page").alias("page"), F.min_by("page_chars", "page").alias("page_chars"), F.max("own").alias("own")
+    )
+    pages = firsts.groupBy("host", "page", "page_chars").agg((F.col("page_chars") - F.sum("own")).alias("shared"))
+    originals = pages.where(F.col("shared") < COPY_SHARE * F.col("page_chars"))
+    return originals.select("host", "page", F.lit(True).alias("original"))
+
+
+def _judged_texts(placed: DataFrame) -> DataFrame:
+    """Per `host`, `slot` and `text`, its counts and whether it is `template`, by the rule of `Slot.template`.
+
+    The row with a null text counts the slot as a whole.
+    """
+    entries = placed.selectExpr("host", "slots", "original", "inline(entries)")
+    counts = stage(
+        entries.groupBy("host", F.expr("slots[node] AS slot"), "witnesses", "text").agg(
+            F.count("*").alias("nodes"),
+            F.expr("count_if(original AND chars > 0) AS pages"),
+            F.sum("chars").alias("chars"),
+            F.sum("linked").alias("linked"),
+        )
+    )
+    slots = counts.groupBy("host", "slot").agg(
+        F.max("nodes").alias("slot_nodes"),
+        F.max("pages").alias("slot_pages"),
+        F.expr("count_if(text IS NOT NULL AND pages > 0) > 1 AS seen_to_vary"),
+        F.expr("max(pages) > 0 AND every(pages = 0 OR pages >= witnesses) AS takes_turns"),
+    )
+    constant = F.expr("pages >= witnesses") & (F.col("pages") >= CONSTANT_SHARE * F.col("slot_pages"))
+    judged = salted_lookup(counts, stage(slots), ["host", "slot"], F.col("text"))
+    return judged.withColumn("template", F.expr("takes_turns AND pages > 0") | constant)
+
+
+def _verdicts(slots: DataFrame, judged: DataFrame) -> DataFrame:
+    """Per `shape`, the `verdicts` on the slots of its nodes. The texts that take turns are too many to list."""
+    of_slots = judged.groupBy("host", "slot", "slot_nodes", "seen_to_vary", "takes_turns").agg(
+        F.expr("collect_list(if(template AND NOT takes_turns, text, NULL)) AS constants"),
+        F.expr("sum(if(template OR text IS NULL, 0, chars)) AS chars"),
+        F.expr("sum(if(template OR text IS NULL, 0, linked)) AS linked"),
+    )
+    nodes = slots.select("host", "shape", F.posexplode("slots").alias("node", "slot"))
+    verdicts = F.collect_list(F.struct("node", *of_slots.drop("host").columns)).alias("verdicts")
+    return stage(salted_lookup(nodes, of_slots, ["host", "slot"], F.col("shape")).groupBy("shape").agg(verdicts))
+
+
+def _strays(sketches: DataFrame, judged: DataFrame) -> DataFrame:
+    """Per `host` and `page`, its `strays`: texts that only copies put in a slot where the others take turns."""
+    strays = judged.where("takes_turns AND NOT template").select("host", "text", "slot")
+    texts = sketches.selectExpr("host", "page", "explode(entries.text) AS text").where("text IS NOT NULL")
+    found = salted_lookup(texts, stage(strays), ["host", "text"], F.col("page"), "inner")
+    return stage(found.groupBy("host", "page").agg(F.collect_set(F.struct("slot", "text")).alias("strays")))
 
 
 @dataclass(eq=False)
@@ -76,10 +175,7 @@ class Slot:
 
     def template(self) -> set[str]:
         """The constant texts; all of them if the slot only takes turns among a few."""
-        tag, name, _ = self.label
-        # Two articles may well share a heading or a paragraph, so plain prose needs a third witness.
-        witnesses = 3 if tag in PROSE_TAGS and not name else 2
-        recurring = {text: pages for text, pages in self.texts.items() if pages >= witnesses}
+        recurring = {text: pages for text, pages in self.texts.items() if pages >= _witnesses(self.label)}
         if recurring and sum(recurring.values()) == self.texts.total():
             return set(recurring)
         return {text for text, pages in recurring.items() if pages >= CONSTANT_SHARE * self.pages}
@@ -109,38 +205,15 @@ def tree_match(slot: Slot, node: Node) -> tuple[int, dict[Node, Slot]]:
     return score + 1 + any(block.text in slot.texts for block in node.blocks[:1]), matching
 
 
-class Wrapper:
-    """What a cohort of pages has in common, and so what each has of its own."""
+class Alignment:
+    """The union of trees, as a tree of `slots` below `root`."""
 
-    def __init__(self, pages: list[Node]) -> None:
-        self.root = Slot(pages[0].label)
-        self._slots = [self.root]
-        originals: list[set[str]] = []
-        for page in pages:
-            texts = {block.text for node in page.walk(into_chrome=False) for block in node.blocks if not block.linked}
-            shared = max((sum(map(len, texts & other)) for other in originals), default=-1)
-            if original := shared < COPY_SHARE * sum(map(len, texts)):
-                originals.append(texts)
-            self._merge(self.root, page, tree_match(self.root, page)[1], original)
-        self._varying: dict[Node, list[Block]] = {}
-        self._prose: dict[Node, float] = {}
-        self._seen_to_vary = {node for slot in self._slots if len(slot.texts) > 1 for node in slot.nodes}
-        for slot in self._slots:
-            self._settle(slot)
+    def __init__(self, label: tuple[str, str, bool]) -> None:
+        self.root = Slot(label)
+        self.slots = [self.root]
 
-    def main_text(self, page: Node) -> str:
-        """Descend to the branch that is the article, and join its varying blocks and the headline above it."""
-        article = page
-        while (branch := self._branch(article)) is not None:
-            article = branch
-        nodes = list(article.walk(into_chrome=False))
-        blocks = sorted(block for node in nodes for block in self._varying[node])
-        if blocks and not any(node.tag == "h1" and self._varying[node] for node in nodes):
-            # A heading in the page's header is the name of the site, unless other pages have another there.
-            nearby = (*article.walk(), *page.walk(into_chrome=False), *self._seen_to_vary.intersection(page.walk()))
-            headlines = (block for node in nearby if node.tag == "h1" for block in self._varying[node])
-            blocks[:0] = sorted(block for block in headlines if block < blocks[0])[-1:]
-        return "\n".join(block.text for block in blocks)
+    def add(self, page: Node, original: bool = True) -> None:
+        self._merge(self.root, page, tree_match(self.root, page)[1], original)
 
     def _merge(self, slot: Slot, node: Node, matching: dict[Node, Slot], original: bool) -> None:
         """Record a node in its slot. A child without a match gets a new slot after that of its elder sibling."""
@@ -154,22 +227,42 @@ class Wrapper:
             if child in matching:
                 place = places[matching[child]]
             else:
-                self._slots.append(matching.setdefault(child, Slot(child.label)))
+                self.slots.append(matching.setdefault(child, Slot(child.label)))
                 added.append((place, matching[child]))
             self._merge(matching[child], child, matching, original)
         for place, new in reversed(added):
             slot.children.insert(place, new)
 
-    def _settle(self, slot: Slot) -> None:
-        """Find the varying blocks of a slot's nodes, and give each node the slot's mean amount of prose."""
-        template = slot.template()
-        varying = {node: [block for block in node.blocks if block.text not in template] for node in slot.nodes}
-        chars = sum(len(block.text) for blocks in varying.values() for block in blocks)
-        linked = sum(block.linked for blocks in varying.values() for block in blocks)
-        is_menu = linked > MENU_SHARE * chars and slot.label[0] != "h1"
-        for node, blocks in varying.items():
-            self._varying[node] = [] if is_menu else blocks
-            self._prose[node] = 0 if is_menu else chars / len(varying)
+
+class Reading:
+    """Finds the article of a page once it is settled what varies in each of its nodes."""
+
+    def __init__(self) -> None:
+        self._varying: dict[Node, list[Block]] = {}
+        self._prose: dict[Node, float] = {}
+        self._seen_to_vary: set[Node] = set()
+
+    def settle(self, node: Node, varying: list[Block], chars: int, linked: int, nodes: int, seen_to_vary: bool) -> None:
+        """Give a node its varying blocks, and the mean amount of prose of the `nodes` in its slot."""
+        is_menu = linked > MENU_SHARE * chars and node.tag != "h1"
+        self._varying[node] = [] if is_menu else varying
+        self._prose[node] = 0 if is_menu else chars / nodes
+        if seen_to_vary:
+            self._seen_to_vary.add(node)
+
+    def main_text(self, page: Node) -> str:
+        """Descend to the branch that is the article, and join its varying blocks and the headline above it."""
+        article = page
+        while (branch := self._branch(article)) is not None:
+            article = branch
+        nodes = list(article.walk(into_chrome=False))
+        blocks = sorted(block for node in nodes for block in self._varying[node])
+        if blocks and not any(node.tag == "h1" and self._varying[node] for node in nodes):
+            # A heading in the page's header is the name of the site, unless other pages have another there.
+            nearby = (*article.walk(), *page.walk(into_chrome=False), *self._seen_to_vary.intersection(page.walk()))
+            headlines = (block for node in nearby if node.tag == "h1" for block in self._varying[node])
+            blocks[:0] = sorted(block for block in headlines if block < blocks[0])[-1:]
+        return "\n".join(block.text for block in blocks)
 
     def _branch(self, node: Node) -> Node | None:
         """The one child that holds the whole article; None if the article is `node` itself."""
@@ -194,27 +287,132 @@ class Wrapper:
         return prose
 
 
+class Wrapper(Reading):
+    """What pages that are all in memory have in common, and so what each has of its own."""
+
+    def __init__(self, pages: list[Node]) -> None:
+        super().__init__()
+        alignment, seen = Alignment(pages[0].label), set()
+        for page in pages:
+            texts = _own_texts(page)
+            alignment.add(page, sum(map(len, texts & seen)) < COPY_SHARE * sum(map(len, texts)))
+            seen |= texts
+        self.root = alignment.root
+        for slot in alignment.slots:
+            template = slot.template()
+            varying = {node: [block for block in node.blocks if block.text not in template] for node in slot.nodes}
+            chars = sum(len(block.text) for blocks in varying.values() for block in blocks)
+            linked = sum(block.linked for blocks in varying.values() for block in blocks)
+            for node, blocks in varying.items():
+                self.settle(node, blocks, chars, linked, len(varying), len(slot.texts) > 1)
+
+
 def _whole(prose: Counter[str]) -> bool:
     """Whether a branch looks like a whole article: it is marked as one, or has a headline and more."""
     return "article" in prose or "main" in prose or 0 < 2 * prose["h1"] <= prose.total()
 
 
-def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parse each page. Repeated rows become one with their number, since no salt could tell them apart."""
-    for batch in batches:
-        for part in slices(batch["html"]):
-            pages = Counter(zip(*(column.to_pylist() for column in batch[part].columns)))
-            rows = [(page_id, url, copies, packed(outline(html))) for (page_id, url, html), copies in pages.items()]
-            yield pa.record_batch(list(zip(*rows)), _OUTLINES)
+def _witnesses(label: tuple[str, str, bool]) -> int:
+    """Two articles may well share a heading or a paragraph, so plain prose needs a third witness."""
+    tag, name, _ = label
+    return 3 if tag in PROSE_TAGS and not name else 2
+
+
+def _own_texts(page: Node) -> set[str]:
+    """The texts by which a page is told from its copies."""
+    return {block.text for node in page.walk(into_chrome=False) for block in node.blocks if not block.linked}
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(xxhash.xxh3_64_digest(text.encode()), signed=True)
+
+
+def _shape(host: str, page: Node) -> str:
+    """A key that the pages of a host share if their outlines differ in nothing but their texts."""
+    return xxhash.xxh3_128_hexdigest(repr((host, [(node.label, len(node.children)) for node in page.walk()])).encode())
 
 
-def _texts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for part in slices(batch["outline"]) for row in batch[part].to_pylist())
+def _mapped(rows: DataFrame, compute: Callable[[Iterator[dict]], Iterator[dict]], wide: str, returns: str) -> DataFrame:
+    """What `compute` makes of the rows of each partition, which are unpacked in slices of their `wide` column."""
+    schema = to_arrow_schema(StructType.fromDDL(returns))
+
+    def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for part in slices(batch[wide]) for row in batch[part].to_pylist())
+        for results in batched(compute(given), _BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(list(results), schema)
+
+    return rows.mapInArrow(over_slices, returns)
+
+
+def _sketches(rows: Iterator[dict]) -> Iterator[dict]:
+    """Each page without its texts: a `tree` to align, and `entries` for each node and each text in it."""
+    for row in rows:
+        page = outline(row.pop("html"))
+        own, entries = {text: len(text) for text in _own_texts(page)}, []
+        for at, node in enumerate(page.walk()):
+            chars, linked, witnesses = Counter(), Counter(), _witnesses(node.label)
+            for block in node.blocks:
+                chars[block.text] += len(block.text)
+                linked[block.text] += block.linked
+            entries.append((at, witnesses, None, chars.total(), linked.total(), 0))
+            entries += [(at, witnesses, _hash(text), chars[text], linked[text], own.pop(text, 0)) for text in chars]
+            node.blocks = [block._replace(text=str(_hash(block.text))) for block in node.blocks[:1]]
+        yield row | {"shape": _shape(row["host"], page), "tree": packed(page), "entries": entries}
+
+
+def _cohort_unions(rows: Iterator[dict], size: int, min_trees: int) -> Iterator[dict]:
     for _, of_host in groupby(rows, itemgetter("host", "_salt")):
         for cohort in _cohorts(of_host, size):
-            pages = [unpacked(row["outline"]) for row in cohort]
-            texts = map(Wrapper(pages).main_text, pages)
-            yield pa.RecordBatch.from_pylist([row | {"text": text} for row, text in zip(cohort, texts)], _TEXTS)
+            yield cohort[0] | {"tree": packed(_union(_aligned([row["tree"] for row in cohort]).root, min_trees))}
+
+
+def _aligned(trees: list[bytes]) -> Alignment:
+    pages = list(map(unpacked, trees))
+    alignment = Alignment(pages[0].label)
+    for page in pages:
+        alignment.add(page)
+    return alignment
+
+
+def _union(slot: Slot, min_trees: int) -> Node:
+    """A tree of slots as an outline. Each keeps its commonest text to guide matching, if `min_trees` have it."""
+    blocks = [Block(0, text, 0) for text, trees in slot.texts.most_common(1) if trees >= min_trees]
+    return Node(*slot.label, False, blocks, [_union(child, min_trees) for child in slot.children])
+
+
+def _placed(rows: Iterator[dict]) -> Iterator[dict]:
+    for wrapper, of_wrapper in groupby(rows, itemgetter("wrapper")):
+        alignment = _aligned([wrapper])
+        numbers = {slot: number for number, slot in enumerate(alignment.slots)}
+        for row in of_wrapper:
+            nodes = list(unpacked(row["tree"]).walk())
+            matching = tree_match(alignment.root, nodes[0])[1]
+            if len(matching) < len(nodes):
+                # Known texts outweighed a node. By structure alone, the union has a slot for each.
+                for node in nodes:
+                    node.blocks = []
+                matching = tree_match(alignment.root, nodes[0])[1]
+            yield {"host": row["host"], "shape": row["shape"], "slots": [numbers[matching[node]] for node in nodes]}
+
+
+def _outlines(rows: Iterator[dict]) -> Iterator[dict]:
+    for row in rows:
+        page = outline(row.pop("html"))
+        yield row | {"shape": _shape(row["host"], page), "outline": packed(page)}
+
+
+def _texts(rows: Iterator[dict]) -> Iterator[dict]:
+    for row in rows:
+        nodes, reading = list(unpacked(row["outline"]).walk()), Reading()
+        strays = {(stray["slot"], stray["text"]) for stray in row["strays"] or ()}
+        for verdict in row["verdicts"]:
+            node, constants = nodes[verdict["node"]], set(verdict["constants"])
+            if verdict["takes_turns"]:
+                varying = [block for block in node.blocks if (verdict["slot"], _hash(block.text)) in strays]
+            else:
+                varying = [block for block in node.blocks if not constants or _hash(block.text) not in constants]
+            reading.settle(node, varying, *itemgetter("chars", "linked", "slot_nodes", "seen_to_vary")(verdict))
+        yield {"page_id": row["page_id"], "url": row["url"], "text": reading.main_text(nodes[0])}
 
 
 def _cohorts(rows: Iterable[dict], size: int) -> Iterator[list[dict]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -115,3 +116,35 @@ def test_a_hot_host_is_spread_over_the_tasks(spark, settings):
     found = extract_main_text(pages_of(spark, rows)).select("page_id", "text", F.spark_partition_id()).collect()
     assert all(text == f"story {page_id}" for page_id, text, _ in found)
     assert max(Counter(task for _, _, task in found).values()) < len(rows) / 3
+
+
+def test_template_and_copies_are_told_from_all_pages_of_a_host(spark):
+    def marked(html: str, number: int) -> str:
+        return f"{html}<nav class={''.join(chr(97 + int(digit)) for digit in str(number))}>Menu</nav>"
+
+    def hosted(host: str, layouts: list[str]) -> list[tuple]:
+        return [(host, page(layout, n), "\n".join(article(n))) for n, layout in enumerate(layouts)]
+
+    rare = hosted("rare", ["unmarked"] * 4 + ["semantic"] * 300)
+    boxed = "<article><h1>{}</h1><p>{}</p><div>{}</div></article>".format
+    cases = [
+        *rare,
+        *hosted("headlines", ["headline in the header"] * 2 + ["table in a form"] * 300),
+        *(("shapes", marked(html, n), text) for n, (_, html, text) in enumerate(rare)),
+        *(("copies", boxed("Title", "Story " * 50, n), f"Title\n{'Story ' * 49}Story\n{n}") for n in range(200)),
+        *(("turns", boxed(n, f"{n}" * 200, f"Tip {n % 2}"), f"{n}\n{f'{n}' * 200}") for n in range(6)),
+        ("turns", boxed(0, "0" * 200, "Tip 0").replace("<p>", f"<p>{'x' * 900}<p>"), f"0\n{'x' * 900}\n{'0' * 200}"),
+        ("turns", "<article><div>See the <a href=/>list</a></div></article>", "See the list"),
+    ]
+    rows = [(n, f"http://{host}.example/{n}", html) for n, (host, html, _) in enumerate(cases)]
+    found = dict(extract_main_text(pages_of(spark, rows)).select("page_id", "text").collect())
+    assert found == {n: text for n, (_, _, text) in enumerate(cases)}
+
+
+def test_a_rare_layout_takes_the_same_slots_whatever_its_cohort(spark):
+    random, rows = Random(3), []
+    for n, layout in enumerate(random.choices(list(LAYOUTS), [40, 1, 10, 3, 10], k=600)):
+        menus = "".join(f"<nav class={name}>Menu</nav>" for name in "abcdefgh" if random.random() < 0.4)
+        rows.append((n, f"http://mixed.example/{n}", page(layout, n) + menus))
+    found = extract_main_text(pages_of(spark, rows), cohort_pages=4)
+    assert dict(found.select("page_id", "text").collect()) == {n: "\n".join(article(n)) for n in range(600)}
