@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowledger.llm.corpus import whole_text
@@ -17,13 +16,11 @@ from flowledger.session import stage
 
 UNRECOGNISED = "NOASSERTION"
 
-# Parts of words of which every licence notice has one.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "permission", "redistribut", "released under")
-
 _LICENCE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-_][^/.]*(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser))?$"
 # A block comment, a run of line comments, or else a line.
 _COMMENT_OR_LINE = r"(?md)^[ \t]*+(?s:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z))|(?:^[ \t]*+(?:#|//|--|;|%).*+\n?)++|.++"
-_BLANK_LINE = r"\n[ \t\r]*\n"
+_DOCSTRING = r"(?s)(\"{3}|'{3})(.*?)\1"
+_BLANK_LINES = r"\n[ \t\r\n]*\n"
 _WORD = r"\p{N}++(?:\.\p{N}++)++|[\p{L}\p{N}]++"
 
 
@@ -32,18 +29,20 @@ def scan_licences(
 ) -> DataFrame:
     """The licence of each row of (`doc_id`, `repo`, `path`, `text`), and where it comes from.
 
-    A file's headers are the comments and lines, anywhere in its text, that have one of the `CUES`. A licence
-    file, such as `LICENSE` or `COPYING.txt`, is read whole and by paragraph. Each passage takes the licence of
-    the most similar of the (licence, text) `templates`, by the cosine of TF-IDF vectors of words and word
-    pairs, if that reaches `min_similarity`. A file takes its best passage, a grant before a mere reservation
-    of rights, and ties by name. A file without a grant of its own inherits from the licence files of the
-    nearest directory above it. One that matches nothing counts as `NOASSERTION` and still hides those above.
+    A file's passages are its comments, docstrings, other lines and paragraphs, anywhere in its text, and each run
+    of paragraphs that are worded like a licence. A licence file, such as `LICENSE` or `COPYING.txt`, is read
+    whole, by paragraph and by such runs. Each passage takes the licence of the most similar of the (licence,
+    text) `templates`, by the cosine of TF-IDF vectors of words and word pairs, if that reaches `min_similarity`.
+    A file takes its best passage, a grant before a mere reservation of rights, and ties by name. A file without a
+    grant of its own inherits from the licence files of the nearest directory above it. One that matches nothing
+    counts as `NOASSERTION` and still hides those above.
 
     Returns a row per input row, repeats included: `doc_id`, `repo`, `path`, `licence`, `similarity`, `origin`
     (`header`, `licence_file` or `inherited`) and the `licence_path` of the evidence; the last four are null
     without any. A null text is empty. A file with a null repo or path neither inherits nor bequeaths.
     """
     is_licence_file = F.coalesce(F.col("path").rlike(_LICENCE_FILE), F.lit(False))
+    may_match = _prefilter(_postings(files.sparkSession, templates), len(templates), min_similarity)
     rows = stage(
         files.select(
             "doc_id",
@@ -52,7 +51,7 @@ def scan_licences(
             F.monotonically_increasing_id().alias("row_id"),
             _directory(F.col("path")).alias("directory"),
             is_licence_file.alias("is_licence_file"),
-            _passages(whole_text(), is_licence_file).alias("passages"),
+            _passages(whole_text(), is_licence_file, may_match).alias("passages"),
         )
     )
     unrecognised = _finding(F.lit(2), F.lit(0.0), F.lit(UNRECOGNISED))
@@ -83,48 +82,101 @@ def closest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]])
     template has weigh most, against a match. The templates are a fixed list, which bounds
     what is broadcast, and the passages' terms stay in the partition of their key.
     """
-    listed = F.from_json(F.lit(json.dumps([list(template) for template in templates])), "array<array<string>>")
-    known = passages.sparkSession.range(1, numPartitions=1).select(F.posexplode(listed).alias("key", "template"))
-    counts = _term_weights(known.selectExpr("struct(key, template[0] AS licence) AS key", "template[1] AS passage"))
-    spread = counts.groupBy("term").agg(F.count("*").alias("templates"))
-    weight = F.col("weight") * F.log1p((1 + len(templates)) / (1 + F.coalesce("templates", F.lit(0))))
-    vectors = counts.join(spread, "term").withColumn("weight", weight)
-    unit = F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("key")))
-    postings = stage(
-        vectors.select("term", "templates", F.struct(F.col("key").alias("template"), unit.alias("unit")).alias("entry"))
-        .groupBy("term", "templates")
-        .agg(F.collect_list("entry").alias("entries"))
-    )
-
-    terms = _term_weights(passages).join(F.broadcast(postings), "term", "left").withColumn("weight", weight)
-    products = terms.select("key", unit.alias("own_unit"), "entries").select("key", "own_unit", F.inline("entries"))
+    postings = F.broadcast(stage(_postings(passages.sparkSession, templates)))
+    terms = _term_weights(passages).join(postings, "term", "left").withColumn("weight", _tf_idf(len(templates)))
+    products = terms.select("key", _unit().alias("own_unit"), "entries").select("key", "own_unit", F.inline("entries"))
     cosine = F.round(F.sum(F.col("own_unit") * F.col("unit")), 6)
     cosines = products.groupBy("key", "template").agg(cosine.alias("similarity"))
     best = F.min(F.struct(-F.col("similarity"), "template.licence", "similarity")).alias("best")
     return cosines.groupBy("key").agg(best).select("key", "best.licence", "best.similarity")
 
 
+def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per `term`, the number of `templates` that have it, and as `entries` its share in their unit vectors."""
+    listed = F.from_json(F.lit(json.dumps([list(template) for template in templates])), "array<array<string>>")
+    known = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("key", "template"))
+    counts = _term_weights(known.selectExpr("struct(key, template[0] AS licence) AS key", "template[1] AS passage"))
+    spread = counts.groupBy("term").agg(F.count("*").alias("templates"))
+    vectors = counts.join(spread, "term").withColumn("weight", _tf_idf(len(templates)))
+    entry = F.struct(F.col("key").alias("template"), _unit().alias("unit"))
+    entries = vectors.select("term", "templates", entry.alias("entry"))
+    return entries.groupBy("term", "templates").agg(F.collect_list("entry").alias("entries"))
+
+
+def _tf_idf(n_templates: int) -> Column:
+    return F.col("weight") * F.log1p((1 + n_templates) / (1 + F.coalesce("templates", F.lit(0))))
+
+
+def _unit() -> Column:
+    return F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("key")))
+
+
+def _prefilter(postings: DataFrame, n_templates: int, min_similarity: float) -> Callable[[Column], Column]:
+    """A test without a shuffle that every passage passes whose cosine with a template can reach `min_similarity`.
+
+    Only terms that some template has add to a cosine. So by Cauchy-Schwarz it is at most the length of that
+    part of the passage's vector over the length of the whole. Counting other terms once only raises this bound.
+    """
+    # A map is searched from its start, so the short and common terms come first.
+    spread = sorted(postings.select("term", "templates").collect(), key=lambda row: (len(row.term), row.term))
+    idf = {term: math.log1p((1 + n_templates) / (1 + count)) for term, count in spread}
+    idf_of = F.from_json(F.lit(json.dumps(idf)), "map<string, double>")
+    vocabulary = [F.lit(term) for term in idf]
+    # Similarities are rounded to six places before they are compared.
+    least_share = max(min_similarity - 1e-6, 0) ** 2
+
+    def within_reach(terms: Column, known: Column) -> Column:
+        def add_square(total: Column, term: Column) -> Column:
+            count = F.size(known) - F.size(F.array_remove(known, term))
+            return total + ((1 + F.log(count)) * idf_of[term]) ** 2
+
+        shared = F.aggregate(F.array_distinct(known), F.lit(0.0), add_square)
+        foreign = F.size(F.array_except(terms, known)) * math.log1p(1 + n_templates) ** 2
+        return (F.size(known) > 0) & ((1 - least_share) * shared >= least_share * foreign)
+
+    def by_terms(terms: Column) -> Column:
+        return _holds(F.filter(terms, lambda term: term.isin(vocabulary)), lambda known: within_reach(terms, known))
+
+    return lambda passage: _holds(_words(passage), lambda words: _holds(_terms(words), by_terms))
+
+
+def _holds(value: Column, test: Callable[[Column], Column]) -> Column:
+    """`test(value)`, with `value` computed once however often the test uses it."""
+    return F.exists(F.array(value), test)
+
+
 def _directory(path: Column) -> Column:
     """The directories of a path, each followed by a slash; empty at the top of a tree."""
     return F.regexp_replace(F.regexp_extract(path, r"(?s)^(.*/)", 1), r"(?<![^/])\.?/", "")
 
 
-def _passages(text: Column, is_licence_file: Column) -> Column:
-    def has_cue(passage: Column) -> Column:
-        lowered = F.array(F.lower(passage))
-        return F.exists(lowered, lambda low: reduce(or_, (low.contains(cue) for cue in CUES)))
+def _passages(text: Column, is_licence_file: Column, may_match: Callable[[Column], Column]) -> Column:
+    def with_runs(paragraphs: Column) -> Column:
+        # A paragraph that was dropped leaves a blank line, which ends the run.
+        runs = F.split(F.array_join(paragraphs, "\n", ""), _BLANK_LINES)
+        return F.concat(F.array_compact(paragraphs), F.transform(runs, lambda run: F.btrim(run, F.lit("\n"))))
+
+    headers = F.concat(
+        F.regexp_extract_all(text, F.lit(_COMMENT_OR_LINE), 0), F.regexp_extract_all(text, F.lit(_DOCSTRING), 2)
+    )
+    passages = F.filter(F.when(is_licence_file, F.array(text)).otherwise(F.array_distinct(headers)), may_match)
+    paragraphs = F.transform(F.split(text, _BLANK_LINES), lambda paragraph: F.when(may_match(paragraph), paragraph))
+    return F.array_remove(F.array_union(passages, F.flatten(F.transform(F.array(paragraphs), with_runs))), "")
+
+
+def _words(passage: Column) -> Column:
+    return F.regexp_extract_all(F.replace(F.lower(passage), F.lit("licenc"), F.lit("licens")), F.lit(_WORD), 0)
+
 
-    headers = F.filter(F.regexp_extract_all(text, F.lit(_COMMENT_OR_LINE), 0), has_cue)
-    whole_and_parts = F.array_prepend(F.split(text, _BLANK_LINE), text)
-    return F.array_distinct(F.when(is_licence_file, whole_and_parts).otherwise(headers))
+def _terms(words: Column) -> Column:
+    pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+    return F.concat(words, F.array_compact(pairs))
 
 
 def _term_weights(passages: DataFrame) -> DataFrame:
     """The damped count of each word and pair of words, as `term`, per `key`."""
-    spelled = F.replace(F.lower("passage"), F.lit("licenc"), F.lit("licens"))
-    words = passages.select("key", F.regexp_extract_all(spelled, F.lit(_WORD), 0).alias("words"))
-    pairs = "transform(words, (word, at) -> concat(word, ' ', get(words, at + 1)))"
-    terms = words.selectExpr("key", f"explode(concat(words, array_compact({pairs}))) AS term")
+    words = passages.select("key", _words(F.col("passage")).alias("words"))
+    terms = words.select("key", F.explode(_terms(F.col("words"))).alias("term"))
     return terms.groupBy("key", "term").agg((1 + F.log(F.count("*"))).alias("weight"))
 
 
