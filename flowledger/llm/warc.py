@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowledger.llm.batches import ship_library, slices
 
@@ -18,6 +19,7 @@ _END = b"\r\n\r\n"
 _MAGIC = b"WARC/"
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_FRAMED = pa.schema({"record": pa.binary(), "file": pa.string(), "is_short": pa.bool_()})
 
 
 class Headers(list[tuple[str, str]]):
@@ -82,16 +84,28 @@ def digest_holds(declared: str | None, data: bytes) -> bool | None:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Each `record` of the `.warc` and `.warc.gz` files at `path`, as bytes. Files are streamed, never held whole.
 
-    Bytes that are no record come as a row too. An uncompressed file is split among tasks; if the split falls
-    inside a record that itself holds a WARC file, that record is cut short there.
+    Bytes that are no record come as a row too. An uncompressed file is split among tasks. A first pass finds
+    the files in which a record's `Content-Length` reaches beyond what its task has read, as it can if the record
+    itself holds a WARC file. Each of those is put back in order and framed by one task, like a compressed file.
     """
     ship_library(spark)
     pieces = spark.read.text(path, lineSep=(_END + _MAGIC).decode()).select(
         F.col("value").cast("binary"),
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-        (F.col("_metadata.file_block_start") == 0).alias("opens_file"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.expr("_metadata.file_block_start + _metadata.file_block_length < _metadata.file_size AS continues"),
     )
-    return pieces.mapInArrow(_whole_records, "record binary")
+
+    def framed(rows: DataFrame) -> DataFrame:
+        return rows.select("value", "file", "start").mapInArrow(_whole_records, from_arrow_schema(_FRAMED))
+
+    torn = framed(pieces.where("continues")).where("is_short").select("file").distinct().collect()
+    if not torn:
+        return framed(pieces).select("record")
+    is_torn = F.col("file").isin([row.file for row in torn])
+    numbered = pieces.where(is_torn).withColumn("place", F.monotonically_increasing_id())
+    rejoined = numbered.repartition("file").sortWithinPartitions("file", "start", "place").withColumn("start", F.lit(0))
+    return framed(pieces.where(~is_torn)).union(framed(rejoined)).select("record")
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -104,23 +118,24 @@ def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Undo the cuts of the text reader, which also cuts where a payload only looks like the start of a record."""
     parts, missing, current_split = [], 0, None
 
-    def finished() -> list[bytes]:
+    def finished() -> list[dict]:
         # The reader has taken the end of a record away, unless it is the last of its file.
-        return [b"".join(parts) + (b"" if missing else _END)] if parts else []
+        record = b"".join(parts) + (b"" if missing else _END)
+        return [{"record": record, "file": current_split[0], "is_short": missing > 0}] if parts else []
 
     for batch in batches:
         for part in slices(batch["value"]):
             records = []
-            for piece, split, opens_file in zip(*(column.to_pylist() for column in batch[part].columns)):
-                if split == current_split and missing > 0:
+            for piece, file, start in zip(*(column.to_pylist() for column in batch[part].columns)):
+                if (file, start) == current_split and missing > 0:
                     parts.append(_END + _MAGIC + piece)
                     missing -= len(parts[-1])
                 else:
                     records += finished()
-                    parts = [piece if opens_file and split != current_split else _MAGIC + piece]
-                    missing, current_split = _block_end(parts[0]) - len(parts[0]), split
-            yield pa.record_batch({"record": pa.array(records, pa.binary())})
-    yield pa.record_batch({"record": pa.array(finished(), pa.binary())})
+                    parts = [piece if start == 0 and (file, start) != current_split else _MAGIC + piece]
+                    missing, current_split = _block_end(parts[0]) - len(parts[0]), (file, start)
+            yield pa.RecordBatch.from_pylist(records, _FRAMED)
+    yield pa.RecordBatch.from_pylist(finished(), _FRAMED)
 
 
 def _block_end(start: bytes) -> int:
