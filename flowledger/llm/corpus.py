@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowledger.operators.joins import union_all
-from flowledger.session import stage
+from flowledger.session import stage, stage_measuring
 
 MAX_LABEL_VALUES = 32
 
+# Up to so many labels are sent to the texts. With more, both are shuffled by id.
+BROADCAST_LABELS = 2_000_000
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
@@ -47,6 +50,17 @@ def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return single.join(chosen.select(identity(F.col("text_hash"))), "identity").select("row.*")
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every document that has a `label`, as (`text`, `label`, `draw`). The `draw` is a hash of the id.
+
+    Null ids and labels are ignored, and a document with several labels takes the greatest.
+    """
+    known, n_labels = stage_measuring(_known_labels(labels), F.count("*"))
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    labelled = texts.join(F.broadcast(known) if n_labels <= BROADCAST_LABELS else known, "doc_id")
+    return labelled.select("text", "label", F.xxhash64("doc_id").alias("draw"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int | None = None) -> DataFrame:
     """A stored random sample (`text`, `label`, `draw`) of at most `max_rows` documents per value of `label`.
 
@@ -55,8 +69,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     several labels takes the greatest, and an id with several texts the least of them.
     """
     draw = F.xxhash64("doc_id").alias("draw")
-    known = labels.where("label IS NOT NULL").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    candidates = stage(known.join(docs.select("doc_id").distinct(), "doc_id").select("*", draw))
+    candidates = stage(_known_labels(labels).join(docs.select("doc_id").distinct(), "doc_id").select("*", draw))
     values = [row.label for row in candidates.select("label").distinct().limit(MAX_LABEL_VALUES + 1).collect()]
     if len(values) > MAX_LABEL_VALUES:
         raise ValueError(f"labels may take at most {MAX_LABEL_VALUES} values")
@@ -66,6 +79,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     return sample if max_bytes is None else _within(sample, max_bytes)
 
 
+def _known_labels(labels: DataFrame) -> DataFrame:
+    return labels.where("label IS NOT NULL").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+
+
 def _within(sample: DataFrame, max_bytes: int) -> DataFrame:
     """The sample without the texts that, in the order of the draw, no longer fit their label's bytes."""
     taken, left_out = Counter(), []

@@ -14,7 +14,9 @@ and a hundred such words would drown the one insult among them.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowledger.llm.batches import from_bytes, lists, per_text, structs, text_bytes
-from flowledger.llm.corpus import labelled_sample
+from flowledger.llm.batches import from_bytes, lists, per_text, ship_library, slices, structs, text_bytes
+from flowledger.llm.corpus import labelled_texts, whole_text
 from flowledger.llm.fitting import minimise, sigmoid
 from flowledger.llm.words import Words, hashes, pair_hashes
-from flowledger.session import stage
+from flowledger.session import COMPACT, stage
 
 CLASSES = ("ordinary", "toxic")
 
@@ -51,6 +53,16 @@ PRIOR_STRENGTH = 0.05
 # A text without evidence has the odds of the labels, but no more than these even if most labels are toxic.
 MAX_PRIOR_ODDS = 1 / 3
 
+# Held-out documents are counted per ratio, to so many decimal places.
+RATIO_DECIMALS = 5
+
+# Bigrams are shuffled as sorted lists, one for each bucket and so many bytes of text: half the size of single rows.
+BIGRAM_BUCKETS = 2048
+LISTED_BYTES = 8 << 20
+
+# A larger vocabulary treats as unseen those words whose own counts cancel out of every ratio.
+SMALL_VOCABULARY = 100_000
+
 _ROUNDING = 1e-6
 _SEPARATED = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _WIDE_PUNCTUATION = "¡¿«»‘’‚“”„–—…"
@@ -75,10 +87,14 @@ class _Table:
 
 def count_bigrams(examples: DataFrame) -> DataFrame:
     """Per `bigram` of (`text`, 0/1 `label`, `held_out`), its counts by class in `all` rows and in the `fitted` ones."""
-    occurrences = per_text(_bigrams_in_context, "array<struct<bigram long, context int>>")
+    ship_library(examples.sparkSession)
+    listed = examples.select("label", "held_out", whole_text().alias("text")).mapInArrow(
+        _bigram_lists, "label long, held_out boolean, bucket long, bigram array<long>, context array<int>"
+    )
     distinct = (
-        examples.select("label", "held_out", F.inline(occurrences))
-        .groupBy("label", "bigram", "context")
+        listed.repartition("bucket")
+        .select("bucket", "label", "held_out", F.inline(F.arrays_zip("bigram", "context")))
+        .groupBy("bucket", "label", "bigram", "context")
         .agg(F.min("held_out").alias("held_out"))
     )
 
@@ -86,7 +102,7 @@ def count_bigrams(examples: DataFrame) -> DataFrame:
         return F.struct(*(F.count_if(counted & (F.col("label") == at)).alias(name) for at, name in enumerate(CLASSES)))
 
     everywhere, fitted = by_class(F.lit(True)), by_class(~F.col("held_out"))
-    return distinct.groupBy("bigram").agg(everywhere.alias("all"), fitted.alias("fitted"))
+    return distinct.groupBy("bucket", "bigram").agg(everywhere.alias("all"), fitted.alias("fitted")).drop("bucket")
 
 
 @dataclass(frozen=True)
@@ -95,16 +111,22 @@ class KneserNeyPair:
 
     `bigrams` has the discounted counts that are left. `histories` has their sum after each word, then the
     sum of the discounts there. `continuations` has the number of bigrams that end in each word.
+    `continuation_totals` has their sum over all words, then the sum of their discounts.
     """
 
     discount: float
     bigrams: _Table
     histories: _Table
     continuations: _Table
+    continuation_totals: np.ndarray
 
     @classmethod
     def estimate(cls, counts: DataFrame, discount: float) -> KneserNeyPair:
-        """From stored counts per `bigram` and class. No collected table has more rows than those."""
+        """From stored counts per `bigram` and class.
+
+        Spark sums over all of them, and only what can move a ratio is collected: the bigrams and words that
+        outlast the discount, and the words of those bigrams. Any other history backs off altogether.
+        """
         totals = counts.agg(*map(F.sum, CLASSES)).first()
         smaller = min(filter(None, totals), default=1)
         scaled = [F.col(name) * (smaller / (total or 1)) for name, total in zip(CLASSES, totals)]
@@ -113,18 +135,27 @@ class KneserNeyPair:
         left = [F.greatest(count - discount, F.lit(0)) for count in shared]
         continued = _shared_if_alike([F.sum(F.least(count, F.lit(1))) for count in scaled], WORD_MARGIN)
         history, word = F.shiftright("bigram", WORD_BITS), F.col("bigram") % (1 << WORD_BITS)
+        outlasts = F.greatest(*left) > 0
+        histories = counts.withColumn("word", history).join(
+            F.broadcast(counts.where(outlasts).select(history.alias("word")).distinct()), "word", "semi"
+        )
+        words = stage(counts.groupBy(word).agg(F.max(outlasts), *continued).toDF("word", "ends_bigram", *CLASSES))
+        n_words, *sums = words.agg(
+            F.count("*"), *map(F.sum, CLASSES), *(F.sum(F.least(name, F.lit(discount))) for name in CLASSES)
+        ).first()
+        if n_words > SMALL_VOCABULARY:
+            words = words.where(F.col("ends_bigram") | (F.greatest(*CLASSES) > discount))
         return cls(
             discount,
-            _Table.collected(counts.where(F.greatest(*left) > 0).select("bigram", *left)),
-            _Table.collected(counts.groupBy(history.alias("word")).agg(*map(F.sum, left + taken))),
-            _Table.collected(counts.groupBy(word.alias("word")).agg(*continued)),
+            _Table.collected(counts.where(outlasts).select("bigram", *left)),
+            _Table.collected(histories.groupBy("word").agg(*map(F.sum, left + taken))),
+            _Table.collected(words.select("word", *CLASSES)),
+            np.array([value or 0.0 for value in sums]).reshape(2, len(CLASSES), 1),
         )
 
     def word_probabilities(self, words: np.ndarray) -> np.ndarray:
         """Per class, the chance of each word after an unknown history. Unseen words share one count."""
-        counts = self.continuations.values
-        total = counts.sum(axis=1, keepdims=True, dtype=np.float64)
-        given_up = np.minimum(counts, self.discount).sum(axis=1, keepdims=True, dtype=np.float64)
+        total, given_up = self.continuation_totals
         own = self.continuations[words]
         shared = (np.minimum(own, self.discount).sum(axis=0) + 2.0**-WORD_BITS) / (given_up.sum() + 1)
         return _interpolated(np.maximum(own - self.discount, 0), given_up, total, shared)
@@ -151,29 +182,22 @@ class ToxicityModel:
     intercept: float
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        discount: float = 0.75,
-        max_rows: int = 6_000,
-        max_bytes: int = 24 << 20,
-    ) -> ToxicityModel:
+    def fit(cls, docs: DataFrame, labels: DataFrame, discount: float = 0.75) -> ToxicityModel:
         """Learn the 0/1 `toxic` of `labels`. The score is calibrated on a fifth of them, with models of the rest.
 
-        The models see a sample of at most `max_rows` documents and `max_bytes` of text per class, which
-        bounds their size; `corpus.labelled_sample` says how null and repeated labels count. With no labels,
-        or none that is toxic, texts are not predicted toxic.
+        The final models count every labelled document, whole; `corpus.labelled_texts` says how null and
+        repeated labels count. With no labels, or none that is toxic, texts are not predicted toxic.
         """
-        sample = labelled_sample(docs, labels.selectExpr("doc_id", "toxic > 0 AS label"), max_rows, max_bytes)
-        sample = sample.withColumn("held_out", F.pmod("draw", F.lit(CALIBRATION_FOLDS)) == 0)
-        comparable = sample.where("NOT held_out").select("label").distinct().count() == len(CLASSES)
-        counts = stage(count_bigrams(sample.where(F.lit(comparable))))
+        examples = labelled_texts(docs, labels.selectExpr("doc_id", "toxic > 0 AS label"))
+        examples = examples.withColumn("held_out", F.pmod("draw", F.lit(CALIBRATION_FOLDS)) == 0)
+        comparable = examples.where("NOT held_out").select("label").distinct().count() == len(CLASSES)
+        counts = stage(count_bigrams(examples.where(F.lit(comparable))), compression=COMPACT)
         (odds,) = labels.selectExpr("(count_if(toxic > 0) + 1) / (count_if(toxic <= 0) + 1)").first()
         intercept = np.log(min(odds, MAX_PRIOR_ODDS))
         model = cls(KneserNeyPair.estimate(counts.select("bigram", "fitted.*"), discount), PRIOR_SLOPE, intercept)
-        trial = sample.where("held_out").select("draw", "label", model.toxicity()["log_ratio"].alias("log_ratio"))
-        calibrated = model._calibrated(trial.toArrow().sort_by("draw"))
+        ratio = F.round(model.toxicity()["log_ratio"], RATIO_DECIMALS).alias("log_ratio")
+        trial = examples.where("held_out").select("draw", "label", ratio).distinct()
+        calibrated = model._calibrated(trial.groupBy("label", "log_ratio").count().toArrow())
         return replace(calibrated, models=KneserNeyPair.estimate(counts.select("bigram", "all.*"), discount))
 
     def toxicity(self) -> Column:
@@ -191,13 +215,15 @@ class ToxicityModel:
         return per_text(judge, "struct<score double, predicted int, log_ratio double>")
 
     def _calibrated(self, trial: pa.Table) -> ToxicityModel:
-        """Refit the slope to held-out ratios by logistic regression. Without any, it stays as it is."""
+        """Refit the slope to the `count` of each held-out ratio by logistic regression. Without any, it stays."""
+        trial = trial.sort_by([("label", "ascending"), ("log_ratio", "ascending")])
+        counts = trial["count"].to_numpy()
         labels, evidence = trial["label"].to_numpy(), self.slope * trial["log_ratio"].to_numpy()
 
         def loss(factor: np.ndarray) -> tuple[float, np.ndarray]:
             odds, moved = factor * evidence + self.intercept, factor - 1
-            value = (np.logaddexp(0, odds) - labels * odds).sum() + PRIOR_STRENGTH * (moved @ moved) / 2
-            return value, (sigmoid(odds) - labels) @ evidence + PRIOR_STRENGTH * moved
+            value = (np.logaddexp(0, odds) - labels * odds) @ counts + PRIOR_STRENGTH * (moved @ moved) / 2
+            return value, (sigmoid(odds) - labels) @ (counts * evidence) + PRIOR_STRENGTH * moved
 
         return replace(self, slope=self.slope * minimise(loss, np.ones(1), tolerance=1e-9).item())
 
@@ -221,9 +247,34 @@ def _word_ids(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, (hashes(plain) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
 
 
-def _bigrams_in_context(texts: pa.Array) -> pa.Array:
+def _bigrams_in_context(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each word, the bigram that it ends and a hash of the two words before that bigram."""
     words, ids = _word_ids(texts)
     bigram = words.previous(ids[words.codes]) << WORD_BITS | ids[words.codes]
     context = pair_hashes(words.previous(words.previous(bigram)).astype(np.uint64), np.uint64(0))
-    return lists(words.count(), structs(bigram=bigram, context=context.astype(np.int32)))
+    return bigram, context.astype(np.int32)
+
+
+def _bigram_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bigrams of each `label` and `held_out` and their contexts, in lists by the `bucket` of the bigram."""
+    for batch in batches:
+        for label, held_out in product(range(len(CLASSES)), (False, True)):
+            chosen = pc.and_(pc.equal(batch["label"], label), pc.equal(batch["held_out"], held_out))
+            texts = batch["text"].filter(chosen)
+            for part in slices(texts, LISTED_BYTES):
+                listed = _by_bucket(texts[part])
+                size = len(listed["bucket"])
+                yield pa.record_batch({"label": np.full(size, label), "held_out": np.full(size, held_out), **listed})
+
+
+def _by_bucket(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    bigram, context = map(np.concatenate, zip(*(_bigrams_in_context(texts[part]) for part in slices(texts))))
+    bucket = (pair_hashes(bigram.astype(np.uint64), np.uint64(0)) % np.uint64(BIGRAM_BUCKETS)).astype(np.int16)
+    order = np.argsort(bigram)
+    order = order[np.argsort(bucket[order], kind="stable")]
+    buckets, lengths = np.unique(bucket, return_counts=True)
+    return {
+        "bucket": buckets.astype(np.int64),
+        "bigram": lists(lengths, pa.array(bigram[order])),
+        "context": lists(lengths, pa.array(context[order])),
+    }

@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from flowledger.llm import toxicity
 from flowledger.llm.toxicity import KneserNeyPair, ToxicityModel, count_bigrams
+from flowledger.session import stage
 from tests.llm.texts import documents, labels, odd_documents, prose, vocabulary
 from tests.tables import rows_of
 
@@ -75,3 +77,22 @@ def test_a_small_model_gives_the_chances_worked_out_by_hand(spark):
 def test_without_toxic_examples_nothing_is_predicted_toxic(spark, marked):
     model = ToxicityModel.fit(documents(spark, odd_documents()), labels(spark, "toxic", marked))
     assert {predicted for _, _, predicted in scored(spark, model, [(1, None), (2, text_of(0))])} == {0}
+
+
+def test_every_labelled_document_is_counted(spark):
+    rows = [(number, f"word{number}") for number in range(14_000)]
+    marked = [(number, number % 2) for number, _ in rows]
+    models = ToxicityModel.fit(documents(spark, rows), labels(spark, "toxic", marked)).models
+    assert models.continuations.values.sum() == pytest.approx(len(rows))
+
+
+def test_leaving_out_the_neutral_words_of_a_large_vocabulary_changes_no_ratio(spark, monkeypatch):
+    texts = [f"{text_of(number)} rare{number}" for number in range(100)]
+    examples = spark.createDataFrame(pa.table({"label": [int(is_toxic(at)) for at in range(100)], "text": texts}))
+    counts = stage(count_bigrams(examples.selectExpr("*", "false AS held_out")).select("bigram", "all.*"))
+    whole = KneserNeyPair.estimate(counts, discount=0.75)
+    monkeypatch.setattr(toxicity, "SMALL_VOCABULARY", 0)
+    lean = KneserNeyPair.estimate(counts, discount=0.75)
+    assert len(lean.continuations.keys) <= len(whole.continuations.keys) - len(texts)
+    ratios = [np.diff(models.log_likelihoods(pa.array(texts))[0], axis=0) for models in (lean, whole)]
+    assert ratios[0] == pytest.approx(ratios[1], abs=1e-9)
