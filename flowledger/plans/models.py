@@ -9,6 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 
 from flowledger.flows.daily import flow_totals, long_flows, snapshot_flows, wide_flows
+from flowledger.flows.dimensions import SNAPSHOT_DIMENSIONS
 from flowledger.flows.enrichment import enrich, institutions
 from flowledger.history import reports
 from flowledger.history.change_log import append_snapshot
@@ -66,7 +67,13 @@ class Table:
 
 
 def _flow_totals(staging: Staging, run: Run, transactions: DataFrame, owner_flags: DataFrame) -> DataFrame:
-    return materialise(flow_totals(enrich(transactions, owner_flags, institutions(staging.ledgers["bsb_directory"]))))
+    totals = flow_totals(enrich(transactions, owner_flags, institutions(staging.ledgers["bsb_directory"])))
+    # In order, the totals compress better in the shuffle of each roll-up.
+    return materialise(totals.sortWithinPartitions(*SNAPSHOT_DIMENSIONS))
+
+
+def _replace_snapshot(table: StoredTable, totals: DataFrame, run: Run) -> None:
+    table.replace(snapshot_flows(totals), run.sequence, clustered=True)
 
 
 _STAGING = (
@@ -96,7 +103,7 @@ _STAGING = (
 )
 
 TABLES = (
-    Table(SNAPSHOT, ("flow_totals",), lambda table, totals, run: table.replace(snapshot_flows(totals), run.sequence)),
+    Table(SNAPSHOT, ("flow_totals",), _replace_snapshot),
     Table(CHANGE_LOG, (SNAPSHOT,), append_snapshot),
     Table(LONG_HISTORY, ("long_flows",), merge_flows),
     Table(WIDE_HISTORY, ("wide_flows",), merge_flows),
