@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowledger.flows.dimensions import HASHES
+from flowledger.flows.hashes import pack_hashes, unpack_hashes
 from flowledger.functions.time import instant
 from flowledger.operators.versions import latest
 from flowledger.runs import Run
@@ -43,20 +45,24 @@ def snapshot_changes(live: DataFrame | None, snapshot: DataFrame) -> DataFrame:
     """
     if live is None:
         return snapshot.withColumn(DELETED, F.lit(0))
-    identity = ["transaction_date", *KEY]
-    flow = F.struct(*snapshot.columns)
-    both = live.select(*identity, flow.alias("old")).join(
-        snapshot.select(*identity, flow.alias("new")), identity, "full"
+    (key,) = KEY
+    flow = F.struct(*(name for name in snapshot.columns if name != key))
+    # With the day as a further condition and not as a join key, `live_rows` need no second shuffle.
+    same_day = F.datediff("old.transaction_date", "new.transaction_date") == 0
+    both = live.select(F.col(key).alias("old_key"), flow.alias("old")).join(
+        snapshot.select(key, flow.alias("new")), (F.col("old_key") == F.col(key)) & same_day, "full"
     )
     vanished = F.isnull("new")
     return (
         both.where(vanished | F.isnull("old") | (F.col("new.hash_diff") != F.col("old.hash_diff")))
         .withColumn("flow", F.coalesce("new", "old"))
-        .select("flow.*", vanished.cast("int").alias(DELETED))
+        .select(F.coalesce(key, "old_key").alias(key), "flow.*", vanished.cast("int").alias(DELETED))
+        .select(*snapshot.columns, DELETED)
     )
 
 
 def append_snapshot(log: StoredTable, snapshot: DataFrame, run: Run) -> None:
     """Log what `run` found to have changed. A log that already holds the run stays as it is."""
-    live = live_rows(log.read()) if log.exists else None
-    log.append(snapshot_changes(live, snapshot).withColumn(LOGGED_AT, instant(run.time)), run.sequence)
+    live = live_rows(pack_hashes(log.read(), HASHES)) if log.exists else None
+    changes = snapshot_changes(live, pack_hashes(snapshot, HASHES)).hint("rebalance", "transaction_date")
+    log.append(unpack_hashes(changes, HASHES).withColumn(LOGGED_AT, instant(run.time)), run.sequence, clustered=True)
