@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowledger.flows.dimensions import HASHES
+from flowledger.flows.hashes import pack_hashes, unpack_hashes
 from flowledger.functions.time import instant
 from flowledger.operators.joins import lookup
 from flowledger.operators.versions import repeated_keys
 from flowledger.runs import Run
-from flowledger.session import concurrently
+from flowledger.session import concurrently, stage
 from flowledger.storage.findings import report_findings
 from flowledger.storage.table import StoredTable, days_of
 
@@ -23,8 +25,17 @@ class AmbiguousMergeError(ValueError):
 
 
 def merge_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All incoming rows, and the stored rows that none of them replaces. Null keys replace nothing."""
-    return stored.join(incoming.select(*keys), list(keys), "anti").select(*stored.columns).unionByName(incoming)
+    """All incoming rows, and by day the stored rows that none of them replaces. Null hash `keys` replace nothing."""
+    remaining = pack_hashes(stored, keys).join(pack_hashes(incoming.select(*keys), keys), list(keys), "anti")
+    by_day = unpack_hashes(remaining.hint("rebalance", "transaction_date"), keys)
+    return by_day.select(*stored.columns).unionByName(incoming)
+
+
+def shared_hashes(flows: DataFrame) -> DataFrame:
+    """The hash pairs of several flows, with their `row_count`. Only flows that agree in a short hash are compared."""
+    short = F.xxhash64(*HASHES)
+    suspects = stage(repeated_keys(flows.select(short.alias("short")), ["short"]))
+    return repeated_keys(lookup(flows, suspects, {"short": short}, "semi"), HASHES)
 
 
 def merge_flows(table: StoredTable, flows: DataFrame, run: Run, strict: bool = False) -> None:
@@ -32,11 +43,12 @@ def merge_flows(table: StoredTable, flows: DataFrame, run: Run, strict: bool = F
 
     Flows that differ only in padding or case can share both hashes. They are all kept, and reported
     in the table's `shared_hashes` folder. If `strict`, the merge fails when they hit a stored row.
-    `flows` is read several times, so it should be materialised.
+    `flows` is read several times, so it should be materialised. It is written as it is partitioned,
+    which the daily layouts are by day.
     """
     if table.holds(run.sequence):
         return
-    shared = repeated_keys(flows, HASHES)
+    shared = shared_hashes(flows)
 
     def merge() -> None:
         rows = flows.withColumns(dict.fromkeys(STAMPS, instant(run.time)))
@@ -45,7 +57,7 @@ def merge_flows(table: StoredTable, flows: DataFrame, run: Run, strict: bool = F
             if strict and not lookup(stored, shared, HASHES, "semi").isEmpty():
                 raise AmbiguousMergeError(f"several flows of {run.day} match one row of {table.path}")
             rows = merge_rows(stored, rows, HASHES)
-        table.replace_days(rows, sequence=run.sequence)
+        table.replace_days(rows, sequence=run.sequence, clustered=True)
 
     def report() -> None:
         report_findings(shared, f"{table.path}/shared_hashes", f"hash pairs are shared by several flows of {run.day}")
