@@ -73,7 +73,7 @@ def describe_communities(members: DataFrame, routes: DataFrame) -> DataFrame:
     """
     members = stage(members)
     payees = members.select("node", F.col("community").alias("payee_community"))
-    paid = lookup(lookup(routes, members, {"node": "payer"}, "inner"), payees, {"node": "payee"})
+    paid = lookup(lookup(routes, _shuffled(members), {"node": "payer"}, "inner"), _shuffled(payees), {"node": "payee"})
     kept = F.when(F.col("payee_community") == F.col("community"), F.col("amount"))
     communities = (
         union_all([members, paid])
@@ -87,7 +87,7 @@ def describe_communities(members: DataFrame, routes: DataFrame) -> DataFrame:
         )
     )
     accounts = members.withColumnRenamed("node", "account_number")
-    return lookup(accounts, communities, ["community"], "inner").drop("community")
+    return lookup(accounts, _shuffled(communities), ["community"], "inner").drop("community")
 
 
 def _graph(ties: DataFrame) -> tuple[DataFrame, DataFrame, int | None]:
@@ -100,8 +100,13 @@ def _graph(ties: DataFrame) -> tuple[DataFrame, DataFrame, int | None]:
     return ties, nodes.withColumn("community", F.col("node")), whole_weight
 
 
+def _shuffled(per_node: DataFrame) -> DataFrame:
+    """A table that grows with the graph. Were it broadcast, it would pass through the driver in every sweep."""
+    return per_node.hint("merge")
+
+
 def _renamed(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
-    return lookup(rows, moves, {"old": column}, "inner").withColumn(column, F.col("new")).drop("new")
+    return lookup(rows, _shuffled(moves), {"old": column}, "inner").withColumn(column, F.col("new")).drop("new")
 
 
 def _sweep(ties: DataFrame, nodes: DataFrame, whole_weight: int, to_heavier: bool) -> DataFrame:
@@ -109,14 +114,18 @@ def _sweep(ties: DataFrame, nodes: DataFrame, whole_weight: int, to_heavier: boo
 
     Moves go one way only, or two nodes would just trade places.
     """
-    neighbours = nodes.select("node", F.col("community").alias("option"))
-    pulls = lookup(ties.where(F.col("node") != F.col("neighbour")), neighbours, {"node": "neighbour"}, "inner")
+    masses = nodes.groupBy("community").agg(F.sum("strength").alias("mass"))
+    neighbours = lookup(nodes, _shuffled(masses), ["community"], "inner").select(
+        "node", F.col("community").alias("option"), "mass"
+    )
+    # A tie without weight to itself makes a node's own community one of its options.
+    own = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
+    reaching = union_all([ties.where(F.col("node") != F.col("neighbour")), own])
     options = (
-        union_all([pulls, neighbours.withColumn("weight", F.lit(0))])
-        .groupBy("node", "option")
+        lookup(reaching, _shuffled(neighbours), {"node": "neighbour"}, "inner")
+        .groupBy("node", "option", "mass")
         .agg(F.sum("weight").alias("pull"))
     )
-    masses = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("mass"))
 
     stays = F.col("option") == F.col("community")
     mass_of_others = F.col("mass") - F.when(stays, F.col("strength")).otherwise(0)
@@ -124,7 +133,7 @@ def _sweep(ties: DataFrame, nodes: DataFrame, whole_weight: int, to_heavier: boo
     option = F.struct("mass", "option")
     part = (F.col("pull") + F.col("inner") - F.col("strength") * (F.col("mass") / whole_weight)) / whole_weight
     choices = (
-        lookup(lookup(options, masses, ["option"], "inner"), nodes, ["node"], "inner")
+        lookup(options, _shuffled(nodes), ["node"], "inner")
         .groupBy("node", "strength", "inner")
         .agg(
             F.max_by(option, F.struct(gain, stays, option)).alias("best"),

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from flowledger.graph import jobs
-from flowledger.graph.communities import settle
+from flowledger.graph.communities import _sweep, settle
 from flowledger.graph.components import connected_components
 from flowledger.graph.sql import PAYMENTS
 from tests.comparing import run_sql
@@ -115,3 +115,11 @@ def test_communities_of_the_sample_keep_far_more_money_than_chance_would(spark,
 )
 def test_an_empty_network_gives_no_rows(spark, bank, job):
     assert job(spark, bank()).isEmpty()
+
+
+def test_a_sweep_sends_no_table_through_the_driver(spark):
+    ties = spark.range(10).selectExpr("id AS node", "id ^ 1 AS neighbour", "1L AS weight")
+    nodes = spark.range(10).selectExpr("id AS node", "1L AS strength", "0L AS inner", "id AS community")
+    moved = _sweep(ties, nodes, 10, to_heavier=True)
+    assert sorted((row.node, row.community) for row in moved.collect()) == [(node, node | 1) for node in range(10)]
+    assert "Broadcast" not in moved._jdf.queryExecution().executedPlan().toString()
