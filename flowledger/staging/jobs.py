@@ -93,4 +93,4 @@ def all_transactions(spark: SparkSession, source_dir: str, run: Run = DEFAULT_RU
 
 def _labelled_legs(staging: Staging, core: str, run: Run) -> DataFrame:
     legs = closed_days(staging.legs, run).where(F.col("transaction_src") == core)
-    return staging.label(legs).select(*LEG_COLUMNS)
+    return staging.label(legs, bulk=True).select(*LEG_COLUMNS)

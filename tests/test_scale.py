@@ -192,3 +192,9 @@ def test_a_nest_of_spans_on_one_key_is_resolved_without_comparing_all_pairs(spar
     facts = minutes.withColumn("moment", F.timestamp_seconds(F.col("id") * 60))
     found = intervals.value_in_force(facts, spans, "key", "moment", "start", "end", "depth")
     assert found.where(F.col("depth") == F.least("id", ROWS - 1 - F.col("id"))).count() == ROWS
+
+
+def test_labelling_neither_sorts_the_legs_nor_holds_all_accounts_in_a_task(spark, odd_dir):
+    plan = plan_of(jobs.classic_legs_labelled(spark, odd_dir))
+    (join,) = [line for line in plan.splitlines() if "Join" in line and "_key_account_number" in line]
+    assert "ShuffledHashJoin" in join and "BuildRight" in join
