@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from flowledger.sources.ledgers import Ledgers
 from flowledger.staging.transactions import Staging
-from tests.tables import write_ledgers
+from tests.tables import leg, rows_of, write_ledgers
 from tests.test_pairing_volume import JUNE, MAY, plain_payments
 from tests.test_scale import shuffled_rows
 
@@ -18,3 +20,20 @@ def test_a_range_reuses_the_legs_that_an_earlier_run_linked(spark, tmp_path):
     staging.expect(JUNE)
     staging.deposits(MAY)
     assert shuffled_rows(spark, lambda: staging.deposits_within(JUNE, RANGE).collect()) < 100
+
+
+@pytest.mark.parametrize(("old_id", "amounts"), [("own", [-1, 1, 8, 9]), ("reused", [-1, 1, 9]), (None, [-1, 1])])
+def test_only_old_payments_that_bear_on_the_range_are_labelled(spark, tmp_path, monkeypatch, old_id, amounts):
+    old = [leg("C", -7, to="D", puid="p", transaction_id=old_id), leg("D", 7, to="C", puid="p"), *plain_payments(500)]
+    recent = [leg("E", 8, "2024-05-02", transaction_id="reused"), leg("E", 9, "2024-05-02")]
+    legs = old + recent + plain_payments(1, "2024-05-02")
+    staging = Staging(Ledgers(spark, write_ledgers(tmp_path, deposit_legs=legs)))
+    label, labelled = staging.label, []
+
+    def counting(rows, **options):
+        labelled.append(rows.count())
+        return label(rows, **options)
+
+    monkeypatch.setattr(staging, "label", counting)
+    assert rows_of(staging.deposits_within(JUNE, RANGE), "transaction_amount") == [(amount,) for amount in amounts]
+    assert sum(labelled) <= 6
