@@ -62,7 +62,13 @@ def snapshot_changes(live: DataFrame | None, snapshot: DataFrame) -> DataFrame:
 
 
 def append_snapshot(log: StoredTable, snapshot: DataFrame, run: Run) -> None:
-    """Log what `run` found to have changed. A log that already holds the run stays as it is."""
-    live = live_rows(pack_hashes(log.read(), HASHES)) if log.exists else None
-    changes = snapshot_changes(live, pack_hashes(snapshot, HASHES)).hint("rebalance", "transaction_date")
-    log.append(unpack_hashes(changes, HASHES).withColumn(LOGGED_AT, instant(run.time)), run.sequence, clustered=True)
+    """Log what `run` found to have changed. A log that already holds the run stays as it is.
+
+    The first snapshot is logged whole, and so as it is partitioned, which a stored one is by day.
+    """
+    if log.exists:
+        packed = snapshot_changes(live_rows(pack_hashes(log.read(), HASHES)), pack_hashes(snapshot, HASHES))
+        changes = unpack_hashes(packed.hint("rebalance", "transaction_date"), HASHES)
+    else:
+        changes = snapshot_changes(None, snapshot)
+    log.append(changes.withColumn(LOGGED_AT, instant(run.time)), run.sequence, clustered=True)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.flows.dimensions import HASHES
-from flowledger.flows.hashes import pack_hashes, unpack_hashes
+from flowledger.flows.hashes import pack_hashes
+from flowledger.flows.packed import choose_packed
 from flowledger.functions.time import instant
 from flowledger.operators.joins import lookup
 from flowledger.operators.versions import repeated_keys
@@ -26,9 +27,12 @@ class AmbiguousMergeError(ValueError):
 
 def merge_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All incoming rows, and by day the stored rows that none of them replaces. Null hash `keys` replace nothing."""
-    remaining = pack_hashes(stored, keys).join(pack_hashes(incoming.select(*keys), keys), list(keys), "anti")
-    by_day = unpack_hashes(remaining.hint("rebalance", "transaction_date"), keys)
-    return by_day.select(*stored.columns).unionByName(incoming)
+    replacing = pack_hashes(incoming.select(*keys), keys)
+
+    def remaining(rows: DataFrame) -> DataFrame:
+        return rows.join(replacing, list(keys), "anti").hint("rebalance", "transaction_date")
+
+    return choose_packed(stored, remaining, keys).unionByName(incoming)
 
 
 def shared_hashes(flows: DataFrame) -> DataFrame:

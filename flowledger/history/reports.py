@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.flows.dimensions import HASHES, KIND, LONG_DIMENSIONS, MEASURES
+from flowledger.flows.packed import choose_packed
 from flowledger.functions.text import NOT_AVAILABLE
 from flowledger.functions.time import instant
 from flowledger.history.change_log import DELETED, KEY, LOGGED_AT, is_live, live_rows, version, version_order
@@ -23,25 +24,29 @@ BEGINNING_OF_RECORDS = date(1900, 1, 1)
 
 def merged_current(merged: DataFrame) -> DataFrame:
     """The latest version of each flow. A flow that has vanished still shows its last values."""
-    return _presented(latest(merged, KEY, version_order(merged)))
+    return _presented(choose_packed(merged, lambda rows: latest(rows, KEY, version_order(rows))))
 
 
 def merged_initial(merged: DataFrame) -> DataFrame:
     """The version of each flow that runs stopped confirming first, or its only one."""
-    return _presented(earliest(merged, KEY, version_order(merged)))
+    return _presented(choose_packed(merged, lambda rows: earliest(rows, KEY, version_order(rows))))
 
 
 def log_current(log: DataFrame) -> DataFrame:
     """The flows that are live now."""
-    return _presented(live_rows(log))
+    return _presented(choose_packed(log, live_rows))
 
 
 def log_initial(log: DataFrame) -> DataFrame:
     """Each flow that was never deleted, as first published. `first_since_delete` covers the others too."""
+    return _presented(choose_packed(log, _first_if_never_deleted))
+
+
+def _first_if_never_deleted(log: DataFrame) -> DataFrame:
     first = earliest(log, KEY, version_order(log)).where(is_live() & (F.col(LOGGED_AT) > instant(BEGINNING_OF_RECORDS)))
     ever_deleted = log.where(F.col(DELETED) == 1).select(*KEY).distinct()
     # Both sides have one row per key and are partitioned by it, so a plain join needs no further shuffle.
-    return _presented(first.join(ever_deleted, list(KEY), "anti"))
+    return first.join(ever_deleted, list(KEY), "anti")
 
 
 def first_since_delete(log: DataFrame) -> DataFrame:

@@ -9,14 +9,13 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 
 from flowledger.flows.daily import flow_totals, long_flows, snapshot_flows, wide_flows
-from flowledger.flows.dimensions import SNAPSHOT_DIMENSIONS
 from flowledger.flows.enrichment import enrich, institutions
 from flowledger.history import reports
 from flowledger.history.change_log import append_snapshot
 from flowledger.history.merge import merge_flows
 from flowledger.operators.joins import union_all
 from flowledger.runs import Run
-from flowledger.session import materialise, stage
+from flowledger.session import COMPACT, stage
 from flowledger.staging.transactions import Staging
 from flowledger.storage.table import StoredTable
 
@@ -66,10 +65,13 @@ class Table:
     kind: ClassVar[str] = "table"
 
 
+def _kept(rows: DataFrame) -> DataFrame:
+    """Computed once. Parquet holds the repeated codes of flows in a fraction of the room of a checkpoint."""
+    return stage(rows, compression=COMPACT)
+
+
 def _flow_totals(staging: Staging, run: Run, transactions: DataFrame, owner_flags: DataFrame) -> DataFrame:
-    totals = flow_totals(enrich(transactions, owner_flags, institutions(staging.ledgers["bsb_directory"])))
-    # In order, the totals compress better in the shuffle of each roll-up.
-    return materialise(totals.sortWithinPartitions(*SNAPSHOT_DIMENSIONS))
+    return _kept(flow_totals(enrich(transactions, owner_flags, institutions(staging.ledgers["bsb_directory"]))))
 
 
 def _replace_snapshot(table: StoredTable, totals: DataFrame, run: Run) -> None:
@@ -83,7 +85,7 @@ _STAGING = (
     View(
         "deposit_transactions",
         ("product_classification", "account_cost_centre_map", "account_marketing_codes"),
-        lambda staging, run, *maps: staging.deposits(run),
+        lambda staging, run, *maps: staging.deposits(run, flagged=True),
     ),
     View(
         "term_deposit_transactions",
@@ -96,10 +98,10 @@ _STAGING = (
         ("deposit_transactions", "term_deposit_transactions", "card_transactions"),
         lambda staging, run, *ledgers: union_all(ledgers),
     ),
-    Step("owner_flags", (), lambda staging, run: stage(staging.owner_flags(run))),
+    Step("owner_flags", (), lambda staging, run: staging.staged_owner_flags(run)),
     Step("flow_totals", ("all_transactions", "owner_flags"), _flow_totals),
-    Step("long_flows", ("flow_totals",), lambda staging, run, totals: materialise(long_flows(totals))),
-    Step("wide_flows", ("flow_totals",), lambda staging, run, totals: materialise(wide_flows(totals))),
+    Step("long_flows", ("flow_totals",), lambda staging, run, totals: _kept(long_flows(totals))),
+    Step("wide_flows", ("flow_totals",), lambda staging, run, totals: _kept(wide_flows(totals))),
 )
 
 TABLES = (

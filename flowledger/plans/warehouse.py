@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowledger.plans.journal import Journal
 from flowledger.plans.models import MODELS, REPORTS, Model, Table
 from flowledger.runs import Run
+from flowledger.staging.shape import KNOWN_FLAG
 from flowledger.staging.transactions import FLOW_SOURCES, Staging
 from flowledger.storage.table import StoredTable
 
@@ -93,6 +94,9 @@ class Warehouse:
         self.staging.ledgers.check(FLOW_SOURCES)
         last = max(selections)
         self.staging.expect(last)
+        for run, selected in selections.items():
+            if self._tables_among(selected):
+                self.staging.expect_flags(run)
         builds: list[dict[str, Future]] = []
         with ThreadPoolExecutor(self.threads) as pool:
             for run, selected in selections.items():
@@ -100,7 +104,7 @@ class Warehouse:
                 wanted = selected if run == last else self._tables_among(selected)
                 builds.append(self._submit(pool, run, wanted, ChainMap(*reversed(builds)), run == afresh_at))
         _raise_failures(builds)
-        return {name: builds[-1][name].result() for name in selections[last]}
+        return {name: _shown(builds[-1][name].result()) for name in selections[last]}
 
     def _tables_among(self, names: Sequence[str]) -> list[str]:
         return [name for name in names if isinstance(self.models[name], Table)]
@@ -148,12 +152,17 @@ class Warehouse:
         else:
             result = model.define(self.staging, run, *frames)
         if publish:
-            result.createOrReplaceTempView(model.name)
+            _shown(result).createOrReplaceTempView(model.name)
             self.journal.record(run, model.name)
             log.info("finished %s for the run of %s", model.name, run.time)
         return result
 
 
+def _shown(model: DataFrame) -> DataFrame:
+    """A model as readers get it, without what it only hands on to other models."""
+    return model.drop(KNOWN_FLAG)
+
+
 def _raise_failures(builds: Sequence[dict[str, Future]]) -> None:
     errors = [(name, build.exception()) for run in builds for name, build in run.items() if build.exception()]
     failed = {name: error for name, error in errors if not isinstance(error, _SkippedError)}

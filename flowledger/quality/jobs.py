@@ -107,8 +107,8 @@ def source_to_flow_reconciliation(spark: SparkSession, source_dir: str, run: Run
         shape_term_deposits(ledgers["td_postings"]),
         shape_cards(ledgers["card_postings"]),
     ]
-    staged = staging.transactions(run)
-    enriched = enrich(staged, staging.owner_flags(run), institutions(ledgers["bsb_directory"]))
+    staged = staging.transactions(run, flagged=True)
+    enriched = enrich(staged, staging.staged_owner_flags(run), institutions(ledgers["bsb_directory"]))
     return reconciliation.reconcile_stages(union_all(taken), staged, enriched)
 
 
