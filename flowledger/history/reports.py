@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from flowledger.functions.time import instant
 from flowledger.history.change_log import DELETED, KEY, LOGGED_AT, is_live, live_rows, version, version_order
 from flowledger.history.merge import STAMPS
 from flowledger.operators.joins import lookup
-from flowledger.operators.versions import earliest, latest, with_next_time
+from flowledger.operators.versions import earliest, latest, split_sole, with_next_time
 from flowledger.sources.schemas import FLOW_SIDES
 
 # Versions stamped at or before this day are placeholders and were never published.
@@ -24,12 +24,12 @@ BEGINNING_OF_RECORDS = date(1900, 1, 1)
 
 def merged_current(merged: DataFrame) -> DataFrame:
     """The latest version of each flow. A flow that has vanished still shows its last values."""
-    return _presented(choose_packed(merged, lambda rows: latest(rows, KEY, version_order(rows))))
+    return _one_version(merged, lambda rows: latest(rows, KEY, version_order(rows)))
 
 
 def merged_initial(merged: DataFrame) -> DataFrame:
     """The version of each flow that runs stopped confirming first, or its only one."""
-    return _presented(choose_packed(merged, lambda rows: earliest(rows, KEY, version_order(rows))))
+    return _one_version(merged, lambda rows: earliest(rows, KEY, version_order(rows)))
 
 
 def log_current(log: DataFrame) -> DataFrame:
@@ -74,6 +74,12 @@ def log_history(log: DataFrame, dimensions: Sequence[str] = LONG_DIMENSIONS) ->
     return _without_blanks(versions)
 
 
+def _one_version(history: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The version of each flow that `choose` keeps. A flow's only version is shown without being shuffled."""
+    sole, several = split_sole(history, KEY)
+    return _presented(sole.unionByName(choose_packed(several, choose)))
+
+
 def _presented(versions: DataFrame) -> DataFrame:
     return _without_blanks(versions.drop(*HASHES, *STAMPS, DELETED))
 
