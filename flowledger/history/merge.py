@@ -16,7 +16,7 @@ from flowledger.operators.versions import repeated_keys
 from flowledger.runs import Run
 from flowledger.session import concurrently, stage
 from flowledger.storage.findings import report_findings
-from flowledger.storage.table import StoredTable, days_of
+from flowledger.storage.table import StoredTable
 
 STAMPS = ("_insert_time", "_update_time")
 
@@ -47,23 +47,31 @@ def merge_flows(table: StoredTable, flows: DataFrame, run: Run, strict: bool = F
 
     Flows that differ only in padding or case can share both hashes. They are all kept, and reported
     in the table's `shared_hashes` folder. If `strict`, the merge fails when they hit a stored row.
-    `flows` is read several times, so it should be materialised. It is written as it is partitioned,
-    which the daily layouts are by day.
+    `flows` is read once, and written as it is partitioned, which the daily layouts are by day. The merge
+    works on those files, and publishes them together with the stored rows that remain.
     """
     if table.holds(run.sequence):
         return
-    shared = shared_hashes(flows)
+    drafted = table.draft(flows.withColumns(dict.fromkeys(STAMPS, instant(run.time))), clustered=True)
+    incoming = drafted.read()
+    shared = shared_hashes(incoming)
 
     def merge() -> None:
-        rows = flows.withColumns(dict.fromkeys(STAMPS, instant(run.time)))
+        drafts = [drafted]
         if table.exists:
-            stored = table.read(days_of(flows))
+            stored = table.read(drafted.days())
             if strict and not lookup(stored, shared, HASHES, "semi").isEmpty():
                 raise AmbiguousMergeError(f"several flows of {run.day} match one row of {table.path}")
-            rows = merge_rows(stored, rows, HASHES)
-        table.replace_days(rows, sequence=run.sequence, clustered=True)
+            drafts.append(table.draft(_still_to_write(stored, incoming), clustered=True))
+        table.publish_days(drafts, run.sequence)
 
     def report() -> None:
         report_findings(shared, f"{table.path}/shared_hashes", f"hash pairs are shared by several flows of {run.day}")
 
     concurrently(table.spark, merge, report)
+
+
+def _still_to_write(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The merged rows other than the incoming ones, which lie in their place already."""
+    stored, incoming = stored.withColumn("_written", F.lit(False)), incoming.withColumn("_written", F.lit(True))
+    return merge_rows(stored, incoming, HASHES).where("NOT _written").drop("_written")
