@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowledger.flows.dimensions import HASHES, KIND, LONG_DIMENSIONS, MEASURES
@@ -14,7 +14,7 @@ from flowledger.functions.text import NOT_AVAILABLE
 from flowledger.functions.time import instant
 from flowledger.history.change_log import DELETED, KEY, LOGGED_AT, is_live, live_rows, version, version_order
 from flowledger.history.merge import STAMPS
-from flowledger.operators.joins import lookup
+from flowledger.operators.joins import lookup, union_all
 from flowledger.operators.versions import earliest, latest, split_sole, with_next_time
 from flowledger.sources.schemas import FLOW_SIDES
 
@@ -34,16 +34,20 @@ def merged_initial(merged: DataFrame) -> DataFrame:
 
 def log_current(log: DataFrame) -> DataFrame:
     """The flows that are live now."""
-    return _presented(choose_packed(log, live_rows))
+    return _one_version(log, live_rows, is_live())
 
 
 def log_initial(log: DataFrame) -> DataFrame:
     """Each flow that was never deleted, as first published. `first_since_delete` covers the others too."""
-    return _presented(choose_packed(log, _first_if_never_deleted))
+    return _one_version(log, _first_if_never_deleted, _is_published())
+
+
+def _is_published() -> Column:
+    return is_live() & (F.col(LOGGED_AT) > instant(BEGINNING_OF_RECORDS))
 
 
 def _first_if_never_deleted(log: DataFrame) -> DataFrame:
-    first = earliest(log, KEY, version_order(log)).where(is_live() & (F.col(LOGGED_AT) > instant(BEGINNING_OF_RECORDS)))
+    first = earliest(log, KEY, version_order(log)).where(_is_published())
     ever_deleted = log.where(F.col(DELETED) == 1).select(*KEY).distinct()
     # Both sides have one row per key and are partitioned by it, so a plain join needs no further shuffle.
     return first.join(ever_deleted, list(KEY), "anti")
@@ -63,7 +67,8 @@ def first_since_delete(log: DataFrame) -> DataFrame:
 
 def log_history(log: DataFrame, dimensions: Sequence[str] = LONG_DIMENSIONS) -> DataFrame:
     """Every version, tombstones too, valid from its run until one microsecond before the next version."""
-    versions = with_next_time(log, KEY, version_order(log), "next_time").select(
+    sole, several = split_sole(log, KEY)
+    versions = union_all([with_next_time(several, KEY, version_order(log), "next_time"), sole]).select(
         F.col("row_key").alias("_id"),
         F.col(LOGGED_AT).alias("_eff_from"),
         (F.col("next_time") - F.lit(timedelta(microseconds=1))).alias("_eff_to"),
@@ -74,9 +79,12 @@ def log_history(log: DataFrame, dimensions: Sequence[str] = LONG_DIMENSIONS) ->
     return _without_blanks(versions)
 
 
-def _one_version(history: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The version of each flow that `choose` keeps. A flow's only version is shown without being shuffled."""
+def _one_version(
+    history: DataFrame, choose: Callable[[DataFrame], DataFrame], shown_if: Column | None = None
+) -> DataFrame:
+    """The version of each flow that `choose` keeps. A flow's only version is not shuffled, but just `shown_if`."""
     sole, several = split_sole(history, KEY)
+    sole = sole if shown_if is None else sole.where(shown_if)
     return _presented(sole.unionByName(choose_packed(several, choose)))
 
 

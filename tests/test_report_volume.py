@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowledger.flows import daily
-from flowledger.history import reports
+from flowledger.history import change_log, reports
 from flowledger.operators import joins, versions
 from tests.tables import rows_of
 from tests.volumes import shuffles_worth, stamped, varied_totals
@@ -29,3 +29,16 @@ def test_no_row_of_a_repeated_key_counts_as_sole(spark, monkeypatch, words):
     sole, several = versions.split_sole(rows, ["key"])
     assert min(rows_of(sole, "id")) >= (60,)
     assert rows_of(sole.union(several)) == rows_of(rows)
+
+
+@pytest.mark.parametrize(
+    ("report", "shown"), [(reports.log_current, 1_990), (reports.log_initial, 1_980), (reports.log_history, 2_000)]
+)
+def test_a_log_of_one_run_is_served_without_shuffling_its_flows(spark, report, shown):
+    logged = {
+        change_log.DELETED: F.expr("int(transaction_amount < 10)"),
+        change_log.LOGGED_AT: F.expr("if(transaction_amount < 20, TIMESTAMP '1900-01-01 00:00:00Z', _insert_time)"),
+    }
+    log = stamped(daily.snapshot_flows(varied_totals(spark))).withColumns(logged)
+    assert shuffles_worth(report(log).collect, log, "row_key") < 0.2
+    assert report(log).count() == shown
