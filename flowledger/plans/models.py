@@ -101,7 +101,7 @@ _STAGING = (
     Step("owner_flags", (), lambda staging, run: staging.staged_owner_flags(run)),
     Step("flow_totals", ("all_transactions", "owner_flags"), _flow_totals),
     Step("long_flows", ("flow_totals",), lambda staging, run, totals: long_flows(totals)),
-    Step("wide_flows", ("flow_totals",), lambda staging, run, totals: _kept(wide_flows(totals))),
+    Step("wide_flows", ("flow_totals",), lambda staging, run, totals: wide_flows(totals, keep=_kept)),
 )
 
 TABLES = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from flowledger.flows import daily
+from flowledger.flows.dimensions import HASHES
 from flowledger.history import merge
 from flowledger.plans.models import MODELS
 from flowledger.runs import DEFAULT_SCHEDULE
@@ -34,3 +35,8 @@ def test_a_merge_that_fails_after_writing_its_flows_shows_none_of_them(spark, tm
     reopened = StoredTable(spark, str(tmp_path))
     assert rows_of(reopened.read()) == before and not reopened.holds(MAY.sequence)
     assert len(reopened.unused_folders()) == 1
+
+
+def test_wide_flows_wait_for_their_merge_without_their_hashes(spark):
+    flows = STEPS["wide_flows"].define(None, APRIL, varied_totals(spark, 50))
+    assert set(flows.columns) - set(spark.read.parquet(*flows.inputFiles()).columns) == set(HASHES)
