@@ -42,3 +42,8 @@ def test_a_log_of_one_run_is_served_without_shuffling_its_flows(spark, report, s
     log = stamped(daily.snapshot_flows(varied_totals(spark))).withColumns(logged)
     assert shuffles_worth(report(log).collect, log, "row_key") < 0.2
     assert report(log).count() == shown
+
+
+def test_current_wide_flows_with_one_version_are_not_shuffled(spark):
+    merged = stamped(daily.wide_flows(varied_totals(spark)))
+    assert shuffles_worth(reports.merged_current(merged).collect, merged, "row_key") < 0.2
