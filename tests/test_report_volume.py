@@ -47,3 +47,8 @@ def test_a_log_of_one_run_is_served_without_shuffling_its_flows(spark, report, s
 def test_current_wide_flows_with_one_version_are_not_shuffled(spark):
     merged = stamped(daily.wide_flows(varied_totals(spark)))
     assert shuffles_worth(reports.merged_current(merged).collect, merged, "row_key") < 0.2
+
+
+def test_initial_wide_flows_with_one_version_are_not_shuffled(spark):
+    merged = stamped(daily.wide_flows(varied_totals(spark)))
+    assert shuffles_worth(reports.merged_initial(merged).collect, merged, "row_key") < 0.2
