@@ -42,3 +42,13 @@ def test_the_legs_of_a_crowded_payment_stay_spread(spark, settings):
     linked = pairing.link_legs(legs, pairing.crowded_payments(legs))
     sizes = [size for (size,) in rows_of(linked.where("undecided").groupBy(F.input_file_name()).count(), "count")]
     assert sum(sizes) == 3 * pairing.CROWD and max(sizes) < pairing.CROWD
+
+
+def test_legs_that_share_no_payment_are_not_shuffled_by_payment(spark, tmp_path):
+    lone = [leg("C", number, to="D", puid=f"own/{number}" if number % 2 else None) for number in range(2_000)]
+    staging = Staging(Ledgers(spark, write_ledgers(tmp_path, deposit_legs=plain_payments(5) + lone)))
+    found = []
+    moved = shuffled_rows(spark, lambda: found.extend(rows_of(staging.deposits(MAY), "src_account_number")))
+    # All their ids, the payment ids of half of them, and one shuffle by account.
+    assert moved < 2.75 * len(lone)
+    assert found == [("A",)] * 5 + [("B",)] * 5 + [("C",)] * len(lone)
