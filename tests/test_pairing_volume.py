@@ -52,3 +52,17 @@ def test_legs_that_share_no_payment_are_not_shuffled_by_payment(spark, tmp_path)
     # All their ids, the payment ids of half of them, and one shuffle by account.
     assert moved < 2.75 * len(lone)
     assert found == [("A",)] * 5 + [("B",)] * 5 + [("C",)] * len(lone)
+
+
+def test_a_run_shuffles_the_legs_of_larger_payments_once_to_tell_which_are_paired(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    payroll = [leg(f"staff/{number}", number, to="A", puid="payroll") for number in range(1_000)]
+    sent_twice = [leg("A", -5, to="B", puid="p"), leg("B", 5, to="A", puid="p"), *[leg("B", 1, puid="p")] * 2]
+    staging = Staging(Ledgers(spark, write_ledgers(tmp_path, deposit_legs=payroll + sent_twice)))
+    staging.expect(MAY)
+    staging.deposits(APRIL)
+    found = []
+    moved = shuffled_rows(spark, lambda: found.extend(rows_of(staging.deposits(MAY), "dst_account_number")))
+    # Once by payment, and once to compare their ids with the paired ones.
+    assert moved < 2.5 * len(payroll)
+    assert found == [("A",)] * (len(payroll) + 3) + [("B",)] * 3
