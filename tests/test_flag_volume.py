@@ -5,6 +5,7 @@ from __future__ import annotations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowledger.flows.enrichment import enriched_for_run
 from flowledger.plans.models import SNAPSHOT
@@ -12,9 +13,11 @@ from flowledger.plans.warehouse import Warehouse
 from flowledger.quality.jobs import source_to_flow_reconciliation
 from flowledger.runs import DEFAULT_SCHEDULE
 from flowledger.sources.ledgers import Ledgers
-from flowledger.staging.shape import TRANSACTION_COLUMNS
+from flowledger.staging.legs import shape_legs
+from flowledger.staging.pairing import pair_transactions
+from flowledger.staging.shape import KNOWN_FLAG, TRANSACTION_COLUMNS
 from flowledger.staging.transactions import Staging
-from tests.tables import leg, rows_of, write_ledgers
+from tests.tables import as_frame, leg, rows_of, write_ledgers
 from tests.test_scale import shuffled_rows
 
 APRIL, MAY, JUNE = DEFAULT_SCHEDULE
@@ -77,3 +80,12 @@ def test_reconciling_does_not_shuffle_the_legs_for_their_flags(spark, source_dir
     assert moved < (SHUFFLES + 1) * LEGS
     (day,) = found
     assert (day.source_count, day.staged_count, day.enriched_count) == (LEGS + 3, LEGS + 4, LEGS + 6)
+
+
+def test_the_legs_of_larger_payments_keep_their_own_flags_through_pairing(spark):
+    with_fee = [leg("A", -5, to="B", puid="p"), leg("B", 5, to="A", puid="p"), leg("A", -1, puid="p")]
+    batch = [leg(account, 7, to="E", puid="batch") for account in "ACD"]
+    labels = dict.fromkeys(["src_portfolio", "src_product_group"], F.lit("Retail"))
+    legs = shape_legs(as_frame(spark, "deposit_legs", with_fee + batch)).withColumns(labels)
+    paired = pair_transactions(legs.withColumn(KNOWN_FLAG, F.col("src_account_number") == "A"))
+    assert rows_of(paired, "src_account_number", KNOWN_FLAG) == [(account, account == "A") for account in "AAABBCD"]
