@@ -44,3 +44,11 @@ def test_legs_meet_their_partners_in_a_narrow_shuffle(spark, tmp_path):
     legs = staging.legs.withColumns(dict.fromkeys(["src_portfolio", "src_product_group"], F.col("src_product_code")))
     crowded, repeated = pairing.crowded_payments(legs), pairing.repeated_ids(legs)
     assert shuffles_worth(lambda: pairing.link_legs(legs, crowded, repeated), legs, "transaction_puid") < 0.95
+
+
+def test_a_sieve_with_several_hashes_per_word_marks_hardly_any_other_row(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 256)
+    members = spark.range(800).select(F.xxhash64("id").alias("hash"))
+    marked = joins.sieve(spark.range(100_000), F.xxhash64("id"), members, "marked").where("marked")
+    assert marked.where("id < 800").count() == 800
+    assert marked.where("id >= 800").count() < 1_000
