@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from flowledger.flows.enrichment import enriched_for_run
+from flowledger.flows.enrichment import enrich, enriched_for_run, institutions
 from flowledger.plans.models import SNAPSHOT
 from flowledger.plans.warehouse import Warehouse
 from flowledger.quality.jobs import source_to_flow_reconciliation
@@ -15,7 +15,7 @@ from flowledger.runs import DEFAULT_SCHEDULE
 from flowledger.sources.ledgers import Ledgers
 from flowledger.staging.legs import shape_legs
 from flowledger.staging.pairing import pair_transactions
-from flowledger.staging.shape import KNOWN_FLAG, TRANSACTION_COLUMNS
+from flowledger.staging.shape import KNOWN_FLAG, TRANSACTION_COLUMNS, as_transactions
 from flowledger.staging.transactions import Staging
 from tests.tables import as_frame, leg, rows_of, write_ledgers
 from tests.test_scale import shuffled_rows
@@ -89,3 +89,19 @@ def test_the_legs_of_larger_payments_keep_their_own_flags_through_pairing(spark)
     legs = shape_legs(as_frame(spark, "deposit_legs", with_fee + batch)).withColumns(labels)
     paired = pair_transactions(legs.withColumn(KNOWN_FLAG, F.col("src_account_number") == "A"))
     assert rows_of(paired, "src_account_number", KNOWN_FLAG) == [(account, account == "A") for account in "AAABBCD"]
+
+
+def test_transactions_of_accounts_without_owner_are_not_shuffled_for_a_flag(spark, source_dir):
+    staging = Staging(Ledgers(spark, source_dir))
+    accounts = spark.range(LEGS).selectExpr(
+        "if(id = 0, 'twice', concat('card/', id)) AS src_account_number",
+        "'DDA' AS src_product_code",
+        "'EV' AS src_sub_product_code",
+        "timestamp_seconds(id) AS transaction_datetime",
+        "id AS transaction_amount",
+        f"boolean(NULL) AS {KNOWN_FLAG}",
+    )
+    directory = institutions(staging.ledgers["bsb_directory"])
+    enriched = enrich(as_transactions(accounts, KNOWN_FLAG), staging.staged_owner_flags(JUNE), directory)
+    assert shuffled_rows(spark, enriched.collect) < LEGS / 4
+    assert rows_of(enriched.groupBy("all_retail_mfi_flag").count()) == [(None, LEGS - 1), ("Y", 2)]
