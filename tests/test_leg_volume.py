@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from flowledger.operators import joins
 from flowledger.runs import DEFAULT_RUN
+from flowledger.session import stage
 from flowledger.sources.ledgers import Ledgers
 from flowledger.staging import pairing
 from flowledger.staging.transactions import Staging
@@ -52,3 +53,14 @@ def test_a_sieve_with_several_hashes_per_word_marks_hardly_any_other_row(spark,
     marked = joins.sieve(spark.range(100_000), F.xxhash64("id"), members, "marked").where("marked")
     assert marked.where("id < 800").count() == 800
     assert marked.where("id >= 800").count() < 1_000
+
+
+def test_pairing_shuffles_whole_legs_once(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    legs = [leg(account, number, puid=str(number)) for number in range(1_000) for account in "AB"]
+    staging = Staging(Ledgers(spark, write_ledgers(tmp_path, deposit_legs=legs)))
+    long_ids = staging.label(staging.legs).withColumn("transaction_id", F.sha2("transaction_id", 512))
+    partnered = stage(long_ids.select(*pairing.PARTNERED_COLUMNS))
+    pairs = pairing.pair(partnered)
+    assert shuffles_worth(pairs.collect, partnered, "transaction_puid") < 2
+    assert rows_of(pairs, "src_account_number", "dst_account_number") == [("A", "B")] * 1_000 + [("B", "A")] * 1_000
