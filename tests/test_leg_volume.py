@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from flowledger.operators import joins
+from flowledger.operators.packing import PACKED, pack_texts, text_columns
 from flowledger.runs import DEFAULT_RUN
 from flowledger.session import stage
 from flowledger.sources.ledgers import Ledgers
@@ -64,3 +65,9 @@ def test_pairing_shuffles_whole_legs_once(spark, tmp_path, settings):
     pairs = pairing.pair(partnered)
     assert shuffles_worth(pairs.collect, partnered, "transaction_puid") < 2
     assert rows_of(pairs, "src_account_number", "dst_account_number") == [("A", "B")] * 1_000 + [("B", "A")] * 1_000
+
+
+def test_legs_carry_no_copy_of_their_account_key_through_the_shuffle(spark, tmp_path):
+    staging = Staging(Ledgers(spark, write_ledgers(tmp_path, deposit_legs=varied_legs())))
+    labelled = staging.label(staging.legs, bulk=True)
+    assert shuffles_worth(labelled.collect, pack_texts(staging.legs, text_columns(staging.legs)), PACKED) < 1.05
