@@ -93,8 +93,8 @@ class Warehouse:
             self._refuse_going_back(run, self._tables_among(selected), run == afresh_at)
         self.staging.ledgers.check(FLOW_SOURCES)
         last = max(selections)
-        self.staging.expect(last)
         for run, selected in selections.items():
+            self.staging.expect(run)
             if self._tables_among(selected):
                 self.staging.expect_flags(run)
         builds: list[dict[str, Future]] = []

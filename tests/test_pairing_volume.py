@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from random import Random
+
 from pyspark.sql import functions as F
 
-from flowledger.runs import DEFAULT_SCHEDULE
+from flowledger.runs import DEFAULT_SCHEDULE, Run
 from flowledger.sources.ledgers import Ledgers
 from flowledger.staging import pairing
 from flowledger.staging.legs import shape_legs
 from flowledger.staging.transactions import Staging
 from tests.tables import at, leg, rows_of, write_ledgers
 from tests.test_scale import crowd_of, shuffled_rows
+from tests.volumes import shuffled_bytes
 
 APRIL, MAY, JUNE = DEFAULT_SCHEDULE
 
@@ -66,3 +70,18 @@ def test_a_run_shuffles_the_legs_of_larger_payments_once_to_tell_which_are_paire
     # Once by payment, and once to compare their ids with the paired ones.
     assert moved < 2.5 * len(payroll)
     assert found == [("A",)] * (len(payroll) + 3) + [("B",)] * 3
+
+
+def test_load_times_are_shuffled_only_for_a_replayed_run(spark, tmp_path):
+    random, start = Random(1), at("2024-03-02")
+    legs = [{**row, "loaded_at": start + timedelta(days=30 * random.random())} for row in plain_payments(1_000)]
+    late = leg("C", 1, loaded_at=at("2024-05-01"))
+    staging = Staging(Ledgers(spark, write_ledgers(tmp_path, deposit_legs=[*legs, late])))
+    counts = []
+
+    def moved_by(run: Run) -> int:
+        return shuffled_bytes(spark, lambda: counts.append(Staging(staging.ledgers).deposits(run).count()))
+
+    live = Run(APRIL.time)
+    assert moved_by(live) < 0.96 * moved_by(APRIL)
+    assert counts == [staging.deposits(run).count() for run in (live, APRIL)] == [len(legs) + 1, len(legs)]
